@@ -1,0 +1,30 @@
+"""Choose the SQL table that a job loads into from the session's settings."""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from forecast_lake.sinks.catalog import CatalogTable
+from forecast_lake.sinks.jdbc import JdbcTable
+from forecast_lake.sinks.tables import Target
+
+TABLE_SETTING = "spark.forecast_lake.table"
+JDBC_SETTINGS = "spark.forecast_lake.jdbc"
+
+
+def open_sql_table(spark: SparkSession, out: str, schema: StructType) -> Target:
+    """A database table if ``spark.forecast_lake.jdbc.url`` is set, else a catalog table under ``out``.
+
+    ``spark.forecast_lake.table`` names it. Without that setting, each output folder has a table of
+    its own, in the current database.
+    """
+    name = spark.conf.get(TABLE_SETTING, None)
+    own_name = f"forecast_{hashlib.sha256(out.encode()).hexdigest()[:16]}"
+    if url := spark.conf.get(f"{JDBC_SETTINGS}.url", None):
+        login = {key: spark.conf.get(f"{JDBC_SETTINGS}.{key}", None) for key in ("user", "password")}
+        return JdbcTable(spark, url, name or own_name, schema, {k: v for k, v in login.items() if v})
+    name = name or f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}.{own_name}"
+    return CatalogTable(spark, name, schema, f"{out}/forecasts")
