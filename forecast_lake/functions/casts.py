@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import DataType
 
-from forecast_lake.schemas import DATE, DOUBLE, INT, LONG, TEXT
+from forecast_lake.schemas import DATE, DOUBLE, INT, TEXT
 
 DECIMAL_NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 BIGINT_NUMBER = r"\A[+-]?[0-9]{1,18}\z"
@@ -36,15 +36,14 @@ def is_whole(number: str, low: int = MIN_INT, high: int = MAX_INT) -> str:
 
 def strict_cast(text: str, data_type: DataType) -> str:
     """``text`` as ``data_type``, or null if it is no such value. ``800.0`` is the integer 800."""
-    number = f"try_cast({text} AS DOUBLE)"
     if data_type == TEXT:
         return text
-    if data_type == DOUBLE:
-        return f"IF({matches(text, DECIMAL_NUMBER)} AND {is_finite(number)}, {number}, NULL)"
-    if data_type == INT:
-        return f"IF({matches(text, DECIMAL_NUMBER)} AND {is_whole(number)}, try_cast({number} AS INT), NULL)"
     if data_type == DATE:
         return f"IF({matches(text, ISO_DATE)}, try_cast({text} AS DATE), NULL)"
-    if data_type == LONG:
-        return f"IF({matches(text, DECIMAL_NUMBER)}, try_cast({text} AS BIGINT), NULL)"
+    if data_type in (DOUBLE, INT):
+        # The lambda parses the number once for all its tests. It also keeps the conversions of a wide
+        # table out of whole-stage code generation, whose one method would be too long for the JIT.
+        fits = is_whole("n") if data_type == INT else is_finite("n")
+        number = f"get(filter(array(try_cast({text} AS DOUBLE)), n -> {fits}), 0)"
+        return f"IF({matches(text, DECIMAL_NUMBER)}, CAST({number} AS {data_type.simpleString()}), NULL)"
     raise TypeError(f"no strict conversion from text to {data_type.simpleString()}")

@@ -10,14 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecast_lake.operators.joins import never_broadcast
 from forecast_lake.operators.payload_shapes import Shape
 from forecast_lake.operators.payloads import is_accepted, judge_responses
 from forecast_lake.operators.rejects import as_rejects
-from forecast_lake.operators.rows import latest_per, repeat_rows
+from forecast_lake.operators.rows import latest_per, repeat_rows, spread_if_small
 
 REQUEST_KEY = ["run_id", "city"]
 
 
+def distinct_responses(responses: DataFrame, *columns: str) -> DataFrame:
+    """Each response once, with its id and ``columns``, ready to be parsed.
+
+    Copies are dropped on both sides of the shuffle, so a much-copied response burdens no task.
+    """
+    return spread_if_small(responses.select("response_id", *columns).dropDuplicates(["response_id"]))
+
+
 def count_listings(cities: DataFrame, *extra_keys: str) -> DataFrame:
     """The requests that a city list stands for, each with the number of ``listings`` behind it."""
     named = cities.filter(F.col("city").isNotNull())
@@ -30,7 +39,8 @@ def answer_requests(requests: DataFrame, responses: DataFrame, shape: Shape) ->
     A request without any response has the verdict ``absent``.
     """
     attempts = responses.select(*REQUEST_KEY, "response_id", "status", "body")
-    answered = requests.join(latest_per(attempts, REQUEST_KEY, ["response_id"]), REQUEST_KEY, "left")
+    last_attempts = never_broadcast(latest_per(attempts, REQUEST_KEY, ["response_id"]))
+    answered = spread_if_small(requests.join(last_attempts, REQUEST_KEY, "left"))
     verdict = F.when(F.col("response_id").isNull(), "absent").otherwise(F.col("verdict"))
     return judge_responses(answered, shape).withColumn("verdict", verdict).drop("body")
 

@@ -17,7 +17,16 @@ SALTS = 256
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark ``table`` for broadcast if its files are small; a large one is joined by shuffle."""
     size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else never_broadcast(table)
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Have ``table`` joined by sort and merge.
+
+    Spark sizes a table by its files, and bodies compress thirtyfold: left to itself it would
+    broadcast hundreds of megabytes of pages.
+    """
+    return table.hint("merge")
 
 
 def prune_unwanted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

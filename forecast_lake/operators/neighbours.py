@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecast_lake.functions.geo import cartesian_km, great_circle_km
-from forecast_lake.operators.joins import salted_join
+from forecast_lake.operators.joins import never_broadcast, salted_join
 from forecast_lake.operators.rows import top_per
 from forecast_lake.workspace import materialize
 
@@ -44,7 +44,7 @@ def nearest_neighbours(cities: DataFrame, count: int, max_km: float) -> DataFram
     candidates = cubed.selectExpr(*_CUBE, "city AS neighbour", "latitude AS to_lat", "longitude AS to_lon")
     pairs = (
         _cubes_in_reach(cubed, wanted, max_km)
-        .join(candidates.hint("merge"), _CUBE)
+        .join(never_broadcast(candidates), _CUBE)
         .withColumn("distance_km", great_circle_km(*_SITE, "to_lat", "to_lon"))
         .filter(F.col("distance_km") <= max_km)
         .select(*_SITE, "neighbour", "distance_km")

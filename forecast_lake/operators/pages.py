@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from forecast_lake.functions.html_tables import table_rows
 from forecast_lake.functions.text import slugify
+from forecast_lake.operators.joins import never_broadcast
 from forecast_lake.operators.rejects import as_rejects
-from forecast_lake.operators.rows import latest_per
+from forecast_lake.operators.rows import latest_per, spread_if_small
 
 # The class of the table that holds the countries on the index page.
 INDEX_TABLE_CLASS = "wpr-table"
@@ -64,7 +65,8 @@ def parse_city_pages(city_pages: DataFrame) -> DataFrame:
     )
     cities = F.col("cells").cast("array<struct<city: string, population: string>>")
     return (
-        city_pages.withColumn("cells", table_rows(_sound_body()))
+        spread_if_small(city_pages)
+        .withColumn("cells", table_rows(_sound_body()))
         .withColumn("problem", problem)
         .withColumn("cities", F.when(F.col("problem").isNull(), cities))
         .drop("body", "cells")
@@ -84,7 +86,7 @@ def visit_countries(countries: DataFrame, city_pages: DataFrame) -> DataFrame:
     Pages are parsed after the join, so superseded attempts and unlisted countries cost no parsing.
     """
     attempts = city_pages.select("run_id", "slug", "page_id", "status", "body")
-    last_attempts = latest_per(attempts, ["run_id", "slug"], ["page_id"])
+    last_attempts = never_broadcast(latest_per(attempts, ["run_id", "slug"], ["page_id"]))
     joined = countries.withColumnRenamed("problem", "index_problem").join(
         last_attempts, ["run_id", "slug"], "left"
     )

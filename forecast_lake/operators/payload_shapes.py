@@ -15,11 +15,6 @@ class Kind(Enum):
     EPOCH = "BIGINT"
     TEXT = "STRING"
 
-    @property
-    def parsed_as(self) -> str:
-        """JSON has one number type, so ``1013.0`` and ``1013`` are the same integer."""
-        return "STRING" if self is Kind.TEXT else "DOUBLE"
-
 
 @dataclass(frozen=True)
 class Field:
@@ -51,7 +46,7 @@ class Shape:
 
 def _nested_type(paths: dict[str, Kind]) -> str:
     if "" in paths:
-        return paths[""].parsed_as
+        return paths[""].value
     children = defaultdict(dict)
     for path, kind in paths.items():
         step, _, rest = path.partition(".")

@@ -1,14 +1,15 @@
 """Validate and flatten forecast payloads, entirely in the JVM.
 
 A response is accepted whole or not at all. An absent key refuses it while an explicit null passes,
-and ``from_json`` cannot tell the two apart; ``VARIANT`` can, at about three times the cost. So each
+and ``from_json`` cannot tell the two apart; ``VARIANT`` can, at several times the cost. So each
 body is first read with ``from_json``, which settles those whose values are all present and sound,
 and only the rest are inspected as variants.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +21,34 @@ from forecast_lake.operators.payload_shapes import Field, Kind, Shape
 
 # Both JSON readers stop after the first value. Inside this envelope, trailing text is an error.
 _ENVELOPE = """concat('{"payload":', body, ',"closed":true}')"""
+_IS_OBJECT = matches("body", r"\A\s*\{")
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                       'columnNameOfCorruptRecord', 'corrupt')"""
 
 # ``from_json`` fills a string field with the source text of any other value, which looks like this.
 _MAYBE_NO_STRING = r"\A(?:[\[{]|(?:true|false|[-+.0-9eE]++)\z)"
 
-_SOUND, _BAD_VALUE, _MISSING = range(3)
+# Conditions on a value from ``from_json``, which has already refused fractions and overflow in integers.
+_SURELY_SOUND = {
+    Kind.NUMBER: is_finite,
+    Kind.INTEGER: lambda value: f"{value} IS NOT NULL",
+    Kind.EPOCH: lambda value: f"{value} >= {MIN_EPOCH} AND {value} <= {MAX_EPOCH}",
+    Kind.TEXT: lambda value: f"NOT {matches(value, _MAYBE_NO_STRING)}",
+}
+
+# JSON has one number type, so 1013.0 is an integer too. ``VOID`` is an explicit null.
+_VARIANT_TYPES = {
+    Kind.NUMBER: ("BIGINT", "DECIMAL", "DOUBLE", "VOID"),
+    Kind.INTEGER: ("BIGINT", "DECIMAL", "DOUBLE", "VOID"),
+    Kind.EPOCH: ("BIGINT", "DECIMAL", "DOUBLE"),
+    Kind.TEXT: ("STRING", "VOID"),
+}
+_IN_RANGE = {
+    Kind.NUMBER: is_finite,
+    Kind.INTEGER: is_whole,
+    Kind.EPOCH: lambda value: is_whole(value, MIN_EPOCH, MAX_EPOCH),
+}
+_SOUND, _WRONG_TYPE, _MISSING = range(3)
 
 
 def is_answered() -> Column:
@@ -47,43 +69,11 @@ def judge_responses(responses: DataFrame, shape: Shape) -> DataFrame:
     ``ok``. Write or cache the result before filtering on it: Spark would push the filter below the
     parsing and repeat that for every use.
     """
-    kept = [f"`{name}`" for name in responses.columns]
-    schema = f"payload {shape.json_schema()}, closed BOOLEAN, corrupt STRING"
-    typed_items = f"slice(typed.payload.list, 1, {shape.horizon})"
-    settled = f"""coalesce(
-        typed.closed AND typed.corrupt IS NULL AND size(typed.payload.list) > 0
-        AND {_all_sound(shape.place, "typed.payload")}
-        AND forall({typed_items}, item -> {_all_sound(shape.entry, "item")}), false)"""
-    verdict = f"""CASE
-        WHEN settled THEN 'ok'
-        WHEN status IS NULL THEN 'transport'
-        WHEN status >= 400 THEN 'http'
-        WHEN document IS NULL OR body NOT RLIKE r'\\A\\s*\\{{' THEN 'json'
-        WHEN items IS NULL THEN 'no_list'
-        WHEN size(items) = 0 THEN 'empty'
-        ELSE CASE greatest({_worst_fault(shape.place, "document")},
-                           array_max(transform(items, item -> {_worst_fault(shape.entry, "item")})))
-             WHEN {_MISSING} THEN 'missing' WHEN {_BAD_VALUE} THEN 'value' ELSE 'ok' END
-        END"""
-    entries = f"""CASE
-        WHEN settled THEN transform({typed_items}, item -> {_record(shape.entry, "item", _typed_value)})
-        WHEN verdict = 'ok' THEN transform(items, item -> {_record(shape.entry, "item", _variant_value)})
-        END"""
-    place = f"""CASE
-        WHEN settled THEN {_record(shape.place, "typed.payload", _typed_value)}
-        WHEN verdict = 'ok' THEN {_record(shape.place, "document", _variant_value)}
-        END"""
-    steps = {
-        "typed": f"from_json(IF(status < 400, {_ENVELOPE}, NULL), '{schema}', {_STRICT_JSON})",
-        "settled": settled,
-        "envelope": f"try_parse_json(IF(status < 400 AND NOT settled, {_ENVELOPE}, NULL))",
-        "document": "IF(variant_get(envelope, '$.closed') IS NULL, NULL, variant_get(envelope, '$.payload'))",
-        "items": f"slice(try_variant_get(document, '$.list', 'ARRAY<VARIANT>'), 1, {shape.horizon})",
-        "verdict": verdict,
-    }
-    for name, expression in steps.items():
-        responses = responses.selectExpr("*", f"{expression} AS {name}")
-    return responses.selectExpr(*kept, "verdict", f"{entries} AS entries", f"{place} AS place")
+    inspected = _inspect_unsettled(_read_typed(responses, shape), shape)
+    entries = f"IF(settled, typed_entries, IF(verdict = 'ok', CAST(raw_entries AS ARRAY<{_type_of(shape.entry)}>), NULL))"
+    place = f"IF(settled, typed_place, IF(verdict = 'ok', CAST(raw_place AS {_type_of(shape.place)}), NULL))"
+    kept = (f"`{name}`" for name in responses.columns)
+    return inspected.selectExpr(*kept, "verdict", f"{entries} AS entries", f"{place} AS place")
 
 
 def narrow_rows(judged: DataFrame) -> DataFrame:
@@ -113,61 +103,88 @@ def _explode_entries(judged: DataFrame) -> DataFrame:
     return flat.drop("verdict", "place", "entries", "entry", "dt")
 
 
-def _typed_value(field: Field, parent: str) -> str:
-    for step in field.path.split("."):
-        parent = f"get({parent}.`{step[:-3]}`, 0)" if step.endswith("[0]") else f"{parent}.`{step}`"
-    return parent
-
-
-def _variant(field: Field, parent: str) -> str:
-    return f"variant_get({parent}, '$.{field.path}')"
-
-
-def _variant_value(field: Field, parent: str) -> str:
-    return f"try_variant_get({parent}, '$.{field.path}', '{field.kind.parsed_as}')"
-
-
-def _number_fits(kind: Kind, number: str) -> str:
-    if kind is Kind.EPOCH:
-        return is_whole(number, MIN_EPOCH, MAX_EPOCH)
-    return is_whole(number) if kind is Kind.INTEGER else is_finite(number)
-
-
-def _all_sound(fields: Sequence[Field], parent: str) -> str:
-    """True only if every field of a typed value is certainly present and of the right type."""
-
-    def sound(field: Field) -> str:
-        value = _typed_value(field, parent)
-        if field.kind is Kind.TEXT:
-            return f"NOT {matches(value, _MAYBE_NO_STRING)}"
-        return _number_fits(field.kind, value)
-
-    return " AND ".join(map(sound, fields))
-
-
-def _worst_fault(fields: Sequence[Field], parent: str) -> str:
-    """The gravest fault among the fields of a variant."""
-
-    def fault(field: Field) -> str:
-        json_type = f"schema_of_variant({_variant(field, parent)})"
-        if field.kind is Kind.TEXT:
-            fits = f"{json_type} = 'STRING'"
-        else:
-            in_range = _number_fits(field.kind, _variant_value(field, parent))
-            fits = f"{json_type} RLIKE '^(BIGINT|DECIMAL|DOUBLE)' AND {in_range}"
-        return f"""CASE
-            WHEN {fits} THEN {_SOUND}
-            WHEN {_variant(field, parent)} IS NULL THEN {_SOUND if field.optional else _MISSING}
-            WHEN {json_type} = 'VOID' THEN {_BAD_VALUE if field.kind is Kind.EPOCH else _SOUND}
-            ELSE {_BAD_VALUE} END"""
-
-    return f"greatest({_SOUND}, {', '.join(map(fault, fields))})"
-
-
-def _record(fields: Sequence[Field], parent: str, value: Callable[[Field, str], str]) -> str:
-    """A struct of the fields' values, and ``patched`` (an optional key is absent) if any is optional."""
-    members = [f"CAST({value(field, parent)} AS {field.kind.value}) AS {field.name}" for field in fields]
-    absences = [f"{_variant(field, parent)} IS NULL" for field in fields if field.optional]
-    if absences:
-        members.append(f"({' OR '.join(absences) if value is _variant_value else 'false'}) AS patched")
-    return f"struct({', '.join(members)})"
+def _add_in_turn(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add columns one projection at a time, so that each is computed once for the later ones."""
+    for name, expression in expressions.items():
+        rows = rows.selectExpr("*", f"{expression} AS {name}")
+    return rows
+
+
+def _type_of(fields: Sequence[Field]) -> str:
+    """The struct of some fields. If any is optional, ``patched`` tells whether one was absent."""
+    members = [f"{field.name} {field.kind.value}" for field in fields]
+    if any(field.optional for field in fields):
+        members.append("patched BOOLEAN")
+    return f"STRUCT<{', '.join(members)}>"
+
+
+def _read_typed(responses: DataFrame, shape: Shape) -> DataFrame:
+    """The quick reading. A response is ``settled`` only if it certainly has a sound value everywhere."""
+
+    def record(fields: Sequence[Field], parent: str) -> str:
+        # Unlike an index, ``get`` gives null on an empty array.
+        paths = (re.sub(r"(.*)\[0]", r"get(\1, 0)", f"{parent}.{field.path}") for field in fields)
+        members = [f"{path} AS {field.name}" for path, field in zip(paths, fields)]
+        if any(field.optional for field in fields):
+            members.append("false AS patched")
+        return f"struct({', '.join(members)})"
+
+    def all_sound(fields: Sequence[Field], parent: str) -> str:
+        return " AND ".join(_SURELY_SOUND[field.kind](f"{parent}.{field.name}") for field in fields)
+
+    envelope_type = f"payload {shape.json_schema()}, closed BOOLEAN, corrupt STRING"
+    return _add_in_turn(
+        responses,
+        typed=f"from_json(IF(status < 400, {_ENVELOPE}, NULL), '{envelope_type}', {_STRICT_JSON})",
+        typed_entries=f"transform(slice(typed.payload.list, 1, {shape.horizon}), e -> {record(shape.entry, 'e')})",
+        typed_place=record(shape.place, "typed.payload"),
+        settled=f"""(typed.closed AND typed.corrupt IS NULL AND size(typed_entries) > 0
+                     AND {all_sound(shape.place, "typed_place")}
+                     AND forall(typed_entries, e -> {all_sound(shape.entry, "e")})) IS TRUE""",
+    )
+
+
+def _inspect_unsettled(responses: DataFrame, shape: Shape) -> DataFrame:
+    """The exact reading, which gives the ``verdict``. Numbers are doubles until their range is known."""
+
+    def record(fields: Sequence[Field], parent: str) -> str:
+        members = [
+            f"try_variant_get({parent}, '$.{f.path}', '{'STRING' if f.kind is Kind.TEXT else 'DOUBLE'}') AS {f.name}"
+            for f in fields
+        ]
+        if absences := [f"variant_get({parent}, '$.{f.path}') IS NULL" for f in fields if f.optional]:
+            members.append(f"{' OR '.join(absences)} AS patched")
+        return f"struct({', '.join(members)})"
+
+    def fault(field: Field, parent: str) -> str:
+        faults = dict.fromkeys(_VARIANT_TYPES[field.kind], _SOUND) | {"": _SOUND if field.optional else _MISSING}
+        by_type = ", ".join(f"'{name}', {grade}" for name, grade in faults.items())
+        found = f"substring_index(schema_of_variant(variant_get({parent}, '$.{field.path}')), '(', 1)"
+        return f"coalesce(try_element_at(map({by_type}), coalesce({found}, '')), {_WRONG_TYPE})"
+
+    def worst_fault(fields: Sequence[Field], parent: str) -> str:
+        return f"greatest({', '.join(fault(field, parent) for field in fields)})"
+
+    def in_range(fields: Sequence[Field], parent: str) -> str:
+        return " AND ".join(_IN_RANGE[f.kind](f"{parent}.{f.name}") for f in fields if f.kind in _IN_RANGE)
+
+    return _add_in_turn(
+        responses,
+        envelope=f"try_parse_json(IF(status < 400 AND NOT settled AND {_IS_OBJECT}, {_ENVELOPE}, NULL))",
+        document="IF(variant_get(envelope, '$.closed') IS NULL, NULL, variant_get(envelope, '$.payload'))",
+        items=f"slice(try_variant_get(document, '$.list', 'ARRAY<VARIANT>'), 1, {shape.horizon})",
+        fault=f"""greatest({worst_fault(shape.place, "document")},
+                           array_max(transform(items, e -> {worst_fault(shape.entry, "e")})))""",
+        raw_entries=f"IF(fault = {_SOUND}, transform(items, e -> {record(shape.entry, 'e')}), NULL)",
+        raw_place=f"IF(fault = {_SOUND}, {record(shape.place, 'document')}, NULL)",
+        verdict=f"""CASE WHEN settled THEN 'ok'
+                         WHEN status IS NULL THEN 'transport'
+                         WHEN status >= 400 THEN 'http'
+                         WHEN document IS NULL THEN 'json'
+                         WHEN items IS NULL THEN 'no_list'
+                         WHEN size(items) = 0 THEN 'empty'
+                         WHEN fault = {_MISSING} THEN 'missing'
+                         WHEN fault = {_WRONG_TYPE} OR NOT ({in_range(shape.place, "raw_place")})
+                              OR exists(raw_entries, e -> NOT ({in_range(shape.entry, "e")})) THEN 'value'
+                         ELSE 'ok' END""",
+    )

@@ -3,7 +3,7 @@
 The readers return one row per record after the header, with the file's other columns and:
 
 * ``record_no``: the record's number in its file, from 1;
-* ``fields``: all its fields, as they stand;
+* ``fields``: all its fields, untrimmed, with null for an empty one;
 * ``problem``: why it cannot be loaded, or null;
 * one text column per requested name, null where the field is empty or absent.
 
@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from forecast_lake.functions.casts import matches, strict_cast
 from forecast_lake.functions.csv_text import first_record, split_fields, split_records
+from forecast_lake.functions.text import empty_as_null
+from forecast_lake.operators.rows import spread_if_small
 from forecast_lake.schemas import TEXT, max_length
 
 
@@ -36,13 +38,19 @@ def header_fields() -> Column:
     return split_fields(first_record("content"))
 
 
+def lacking_columns(names: Sequence[str], header: Column | str) -> Column:
+    """Those of ``names`` that a header does not have; null for a blank file."""
+    return F.array_except(F.lit(list(names)), header)
+
+
 def explode_records(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by a row per record, with ``record_no`` and ``fields``."""
     after_header = F.slice(split_records("content"), 2, 2**31 - 2)
-    records = files.select("*", F.posexplode_outer(after_header).alias("record_no", "record"))
+    records = spread_if_small(files).select("*", F.posexplode_outer(after_header).alias("record_no", "record"))
+    fields = F.transform(split_fields("record"), empty_as_null)
     # As a generator's output, ``fields`` is split once however many filters refer to it.
     return (
-        records.select("*", F.explode(F.array(split_fields("record"))).alias("fields"))
+        records.select("*", F.explode(F.array(fields)).alias("fields"))
         .withColumn("record_no", F.expr("record_no + 1L"))
         .drop("content", "record")
     )
@@ -52,22 +60,25 @@ def bind_by_position(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """Read records whose fields are ``names`` in order. The header is skipped whatever it holds."""
     problem = f"""CASE WHEN fields IS NULL THEN 'no_records'
                        WHEN size(fields) != {len(names)} THEN 'field_count' END"""
-    values = (f"nullif(get(fields, {index}), '') AS `{name}`" for index, name in enumerate(names))
+    values = (f"get(fields, {index}) AS `{name}`" for index, name in enumerate(names))
     return explode_records(files).selectExpr("*", f"{problem} AS problem", *values)
 
 
 def bind_by_name(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """Read records by exact header name, in any order. Of a repeated name the first counts."""
-    positions = ", ".join(f"CAST(array_position(header, '{name}') AS INT) - 1" for name in names)
-    described = files.withColumn("header", header_fields()).selectExpr(
-        "*", f"array({positions}) AS positions", "size(header) AS width"
+    positions = ", ".join(f"int(array_position(header, '{name}')) - 1 AS `{name}`" for name in names)
+    described = files.withColumn("header", header_fields()).select(
+        "*",
+        F.expr(f"struct({positions}) AS positions"),
+        (F.array_size(lacking_columns(names, "header")) > 0).alias("lacks_column"),
+        F.array_size("header").alias("width"),
     )
-    problem = """CASE WHEN array_contains(positions, -1) THEN 'missing_column'
+    problem = """CASE WHEN lacks_column THEN 'missing_column'
                       WHEN fields IS NULL THEN 'no_records'
                       WHEN size(fields) != width THEN 'field_count' END"""
-    values = (f"nullif(get(fields, positions[{i}]), '') AS `{name}`" for i, name in enumerate(names))
+    values = (f"get(fields, positions.`{name}`) AS `{name}`" for name in names)
     bound = explode_records(described).selectExpr("*", f"{problem} AS problem", *values)
-    return bound.drop("header", "positions", "width")
+    return bound.drop("header", "positions", "lacks_column", "width")
 
 
 def check_records(
@@ -91,8 +102,8 @@ def check_records(
     conversions = (f"{strict_cast(f'`{f.name}`', f.dataType)} AS `typed_{f.name}`" for f in schema)
     checked = records.selectExpr("*", *conversions).selectExpr(
         *others,
-        f"CASE WHEN problem IS NOT NULL THEN problem {' '.join(faults)} END AS problem",
         *(f"`typed_{name}` AS `{name}`" for name in schema.names),
+        f"CASE WHEN problem IS NOT NULL THEN problem {' '.join(faults)} END AS problem",
     )
     return checked.withColumn("fields", F.expr("IF(problem IS NULL, NULL, fields)"))
 

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 _REPEATS_IN_PLACE = 100
 _MAX_SHARES = 4096
 
+# The compressed input that is worth a parsing task, and that for which Spark itself would start one.
+_MIN_BYTES_TO_PARSE = 64 * 1024
+_MIN_BYTES_OF_A_SPLIT = 4 * 1024 * 1024
+
 
 def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in the ``order`` columns.
@@ -25,11 +29,6 @@ def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return rows.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
 
 
-def drop_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``, for tables in which rows of one key are exact copies."""
-    return rows.dropDuplicates([key])
-
-
 def top_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows per key, numbered from 1 in ``position``.
 
@@ -58,6 +57,21 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return balanced.withColumn(times, F.explode(F.array_repeat(F.lit(True), count.cast("int")))).drop(times)
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Share rows among all cores ahead of costly parsing, if their files are too small to do that.
+
+    Spark sizes tasks by compressed bytes, which say little about the text behind them. Input that
+    fills the cores anyway is returned as it is, without a shuffle.
+    """
+    if rows.isStreaming:
+        return rows
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_BYTES_TO_PARSE)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _MIN_BYTES_OF_A_SPLIT else rows
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

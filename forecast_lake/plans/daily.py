@@ -34,7 +34,7 @@ from forecast_lake.operators.continents import (
 from forecast_lake.operators.joins import prune_unwanted
 from forecast_lake.operators.payload_shapes import NARROW, WIDE, Shape
 from forecast_lake.operators.payloads import date_as_text, is_accepted, narrow_rows, wide_rows
-from forecast_lake.operators.records import OnError, check_records
+from forecast_lake.operators.records import OnError
 from forecast_lake.operators.rejects import as_rejects
 from forecast_lake.operators.rows import union_by_name
 from forecast_lake.plans.load import load_records
@@ -241,8 +241,7 @@ class DailyLoad:
             self.target.append(self._rows(answers), self.batch, written)
         else:
             stage = self.steps.once("stage", lambda: self._rows(answers), file_format=CSV)
-            schema = self.target.schema
-            records = check_records(scan_records(self.spark, stage.location(), schema.names), schema)
+            records = scan_records(self.spark, stage.location(), self.target.schema)
             quarantine = f"{self.steps.folder}/quarantine"
             load_records(records, self.target, quarantine, self.variant.on_error, self.batch, written)
 

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecast_lake.formats import CSV
-from forecast_lake.operators.answers import answer_requests, count_listings, once_per_listing, response_rejects
+from forecast_lake.operators.answers import (
+    answer_requests,
+    count_listings,
+    distinct_responses,
+    once_per_listing,
+    response_rejects,
+)
 from forecast_lake.operators.continents import join_continent_by_name, route_by_continent
 from forecast_lake.operators.payload_shapes import LENIENT_WIDE, NARROW, WIDE
 from forecast_lake.operators.payloads import date_as_text, is_answered, judge_responses, narrow_rows, wide_rows
-from forecast_lake.operators.rows import drop_copies
 from forecast_lake.schemas import BASIC_FORECAST, WIDE_FORECAST
 from forecast_lake.sinks.tables import publish
 from forecast_lake.sources.lake import read_table
@@ -21,7 +26,7 @@ NARROW_COLUMNS = [*BASIC_FORECAST.names, "latitude", "longitude", "country"]
 
 def _answered_once(spark: SparkSession, lake: str) -> DataFrame:
     answered = read_table(spark, lake, "forecast_responses").filter(is_answered())
-    return drop_copies(answered.select("response_id", "city", "status", "body"), "response_id")
+    return distinct_responses(answered, "city", "status", "body")
 
 
 def flatten_narrow(spark: SparkSession, lake: str) -> DataFrame:
@@ -49,7 +54,7 @@ def payload_validation(spark: SparkSession, lake: str, out: str | None = None) -
     """Judge every response by the narrow and the wide rules, and quarantine the refused with their body."""
     out = out or new_folder(spark, "validation")
     responses = read_table(spark, lake, "forecast_responses")
-    judged = drop_copies(responses.select("response_id", "run_id", "city", "status", "body"), "response_id")
+    judged = distinct_responses(responses, "run_id", "city", "status", "body")
     for name, shape in (("narrow", NARROW), ("wide", WIDE)):
         outcome = f"struct('{name}' AS shape, verdict, coalesce(array_size(entries), 0) AS entries) AS {name}"
         judged = judge_responses(judged, shape).selectExpr(*judged.columns, outcome)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from forecast_lake.formats import CSV
 from forecast_lake.operators.continents import ABSENT_CONTINENT, ROUTES, join_continent_by_code
-from forecast_lake.operators.joins import salted_join
-from forecast_lake.operators.records import bind_by_name, header_fields
+from forecast_lake.operators.joins import broadcast_if_small, salted_join
+from forecast_lake.operators.records import bind_by_name, header_fields, lacking_columns
 from forecast_lake.operators.rejects import as_rejects
 from forecast_lake.operators.rows import latest_per
 from forecast_lake.schemas import BASIC_FORECAST, CONTINENT_FORECAST, WIDE_FORECAST
@@ -25,7 +25,7 @@ CONTINENT_HEADER = "Continent"
 def _extracted_records(spark: SparkSession, lake: str, names: Sequence[str], out: str) -> DataFrame:
     """The records of the extracted files that have all of ``names``. The other files are reported."""
     files = read_staged(spark, lake, "extract10")
-    headers = files.withColumn("lacking", F.array_except(F.lit(list(names)), header_fields()))
+    headers = files.withColumn("lacking", lacking_columns(names, header_fields()))
     refused = headers.filter("NOT array_size(lacking) <=> 0")
     reason = "coalesce(concat('missing_column: ', array_join(lacking, ', ')), 'blank')"
     publish(as_rejects(refused, "file", "file_name", "file_id", reason), f"{out}/rejects")
@@ -70,7 +70,8 @@ def merge_continent_files(spark: SparkSession, lake: str, out: str | None = None
     publish(blank.unionByName(incomplete), f"{out}/rejects")
 
     wanted = salted_join(counted, runs.filter("complete"), ["run_id"], spread_by="file_id")
-    contents = files.select("file_id", "content").join(wanted.drop("file_name", "has_continent"), "file_id")
+    wanted = materialize(wanted.select("file_id", "run_id", "default_continent"), "merged-files")
+    contents = files.select("file_id", "content").join(broadcast_if_small(wanted), "file_id")
     others = [name for name in WIDE_FORECAST.names if name != "continent"]
     records = bind_by_name(contents, [*others, CONTINENT_HEADER]).filter("record_no IS NOT NULL")
     continent = F.coalesce(CONTINENT_HEADER, "default_continent").alias("continent")

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from forecast_lake import schemas
 from forecast_lake.formats import CSV
 from forecast_lake.functions import weather
-from forecast_lake.operators.answers import response_rejects
+from forecast_lake.operators.answers import distinct_responses, response_rejects
 from forecast_lake.operators.continents import tag_first_continent
 from forecast_lake.operators.history import INSTANT_KEY, current_rows
 from forecast_lake.operators.payload_shapes import WIDE
 from forecast_lake.operators.payloads import judge_responses, wide_rows
-from forecast_lake.operators.rows import distinct_days, drop_copies
+from forecast_lake.operators.rows import distinct_days
 from forecast_lake.sinks.tables import DailyTable, publish
 from forecast_lake.sources.lake import read_table
 from forecast_lake.workspace import materialize, new_folder
@@ -56,8 +56,10 @@ def upsert_current_forecast(spark: SparkSession, lake: str, out: str | None = No
         stored = current_rows(history, *schemas.WIDE_VALUES.names).withColumn("action", F.lit("kept"))
         table.replace_days(distinct_days(history, "date"), stored)
 
-    responses = read_table(spark, lake, "forecast_responses").drop("cnt", "fetched_at", "error")
-    judged = materialize(judge_responses(drop_copies(responses, "response_id"), WIDE).drop("body"), "answers")
+    responses = distinct_responses(
+        read_table(spark, lake, "forecast_responses"), "run_id", "run_date", "city", "status", "body"
+    )
+    judged = materialize(judge_responses(responses, WIDE).drop("body"), "answers")
     publish(response_rejects(judged), f"{out}/rejects")
     merge_forecasts(table, wide_rows(judged, by_code))
     return table.read()

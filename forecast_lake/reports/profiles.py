@@ -24,7 +24,7 @@ def csv_type_inference(spark: SparkSession, lake: str) -> DataFrame:
     values = (
         records.filter(F.col("record_no").isNotNull())
         .selectExpr("file_id", "fields", "explode(sequence(0, width - 1)) AS pos")
-        .selectExpr("file_id", "pos", "nullif(get(fields, pos), '') AS value")
+        .selectExpr("file_id", "pos", "get(fields, pos) AS value")
     )
     type_index = f"""CASE WHEN value IS NULL THEN 0
                           WHEN {matches("value", BIGINT_NUMBER)} THEN 1

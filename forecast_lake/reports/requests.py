@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecast_lake.functions.json_paths import census_batches
-from forecast_lake.operators.answers import REQUEST_KEY, count_listings
+from forecast_lake.operators.answers import REQUEST_KEY, count_listings, distinct_responses
 from forecast_lake.operators.joins import keep_keys_of
 from forecast_lake.operators.payloads import is_answered
-from forecast_lake.operators.rows import drop_copies, union_by_name
+from forecast_lake.operators.rows import union_by_name
 from forecast_lake.operators.timelines import trailing_counts
 from forecast_lake.sources.lake import read_table
 
@@ -71,8 +71,7 @@ def request_rate_audit(spark: SparkSession, lake: str) -> DataFrame:
 def payload_key_census(spark: SparkSession, lake: str) -> DataFrame:
     """Count every key path and value type in the payloads per day, to notice when their format drifts."""
     answered = read_table(spark, lake, "forecast_responses").filter(is_answered() & F.col("body").isNotNull())
-    bodies = drop_copies(answered.select("response_id", "run_date", "body"), "response_id")
-    partial_counts = bodies.mapInArrow(
+    partial_counts = distinct_responses(answered, "run_date", "body").mapInArrow(
         census_batches, "run_date date, path string, json_type string, occurrences bigint, responses bigint"
     )
     return partial_counts.groupBy("run_date", "path", "json_type").agg(

@@ -1,4 +1,4 @@
-"""Choose the SQL table that a job loads into from the session's settings."""
+"""Choose the table that a job loads into from the session's settings."""
 
 from __future__ import annotations
 
@@ -9,12 +9,19 @@ from pyspark.sql.types import StructType
 
 from forecast_lake.sinks.catalog import CatalogTable
 from forecast_lake.sinks.jdbc import JdbcTable
-from forecast_lake.sinks.tables import Target
+from forecast_lake.sinks.tables import AppendTable, Target
 
 TABLE_SETTING = "spark.forecast_lake.table"
 JDBC_SETTINGS = "spark.forecast_lake.jdbc"
 
 
+def open_target(spark: SparkSession, out: str, schema: StructType) -> Target:
+    """The SQL table that the settings ask for, or else a table of plain files under ``out``."""
+    if spark.conf.get(TABLE_SETTING, None) or spark.conf.get(f"{JDBC_SETTINGS}.url", None):
+        return open_sql_table(spark, out, schema)
+    return AppendTable(spark, f"{out}/forecasts", schema)
+
+
 def open_sql_table(spark: SparkSession, out: str, schema: StructType) -> Target:
     """A database table if ``spark.forecast_lake.jdbc.url`` is set, else a catalog table under ``out``.
 

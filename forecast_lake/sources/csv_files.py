@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecast_lake.formats import CSV
-from forecast_lake.schemas import TEXT, columns
+from forecast_lake.functions.csv_text import split_fields
+from forecast_lake.schemas import TEXT, columns, concat
 
 
 def scan_csv(spark: SparkSession, paths: str | list[str], schema: StructType | None = None) -> DataFrame:
@@ -23,26 +22,36 @@ def scan_csv(spark: SparkSession, paths: str | list[str], schema: StructType | N
 
 
 def scan_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a hand-kept lookup, numbering its records in file order as ``line_no``."""
-    stored = StructType([field for field in schema if field.name != "line_no"])
-    lookup = scan_csv(spark, path, stored)
+    """Read a hand-kept text lookup, numbering its records in file order as ``line_no``.
+
+    The other columns of ``schema`` are found by header name, in any case and order.
+    """
+    lookup = CSV.reader(spark).load(path)
     if len(lookup.inputFiles()) != 1:
         raise ValueError(f"a lookup must be exactly one file, so that its lines have an order: {path}")
-    return lookup.withColumn("line_no", F.monotonically_increasing_id() + 1).select(*schema.names)
+    numbered = lookup.withColumn("line_no", F.monotonically_increasing_id() + 1)
+    return numbered.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema))
+
+
+def scan_documents(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """One row per file, with its path as ``file_id`` and its ``content``. Each must fit a task's memory."""
+    files = spark.read.text(paths, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("content"))
 
 
-def scan_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Stream files of any size as text records whose fields bind to ``names`` by position.
+def scan_records(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
+    """Stream files of any size as records to load, binding fields to ``schema`` by position.
 
-    The result is ready for :func:`forecast_lake.operators.records.check_records`, with the file's
-    path as ``file_id``.
+    The result has the columns of :mod:`forecast_lake.operators.records`, with each file's path as
+    ``file_id`` and no record numbers. It relies on Spark's own conversions, which suit files that
+    Spark wrote; for the strict rules, start from :func:`scan_documents`.
     """
     reader = CSV.reader(spark).option("columnNameOfCorruptRecord", "malformed").option("columnPruning", False)
-    parsed = reader.schema(columns(**dict.fromkeys([*names, "malformed"], TEXT))).load(path)
+    parsed = reader.schema(concat(schema, columns(malformed=TEXT))).load(paths)
     return parsed.select(
         F.col("_metadata.file_path").alias("file_id"),
         F.lit(None).cast("bigint").alias("record_no"),
-        F.array(*names).alias("fields"),
-        F.when(F.col("malformed").isNotNull(), "field_count").alias("problem"),
-        *names,
+        split_fields("malformed").alias("fields"),
+        F.when(F.col("malformed").isNotNull(), "malformed").alias("problem"),
+        *schema.names,
     )

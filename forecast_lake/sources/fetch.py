@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecast_lake import schemas
+from forecast_lake.operators.joins import never_broadcast
 from forecast_lake.sinks.tables import AppendTable
 from forecast_lake.sources.services import Service
 from forecast_lake.workspace import materialize
@@ -49,6 +50,6 @@ def land_responses(
         for number in range(waves):
             due = pending.filter(F.col("wave") == number)
             if recordings is not None:
-                due = due.join(recordings, keys, "left")
+                due = due.join(never_broadcast(recordings), keys, "left")
             table.append(fetch_responses(due, service))
     return table.read().join(requests.select(*keys), keys, "left_semi")

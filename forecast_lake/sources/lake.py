@@ -10,7 +10,8 @@ from forecast_lake.schemas import LAKE_TABLES
 
 def read_table(spark: SparkSession, lake: str, name: str) -> DataFrame:
     """Read a lake table with its declared schema. A missing table fails here, before any work."""
-    return spark.read.schema(LAKE_TABLES[name]).parquet(f"{lake}/{name}.parquet")
+    # A table that the crawler landed has a folder per batch, which Spark would show as a column.
+    return spark.read.schema(LAKE_TABLES[name]).parquet(f"{lake}/{name}.parquet").drop("batch")
 
 
 def read_staged(spark: SparkSession, lake: str, layout: str) -> DataFrame:

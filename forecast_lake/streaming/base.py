@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecast_lake.operators.rows import distinct_days, drop_copies
+from forecast_lake.operators.rows import distinct_days
 from forecast_lake.schemas import DATE, LAKE_TABLES, LONG, columns
 from forecast_lake.sinks.tables import AppendTable
 
@@ -74,6 +74,6 @@ class SeenResponses:
         """The responses that micro-batch ``number`` brings for the first time."""
         # A copy has its original's run_date, so Parquet statistics skip the ids of other days.
         same_days = self._ids.read().filter(F.col("run_date").isin(distinct_days(batch, "run_date")))
-        fresh = drop_copies(batch, "response_id").join(same_days, "response_id", "left_anti")
+        fresh = batch.dropDuplicates(["response_id"]).join(same_days, "response_id", "left_anti")
         yield fresh
         self._ids.append(fresh.select("response_id", "run_date").sortWithinPartitions("run_date"), str(number))
