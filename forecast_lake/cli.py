@@ -9,7 +9,7 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from forecast_lake import schemas
 from forecast_lake.jobs import JOBS
@@ -71,9 +71,8 @@ def run_job(args: argparse.Namespace) -> None:
 
 def load_day(args: argparse.Namespace) -> None:
     """Load one day's landed runs. This is what a scheduler calls; it may retry safely."""
-    spark, variant = get_session(), VARIANTS[args.variant]
-    target = open_target(spark, args.out, variant.schema)
-    _summarise(daily.load_lake(spark, args.lake, variant, target, f"{args.out}/work", args.day, args.fail_fast))
+    loaded = daily.load_lake(get_session(), args.lake, VARIANTS[args.variant], args.out, args.day, args.fail_fast)
+    _summarise(loaded.rejects)
 
 
 def crawl_day(args: argparse.Namespace) -> None:
@@ -90,8 +89,7 @@ def crawl_day(args: argparse.Namespace) -> None:
         args.by_name and scan_lookup(spark, args.by_name, schemas.CONTINENT_BY_NAME),
     )
     run_id = int(f"{args.day:%Y%m%d}") if args.run_id is None else args.run_id
-    target = open_target(spark, args.out, variant.schema)
-    job = daily.DailyLoad(spark, variant, target, f"{args.out}/work", lookups, batch=f"run-{run_id}")
+    job = daily.DailyLoad(spark, variant, args.out, lookups, batch=f"run-{run_id}")
     runs = spark.createDataFrame([(run_id, args.day)], schemas.RUN)
     landings = Landing(page_service, args.lake), Landing(forecast_service, args.lake)
     _summarise(crawl_and_load(job, runs, *landings, fail_fast=True))

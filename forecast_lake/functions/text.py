@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every white space character; the ideographic space is the last one in Unicode.
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("　") + 1))))
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\u3000") + 1))))
 
 _READABLE_POPULATION = r"\A([0-9]{1,12}|[0-9]{1,3}(,[0-9]{3}){1,3})\z"
 

@@ -18,6 +18,7 @@ JOBS = {
         daily.daily_load_thirty_countries,
         daily.daily_load_continent,
         daily.daily_load_wide,
+        daily.daily_load_rejects,
         recovery.daily_load_resume,
         recovery.daily_load_no_catchup,
         crawl.live_daily_crawl,

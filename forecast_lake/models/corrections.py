@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import (
+    GeneralizedLinearRegression,
+    GeneralizedLinearRegressionModel,
+    LinearRegression,
+    LinearRegressionModel,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +34,7 @@ TEMPERATURE_MODEL = Predictor(
     label="final_temperature - temperature",
     estimator=lambda: LinearRegression(solver="normal", regParam=1e-6),
     model_type=LinearRegressionModel,
-    output=lambda: F.expr("temperature + prediction"),
+    output="temperature + prediction",
     untrained="temperature",
 )
 
@@ -40,9 +43,10 @@ _SIGNS_OF_RAIN = ("pop", "IF(wet, 1, 0)", CLOUD_COVER, HUMIDITY, PRESSURE)
 RAIN_MODEL = Predictor(
     features=[*_SIGNS_OF_RAIN, *(f"{sign} / lead_days" for sign in ("1", *_SIGNS_OF_RAIN))],
     label="final_wet",
-    estimator=lambda: LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4),
-    model_type=LogisticRegressionModel,
-    output=lambda: 1 - vector_to_array("probability")[0],
+    # A logistic regression by Newton steps, which takes far fewer passes over the data than L-BFGS.
+    estimator=lambda: GeneralizedLinearRegression(family="binomial", regParam=1e-3, maxIter=12, tol=0.05),
+    model_type=GeneralizedLinearRegressionModel,
+    output="prediction",
     untrained="pop",
 )
 

@@ -26,7 +26,7 @@ GUST_MODEL = Predictor(
     label="windgust",
     estimator=lambda: LinearRegression(solver="normal", regParam=1e-6),
     model_type=LinearRegressionModel,
-    output=lambda: F.expr("greatest(prediction, 0D)"),
+    output="greatest(prediction, 0D)",
     untrained="windspeed",
 )
 

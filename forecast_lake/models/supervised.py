@@ -43,15 +43,15 @@ class Predictor:
         label: what is learned, as an expression.
         estimator: makes the untrained estimator.
         model_type: the class that loads what the estimator fits.
-        output: turns the model's output columns into the prediction.
-        untrained: the prediction when there was nothing to learn from.
+        output: the result, as an expression of the row and the model's ``prediction``.
+        untrained: the result when there was nothing to learn from.
     """
 
     features: Sequence[str]
     label: str
     estimator: Callable[[], Estimator]
     model_type: type
-    output: Callable[[], Column]
+    output: str
     untrained: str
 
     def train(self, examples: DataFrame, path: str) -> None:
@@ -62,9 +62,11 @@ class Predictor:
     def predict(self, rows: DataFrame, path: str, name: str) -> DataFrame:
         """Add the prediction of the model saved under ``path`` as the column ``name``."""
         model = load_model(rows.sparkSession, self.model_type, path)
-        return model.transform(rows.select("*", self._vector())).select(*rows.columns, self.output().alias(name))
+        scored = model.transform(rows.select("*", self._vector()))
+        return scored.select(*rows.columns, F.expr(self.output).alias(name))
 
     def train_and_predict(self, examples: DataFrame, rows: DataFrame, path: str, name: str) -> DataFrame:
+        """Train, then predict ``rows`` with the saved model."""
         if examples.isEmpty():
             return rows.withColumn(name, F.expr(self.untrained))
         self.train(examples, path)

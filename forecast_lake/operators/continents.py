@@ -5,7 +5,9 @@ Keys compare exactly: case and padding matter, ``NA`` is an ordinary code and nu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecast_lake.operators.joins import broadcast_if_small
@@ -18,11 +20,6 @@ UNMATCHED_CONTINENT = "unknown"
 ABSENT_CONTINENT = "Unknown"
 
 
-def is_route(continent: str = "continent") -> Column:
-    """Whether a continent is spelled exactly like one of the routes; null for a null continent."""
-    return F.col(continent).isin(*ROUTES)
-
-
 def join_continent_by_code(rows: DataFrame, by_code: DataFrame) -> DataFrame:
     """Add ``continent`` for the code in ``country``: a row per matching line, or one with null."""
     lookup = by_code.select(F.col("cca2").alias("country"), "continent")
@@ -34,9 +31,9 @@ def join_continent_by_name(rows: DataFrame, by_name: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(by_name.select("country", "continent")), "country", "left")
 
 
-def route_by_continent(cities: DataFrame) -> DataFrame:
-    """Keep the cities whose ``continent`` is a route, which becomes their ``route_continent``."""
-    return cities.filter(is_route()).withColumnRenamed("continent", "route_continent")
+def route_by_continent(cities: DataFrame, routes: Sequence[str] = ROUTES) -> DataFrame:
+    """Keep the cities whose ``continent`` is exactly one of ``routes``, as their ``route_continent``."""
+    return cities.filter(F.col("continent").isin(*routes)).withColumnRenamed("continent", "route_continent")
 
 
 def first_lines(lookup: DataFrame, key: str) -> DataFrame:
@@ -59,4 +56,5 @@ def tag_first_continent(rows: DataFrame, by_code: DataFrame) -> DataFrame:
 
 def count_routes(by_name: DataFrame) -> DataFrame:
     """Per country name in the lookup, how many ``routes`` each of its cities is sent along."""
-    return broadcast_if_small(by_name.groupBy("country").agg(F.count_if(is_route()).alias("routes")))
+    routes = F.count_if(F.col("continent").isin(*ROUTES))
+    return broadcast_if_small(by_name.groupBy("country").agg(routes.alias("routes")))

@@ -53,10 +53,19 @@ def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread
 
 
 def keep_keys_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``other``.
+    """The rows whose ``key`` occurs in ``other``."""
+    return rows.join(_sized_keys(other, key), key, "left_semi")
 
-    The distinct keys are written out first. Their true size then decides on a broadcast, and failing
-    that Spark can split a hot key, which it cannot in a join that sits directly on an aggregation.
+
+def drop_keys_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` does not occur in ``other``."""
+    return rows.join(_sized_keys(other, key), key, "left_anti")
+
+
+def _sized_keys(table: DataFrame, key: str) -> DataFrame:
+    """The distinct keys, written out so that their true size decides on a broadcast.
+
+    Spark would otherwise start shuffling the large side before it learned how few they are. Written
+    keys also let it split a hot key, which it cannot in a join that sits directly on an aggregation.
     """
-    keys = materialize(other.select(key).distinct(), "keys")
-    return rows.join(broadcast_if_small(keys), key, "left_semi")
+    return broadcast_if_small(materialize(table.select(key).distinct(), "keys"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecast_lake.functions.html_tables import table_rows
 from forecast_lake.functions.text import slugify
-from forecast_lake.operators.joins import never_broadcast
+from forecast_lake.operators.joins import drop_keys_of, never_broadcast
 from forecast_lake.operators.rejects import as_rejects
 from forecast_lake.operators.rows import latest_per, spread_if_small
 
@@ -113,8 +113,7 @@ def list_cities(visits: DataFrame, strict: bool = False) -> DataFrame:
     A lenient run skips a page that is broken or lost in transport; a strict one then lists nothing.
     """
     if strict:
-        failing = visits.filter(F.col("problem").isin(*STRICT_PROBLEMS)).select("run_id").distinct()
-        visits = visits.join(failing, "run_id", "left_anti")
+        visits = drop_keys_of(visits, visits.filter(F.col("problem").isin(*STRICT_PROBLEMS)), "run_id")
     return explode_cities(visits, "city_pos").select(
         "run_id", "run_date", "country_pos", "city_pos", "country", "city", "population"
     )

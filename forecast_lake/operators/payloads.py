@@ -70,10 +70,13 @@ def judge_responses(responses: DataFrame, shape: Shape) -> DataFrame:
     parsing and repeat that for every use.
     """
     inspected = _inspect_unsettled(_read_typed(responses, shape), shape)
-    entries = f"IF(settled, typed_entries, IF(verdict = 'ok', CAST(raw_entries AS ARRAY<{_type_of(shape.entry)}>), NULL))"
-    place = f"IF(settled, typed_place, IF(verdict = 'ok', CAST(raw_place AS {_type_of(shape.place)}), NULL))"
-    kept = (f"`{name}`" for name in responses.columns)
-    return inspected.selectExpr(*kept, "verdict", f"{entries} AS entries", f"{place} AS place")
+    accepted = "CASE WHEN settled THEN typed_{0} WHEN verdict = 'ok' THEN CAST(raw_{0} AS {1}) END AS {0}"
+    return inspected.selectExpr(
+        *(f"`{name}`" for name in responses.columns),
+        "verdict",
+        accepted.format("entries", f"ARRAY<{_type_of(shape.entry)}>"),
+        accepted.format("place", _type_of(shape.place)),
+    )
 
 
 def narrow_rows(judged: DataFrame) -> DataFrame:

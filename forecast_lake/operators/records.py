@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from forecast_lake.functions.casts import matches, strict_cast
 from forecast_lake.functions.csv_text import first_record, split_fields, split_records
 from forecast_lake.functions.text import empty_as_null
+from forecast_lake.operators.joins import broadcast_if_small
 from forecast_lake.operators.rows import spread_if_small
 from forecast_lake.schemas import TEXT, max_length
 
@@ -114,12 +115,17 @@ def bad_records(checked: DataFrame) -> DataFrame:
     return bad.select("file_id", "record_no", "problem", "fields")
 
 
-def loadable_records(checked: DataFrame, on_error: OnError) -> DataFrame:
-    """The records that a load takes. Skipping files reads ``checked`` twice, so cache it."""
-    good = checked.filter(F.col("problem").isNull())
-    if on_error is OnError.SKIP_FILE:
-        good = good.join(bad_records(checked).select("file_id").distinct(), "file_id", "left_anti")
-    return good.drop("problem", "fields")
+def good_records(checked: DataFrame) -> DataFrame:
+    """The records that have no problem of their own."""
+    return checked.filter(F.col("problem").isNull()).drop("problem", "fields")
+
+
+def loadable_records(checked: DataFrame, quarantined: DataFrame, on_error: OnError) -> DataFrame:
+    """The records that a load takes, given its :func:`bad_records` as a written table."""
+    if on_error is OnError.SKIP_RECORD:
+        return good_records(checked)
+    faulty_files = broadcast_if_small(quarantined.select("file_id").distinct())
+    return good_records(checked).join(faulty_files, "file_id", "left_anti")
 
 
 def tally_files(checked: DataFrame, *keys: str) -> DataFrame:

@@ -77,6 +77,11 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def default_missing_column(rows: DataFrame, name: str, value: object) -> DataFrame:
+    """Add a constant column if ``rows`` has none of that name. Nulls in an existing one stay."""
+    return rows if name in rows.columns else rows.withColumn(name, F.lit(value))
+
+
 def distinct_days(rows: DataFrame, day: Column | str) -> list[dt.date]:
     """The dates that occur in ``rows``. The calendar bounds the list, whatever the row count."""
     return sorted(row[0] for row in rows.select(day).distinct().collect())

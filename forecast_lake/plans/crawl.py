@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import math
 import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,6 @@ from forecast_lake.functions.urls import city_page_url, forecast_url, index_url
 from forecast_lake.operators.answers import REQUEST_KEY
 from forecast_lake.operators.pages import keep_countries, parse_index
 from forecast_lake.operators.payload_shapes import WIDE
-from forecast_lake.operators.rows import latest_per
 from forecast_lake.plans.daily import ALL_COLUMNS, DailyLoad, Landed, Lookups
 from forecast_lake.sinks.tables import AppendTable
 from forecast_lake.sources.fetch import land_responses
@@ -24,7 +23,27 @@ from forecast_lake.sources.lake import read_table
 from forecast_lake.sources.services import Service, replay_transport
 from forecast_lake.workspace import materialize, new_folder
 
-LANDED_FORECASTS = schemas.concat(schemas.FORECAST_RESPONSES, schemas.columns(listings=schemas.LONG))
+# The pace of one sender of a replay, which has no service to spare.
+REPLAYS_PER_SECOND = 50_000
+
+
+class _RequestKind(NamedTuple):
+    """Where answers land, the columns that identify a request, and the one that orders its attempts."""
+
+    table: str
+    schema: StructType
+    keys: list[str]
+    attempt: str
+
+
+_INDEX = _RequestKind("index_pages", schemas.INDEX_PAGES, ["run_id"], "fetched_at")
+_CITY_PAGE = _RequestKind("city_pages", schemas.CITY_PAGES, ["run_id", "slug"], "page_id")
+_FORECAST = _RequestKind(
+    "forecast_responses",
+    schemas.concat(schemas.FORECAST_RESPONSES, schemas.columns(listings=schemas.LONG)),
+    REQUEST_KEY,
+    "response_id",
+)
 
 
 @dataclass(frozen=True)
@@ -39,16 +58,18 @@ class Landing:
     folder: str
 
     def index_pages(self, runs: DataFrame, recorded: DataFrame | None = None) -> DataFrame:
+        """The index page of each run."""
         requests = runs.select("run_id", "run_date", index_url().alias("url"))
-        return self._land(requests, "index_pages", schemas.INDEX_PAGES, ["run_id"], recorded)
+        return self._land(_INDEX, requests, recorded)
 
     def city_pages(self, countries: DataFrame, recorded: DataFrame | None = None) -> DataFrame:
-        slugs = countries.select("run_id", "run_date", "slug").distinct()
-        requests = materialize(slugs, "slugs").filter(F.col("slug").isNotNull())
-        requests = requests.withColumns({"url": city_page_url("slug"), "page_id": F.xxhash64("run_id", "slug")})
-        return self._land(requests, "city_pages", schemas.CITY_PAGES, ["run_id", "slug"], recorded)
+        """The page of each run's distinct slugs."""
+        slugs = materialize(countries.select("run_id", "run_date", "slug").distinct(), "slugs").dropna(subset="slug")
+        requests = slugs.withColumns({"url": city_page_url("slug"), "page_id": F.xxhash64("run_id", "slug")})
+        return self._land(_CITY_PAGE, requests, recorded)
 
     def forecasts(self, cities: DataFrame, entries: int, recorded: DataFrame | None = None) -> DataFrame:
+        """The forecast for each run's distinct names, with the number of ``listings`` behind it."""
         self.service.require_key()
         requests = (
             cities.filter(F.col("city").isNotNull())
@@ -57,17 +78,14 @@ class Landing:
             .withColumn("url", forecast_url("city", entries))
             .withColumns({"cnt": F.lit(entries), "response_id": F.xxhash64(*REQUEST_KEY)})
         )
-        return self._land(requests, "forecast_responses", LANDED_FORECASTS, REQUEST_KEY, recorded)
+        return self._land(_FORECAST, requests, recorded)
 
-    def _land(
-        self, requests: DataFrame, name: str, schema: StructType, keys: list[str], recorded: DataFrame | None
-    ) -> DataFrame:
+    def _land(self, kind: _RequestKind, requests: DataFrame, recorded: DataFrame | None) -> DataFrame:
         if recorded is not None:
-            attempt = F.col(schema.names[0]).alias("attempt")
-            attempts = recorded.select(*keys, attempt, F.struct("status", "body", "error").alias("recorded"))
-            recorded = latest_per(attempts, keys, ["attempt"]).drop("attempt")
-        table = AppendTable(requests.sparkSession, f"{self.folder}/{name}.parquet", schema)
-        return land_responses(requests, self.service, table, keys, recorded)
+            answer = F.struct("status", "body", "error")
+            recorded = recorded.groupBy(*kind.keys).agg(F.max_by(answer, kind.attempt).alias("recorded"))
+        table = AppendTable(requests.sparkSession, f"{self.folder}/{kind.table}.parquet", kind.schema)
+        return land_responses(requests, self.service, table, kind.keys, recorded)
 
 
 def crawl_and_load(
@@ -92,9 +110,10 @@ def crawl_and_load(
     return job.run(Landed(index_pages, city_pages, responses), fail_fast)
 
 
-def replay_service(spark: SparkSession, requests_per_second: float = math.inf) -> Service:
-    """A service that answers from recordings. Its key is made up, since nothing checks it."""
-    return Service(replay_transport, requests_per_second, spark.sparkContext.defaultParallelism, uuid.uuid4().hex)
+def replay_service(spark: SparkSession, requests_per_second: float | None = None) -> Service:
+    """A service that answers from recordings on all cores. Its key is made up, since nothing checks it."""
+    senders = spark.sparkContext.defaultParallelism
+    return Service(replay_transport, requests_per_second or senders * REPLAYS_PER_SECOND, senders, uuid.uuid4().hex)
 
 
 def live_daily_crawl(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
@@ -104,15 +123,14 @@ def live_daily_crawl(spark: SparkSession, lake: str, out: str | None = None) ->
     """
     out = out or new_folder(spark, "crawl")
     lookups, recorded = Lookups.from_lake(spark, lake, ALL_COLUMNS), Landed.from_lake(spark, lake)
-    target = AppendTable(spark, f"{out}/forecasts", ALL_COLUMNS.schema)
     landing = Landing(replay_service(spark), f"{out}/landed")
-    job = DailyLoad(spark, ALL_COLUMNS, target, f"{out}/work", lookups)
+    job = DailyLoad(spark, ALL_COLUMNS, out, lookups)
     crawl_and_load(job, recorded.index_pages, landing, landing, recorded)
-    return target.read()
+    return job.target.read()
 
 
 def fetch_and_land(
-    spark: SparkSession, lake: str, out: str | None = None, requests_per_second: float = math.inf
+    spark: SparkSession, lake: str, out: str | None = None, requests_per_second: float | None = None
 ) -> DataFrame:
     """Request each listed city's forecast once per run from the recordings, and report what landed."""
     landing = Landing(replay_service(spark, requests_per_second), out or new_folder(spark, "landed"))

@@ -10,6 +10,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from forecast_lake.operators.continents import (
     join_continent_by_name,
     route_by_continent,
 )
-from forecast_lake.operators.joins import prune_unwanted
+from forecast_lake.operators.joins import drop_keys_of, prune_unwanted
 from forecast_lake.operators.payload_shapes import NARROW, WIDE, Shape
 from forecast_lake.operators.payloads import date_as_text, is_accepted, narrow_rows, wide_rows
 from forecast_lake.operators.records import OnError
@@ -39,8 +40,8 @@ from forecast_lake.operators.rejects import as_rejects
 from forecast_lake.operators.rows import union_by_name
 from forecast_lake.plans.load import load_records
 from forecast_lake.plans.steps import Steps
-from forecast_lake.sinks.relational import open_sql_table
-from forecast_lake.sinks.tables import AppendTable, Target, batch_name
+from forecast_lake.sinks.relational import open_sql_table, open_target
+from forecast_lake.sinks.tables import Target, batch_name
 from forecast_lake.sources.csv_files import scan_records
 from forecast_lake.sources.lake import read_table
 from forecast_lake.workspace import new_folder
@@ -53,7 +54,8 @@ class Variant:
     """The settings of one version of the daily load.
 
     Attributes:
-        schema: the columns that are loaded.
+        schema: the columns that are loaded; forecast columns, ``run_id`` or ``run_date``.
+        open_table: opens the target from a session, an output folder and the schema.
         countries: how many leading index rows are kept; all if None.
         strict: whether a city page that is broken or lost in transport fails its run.
         wide: whether cities are routed by continent and payloads are read in full.
@@ -61,6 +63,7 @@ class Variant:
     """
 
     schema: StructType
+    open_table: Callable[[SparkSession, str, StructType], Target] = open_target
     countries: int | None = None
     strict: bool = False
     wide: bool = False
@@ -74,9 +77,17 @@ class Variant:
     def has_continent(self) -> bool:
         return "continent" in self.schema.names
 
+    @property
+    def city_limit(self) -> int | None:
+        return schemas.max_length(self.schema["city"])
+
+    def keeping(self, run_column: str) -> Variant:
+        """This variant with ``run_id`` or ``run_date`` as the first column of its table."""
+        return replace(self, schema=StructType([schemas.RUN[run_column], *self.schema]))
 
-FIRST_COUNTRY = Variant(schemas.RELATIONAL_FORECAST, countries=1, strict=True)
-THIRTY_COUNTRIES = Variant(schemas.BASIC_FORECAST, countries=30, strict=True)
+
+FIRST_COUNTRY = Variant(schemas.RELATIONAL_FORECAST, open_sql_table, countries=1, strict=True)
+THIRTY_COUNTRIES = Variant(schemas.BASIC_FORECAST, open_sql_table, countries=30, strict=True)
 WITH_CONTINENT = Variant(schemas.CONTINENT_FORECAST, on_error=OnError.SKIP_FILE)
 ALL_COLUMNS = Variant(schemas.WIDE_FORECAST, wide=True, on_error=OnError.SKIP_RECORD)
 
@@ -123,22 +134,19 @@ def _log_step(step: str) -> None:
 
 
 class DailyLoad:
-    """Loads one batch of runs into ``target`` in a single commit.
+    """Loads one batch of runs into the variant's table, ``target``, in a single commit.
 
     The steps ``pages``, ``cities``, ``forecasts``, ``rejects`` and ``stage`` each save their output
-    under ``<work>/<batch>``, and ``write`` ends just before the commit. Starting a batch again skips
+    under ``<out>/work/<batch>``, and ``write`` ends just before the commit. Starting a batch again skips
     what is finished and never adds its rows twice. ``on_step`` is told of each finished step, and
     may raise to stop the job.
-
-    Besides the variant's columns, ``target`` may have ``run_id`` and ``run_date``.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         variant: Variant,
-        target: Target,
-        work: str,
+        out: str,
         lookups: Lookups = Lookups(),
         batch: str | None = None,
         on_step: Callable[[str], None] = _log_step,
@@ -147,10 +155,10 @@ class DailyLoad:
             raise ValueError("a continent lookup that this variant needs is missing")
         self.spark = spark
         self.variant = variant
-        self.target = target
+        self.target = variant.open_table(spark, out, variant.schema)
         self.lookups = lookups
         self.batch = batch_name(batch)
-        self.steps = Steps(spark, f"{work}/{self.batch}", on_step)
+        self.steps = Steps(spark, f"{out}/work/{self.batch}", on_step)
 
     def run(self, landed: Landed, fail_fast: bool = False) -> DataFrame:
         """Load the runs, and return the failed runs, skipped pages and refused responses.
@@ -158,15 +166,17 @@ class DailyLoad:
         A failed run loads nothing and leaves the others alone, unless ``fail_fast`` is set: then it
         raises :class:`RunFailed` before anything is loaded.
         """
-        visits = self._visits(landed.index_pages, landed.city_pages)
-        answers = self._answers(self._cities(visits), landed.responses)
-        rejects = self.steps.once("rejects", lambda: self._rejects(visits, answers)).read()
+        answers, rejects = self._extract(landed)
         if fail_fast and (failure := rejects.filter(F.col("scope") == "run").first()):
             raise RunFailed(f"run {failure.run_id} failed: {failure.reason}")
         if not self.target.has_batch(self.batch):
             self._load(answers)
         return rejects
 
+    def dry_run(self, landed: Landed) -> DataFrame:
+        """Run the steps before the load, and return what it would leave out."""
+        return self._extract(landed)[1]
+
     def cities_to_request(self, index_pages: DataFrame, city_pages: DataFrame) -> DataFrame:
         """Run only the scraping steps, and return the cities that need a forecast."""
         return self._cities(self._visits(index_pages, city_pages))
@@ -185,6 +195,11 @@ class DailyLoad:
             "coalesce(loaded_rows, 0) AS loaded_rows",
         )
 
+    def _extract(self, landed: Landed) -> tuple[DataFrame, DataFrame]:
+        visits = self._visits(landed.index_pages, landed.city_pages)
+        answers = self._answers(self._cities(visits), landed.responses)
+        return answers, self.steps.once("rejects", lambda: self._rejects(visits, answers)).read()
+
     def _visits(self, index_pages: DataFrame, city_pages: DataFrame) -> DataFrame:
         def build() -> DataFrame:
             countries = pages.keep_countries(pages.parse_index(index_pages), self.variant.countries)
@@ -212,7 +227,7 @@ class DailyLoad:
 
     def _overlong(self, answers: DataFrame) -> DataFrame:
         """The answers whose city would not fit the table. Each fails its whole run."""
-        limit = schemas.max_length(self.variant.schema["city"])
+        limit = self.variant.city_limit
         return answers.filter(is_accepted() & (F.length("city") > limit) if limit else F.lit(False))
 
     def _rejects(self, visits: DataFrame, answers: DataFrame) -> DataFrame:
@@ -221,8 +236,9 @@ class DailyLoad:
         return union_by_name(rejects).distinct()
 
     def _rows(self, answers: DataFrame) -> DataFrame:
-        failed = self._overlong(answers).select("run_id").distinct()
-        listed = once_per_listing(answers.join(failed, "run_id", "left_anti"))
+        if self.variant.city_limit:
+            answers = drop_keys_of(answers, self._overlong(answers), "run_id")
+        listed = once_per_listing(answers)
         if self.variant.wide:
             rows = date_as_text(wide_rows(listed, self.lookups.by_code))
         elif self.variant.has_continent:
@@ -246,55 +262,54 @@ class DailyLoad:
             load_records(records, self.target, quarantine, self.variant.on_error, self.batch, written)
 
 
+class Loaded(NamedTuple):
+    """The whole target after a load, and what that load left out."""
+
+    table: DataFrame
+    rejects: DataFrame
+
+
 def load_lake(
     spark: SparkSession,
     lake: str,
     variant: Variant,
-    target: Target,
-    work: str,
+    out: str | None = None,
     day: dt.date | None = None,
     fail_fast: bool = False,
-) -> DataFrame:
-    """Append the lake's runs, or those of ``day``, to ``target``, and return what was left out.
+) -> Loaded:
+    """Append the lake's runs, or only those of ``day``, to the variant's table under ``out``.
 
     A day is its own batch, so a scheduler may retry it safely. Without a day each call appends anew.
     """
-    lookups = Lookups.from_lake(spark, lake, variant)
-    landed = Landed.from_lake(spark, lake)
-    if day is None:
-        return DailyLoad(spark, variant, target, work, lookups).run(landed, fail_fast)
-    return DailyLoad(spark, variant, target, work, lookups, day.isoformat()).run(landed.of_day(day), fail_fast)
+    landed, lookups = Landed.from_lake(spark, lake), Lookups.from_lake(spark, lake, variant)
+    job = DailyLoad(spark, variant, out or new_folder(spark, "daily-load"), lookups, day and day.isoformat())
+    rejects = job.run(landed.of_day(day) if day else landed, fail_fast)
+    return Loaded(job.target.read(), rejects)
 
 
 def daily_load_first_country(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
     """Load five forecasts for each city of the first listed country into a relational table."""
-    out = out or new_folder(spark, "daily-load")
-    target = open_sql_table(spark, out, FIRST_COUNTRY.schema)
-    load_lake(spark, lake, FIRST_COUNTRY, target, f"{out}/work")
-    return target.read()
+    return load_lake(spark, lake, FIRST_COUNTRY, out).table
 
 
 def daily_load_thirty_countries(
     spark: SparkSession, lake: str, out: str | None = None, countries: int = 30
 ) -> DataFrame:
     """Load five forecasts for each city of the leading countries into a warehouse table."""
-    out = out or new_folder(spark, "daily-load")
-    target = open_sql_table(spark, out, THIRTY_COUNTRIES.schema)
-    load_lake(spark, lake, replace(THIRTY_COUNTRIES, countries=countries), target, f"{out}/work")
-    return target.read()
+    return load_lake(spark, lake, replace(THIRTY_COUNTRIES, countries=countries), out).table
 
 
 def daily_load_continent(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
     """Stage and bulk-load five forecasts for every listed city, tagged with a continent."""
-    out = out or new_folder(spark, "daily-load")
-    target = AppendTable(spark, f"{out}/forecasts", WITH_CONTINENT.schema)
-    load_lake(spark, lake, WITH_CONTINENT, target, f"{out}/work")
-    return target.read()
+    return load_lake(spark, lake, WITH_CONTINENT, out).table
 
 
 def daily_load_wide(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
     """Route cities by continent, then stage and bulk-load 40 forecasts of 28 columns for each."""
-    out = out or new_folder(spark, "daily-load")
-    target = AppendTable(spark, f"{out}/forecasts", ALL_COLUMNS.schema)
-    load_lake(spark, lake, ALL_COLUMNS, target, f"{out}/work")
-    return target.read()
+    return load_lake(spark, lake, ALL_COLUMNS, out).table
+
+
+def daily_load_rejects(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
+    """List, without loading anything, each run, page and response that the wide load would leave out."""
+    landed, lookups = Landed.from_lake(spark, lake), Lookups.from_lake(spark, lake, ALL_COLUMNS)
+    return DailyLoad(spark, ALL_COLUMNS, out or new_folder(spark, "daily-load"), lookups).dry_run(landed)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecast_lake.operators.records import OnError, loadable_records, tally_files
+from forecast_lake.operators.joins import broadcast_if_small, salted_join
+from forecast_lake.operators.records import good_records, tally_files
 from forecast_lake.plans.load import CONTINENT_FILES, Layout
 from forecast_lake.schemas import LONG, TEXT, columns
 from forecast_lake.sinks.tables import AppendTable, batch_name
@@ -40,20 +41,21 @@ class DeliveryLoader:
         batch = batch_name(None)
         self._ledger.append(_decide(tally_files(checked, "run_id"), ledger), batch)
         committed = self._ledger.read([batch]).filter(F.col("action") == "committed")
-        rows = loadable_records(checked, OnError.SKIP_RECORD).join(committed, "file_id", "left_semi")
+        rows = good_records(checked).join(broadcast_if_small(committed), "file_id", "left_semi")
         self.target.append(rows, batch)
 
 
 def _decide(tallies: DataFrame, ledger: DataFrame) -> DataFrame:
-    earlier = ledger.filter(F.col("action") == "committed").select("run_id", "file_id", F.lit(True).alias("done"))
-    sound = tallies.filter("records_read > 0 AND records_bad = 0").select("run_id", "file_id", F.lit(False))
-    runs = earlier.union(sound).groupBy("run_id").agg(F.max("done").alias("done"), F.min("file_id").alias("winner"))
+    """The ledger entries for newly offered files."""
+    done = ledger.filter(F.col("action") == "committed").select("run_id", F.lit(True).alias("done"))
+    first_sound = F.expr("min(file_id) FILTER (WHERE records_read > 0 AND records_bad = 0) AS winner")
+    runs = tallies.groupBy("run_id").agg(first_sound).join(done, "run_id", "left")
     action = """CASE WHEN done OR file_id > winner THEN 'skipped'
                      WHEN file_id = winner THEN 'committed'
                      WHEN records_read = 0 THEN 'empty'
                      ELSE 'rolled_back' END"""
     return (
-        tallies.join(runs, "run_id", "left")
+        salted_join(tallies, runs, ["run_id"], spread_by="file_id")
         .withColumn("action", F.expr(action))
         .withColumn("rows_added", F.expr("IF(action = 'committed', records_read, 0)"))
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecast_lake.formats import CSV
 from forecast_lake.operators.answers import (
     answer_requests,
     count_listings,
@@ -17,7 +16,7 @@ from forecast_lake.operators.continents import join_continent_by_name, route_by_
 from forecast_lake.operators.payload_shapes import LENIENT_WIDE, NARROW, WIDE
 from forecast_lake.operators.payloads import date_as_text, is_answered, judge_responses, narrow_rows, wide_rows
 from forecast_lake.schemas import BASIC_FORECAST, WIDE_FORECAST
-from forecast_lake.sinks.tables import publish
+from forecast_lake.sinks.tables import publish, write_csv
 from forecast_lake.sources.lake import read_table
 from forecast_lake.workspace import materialize, new_folder
 
@@ -54,14 +53,19 @@ def payload_validation(spark: SparkSession, lake: str, out: str | None = None) -
     """Judge every response by the narrow and the wide rules, and quarantine the refused with their body."""
     out = out or new_folder(spark, "validation")
     responses = read_table(spark, lake, "forecast_responses")
-    judged = distinct_responses(responses, "run_id", "city", "status", "body")
-    for name, shape in (("narrow", NARROW), ("wide", WIDE)):
-        outcome = f"struct('{name}' AS shape, verdict, coalesce(array_size(entries), 0) AS entries) AS {name}"
-        judged = judge_responses(judged, shape).selectExpr(*judged.columns, outcome)
-    refused_body = F.expr("IF(narrow.verdict = 'ok' AND wide.verdict = 'ok', NULL, body)")
-    verdicts = materialize(judged.withColumn("body", refused_body), "verdicts").select(
-        "response_id", "run_id", "city", "status", F.inline(F.array("narrow", "wide")), "body"
+    source = ["response_id", "run_id", "city", "status"]
+    wide = judge_responses(distinct_responses(responses, "run_id", "city", "status", "body"), WIDE).selectExpr(
+        *source,
+        "IF(verdict = 'ok', NULL, body) AS body",
+        "struct('wide' AS shape, verdict, coalesce(array_size(entries), 0) AS entries) AS wide",
     )
+    # The wide rules imply the narrow ones, so only the bodies that they refuse are parsed again.
+    narrow = f"""struct(
+        'narrow' AS shape,
+        IF(wide.verdict = 'ok', 'ok', verdict) AS verdict,
+        coalesce(array_size(entries), least(wide.entries, {NARROW.horizon})) AS entries) AS narrow"""
+    both = materialize(judge_responses(wide, NARROW).selectExpr(*source, narrow, "wide", "body"), "verdicts")
+    verdicts = both.selectExpr(*source, "inline(array(narrow, wide))", "body")
     publish(verdicts.filter(F.col("verdict") != "ok").drop("entries"), f"{out}/quarantine")
     return verdicts.select("response_id", "shape", "verdict", "entries")
 
@@ -86,7 +90,7 @@ def extract_city_forecasts(spark: SparkSession, lake: str, out: str | None = Non
     requests = count_listings(read_table(spark, lake, "city_listings"))
     answers = answer_requests(requests, read_table(spark, lake, "forecast_responses"), NARROW)
     rows = narrow_rows(_accepted_per_listing(answers, out))
-    return publish(rows.select("run_id", *NARROW_COLUMNS), f"{out}/forecasts", file_format=CSV)
+    return write_csv(rows.select("run_id", *NARROW_COLUMNS), f"{out}/forecasts")
 
 
 def extract_by_continent(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
@@ -95,4 +99,4 @@ def extract_by_continent(spark: SparkSession, lake: str, out: str | None = None)
     by_code = read_table(spark, lake, "continent_by_code")
     rows = date_as_text(wide_rows(_accepted_per_listing(answer_routed_listings(spark, lake), out), by_code))
     routed = rows.select("run_id", "route_continent", *WIDE_FORECAST.names)
-    return publish(routed, f"{out}/forecasts", partition_by="route_continent", file_format=CSV)
+    return write_csv(routed, f"{out}/forecasts", partition_by="route_continent")

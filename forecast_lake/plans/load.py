@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,11 @@ from forecast_lake.operators.records import (
     loadable_records,
     tally_files,
 )
-from forecast_lake.operators.rows import union_by_name
-from forecast_lake.sinks.relational import open_sql_table
+from forecast_lake.operators.rows import default_missing_column, union_by_name
+from forecast_lake.sinks.relational import open_sql_table, open_target
 from forecast_lake.sinks.tables import AppendTable, Audit, Target, batch_name, publish
 from forecast_lake.sources.lake import read_staged
-from forecast_lake.workspace import cached, materialize, new_folder
+from forecast_lake.workspace import cached, new_folder
 
 
 @dataclass(frozen=True)
@@ -69,8 +70,9 @@ def load_records(
     batch = batch_name(batch)
     with cached(checked):
         refused = bad_records(checked)
-        AppendTable(checked.sparkSession, quarantine, refused.schema).append(refused, batch)
-        target.append(loadable_records(checked, on_error), batch, audit)
+        quarantined = AppendTable(checked.sparkSession, quarantine, refused.schema)
+        quarantined.append(refused, batch)
+        target.append(loadable_records(checked, quarantined.read([batch]), on_error), batch, audit)
 
 
 def load_relational_table(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
@@ -84,7 +86,7 @@ def load_relational_table(spark: SparkSession, lake: str, out: str | None = None
 
 def _bulk_load(spark: SparkSession, lake: str, layout: Layout, out: str | None) -> DataFrame:
     out = out or new_folder(spark, "load")
-    target = AppendTable(spark, f"{out}/forecasts", layout.schema)
+    target = open_target(spark, out, layout.schema)
     # The stage packs many small files into a few large ones, with each file's text as it was sent.
     staged = publish(layout.files(spark, lake), f"{out}/stage")
     load_records(layout.records(staged), target, f"{out}/quarantine", layout.on_error)
@@ -125,19 +127,19 @@ def bulk_load_report(spark: SparkSession, lake: str) -> DataFrame:
 def unify_table_versions(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
     """Load the files of all three table versions, each by its own rules, into one 28-column table."""
     out = out or new_folder(spark, "unify")
-    refused, loaded = [], []
-    for layout in (BASIC_FILES, CONTINENT_FILES, WIDE_FILES):
-        checked = materialize(layout.records(layout.files(spark, lake)), "records")
-        refused.append(bad_records(checked))
-        loaded.append(_widen(loadable_records(checked, layout.on_error), layout))
-    publish(union_by_name(refused), f"{out}/quarantine")
-    return publish(union_by_name(loaded).select("layout", *schemas.WIDE_FORECAST.names), f"{out}/forecasts")
+    layouts = (BASIC_FILES, CONTINENT_FILES, WIDE_FILES)
+    with ExitStack() as caches:
+        checked = [caches.enter_context(cached(layout.records(layout.files(spark, lake)))) for layout in layouts]
+        quarantined = publish(union_by_name(map(bad_records, checked)), f"{out}/quarantine")
+        rows = union_by_name(
+            _widen(loadable_records(records, quarantined, layout.on_error), layout)
+            for layout, records in zip(layouts, checked)
+        )
+        return publish(rows.select("layout", *schemas.WIDE_FORECAST.names), f"{out}/forecasts")
 
 
 def _widen(rows: DataFrame, layout: Layout) -> DataFrame:
     changes = {"layout": F.lit(layout.name), "winddirection": F.col("winddirection").cast("double")}
     if layout.schema["date"].dataType == schemas.TEXT:
         changes["date"] = F.expr(strict_cast("date", schemas.DATE))
-    if "continent" not in layout.schema.names:
-        changes["continent"] = F.lit(ABSENT_CONTINENT)
-    return rows.withColumns(changes)
+    return default_missing_column(rows.withColumns(changes), "continent", ABSENT_CONTINENT)

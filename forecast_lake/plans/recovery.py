@@ -9,9 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecast_lake import schemas
 from forecast_lake.plans.daily import ALL_COLUMNS, WITH_CONTINENT, DailyLoad, Landed, Lookups, load_lake
-from forecast_lake.sinks.tables import AppendTable
 from forecast_lake.sources.lake import read_table
 from forecast_lake.workspace import new_folder
 
@@ -38,9 +36,7 @@ def daily_load_resume(spark: SparkSession, lake: str, out: str | None = None) ->
     """
     out = out or new_folder(spark, "daily-load")
     lookups, landed = Lookups.from_lake(spark, lake, ALL_COLUMNS), Landed.from_lake(spark, lake)
-    schema = schemas.concat(schemas.columns(run_id=schemas.LONG), ALL_COLUMNS.schema)
-    target = AppendTable(spark, f"{out}/forecasts", schema)
-    start = partial(DailyLoad, spark, ALL_COLUMNS, target, f"{out}/work", lookups, batch="all-runs")
+    start = partial(DailyLoad, spark, ALL_COLUMNS.keeping("run_id"), out, lookups, batch="all-runs")
     for step in ("cities", "write"):
         with suppress(Stopped):
             start(on_step=stop_after(step)).run(landed)
@@ -53,9 +49,8 @@ def daily_load_resume(spark: SparkSession, lake: str, out: str | None = None) ->
 def daily_load_no_catchup(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
     """Load the lake's first day and, as after an outage, its last. The days between stay missing."""
     out = out or new_folder(spark, "daily-load")
-    schema = schemas.concat(schemas.columns(run_date=schemas.DATE), WITH_CONTINENT.schema)
-    target = AppendTable(spark, f"{out}/forecasts", schema)
+    variant = WITH_CONTINENT.keeping("run_date")
     span = read_table(spark, lake, "index_pages").agg(F.min("run_date"), F.max("run_date")).first()
     for day in sorted({day for day in span if day}):
-        load_lake(spark, lake, WITH_CONTINENT, target, f"{out}/work", day)
-    return target.read()
+        load_lake(spark, lake, variant, out, day)
+    return variant.open_table(spark, out, variant.schema).read()

@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecast_lake.formats import CSV
 from forecast_lake.operators.continents import ABSENT_CONTINENT, ROUTES, join_continent_by_code
 from forecast_lake.operators.joins import broadcast_if_small, salted_join
 from forecast_lake.operators.records import bind_by_name, header_fields, lacking_columns
 from forecast_lake.operators.rejects import as_rejects
 from forecast_lake.operators.rows import latest_per
 from forecast_lake.schemas import BASIC_FORECAST, CONTINENT_FORECAST, WIDE_FORECAST
-from forecast_lake.sinks.tables import publish
+from forecast_lake.sinks.tables import publish, write_csv
 from forecast_lake.sources.lake import read_staged, read_table
 from forecast_lake.workspace import materialize, new_folder
 
@@ -37,7 +36,7 @@ def transform_basic_columns(spark: SparkSession, lake: str, out: str | None = No
     """Cut the extracted forecast files down to the seven columns of the basic table."""
     out = out or new_folder(spark, "transform")
     records = _extracted_records(spark, lake, BASIC_FORECAST.names, out)
-    return publish(records.select("file_id", *BASIC_FORECAST.names), f"{out}/forecasts", file_format=CSV)
+    return write_csv(records.select("file_id", *BASIC_FORECAST.names), f"{out}/forecasts")
 
 
 def transform_add_continent(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
@@ -46,7 +45,7 @@ def transform_add_continent(spark: SparkSession, lake: str, out: str | None = No
     by_code = read_table(spark, lake, "continent_by_code")
     records = _extracted_records(spark, lake, [*BASIC_FORECAST.names, "country"], out)
     rows = join_continent_by_code(records, by_code).select("file_id", *CONTINENT_FORECAST.names)
-    return publish(rows, f"{out}/forecasts", file_format=CSV)
+    return write_csv(rows, f"{out}/forecasts")
 
 
 def merge_continent_files(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
@@ -75,4 +74,4 @@ def merge_continent_files(spark: SparkSession, lake: str, out: str | None = None
     others = [name for name in WIDE_FORECAST.names if name != "continent"]
     records = bind_by_name(contents, [*others, CONTINENT_HEADER]).filter("record_no IS NOT NULL")
     continent = F.coalesce(CONTINENT_HEADER, "default_continent").alias("continent")
-    return publish(records.select("run_id", *others, continent), f"{out}/forecasts", file_format=CSV)
+    return write_csv(records.select("run_id", *others, continent), f"{out}/forecasts")

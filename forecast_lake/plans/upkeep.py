@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecast_lake import schemas
-from forecast_lake.formats import CSV
 from forecast_lake.functions import weather
 from forecast_lake.operators.answers import distinct_responses, response_rejects
 from forecast_lake.operators.continents import tag_first_continent
@@ -14,7 +13,7 @@ from forecast_lake.operators.history import INSTANT_KEY, current_rows
 from forecast_lake.operators.payload_shapes import WIDE
 from forecast_lake.operators.payloads import judge_responses, wide_rows
 from forecast_lake.operators.rows import distinct_days
-from forecast_lake.sinks.tables import DailyTable, publish
+from forecast_lake.sinks.tables import DailyTable, publish, write_csv
 from forecast_lake.sources.lake import read_table
 from forecast_lake.workspace import materialize, new_folder
 
@@ -126,4 +125,4 @@ def export_by_continent(spark: SparkSession, lake: str, out: str | None = None)
     out = out or new_folder(spark, "export")
     rows = read_table(spark, lake, "forecast_history").select("row_id", *schemas.STORED_FORECAST.names)
     filed = rows.withColumn("continent_folder", F.url_encode("continent"))
-    return publish(filed, f"{out}/forecasts", "continent_folder", CSV).drop("continent_folder")
+    return write_csv(filed, f"{out}/forecasts", "continent_folder").drop("continent_folder")

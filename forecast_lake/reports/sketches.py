@@ -19,6 +19,8 @@ QUANTILE_ACCURACY = 2000
 # Sketches of 2^14 hashes take 128 KiB and have a standard error of 0.8%.
 SKETCH_BITS = 14
 
+_MERGE_GROUPS = 512
+
 
 def approx_temperature_quantiles(spark: SparkSession, lake: str) -> DataFrame:
     """Estimate the 5th, 50th and 95th percentile of all stored temperatures per continent and date."""
@@ -82,11 +84,15 @@ def approx_frequent_names(spark: SparkSession, lake: str, share: float = 0.002)
     missed, and none with less than half of it is reported.
     """
     counters = math.ceil(20 / share)
-    sketch = read_table(spark, lake, "forecast_responses").selectExpr(
-        "count(*) AS total", f"approx_top_k(city, {math.ceil(2 / share)}, {counters}) AS names"
+    # Tasks merge their sketches in groups first, so the last merge has a bounded number of them.
+    groups = (
+        read_table(spark, lake, "forecast_responses")
+        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+        .agg(F.expr("count(*) AS total"), F.expr(f"approx_top_k_accumulate(city, {counters}) AS names"))
     )
-    return (
-        sketch.selectExpr("total", "inline(names) AS (city, requests)")
-        .filter(F.col("requests") >= 0.75 * share * F.col("total"))
-        .drop("total")
+    # Spark cannot combine zero sketches. With a key, a task that has none does not try.
+    merged = groups.groupBy(F.lit("all")).agg(
+        F.expr("sum(total) AS total"), F.expr(f"approx_top_k_combine(names, {counters}) AS names")
     )
+    top = f"inline(approx_top_k_estimate(names, {math.ceil(2 / share)})) AS (city, requests)"
+    return merged.selectExpr("total", top).filter(F.col("requests") >= 0.75 * share * F.col("total")).drop("total")

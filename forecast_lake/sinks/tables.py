@@ -16,7 +16,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from forecast_lake.formats import PARQUET, FileFormat
+from forecast_lake.formats import CSV, PARQUET, FileFormat
 from forecast_lake.sinks.folders import Folder
 
 # Sees the written rows before they are published, and raises to roll them back.
@@ -204,3 +204,8 @@ def publish(
     table = SnapshotTable(rows.sparkSession, path, rows.schema, partition_by, file_format)
     table.replace(rows, audit)
     return table.read()
+
+
+def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """:func:`publish` as CSV files with a header, optionally in one folder per value of a column."""
+    return publish(rows, path, partition_by, CSV)

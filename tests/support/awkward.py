@@ -8,7 +8,7 @@ import html
 import io
 import json
 import random
-from itertools import count, cycle
+from itertools import count
 
 from forecast_lake import schemas
 
@@ -17,7 +17,7 @@ DAYS = [dt.date(2024, 3, 9) + dt.timedelta(days=n) for n in range(4)]
 
 CITIES = [
     "Alder", "alder", "Alder, Upper", 'The "Old" Mill', "Two\nLines", "Two\r\nLines", "NA", "None", "0450", "",
-    "Café", "Café", "𠮟 Bay", "ｚ Bay", "A*B~C+D&E=F/G%", "back\\slash\\", "#hash", "𠮟" * 255,
+    "Café", "Cafe\u0301", "𠮟 Bay", "ｚ Bay", "A*B~C+D&E=F/G%", "back\\slash\\", "#hash", "𠮟" * 255,
 ]
 LONG_CITY = "L" * 256
 COUNTRIES = ["Norland", "Côte d'Or", "A  B", "Twice & Again", "ΟΔΟΣ İki", "Icefield", "Nowhere", "Lowcase"]
@@ -29,8 +29,10 @@ def at(day: dt.date, seconds: float = 0) -> dt.datetime:
 
 
 def index_html(countries: list[str | None]) -> str:
-    cells = ("<th>broken</th>" if name is None else f"<th>1</th><td>\n {html.escape(name)}&nbsp;</td>" for name in countries)
-    rows = "".join(f"<tr>{cell}</tr>" for cell in cells)
+    rows = "".join(
+        "<tr><th>broken</th></tr>" if name is None else f"<tr><th>1</th><td>\n {html.escape(name)}&nbsp;</td></tr>"
+        for name in countries
+    )
     decoy = '<table class="wpr-table-mini"><tbody><tr><td>Decoy</td></tr></tbody></table>'
     return f'{decoy}<TABLE class="wide wpr-table"><tbody>{rows}</tbody></TABLE>'
 
@@ -152,7 +154,7 @@ def _pages_and_responses(rng: random.Random) -> dict[str, list[dict]]:
             land("forecast_responses", run, status, body, response_id=next(ids), city=city, cnt=40)
         for _ in range(30):
             population = rng.choice(["1,200", "1200", "0", "007", "12,00", "1200\n", "١٢", "1" * 13, "~5", "900", None])
-            country, city = rng.choice([*COUNTRIES, " Norland ", None]), rng.choice([*CITIES, None])
+            country, city = rng.choice([*COUNTRIES, " Norland\u00a0", None]), rng.choice([*CITIES, None])
             tables["city_listings"].append(run | {"country": country, "city": city, "population": population})
 
     run = {"run_id": 99, "run_date": DAYS[3]}
@@ -212,9 +214,7 @@ def _staged_files(rng: random.Random) -> list[dict]:
         for content in _file_contents(rng, names)
     ]
     branches = [f"forecast_{n}.csv" for n in range(6)]
-    sent += [
-        ("branch28", n // 8, name, content) for n, (name, content) in enumerate(zip(cycle(branches), _file_contents(rng, wide)))
-    ]
+    sent += [("branch28", n // 8, branches[n % 6], content) for n, content in enumerate(_file_contents(rng, wide))]
     without_continent = "city,date\nAlder,2024-03-10\n"
     for run_id, last in ((20, without_continent), (21, "city,Continent\n"), (22, "")):
         sent += [("branch28", run_id, name, without_continent) for name in branches[:5]]
@@ -281,7 +281,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         ("Twice & Again", "Asia"), ("Twice & Again", "Asia"), ("Twice & Again", "Oceania"),
         ("ΟΔΟΣ İki", "South America"), ("Icefield", "Antarctica"), ("Lowcase", "asia"), (None, "Asia"),
     ]
-    stats = [("Norland", "NO", 5000), ("Côte d'Or", "NA", 0), ("Twice & Again", "TW", None), ("A  B", "NU", 9), ("Z", "XX", 1)]
+    stats = [("Norland", "NO", 5000), ("Côte d'Or", "NA", 0), ("Twice & Again", "TW", None)]
+    stats += [("A  B", "NU", 9), ("Z", "XX", 1)]
     return _pages_and_responses(rng) | {
         "staged_files": _staged_files(rng),
         "forecast_history": _history(rng),

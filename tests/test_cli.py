@@ -31,7 +31,8 @@ def test_run_saves_a_report(spark, awkward, out):
 def test_daily_loads_a_day_once(spark, awkward, out):
     for _ in range(2):
         cli.main(["daily", "--variant", "continent", "--day", str(DAYS[1]), "--lake", awkward.path, "--out", out])
-    assert_rows(loaded(spark, out), [row for row in naive_payloads.daily_continent(awkward) if row["run_date"] == DAYS[1]])
+    expected = [row for row in naive_payloads.daily_continent(awkward) if row["run_date"] == DAYS[1]]
+    assert_rows(loaded(spark, out), expected)
 
 
 def test_load_reads_files_from_a_folder(spark, awkward, tmp_path, out):

@@ -25,8 +25,8 @@ def write_files(folder, **contents):
 
 
 def test_any_text_survives_a_write_and_read(spark, out):
-    texts = ["a\rb", "a\r\nb", "\n", " a ", '"', '""', 'a"b', '" ', "a\\", '\\"', "#x", "﻿a", "\0", "NA", "null", "0450"]
-    rows = [(text, n if n % 2 else None) for n, text in enumerate([*texts, "city", None])]
+    texts = ["a\rb", "a\r\nb", "\n", " a ", '"', '""', 'a"b', '" ', "a\\", '\\"', "#x", "\ufeffa", "\0"]
+    rows = [(text, n if n % 2 else None) for n, text in enumerate([*texts, "NA", "null", "0450", "city", None])]
     assert_rows(publish(spark.createDataFrame(rows, SCHEMA), out, file_format=CSV), rows)
 
 

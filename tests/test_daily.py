@@ -6,7 +6,7 @@ from forecast_lake.plans import daily, recovery
 from forecast_lake.plans.crawl import live_daily_crawl
 from tests.support import naive_payloads as naive
 from tests.support.compare import assert_rows
-from tests.support.naive_pages import scrape
+from tests.support.naive_pages import index_names, last_attempts, page_cities, scrape, slug
 
 
 def test_first_country(spark, lake):
@@ -25,6 +25,25 @@ def test_wide(spark, lake):
     assert_rows(daily.daily_load_wide(spark, lake.path), naive.daily_wide(lake))
 
 
+def test_a_dry_run_lists_all_that_is_left_out(spark, lake):
+    pages = last_attempts(lake["city_pages"], "slug", "page_id")
+    expected = set()
+    for index, (outcome, _), listed in scrape(lake):
+        run_id = index["run_id"]
+        if outcome != "ok":
+            expected.add((run_id, "run", None, None, outcome))
+            continue
+        for name in index_names(index):
+            page = pages.get((run_id, slug(name)))
+            expected.add((run_id, "page", slug(name), page and page["page_id"], page_cities(page)[1]))
+        for city in listed:
+            if naive.routes(lake, city["country"]):
+                response = naive.response_for(lake, city)
+                verdict, _ = naive.judge(response, "wide")
+                expected.add((run_id, "response", city["city"], response and response["response_id"], verdict))
+    assert_rows(daily.daily_load_rejects(spark, lake.path), [row for row in expected if row[-1] not in (None, "ok")])
+
+
 def test_a_crawl_of_the_recordings_loads_the_wide_table(spark, lake):
     assert_rows(live_daily_crawl(spark, lake.path), naive.daily_wide(lake))
 

@@ -80,7 +80,7 @@ def test_a_restart_sends_only_what_has_not_landed(spark, out, monkeypatch):
 
 def test_a_crawl_requests_only_what_its_variant_keeps(spark, awkward, out):
     recorded = Landed.from_lake(spark, awkward.path)
-    job = DailyLoad(spark, FIRST_COUNTRY, AppendTable(spark, f"{out}/table", FIRST_COUNTRY.schema), f"{out}/work")
+    job = DailyLoad(spark, FIRST_COUNTRY, out)
     landing = Landing(replay_service(spark), out)
     crawl_and_load(job, recorded.index_pages, landing, landing, recorded)
 

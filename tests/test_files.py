@@ -121,8 +121,8 @@ def test_unify_table_versions(spark, lake):
 
     rows = [row | {"continent": "Unknown"} for row in naive.load(lake, "load7")] + naive.load(lake, "load9")
     for row in naive.load(lake, "load28"):
-        degrees = row["winddirection"]
-        rows.append(row | {"date": real_date(row["date"]), "winddirection": None if degrees is None else float(degrees)})
+        degrees = None if row["winddirection"] is None else float(row["winddirection"])
+        rows.append(row | {"date": real_date(row["date"]), "winddirection": degrees})
     nulls = dict.fromkeys(schemas.WIDE_FORECAST.names)
     assert_rows(load.unify_table_versions(spark, lake.path), [nulls | row for row in rows])
 

@@ -64,7 +64,8 @@ def test_rendering_then_reading_a_table_gives_its_cells(rows):
 
 
 SOUP = [f"<{slash}{tag}>" for tag in ("table", "TBODY", "tr", "th", "td", "div") for slash in ("", "/")]
-SOUP += ["<tr>", "<td>", "<td/>", "<br>", "a", " ", "&amp;", "<!-- <tr> -->", "<script>'<td>'</script>", "<b title='>'>"]
+SOUP += ["<tr>", "<td>", "<td/>", "<br>", "a", " ", "&amp;"]
+SOUP += ["<!-- <tr> -->", "<script>'<td>'</script>", "<b title='>'>"]
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -85,7 +86,7 @@ def test_least_connected(edges):
 
 
 def test_slugs_and_query_values(spark):
-    names = random_texts(" \n\t 　​\x1fAÉİΣß'*~+%𠮟", 500)
+    names = random_texts(" \n\t\u00a0\u3000\u200b\x1fAÉİΣß'*~+%𠮟", 500)
     assert evaluate(spark, slugify, names) == [naive_pages.slug(name) for name in names]
     assert evaluate(spark, encode_query_value, names) == [quote_plus(name) for name in names]
 

@@ -64,7 +64,8 @@ def test_gusts(spark, lake, has_signal, out):
 
 def test_temperature_correction(spark, lake, has_signal, out):
     result = temperature_correction(spark, lake.path, out)
-    assert_rows(result.drop("corrected_temperature"), [row for row in lake.sql(TEMPERATURE_EXAMPLES) if row["held_out"]])
+    held_out = [row for row in lake.sql(TEMPERATURE_EXAMPLES) if row["held_out"]]
+    assert_rows(result.drop("corrected_temperature"), held_out)
     tested = rows_of(result)
     errors = {
         method: fmean(abs(row[column] - row["final_temperature"]) for row in tested)
@@ -81,7 +82,8 @@ def test_rain_calibration(spark, lake, has_signal, out):
     share = fmean(row["wet"] for row in examples if not row["held_out"])
     tested = [row | {"model": row["probability"], "training_share": share} for row in rows_of(result)]
     assert all(0 <= row["probability"] <= 1 for row in tested)
-    errors = {name: fmean((row[name] - row["wet"]) ** 2 for row in tested) for name in ("model", "pop", "training_share")}
+    methods = ("model", "pop", "training_share")
+    errors = {method: fmean((row[method] - row["wet"]) ** 2 for row in tested) for method in methods}
     assert saved_errors(spark, out) == pytest.approx(errors)
     assert errors["model"] <= 0.7 * min(errors["pop"], errors["training_share"]) or not has_signal
 
@@ -101,7 +103,8 @@ def test_held_out_outcomes_do_not_reach_the_corrections(spark, sample, tmp_path,
         usable = row["weathercode"] is not None and -90 <= (row["temperature"] or 99) <= 60
         return usable and row["date"] == row["run_date"] >= first_day
 
-    altered = Lake.write(tmp_path, forecast_history=[r | change if is_outcome(r) else r for r in sample["forecast_history"]])
+    history = [row | change if is_outcome(row) else row for row in sample["forecast_history"]]
+    altered = Lake.write(tmp_path, forecast_history=history)
     assert_rows(job(spark, altered.path).select("row_id", prediction), rows_of(job(spark, sample.path)))
 
 

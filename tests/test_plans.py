@@ -11,7 +11,13 @@ from tests.support.plans import plan_of
 LAZY_JOBS = [name for name, job in JOBS.items() if "out" not in inspect.signature(job).parameters]
 
 # One Python step per kind of page that a job reads, and one for each of the two other helpers.
-PYTHON_STEPS = {"country_index_rows": 1, "run_failure_report": 2, "run_funnel": 2, "payload_key_census": 1, "rain_regions": 1}
+PYTHON_STEPS = {
+    "country_index_rows": 1,
+    "run_failure_report": 2,
+    "run_funnel": 2,
+    "payload_key_census": 1,
+    "rain_regions": 1,
+}
 
 
 @pytest.mark.parametrize("name", LAZY_JOBS)

@@ -13,7 +13,6 @@ from forecast_lake.plans.deliveries import DeliveryLoader
 from forecast_lake.plans.load import CONTINENT_FILES
 from forecast_lake.plans.recovery import Stopped
 from forecast_lake.sinks.folders import Folder
-from forecast_lake.sinks.tables import AppendTable
 from forecast_lake.sources.lake import read_table
 from forecast_lake.streaming.appends import ResponseAppender
 from forecast_lake.streaming.forecasts import RevisionAlerts
@@ -25,11 +24,11 @@ from tests.support.lakes import write_rows
 
 def test_a_daily_load_that_stops_after_every_step_does_each_once(spark, awkward, out):
     variant, finished = daily.WITH_CONTINENT, []
-    target = AppendTable(spark, f"{out}/table", variant.schema)
+    target = variant.open_table(spark, out, variant.schema)
     lookups, landed = daily.Lookups.from_lake(spark, awkward.path, variant), daily.Landed.from_lake(spark, awkward.path)
 
     def start(on_step):
-        daily.DailyLoad(spark, variant, target, f"{out}/work", lookups, "batch", on_step).run(landed)
+        daily.DailyLoad(spark, variant, out, lookups, "batch", on_step).run(landed)
 
     def stop(step):
         finished.append(step)
@@ -46,19 +45,18 @@ def test_a_daily_load_that_stops_after_every_step_does_each_once(spark, awkward,
 
 
 def test_failed_runs_are_recorded_and_can_stop_the_load(spark, awkward, out):
-    target = AppendTable(spark, f"{out}/table", daily.FIRST_COUNTRY.schema)
-    job, landed = daily.DailyLoad(spark, daily.FIRST_COUNTRY, target, out), daily.Landed.from_lake(spark, awkward.path)
+    job, landed = daily.DailyLoad(spark, daily.FIRST_COUNTRY, out), daily.Landed.from_lake(spark, awkward.path)
     with pytest.raises(daily.RunFailed):
         job.run(landed, fail_fast=True)
-    assert target.read().isEmpty()
-    failures = {2: "page_broken", 3: "long_city", 9: "index_broken", 12: "index_broken", 15: "index_status", 16: "index_status"}
+    assert job.target.read().isEmpty()
+    failures = {2: "page_broken", 3: "long_city", 9: "index_broken", 12: "index_broken"}
+    failures |= {15: "index_status", 16: "index_status"}
     assert_rows(job.run(landed).filter("scope = 'run'").select("run_id", "reason"), failures.items())
 
 
 def test_a_day_without_runs_stages_and_adds_nothing(spark, awkward, out):
-    target = AppendTable(spark, f"{out}/table", daily.ALL_COLUMNS.schema)
-    daily.load_lake(spark, awkward.path, daily.ALL_COLUMNS, target, f"{out}/work", dt.date(2020, 1, 1))
-    assert not target.batches() and not any(Path(out).rglob("*.csv"))
+    loaded = daily.load_lake(spark, awkward.path, daily.ALL_COLUMNS, out, dt.date(2020, 1, 1))
+    assert loaded.table.isEmpty() and not any(Path(out).rglob("*.csv"))
 
 
 def test_a_missing_lookup_fails_before_any_work(spark, awkward, tmp_path, out):
@@ -66,7 +64,7 @@ def test_a_missing_lookup_fails_before_any_work(spark, awkward, tmp_path, out):
         write_rows(tmp_path / f"{table}.parquet", table, awkward[table])
     with pytest.raises(AnalysisException, match="continent_by_name"):
         daily.daily_load_wide(spark, str(tmp_path), out)
-    assert not Path(out, "work").exists()
+    assert not Path(out).exists()
 
 
 def test_a_delivery_counts_only_once_its_rows_are_committed(spark, out, monkeypatch):
