@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecast_lake.operators.joins import never_broadcast
+from forecast_lake.operators.partitions import spread_if_small
 from forecast_lake.operators.payload_shapes import Shape
 from forecast_lake.operators.payloads import is_accepted, judge_responses
 from forecast_lake.operators.rejects import as_rejects
-from forecast_lake.operators.rows import latest_per, repeat_rows, spread_if_small
+from forecast_lake.operators.rows import latest_per, repeat_rows
 
 REQUEST_KEY = ["run_id", "city"]
 

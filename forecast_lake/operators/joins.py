@@ -32,10 +32,12 @@ def never_broadcast(table: DataFrame) -> DataFrame:
 def prune_unwanted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows that cannot match ``wanted`` at the scan, ahead of an exact join on ``keys``.
 
-    Only 8-byte hashes are broadcast, and only up to ``MAX_BROADCAST_KEYS`` of them. Beyond that
-    ``rows`` is returned as it is and the join does all the work.
+    The range of the first key lets Parquet skip whole files. The keys' 8-byte hashes are broadcast
+    too, but only up to ``MAX_BROADCAST_KEYS`` of them; beyond that the join does the rest.
     """
-    if wanted.count() > MAX_BROADCAST_KEYS:
+    count, low, high = wanted.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
+    rows = rows.filter(F.col(keys[0]).between(low, high))
+    if count > MAX_BROADCAST_KEYS:
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
     return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")

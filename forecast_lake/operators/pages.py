@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from forecast_lake.functions.html_tables import table_rows
 from forecast_lake.functions.text import slugify
 from forecast_lake.operators.joins import drop_keys_of, never_broadcast
+from forecast_lake.operators.partitions import spread_if_small
 from forecast_lake.operators.rejects import as_rejects
-from forecast_lake.operators.rows import latest_per, spread_if_small
+from forecast_lake.operators.rows import computed_once, latest_per
 
 # The class of the table that holds the countries on the index page.
 INDEX_TABLE_CLASS = "wpr-table"
@@ -29,7 +30,7 @@ def _sound_body() -> Column:
 def parse_index(index_pages: DataFrame) -> DataFrame:
     """Per run, the ``countries`` on its index in page order. A row without a cell is a null name."""
     rows = table_rows(_sound_body(), INDEX_TABLE_CLASS)
-    return index_pages.select("run_id", "run_date", "status", rows["td"].alias("countries"))
+    return index_pages.select("run_id", "run_date", "status", computed_once(rows["td"].alias("countries")))
 
 
 def keep_countries(index: DataFrame, limit: Column | int | None = None) -> DataFrame:
@@ -66,7 +67,7 @@ def parse_city_pages(city_pages: DataFrame) -> DataFrame:
     cities = F.col("cells").cast("array<struct<city: string, population: string>>")
     return (
         spread_if_small(city_pages)
-        .withColumn("cells", table_rows(_sound_body()))
+        .select("*", computed_once(table_rows(_sound_body()).alias("cells")))
         .withColumn("problem", problem)
         .withColumn("cities", F.when(F.col("problem").isNull(), cities))
         .drop("body", "cells")
@@ -75,8 +76,7 @@ def parse_city_pages(city_pages: DataFrame) -> DataFrame:
 
 def explode_cities(pages: DataFrame, position: str = "pos") -> DataFrame:
     """One row per ``city`` and ``population`` of parsed pages, numbered from 0 on each page."""
-    # Exploding a bare column makes Spark add a size filter that would parse every page twice.
-    listed = F.posexplode(F.coalesce("cities", F.array())).alias(position, "listed")
+    listed = F.posexplode("cities").alias(position, "listed")
     return pages.select("*", listed).select("*", "listed.*").drop("cities", "listed", "problem")
 
 

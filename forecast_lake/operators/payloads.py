@@ -18,6 +18,7 @@ from forecast_lake.functions.casts import is_finite, is_whole, matches
 from forecast_lake.functions.times import MAX_EPOCH, MIN_EPOCH, epoch_to_date_hour, epoch_to_datetime_text
 from forecast_lake.operators.continents import tag_first_continent
 from forecast_lake.operators.payload_shapes import Field, Kind, Shape
+from forecast_lake.operators.rows import computed_once
 
 # Both JSON readers stop after the first value. Inside this envelope, trailing text is an error.
 _ENVELOPE = """concat('{"payload":', body, ',"closed":true}')"""
@@ -66,17 +67,13 @@ def judge_responses(responses: DataFrame, shape: Shape) -> DataFrame:
 
     The verdict is the first that applies of ``transport``, ``http``, ``json``, ``no_list``,
     ``empty``, ``missing`` (a path is absent), ``value`` (a wrong type or an impossible time) and
-    ``ok``. Write or cache the result before filtering on it: Spark would push the filter below the
-    parsing and repeat that for every use.
+    ``ok``.
     """
     inspected = _inspect_unsettled(_read_typed(responses, shape), shape)
     accepted = "CASE WHEN settled THEN typed_{0} WHEN verdict = 'ok' THEN CAST(raw_{0} AS {1}) END AS {0}"
-    return inspected.selectExpr(
-        *(f"`{name}`" for name in responses.columns),
-        "verdict",
-        accepted.format("entries", f"ARRAY<{_type_of(shape.entry)}>"),
-        accepted.format("place", _type_of(shape.place)),
-    )
+    entries = F.expr(accepted.format("entries", f"ARRAY<{_type_of(shape.entry)}>"))
+    place = F.expr(accepted.format("place", _type_of(shape.place)))
+    return inspected.select(*responses.columns, computed_once("verdict", entries, place))
 
 
 def narrow_rows(judged: DataFrame) -> DataFrame:
@@ -100,8 +97,7 @@ def date_as_text(rows: DataFrame) -> DataFrame:
 
 
 def _explode_entries(judged: DataFrame) -> DataFrame:
-    # Exploding a bare column makes Spark add a size filter that would parse every body again.
-    exploded = judged.select("*", F.posexplode(F.coalesce("entries", F.array())).alias("pos", "entry"))
+    exploded = judged.select("*", F.posexplode("entries").alias("pos", "entry"))
     flat = exploded.select("*", "entry.*", *epoch_to_date_hour("entry.dt"))
     return flat.drop("verdict", "place", "entries", "entry", "dt")
 

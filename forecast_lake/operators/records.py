@@ -1,4 +1,4 @@
-"""Read CSV files held in a ``content`` column, and check their records against a table's types.
+"""Read CSV files held as ``file_id`` and ``content``, and check their records against a table's types.
 
 The readers return one row per record after the header, with the file's other columns and:
 
@@ -23,9 +23,12 @@ from forecast_lake.functions.casts import matches, strict_cast
 from forecast_lake.functions.csv_text import first_record, split_fields, split_records
 from forecast_lake.functions.text import empty_as_null
 from forecast_lake.operators.joins import broadcast_if_small
-from forecast_lake.operators.rows import spread_if_small
+from forecast_lake.operators.partitions import spread_pieces
+from forecast_lake.operators.rows import computed_once
 from forecast_lake.schemas import TEXT, max_length
 
+_RECORDS_PER_PIECE = 1000
+
 
 class OnError(Enum):
     """What a load leaves out when it meets a bad record."""
@@ -47,14 +50,11 @@ def lacking_columns(names: Sequence[str], header: Column | str) -> Column:
 def explode_records(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by a row per record, with ``record_no`` and ``fields``."""
     after_header = F.slice(split_records("content"), 2, 2**31 - 2)
-    records = spread_if_small(files).select("*", F.posexplode_outer(after_header).alias("record_no", "record"))
-    fields = F.transform(split_fields("record"), empty_as_null)
-    # As a generator's output, ``fields`` is split once however many filters refer to it.
-    return (
-        records.select("*", F.explode(F.array(fields)).alias("fields"))
-        .withColumn("record_no", F.expr("record_no + 1L"))
-        .drop("content", "record")
-    )
+    records = files.select("*", F.posexplode_outer(after_header).alias("record_no", "record")).drop("content")
+    # Finding the records is a small part of the work. The rest is shared, however large one file is.
+    records = spread_pieces(records, "file_id", F.expr(f"record_no DIV {_RECORDS_PER_PIECE}"))
+    fields = F.transform(split_fields("record"), empty_as_null).alias("fields")
+    return records.select("*", computed_once(fields)).withColumn("record_no", F.expr("record_no + 1L")).drop("record")
 
 
 def bind_by_position(files: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 _REPEATS_IN_PLACE = 100
 _MAX_SHARES = 4096
 
-# The compressed input that is worth a parsing task, and that for which Spark itself would start one.
-_MIN_BYTES_TO_PARSE = 64 * 1024
-_MIN_BYTES_OF_A_SPLIT = 4 * 1024 * 1024
-
 
 def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in the ``order`` columns.
@@ -57,19 +53,13 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return balanced.withColumn(times, F.explode(F.array_repeat(F.lit(True), count.cast("int")))).drop(times)
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Share rows among all cores ahead of costly parsing, if their files are too small to do that.
+def computed_once(*columns: Column | str) -> Column:
+    """Select several costly columns so that no later filter computes them again.
 
-    Spark sizes tasks by compressed bytes, which say little about the text behind them. Input that
-    fills the cores anyway is returned as it is, without a shuffle.
+    Spark pushes a filter below a projection by pasting in the expressions that it refers to, which
+    repeats a parse for every use. It leaves the output of a generator alone, even of a one-row one.
     """
-    if rows.isStreaming:
-        return rows
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _MIN_BYTES_TO_PARSE)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _MIN_BYTES_OF_A_SPLIT else rows
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:

@@ -122,7 +122,8 @@ class Landed:
     def of_day(self, day: dt.date) -> Landed:
         """The runs of one day. Their pages and responses follow by ``run_id``, however late they came."""
         index_pages = self.index_pages.filter(F.col("run_date") == day)
-        return Landed(index_pages, prune_unwanted(self.city_pages, index_pages, ["run_id"]), self.responses)
+        others = (prune_unwanted(table, index_pages, ["run_id"]) for table in (self.city_pages, self.responses))
+        return Landed(index_pages, *others)
 
 
 class RunFailed(RuntimeError):
@@ -282,8 +283,13 @@ def load_lake(
     A day is its own batch, so a scheduler may retry it safely. Without a day each call appends anew.
     """
     landed, lookups = Landed.from_lake(spark, lake), Lookups.from_lake(spark, lake, variant)
-    job = DailyLoad(spark, variant, out or new_folder(spark, "daily-load"), lookups, day and day.isoformat())
-    rejects = job.run(landed.of_day(day) if day else landed, fail_fast)
+    batch = None
+    if day:
+        landed = landed.of_day(day)
+        # A day for which nothing has landed yet must not count as done.
+        batch = None if landed.index_pages.isEmpty() else day.isoformat()
+    job = DailyLoad(spark, variant, out or new_folder(spark, "daily-load"), lookups, batch)
+    rejects = job.run(landed, fail_fast)
     return Loaded(job.target.read(), rejects)
 
 

@@ -44,7 +44,7 @@ def flatten_wide(spark: SparkSession, lake: str) -> DataFrame:
 def salvage_wide_rejects(spark: SparkSession, lake: str) -> DataFrame:
     """Recover the responses that the wide load refuses only because an optional measure is absent."""
     judged = judge_responses(_answered_once(spark, lake), LENIENT_WIDE)
-    salvaged = judged.withColumn("entries", F.expr("IF(array_contains(entries.patched, true), entries, NULL)"))
+    salvaged = judged.filter(F.array_contains("entries.patched", True))
     rows = date_as_text(wide_rows(salvaged, read_table(spark, lake, "continent_by_code")))
     return rows.select("response_id", "pos", *WIDE_FORECAST.names, "patched")
 

@@ -11,6 +11,7 @@ from forecast_lake.operators.answers import REQUEST_KEY, answer_requests
 from forecast_lake.operators.continents import count_routes, tag_first_continent
 from forecast_lake.operators.joins import broadcast_if_small, keep_keys_of
 from forecast_lake.operators.payload_shapes import NARROW, WIDE
+from forecast_lake.operators.payloads import is_accepted
 from forecast_lake.plans.daily import FIRST_COUNTRY, THIRTY_COUNTRIES, WITH_CONTINENT
 from forecast_lake.plans.extract import answer_routed_listings
 from forecast_lake.plans.scrape import visit_all_countries
@@ -92,9 +93,9 @@ def wrong_country_answers(spark: SparkSession, lake: str) -> DataFrame:
         .agg(F.collect_set(F.struct("country", "expected_code", "run_date")).alias("listed_in"))
     )
     answers = answer_requests(requests, read_table(spark, lake, "forecast_responses"), NARROW)
-    mismatches = "filter(listed_in, listing -> listing.expected_code != nullif(place.country, ''))"
     return (
-        answers.selectExpr(*REQUEST_KEY, "place.country AS answered_code", f"inline({mismatches})")
+        answers.select(*REQUEST_KEY, empty_as_null("place.country").alias("answered_code"), F.inline("listed_in"))
+        .filter("answered_code != expected_code")
         .groupBy("country", "city", "answered_code", "expected_code")
         .agg(F.count_distinct("run_id").alias("runs"), F.max("run_date").alias("last_run_date"))
     )
@@ -102,12 +103,11 @@ def wrong_country_answers(spark: SparkSession, lake: str) -> DataFrame:
 
 def continent_conflicts(spark: SparkSession, lake: str) -> DataFrame:
     """Count the forecast rows routed to one continent by country name but stored under another by code."""
-    # Rows are counted from the lengths of the lists, and only accepted answers have a place.
-    accepted = answer_routed_listings(spark, lake).selectExpr(
-        *REQUEST_KEY,
-        "route_continent",
-        "listings * size(entries) AS forecast_rows",
-        "explode(IF(place IS NULL, NULL, array(place.country))) AS country",
+    # Rows are counted from the lengths of the lists, without ever being produced.
+    accepted = (
+        answer_routed_listings(spark, lake)
+        .filter(is_accepted())
+        .selectExpr(*REQUEST_KEY, "route_continent", "place.country", "listings * size(entries) AS forecast_rows")
     )
     tagged = tag_first_continent(accepted, read_table(spark, lake, "continent_by_code"))
     return (
@@ -130,12 +130,8 @@ def load_reconciliation(spark: SparkSession, lake: str) -> DataFrame:
         .agg(F.count("*").alias("stored_rows"), F.count_distinct("row_id").alias("loaded_rows"))
         .withColumn("instants", F.lit(1))
     )
-    listed = (
-        read_table(spark, lake, "city_listings")
-        .groupBy(*REQUEST_KEY)
-        .agg(F.count("*").alias("listings"))
-    )
-    listed = keep_keys_of(listed, history, "run_id")
+    listings = keep_keys_of(read_table(spark, lake, "city_listings"), history, "run_id")
+    listed = listings.groupBy(*REQUEST_KEY).agg(F.count("*").alias("listings"))
     counts = ("listings", "stored_rows", "loaded_rows", "instants")
     # Adding up both sides is a full outer join in which null cities meet too.
     return (

@@ -44,7 +44,7 @@ class Folder:
             raise FileExistsError(f"could not publish {self.locate(new)}")
         # If another writer took the name in between, Hadoop moved our folder into theirs.
         nested = f"{new}/{old.rpartition('/')[2]}"
-        if self.exists(nested):
+        if self._fs.isDirectory(self._resolve(new)) and self.exists(nested):
             self._fs.rename(self._resolve(nested), self._resolve(old))
             raise FileExistsError(f"another writer published {self.locate(new)} first")
 

@@ -46,7 +46,7 @@ class JdbcTable:
         self.connections = connections
         self._definitions = ", ".join(f'"{field.name}" {_sql_type(field)}' for field in schema)
         self._create_if_absent(name, self._definitions)
-        require_columns(describe(self.read().schema), describe(schema), name)
+        require_columns(describe(self._scan().schema), describe(schema), name)
         self._create_if_absent(f"{name}_batches", '"batch" VARCHAR(100) NOT NULL PRIMARY KEY')
 
     def has_batch(self, batch: str) -> bool:
@@ -71,7 +71,17 @@ class JdbcTable:
             self._execute(f"DROP TABLE {staging}")
 
     def read(self) -> DataFrame:
-        return self.spark.read.jdbc(self.url, self.name, properties=self.properties)
+        """The table, read over several connections by ranges of its first date column, if it has one."""
+        day = next((field.name for field in self.schema if field.dataType == DATE), None)
+        if day is None:
+            return self._scan()
+        first, last = self._scan(f'(SELECT MIN("{day}") AS low, MAX("{day}") AS high FROM {self.name}) days').first()
+        if first == last:
+            return self._scan()
+        return self._scan(partitionColumn=day, lowerBound=first, upperBound=last, numPartitions=self.connections)
+
+    def _scan(self, source: str | None = None, **options) -> DataFrame:
+        return self.spark.read.options(**options).jdbc(self.url, source or self.name, properties=self.properties)
 
     def _upload(self, rows: DataFrame, staging: str) -> None:
         # Null text travels as '', because some databases refuse Spark's typed null in a VARCHAR.

@@ -170,18 +170,21 @@ class DailyTable(_FileTable):
         super().__init__(spark, path, schema, partition_by=day_column)
 
     def has_version(self, version: int) -> bool:
+        """Whether this version or a later one was committed."""
         return version < self.folder.next_version()
 
     def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
         """The current rows, or those of the given days."""
-        latest = {
-            day: f"version={version}/{self.partition_by}={day}"
-            for version in self.folder.versions()
-            for day in self.folder.labels(self.partition_by, f"version={version}")
-        }
+        latest = dict(self._day_folders())
         wanted = latest if days is None else map(str, days)
         return self._scan([latest[day] for day in wanted if day in latest])
 
+    def superseded(self) -> list[str]:
+        """The folders that later versions have replaced, which a retention job may remove."""
+        folders = self._day_folders()
+        latest = dict(folders)
+        return [self.folder.locate(name) for day, name in folders if name != latest[day]]
+
     def replace_days(self, days: Collection[dt.date], rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of ``days``; a day without rows becomes empty.
 
@@ -192,6 +195,14 @@ class DailyTable(_FileTable):
             day_folders = [f"{self.partition_by}={day}" for day in days]
             self._commit(rows.hint("rebalance", self.partition_by), f"version={version}", None, day_folders)
 
+    def _day_folders(self) -> list[tuple[str, str]]:
+        """Each day that a version holds, with its folder, oldest version first."""
+        return [
+            (day, f"version={version}/{self.partition_by}={day}")
+            for version in self.folder.versions()
+            for day in self.folder.labels(self.partition_by, f"version={version}")
+        ]
+
 
 def publish(
     rows: DataFrame,

@@ -39,7 +39,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.source(Arrivals(self.spark, landing, max_files))
-            .writeStream.foreachBatch(self.apply)
+            .writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.out}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -49,6 +49,12 @@ class StreamJob(ABC):
         """Process what has landed since the last start, then stop."""
         self.start(landing).awaitTermination()
 
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        # A stream has its own copy of the session. Without this setting, a small batch that is cached
+        # after a shuffle would be written as one file per shuffle partition.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        self.apply(batch, number)
+
 
 class Arrivals:
     """The streams of a landing folder, which is laid out like a lake."""

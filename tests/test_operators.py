@@ -56,13 +56,13 @@ def test_a_salted_join_splits_a_hot_key(spark):
 
 
 def test_only_small_tables_are_broadcast(spark, monkeypatch):
-    rows, wanted = spark.range(100), materialize(spark.range(3), "test")
+    rows, wanted = spark.range(100), materialize(spark.range(10, 31, 10), "test")
     assert "BroadcastHashJoin" in plan_of(rows.join(joins.broadcast_if_small(wanted), "id"))
     assert joins.prune_unwanted(rows, wanted, ["id"]).count() == 3
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
     assert "Broadcast" not in plan_of(rows.join(joins.broadcast_if_small(wanted), "id"))
-    assert joins.prune_unwanted(rows, wanted, ["id"]).count() == 100
+    assert joins.prune_unwanted(rows, wanted, ["id"]).count() == 21
 
 
 def test_trailing_counts_across_midnight(spark):

@@ -18,8 +18,9 @@ from forecast_lake.streaming.appends import ResponseAppender
 from forecast_lake.streaming.forecasts import RevisionAlerts
 from forecast_lake.streaming.monitors import RequestHealth
 from tests.support import naive_payloads as naive
+from tests.support.awkward import DAYS
 from tests.support.compare import assert_rows
-from tests.support.lakes import write_rows
+from tests.support.lakes import Lake, write_rows
 
 
 def test_a_daily_load_that_stops_after_every_step_does_each_once(spark, awkward, out):
@@ -54,9 +55,11 @@ def test_failed_runs_are_recorded_and_can_stop_the_load(spark, awkward, out):
     assert_rows(job.run(landed).filter("scope = 'run'").select("run_id", "reason"), failures.items())
 
 
-def test_a_day_without_runs_stages_and_adds_nothing(spark, awkward, out):
-    loaded = daily.load_lake(spark, awkward.path, daily.ALL_COLUMNS, out, dt.date(2020, 1, 1))
-    assert loaded.table.isEmpty() and not any(Path(out).rglob("*.csv"))
+def test_a_day_without_runs_adds_nothing_and_can_be_loaded_later(spark, awkward, tmp_path, out):
+    early = daily.load_lake(spark, Lake.write(tmp_path / "empty").path, daily.ALL_COLUMNS, out, DAYS[0])
+    assert early.table.isEmpty() and not any(Path(out).rglob("*.csv"))
+    later = daily.load_lake(spark, awkward.path, daily.ALL_COLUMNS, out, DAYS[0])
+    assert_rows(later.table, [row for row in naive.daily_wide(awkward) if row["run_date"] == DAYS[0]])
 
 
 def test_a_missing_lookup_fails_before_any_work(spark, awkward, tmp_path, out):

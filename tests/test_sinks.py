@@ -137,6 +137,7 @@ def test_a_daily_table_rewrites_only_the_named_days(spark, out, rows):
     table.replace_days([TUESDAY], rows.filter("false"))
     assert_rows(table.read(), ROWS[:2])
     assert table.read().inputFiles() == monday_files
+    assert table.superseded() == [f"{out}/version={version}/date={TUESDAY}" for version in (0, 5)]
 
 
 def test_of_two_writers_of_one_batch_only_the_first_publishes(spark, out, rows):
