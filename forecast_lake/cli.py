@@ -16,8 +16,9 @@ from forecast_lake.jobs import JOBS
 from forecast_lake.plans import daily, load
 from forecast_lake.plans.crawl import Landing, crawl_and_load
 from forecast_lake.session import get_session
-from forecast_lake.sinks.relational import open_target
+from forecast_lake.sinks.loading import load_records
 from forecast_lake.sinks.tables import publish
+from forecast_lake.sinks.targets import open_target
 from forecast_lake.sources.csv_files import scan_documents, scan_lookup
 from forecast_lake.sources.lake import read_table
 from forecast_lake.sources.services import HttpTransport, Service
@@ -100,7 +101,7 @@ def load_files(args: argparse.Namespace) -> None:
     spark, layout = get_session(), LAYOUTS[args.layout]
     records = layout.records(scan_documents(spark, args.files))
     target = open_target(spark, args.out, layout.schema)
-    load.load_records(records, target, f"{args.out}/quarantine", layout.on_error, args.batch)
+    load_records(records, target, f"{args.out}/quarantine", layout.on_error, args.batch)
 
 
 def follow_stream(args: argparse.Namespace) -> None:

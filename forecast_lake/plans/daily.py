@@ -38,10 +38,10 @@ from forecast_lake.operators.payloads import date_as_text, is_accepted, narrow_r
 from forecast_lake.operators.records import OnError
 from forecast_lake.operators.rejects import as_rejects
 from forecast_lake.operators.rows import union_by_name
-from forecast_lake.plans.load import load_records
 from forecast_lake.plans.steps import Steps
-from forecast_lake.sinks.relational import open_sql_table, open_target
+from forecast_lake.sinks.loading import load_clean_records
 from forecast_lake.sinks.tables import Target, batch_name
+from forecast_lake.sinks.targets import open_sql_table, open_target
 from forecast_lake.sources.csv_files import scan_records
 from forecast_lake.sources.lake import read_table
 from forecast_lake.workspace import new_folder
@@ -260,7 +260,7 @@ class DailyLoad:
             stage = self.steps.once("stage", lambda: self._rows(answers), file_format=CSV)
             records = scan_records(self.spark, stage.location(), self.target.schema)
             quarantine = f"{self.steps.folder}/quarantine"
-            load_records(records, self.target, quarantine, self.variant.on_error, self.batch, written)
+            load_clean_records(records, self.target, quarantine, self.variant.on_error, self.batch, written)
 
 
 class Loaded(NamedTuple):

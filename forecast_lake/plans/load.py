@@ -23,8 +23,9 @@ from forecast_lake.operators.records import (
     tally_files,
 )
 from forecast_lake.operators.rows import default_missing_column, union_by_name
-from forecast_lake.sinks.relational import open_sql_table, open_target
-from forecast_lake.sinks.tables import AppendTable, Audit, Target, batch_name, publish
+from forecast_lake.sinks.loading import load_records
+from forecast_lake.sinks.tables import publish
+from forecast_lake.sinks.targets import open_sql_table, open_target
 from forecast_lake.sources.lake import read_staged
 from forecast_lake.workspace import cached, new_folder
 
@@ -55,26 +56,6 @@ CONTINENT_FILES = Layout("load9", schemas.CONTINENT_FORECAST, OnError.SKIP_FILE)
 WIDE_FILES = Layout("load28", schemas.WIDE_FORECAST, OnError.SKIP_RECORD)
 
 
-def load_records(
-    checked: DataFrame,
-    target: Target,
-    quarantine: str,
-    on_error: OnError,
-    batch: str | None = None,
-    audit: Audit | None = None,
-) -> None:
-    """Append the loadable records to ``target`` in one commit, and the bad ones to ``quarantine``.
-
-    The quarantine is written first, so a committed batch never lacks the record of what it left out.
-    """
-    batch = batch_name(batch)
-    with cached(checked):
-        refused = bad_records(checked)
-        quarantined = AppendTable(checked.sparkSession, quarantine, refused.schema)
-        quarantined.append(refused, batch)
-        target.append(loadable_records(checked, quarantined.read([batch]), on_error), batch, audit)
-
-
 def load_relational_table(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
     """Append the seven-column files to a relational table by column name, all or nothing per file."""
     out = out or new_folder(spark, "load")

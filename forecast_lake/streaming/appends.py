@@ -9,8 +9,9 @@ from forecast_lake import schemas
 from forecast_lake.operators.continents import join_continent_by_code
 from forecast_lake.operators.payload_shapes import NARROW
 from forecast_lake.operators.payloads import is_accepted, judge_responses, narrow_rows
-from forecast_lake.plans.load import WIDE_FILES, load_records
+from forecast_lake.plans.load import WIDE_FILES
 from forecast_lake.schemas import INT, LONG, TEXT
+from forecast_lake.sinks.loading import load_records
 from forecast_lake.sinks.tables import AppendTable
 from forecast_lake.sources.lake import read_staged, read_table
 from forecast_lake.streaming.base import Arrivals, SeenResponses, StreamJob

@@ -8,8 +8,8 @@ from pyspark.errors import AnalysisException
 from forecast_lake import schemas
 from forecast_lake.formats import CSV
 from forecast_lake.operators.records import OnError
-from forecast_lake.plans.load import load_records
 from forecast_lake.plans.upkeep import export_by_continent
+from forecast_lake.sinks.loading import load_clean_records, load_records
 from forecast_lake.sinks.tables import AppendTable, publish
 from forecast_lake.sources.csv_files import scan_csv, scan_lookup, scan_records
 from tests.support.compare import assert_rows, rows_of
@@ -49,10 +49,11 @@ def test_a_lookup_keeps_its_order_and_binds_by_name(spark, tmp_path):
 
 
 @pytest.mark.parametrize("on_error, codes", [(OnError.SKIP_FILE, [1, 2]), (OnError.SKIP_RECORD, [1, 2, 3])])
-def test_loading_a_folder_with_bad_records(spark, tmp_path, out, on_error, codes):
+@pytest.mark.parametrize("load", [load_records, load_clean_records])
+def test_loading_a_folder_with_bad_records(spark, tmp_path, out, load, on_error, codes):
     write_files(tmp_path / "stage", sound='h,h\n"a\nb",1\nc,2\n', faulty="h,h\nd,3\ne,calm\nshort\nf,4,surplus\n")
     target = AppendTable(spark, f"{out}/table", SCHEMA)
-    load_records(scan_records(spark, str(tmp_path / "stage"), SCHEMA), target, f"{out}/quarantine", on_error)
+    load(scan_records(spark, str(tmp_path / "stage"), SCHEMA), target, f"{out}/quarantine", on_error)
     assert_rows(target.read().select("code"), [(code,) for code in codes])
     refused = spark.read.parquet(f"{out}/quarantine").selectExpr("endswith(file_id, 'faulty.csv')", "fields")
     assert_rows(refused, [(True, ["e", "calm"]), (True, ["short"]), (True, ["f", "4", "surplus"])])
