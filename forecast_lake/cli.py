@@ -93,7 +93,10 @@ def crawl_day(args: argparse.Namespace) -> None:
     job = daily.DailyLoad(spark, variant, args.out, lookups, batch=f"run-{run_id}")
     runs = spark.createDataFrame([(run_id, args.day)], schemas.RUN)
     landings = Landing(page_service, args.lake), Landing(forecast_service, args.lake)
-    _summarise(crawl_and_load(job, runs, *landings, fail_fast=True))
+    try:
+        _summarise(crawl_and_load(job, runs, *landings, fail_fast=True))
+    except daily.RunFailed as failure:
+        raise SystemExit(f"{failure}; its answers have landed, so give a new --run-id to ask again") from failure
 
 
 def load_files(args: argparse.Namespace) -> None:

@@ -31,7 +31,8 @@ _CONDITIONS = ["sys_pod", "clouds_all", "humidity", "pressure"]
 # The bias of a temperature grows with every day of lead, at a rate that depends on the conditions.
 TEMPERATURE_MODEL = Predictor(
     features=[f"lead_days * {rate}" for rate in ("1", DAYLIGHT, CLOUD_COVER, HUMIDITY, PRESSURE)],
-    label="final_temperature - temperature",
+    # A name whose place changed between runs jumps by many degrees. Clipping keeps that out of the fit.
+    label="least(greatest(final_temperature - temperature, -7), 7)",
     estimator=lambda: LinearRegression(solver="normal", regParam=1e-6),
     model_type=LinearRegressionModel,
     output="temperature + prediction",

@@ -20,12 +20,12 @@ from forecast_lake.operators.rows import latest_per, repeat_rows
 REQUEST_KEY = ["run_id", "city"]
 
 
-def distinct_responses(responses: DataFrame, *columns: str) -> DataFrame:
-    """Each response once, with its id and ``columns``, ready to be parsed.
+def distinct_responses(responses: DataFrame) -> DataFrame:
+    """Each ``response_id`` once, ready to be parsed.
 
     Copies are dropped on both sides of the shuffle, so a much-copied response burdens no task.
     """
-    return spread_if_small(responses.select("response_id", *columns).dropDuplicates(["response_id"]))
+    return spread_if_small(responses.dropDuplicates(["response_id"]))
 
 
 def count_listings(cities: DataFrame, *extra_keys: str) -> DataFrame:

@@ -14,6 +14,7 @@ from forecast_lake import schemas
 from forecast_lake.functions.text import slugify
 from forecast_lake.functions.urls import city_page_url, forecast_url, index_url
 from forecast_lake.operators.answers import REQUEST_KEY
+from forecast_lake.operators.joins import prune_unwanted
 from forecast_lake.operators.pages import keep_countries, parse_index
 from forecast_lake.operators.payload_shapes import WIDE
 from forecast_lake.plans.daily import ALL_COLUMNS, DailyLoad, Landed, Lookups
@@ -58,18 +59,18 @@ class Landing:
     folder: str
 
     def index_pages(self, runs: DataFrame, recorded: DataFrame | None = None) -> DataFrame:
-        """The index page of each run."""
+        """Land the index page of each of ``runs``, and return just those."""
         requests = runs.select("run_id", "run_date", index_url().alias("url"))
-        return self._land(_INDEX, requests, recorded)
+        return self._land(_INDEX, requests, recorded).join(requests, "run_id", "left_semi")
 
     def city_pages(self, countries: DataFrame, recorded: DataFrame | None = None) -> DataFrame:
-        """The page of each run's distinct slugs."""
+        """Land the page of each run's distinct slugs, and return all landed pages."""
         slugs = materialize(countries.select("run_id", "run_date", "slug").distinct(), "slugs").dropna(subset="slug")
         requests = slugs.withColumns({"url": city_page_url("slug"), "page_id": F.xxhash64("run_id", "slug")})
         return self._land(_CITY_PAGE, requests, recorded)
 
     def forecasts(self, cities: DataFrame, entries: int, recorded: DataFrame | None = None) -> DataFrame:
-        """The forecast for each run's distinct names, with the number of ``listings`` behind it."""
+        """Land a forecast per run and name, with its number of ``listings``, and return all landed ones."""
         self.service.require_key()
         requests = (
             cities.filter(F.col("city").isNotNull())
@@ -105,6 +106,7 @@ def crawl_and_load(
     index_pages = pages.index_pages(runs, recorded and recorded.index_pages)
     countries = keep_countries(parse_index(index_pages), job.variant.countries)
     city_pages = pages.city_pages(countries, recorded and recorded.city_pages)
+    city_pages = prune_unwanted(city_pages, index_pages, ["run_id"])
     cities = job.cities_to_request(index_pages, city_pages)
     responses = forecasts.forecasts(cities, job.variant.shape.horizon, recorded and recorded.responses)
     return job.run(Landed(index_pages, city_pages, responses), fail_fast)

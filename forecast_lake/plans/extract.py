@@ -24,8 +24,7 @@ NARROW_COLUMNS = [*BASIC_FORECAST.names, "latitude", "longitude", "country"]
 
 
 def _answered_once(spark: SparkSession, lake: str) -> DataFrame:
-    answered = read_table(spark, lake, "forecast_responses").filter(is_answered())
-    return distinct_responses(answered, "city", "status", "body")
+    return distinct_responses(read_table(spark, lake, "forecast_responses").filter(is_answered()))
 
 
 def flatten_narrow(spark: SparkSession, lake: str) -> DataFrame:
@@ -54,7 +53,7 @@ def payload_validation(spark: SparkSession, lake: str, out: str | None = None) -
     out = out or new_folder(spark, "validation")
     responses = read_table(spark, lake, "forecast_responses")
     source = ["response_id", "run_id", "city", "status"]
-    wide = judge_responses(distinct_responses(responses, "run_id", "city", "status", "body"), WIDE).selectExpr(
+    wide = judge_responses(distinct_responses(responses), WIDE).selectExpr(
         *source,
         "IF(verdict = 'ok', NULL, body) AS body",
         "struct('wide' AS shape, verdict, coalesce(array_size(entries), 0) AS entries) AS wide",

@@ -55,9 +55,7 @@ def upsert_current_forecast(spark: SparkSession, lake: str, out: str | None = No
         stored = current_rows(history, *schemas.WIDE_VALUES.names).withColumn("action", F.lit("kept"))
         table.replace_days(distinct_days(history, "date"), stored)
 
-    responses = distinct_responses(
-        read_table(spark, lake, "forecast_responses"), "run_id", "run_date", "city", "status", "body"
-    )
+    responses = distinct_responses(read_table(spark, lake, "forecast_responses").drop("cnt", "fetched_at", "error"))
     judged = materialize(judge_responses(responses, WIDE).drop("body"), "answers")
     publish(response_rejects(judged), f"{out}/rejects")
     merge_forecasts(table, wide_rows(judged, by_code))

@@ -71,7 +71,8 @@ def request_rate_audit(spark: SparkSession, lake: str) -> DataFrame:
 def payload_key_census(spark: SparkSession, lake: str) -> DataFrame:
     """Count every key path and value type in the payloads per day, to notice when their format drifts."""
     answered = read_table(spark, lake, "forecast_responses").filter(is_answered() & F.col("body").isNotNull())
-    partial_counts = distinct_responses(answered, "run_date", "body").mapInArrow(
+    bodies = distinct_responses(answered).select("run_date", "body")
+    partial_counts = bodies.mapInArrow(
         census_batches, "run_date date, path string, json_type string, occurrences bigint, responses bigint"
     )
     return partial_counts.groupBy("run_date", "path", "json_type").agg(

@@ -36,7 +36,7 @@ def land_responses(
     recordings: DataFrame | None = None,
     commit_seconds: float = 300,
 ) -> DataFrame:
-    """Send the requests that ``table`` has no answer to yet, and return the answers to all of them.
+    """Send the requests that ``table`` has no answer to yet, and return the whole table.
 
     Answers are committed in waves of about ``commit_seconds``, which is all that a stop or a lost
     executor can cost. ``recordings`` supplies the ``recorded`` column, per key, for a replay.
@@ -52,4 +52,4 @@ def land_responses(
             if recordings is not None:
                 due = due.join(never_broadcast(recordings), keys, "left")
             table.append(fetch_responses(due, service))
-    return table.read().join(requests.select(*keys), keys, "left_semi")
+    return table.read()

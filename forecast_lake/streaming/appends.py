@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecast_lake import schemas
+from forecast_lake.operators.answers import distinct_responses
 from forecast_lake.operators.continents import join_continent_by_code
+from forecast_lake.operators.joins import broadcast_if_small
 from forecast_lake.operators.payload_shapes import NARROW
 from forecast_lake.operators.payloads import is_accepted, judge_responses, narrow_rows
 from forecast_lake.plans.load import WIDE_FILES
@@ -14,8 +16,9 @@ from forecast_lake.schemas import INT, LONG, TEXT
 from forecast_lake.sinks.loading import load_records
 from forecast_lake.sinks.tables import AppendTable
 from forecast_lake.sources.lake import read_staged, read_table
-from forecast_lake.streaming.base import Arrivals, SeenResponses, StreamJob
+from forecast_lake.streaming.base import Arrivals, StreamJob
 from forecast_lake.streaming.replay import replay
+from forecast_lake.streaming.seen import SeenResponses
 from forecast_lake.workspace import cached, new_folder
 
 
@@ -39,11 +42,12 @@ class ResponseAppender(StreamJob):
         return arrivals.of("forecast_responses")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        with self.seen.fresh(batch, number) as responses:
-            judged = judge_responses(responses, NARROW).withColumn("body", F.when(~is_accepted(), F.col("body")))
-            with cached(judged):
-                self.quarantine.append(judged.filter(~is_accepted()), str(number))
-                self.forecasts.append(join_continent_by_code(narrow_rows(judged), self.by_code), str(number))
+        fresh_ids = broadcast_if_small(self.seen.add(batch, number).select("response_id"))
+        fresh = distinct_responses(batch.join(fresh_ids, "response_id", "left_semi"))
+        judged = judge_responses(fresh, NARROW).withColumn("body", F.when(~is_accepted(), F.col("body")))
+        with cached(judged):
+            self.quarantine.append(judged.filter(~is_accepted()), str(number))
+            self.forecasts.append(join_continent_by_code(narrow_rows(judged), self.by_code), str(number))
 
     def result(self) -> DataFrame:
         return self.forecasts.read()

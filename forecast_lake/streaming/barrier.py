@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecast_lake.functions.csv_text import split_records
 from forecast_lake.operators.continents import ROUTES
-from forecast_lake.operators.joins import broadcast_if_small
+from forecast_lake.operators.joins import prune_unwanted
 from forecast_lake.operators.rows import top_per
 from forecast_lake.schemas import LONG, TEXT, TIMESTAMP, columns
 from forecast_lake.sinks.tables import AppendTable
@@ -34,10 +34,8 @@ class BranchBarrier(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self.deliveries.append(batch, str(number))
-        touched = self.deliveries.read([str(number)]).select("run_id").distinct()
         complete = (
-            self.deliveries.read()
-            .join(broadcast_if_small(touched), "run_id", "left_semi")
+            prune_unwanted(self.deliveries.read(), self.deliveries.read([str(number)]), ["run_id"])
             .groupBy("run_id")
             .agg(F.count_distinct("file_name").alias("branches"))
             .filter(F.col("branches") >= len(ROUTES))

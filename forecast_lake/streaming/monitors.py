@@ -16,8 +16,9 @@ from forecast_lake.operators.timelines import match_next
 from forecast_lake.schemas import DATE, INT, LONG, TEXT, TIMESTAMP, columns
 from forecast_lake.sinks.tables import AppendTable, DailyTable
 from forecast_lake.sources.lake import read_table
-from forecast_lake.streaming.base import Arrivals, SeenResponses, StreamJob
+from forecast_lake.streaming.base import Arrivals, StreamJob
 from forecast_lake.streaming.replay import replay
+from forecast_lake.streaming.seen import SEEN, SeenResponses
 from forecast_lake.workspace import new_folder
 
 # Every status meets exactly one of these conditions.
@@ -44,16 +45,17 @@ class RequestHealth(StreamJob):
         self.hours = DailyTable(spark, f"{out}/hours", HOURS, "day")
 
     def source(self, arrivals: Arrivals) -> DataFrame:
-        return arrivals.of("forecast_responses").select("response_id", "run_date", "fetched_at", "status")
+        return arrivals.of("forecast_responses").select(*SEEN.names)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        day = F.to_date("fetched_at").alias("day")
-        days = distinct_days(batch, day)
-        with self.seen.fresh(batch, number) as responses:
-            outcomes = (F.expr(f"IF({condition}, 1L, 0L) AS {name}") for name, condition in OUTCOMES.items())
-            added = responses.select(day, start_of_hour("fetched_at").alias("window_start"), *outcomes)
-            hours = added.unionByName(self.hours.read(days)).groupBy("day", "window_start")
-            self.hours.replace_days(days, hours.agg(*(F.sum(name).alias(name) for name in OUTCOMES)), number)
+        added = self.seen.add(batch, number).select(
+            F.to_date("fetched_at").alias("day"),
+            start_of_hour("fetched_at").alias("window_start"),
+            *(F.expr(f"IF({condition}, 1L, 0L) AS {name}") for name, condition in OUTCOMES.items()),
+        )
+        days = distinct_days(added, "day")
+        hours = added.unionByName(self.hours.read(days)).groupBy("day", "window_start")
+        self.hours.replace_days(days, hours.agg(*(F.sum(name).alias(name) for name in OUTCOMES)), number)
 
     def result(self) -> DataFrame:
         hours = self.hours.read().selectExpr("window_start", f"{' + '.join(OUTCOMES)} AS requests", *OUTCOMES)
