@@ -1,4 +1,4 @@
-"""Distances on a spherical Earth. Arguments name columns in degrees."""
+"""Distances on a spherical Earth. Arguments are column names; angles are in degrees."""
 
 from __future__ import annotations
 
@@ -22,3 +22,8 @@ def cartesian_km(lat: str, lon: str) -> dict[str, Column]:
         "y": F.expr(f"{EARTH_RADIUS_KM} * cos(radians({lat})) * sin(radians({lon}))"),
         "z": F.expr(f"{EARTH_RADIUS_KM} * sin(radians({lat}))"),
     }
+
+
+def arc_km(chord_km: str) -> Column:
+    """The distance along the ground between two points that are ``chord_km`` apart in a straight line."""
+    return F.expr(f"2 * {EARTH_RADIUS_KM} * asin(least(1, {chord_km} / {2 * EARTH_RADIUS_KM}))")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecast_lake.operators.sizes import estimated_bytes
 from forecast_lake.workspace import materialize
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
@@ -16,8 +17,7 @@ SALTS = 256
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark ``table`` for broadcast if its files are small; a large one is joined by shuffle."""
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else never_broadcast(table)
+    return F.broadcast(table) if estimated_bytes(table) <= MAX_BROADCAST_BYTES else never_broadcast(table)
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:

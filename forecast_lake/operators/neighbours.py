@@ -1,31 +1,33 @@
 """Exact nearest neighbours on the globe, without comparing all pairs in a crowded area.
 
-Space is cut into cubes at several levels of size. The smallest cube that holds enough cities bounds
-how far a site has to look, and the site is compared only with the cubes of that level within reach.
-So a dense area is searched in small cubes and an empty one in large cubes, and the number of pairs
-grows linearly with the number of cities.
+Space is cut into cubes, and crowded cubes are cut again, level by level. The smallest cube that holds
+enough cities bounds how far a site has to look, and the site is compared only with the cubes of that
+level within reach. So a dense area is searched in small cubes and an empty one in large cubes, and
+the number of pairs grows linearly with the number of cities.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecast_lake.functions.geo import cartesian_km, great_circle_km
-from forecast_lake.operators.joins import never_broadcast, salted_join
-from forecast_lake.operators.rows import top_per
+from forecast_lake.functions.geo import EARTH_RADIUS_KM, arc_km, cartesian_km, great_circle_km
+from forecast_lake.operators.joins import broadcast_if_small, never_broadcast, salted_join
+from forecast_lake.operators.rows import top_per, union_by_name
 from forecast_lake.workspace import materialize
 
-# Each level's cubes have a quarter of the side of the last. From 100 km that ends at 1.5 mm.
-_LEVELS = 14
+# Each level's cubes have a quarter of the side of the last; from 100 km that ends below a micrometre.
 _SHRINK = 4
+_MAX_LEVELS = 20
+
+# Cutting stops as soon as no cube holds more sites than this.
+_FEW_SITES = 32
 
 # Widens every search by more than the floating-point error of a coordinate.
-_MARGIN_KM = 1e-9
+_MARGIN_KM = 1e-10
 
 _SITE = ["latitude", "longitude"]
-_AXES = "xyz"
-_CUBE = ["level", *(f"cube_{axis}" for axis in _AXES)]
+_AXES = ["x", "y", "z"]
 
 
 def nearest_neighbours(cities: DataFrame, count: int, max_km: float) -> DataFrame:
@@ -40,13 +42,15 @@ def nearest_neighbours(cities: DataFrame, count: int, max_km: float) -> DataFram
     # beyond that many on a site lose every tie.
     wanted = count + 1
     points = materialize(top_per(cities, _SITE, ["city"], wanted).withColumns(cartesian_km(*_SITE)), "points")
-    cubed = _in_cubes(points, max_km)
-    candidates = cubed.selectExpr(*_CUBE, "city AS neighbour", "latitude AS to_lat", "longitude AS to_lon")
+    searches, last_level = _plan_searches(points.filter("position = 1").select(*_SITE, *_AXES), wanted, max_km)
+    candidates = points.selectExpr("*", f"explode(sequence(0, {last_level})) AS level").select(
+        _own_cube(max_km), "city", *_SITE
+    )
     pairs = (
-        _cubes_in_reach(cubed, wanted, max_km)
-        .join(never_broadcast(candidates), _CUBE)
+        _cubes_in_reach(searches, max_km)
+        .join(never_broadcast(candidates.toDF("cube", "neighbour", "to_lat", "to_lon")), "cube")
         .withColumn("distance_km", great_circle_km(*_SITE, "to_lat", "to_lon"))
-        .filter(F.col("distance_km") <= max_km)
+        .filter("distance_km <= limit_km")
         .select(*_SITE, "neighbour", "distance_km")
     )
     per_site = (
@@ -62,35 +66,53 @@ def nearest_neighbours(cities: DataFrame, count: int, max_km: float) -> DataFram
     )
 
 
+def _plan_searches(sites: DataFrame, wanted: int, max_km: float) -> tuple[DataFrame, int]:
+    """Each site with the ``level`` and straight-line ``reach`` of its search, and the last level cut."""
+    box = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
+    # All sites of a cube are at most as far as the farthest corner of their bounding box.
+    corner = " + ".join(f"pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)" for axis in _AXES)
+
+    bounds = [sites.selectExpr("*", "0 AS level", f"{max_km}D AS reach")]
+    for level in range(_MAX_LEVELS):
+        cubed = sites.withColumn("level", F.lit(level)).select("*", _own_cube(max_km))
+        full = cubed.groupBy("cube").agg(F.count("*").alias("sites"), *box).filter(F.col("sites") >= wanted)
+        full = materialize(full, "cubes")
+        sites = cubed.join(broadcast_if_small(full), "cube")
+        sites = sites.selectExpr(*_SITE, *_AXES, "level", f"sqrt({corner}) AS reach")
+        if full.filter(F.col("sites") > _FEW_SITES).isEmpty():
+            bounds.append(sites)
+            break
+        sites = materialize(sites, "crowded-sites")
+        bounds.append(sites)
+
+    tightest = F.max("level").alias("level"), (F.min("reach") + _MARGIN_KM).alias("reach")
+    return union_by_name(bounds).groupBy(*_SITE, *_AXES).agg(*tightest), level
+
+
+def _cubes_in_reach(searches: DataFrame, max_km: float) -> DataFrame:
+    """Each site once per ``cube`` that its search touches, with its reach along the ground as ``limit_km``."""
+    searches = searches.withColumn("limit_km", F.least(arc_km("reach"), F.lit(max_km)))
+    for axis in _AXES:
+        low, high = (_cell(f"{axis} {sign} reach", max_km) for sign in "-+")
+        searches = searches.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
+    # Many of these cubes lie wholly above or below the ground. Half a diagonal is less than 0.9 sides.
+    centre = " + ".join(f"pow(cell_{axis} + 0.5D, 2)" for axis in _AXES)
+    grounded = searches.filter(f"abs(sqrt({centre}) - {EARTH_RADIUS_KM} / {_side(max_km)}) < 0.9")
+    return grounded.select(*_SITE, "limit_km", _cube(*(f"cell_{axis}" for axis in _AXES)))
+
+
 def _side(max_km: float) -> str:
     return f"({max_km}D / pow({_SHRINK}, level))"
 
 
-def _in_cubes(points: DataFrame, max_km: float) -> DataFrame:
-    """Each point once per level, with the cube that holds it."""
-    levels = points.selectExpr("*", f"explode(sequence(0, {_LEVELS - 1})) AS level")
-    return levels.selectExpr("*", *(f"floor({axis} / {_side(max_km)}) AS cube_{axis}" for axis in _AXES))
+def _cell(coordinate: str, max_km: float) -> str:
+    return f"floor(({coordinate}) / {_side(max_km)})"
 
 
-def _cubes_in_reach(cubed: DataFrame, wanted: int, max_km: float) -> DataFrame:
-    """Each site once per cube that may hold one of its ``wanted`` nearest points."""
-    bounds = [F.expr(f"{side}({axis}) AS {side}_{axis}") for axis in _AXES for side in ("min", "max")]
-    full_cubes = cubed.groupBy(*_CUBE).agg(F.count("*").alias("points"), *bounds).filter(f"points >= {wanted}")
-    # Written out, so that the join below is a plain one whose crowded cubes Spark can split.
-    full_cubes = materialize(full_cubes, "cubes")
+def _cube(*cells: str) -> Column:
+    """One number per cube. Should two cubes share it, a search only sees more candidates."""
+    return F.expr(f"xxhash64(level, {', '.join(cells)}) AS cube")
 
-    # All points of a full cube are at most as far as the farthest corner of their bounding box.
-    corner = " + ".join(f"pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)" for axis in _AXES)
-    searches = (
-        cubed.filter("position = 1")
-        .join(full_cubes, _CUBE, "left")
-        .groupBy(*_SITE, *_AXES)
-        .agg(
-            F.expr("max(IF(points IS NULL, 0, level)) AS level"),
-            F.expr(f"least(min(sqrt({corner})), {max_km}D) + {_MARGIN_KM} AS reach"),
-        )
-    )
-    for axis in _AXES:
-        low, high = (f"floor(({axis} {sign} reach) / {_side(max_km)})" for sign in "-+")
-        searches = searches.selectExpr("*", f"explode(sequence({low}, {high})) AS cube_{axis}")
-    return searches.select(*_SITE, *_CUBE)
+
+def _own_cube(max_km: float) -> Column:
+    return _cube(*(_cell(axis, max_km) for axis in _AXES))

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
+from forecast_lake.operators.sizes import source_bytes
+
 # The compressed input that is worth a parsing task, and that for which Spark itself would start one.
 _MIN_BYTES_TO_PARSE = 64 * 1024
 _MIN_BYTES_OF_A_SPLIT = 4 * 1024 * 1024
@@ -28,7 +30,5 @@ def _tasks_for_small_input(rows: DataFrame) -> int | None:
     """How many tasks the files behind ``rows`` deserve, or None if they fill all cores by themselves."""
     if rows.isStreaming:
         return None
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = source_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     return min(cores, max(1, size // _MIN_BYTES_TO_PARSE)) if size < cores * _MIN_BYTES_OF_A_SPLIT else None

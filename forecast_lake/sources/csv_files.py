@@ -26,11 +26,13 @@ def scan_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
     The other columns of ``schema`` are found by header name, in any case and order.
     """
-    lookup = CSV.reader(spark).load(path)
-    if len(lookup.inputFiles()) != 1:
+    header = CSV.reader(spark).load(path)
+    if len(header.inputFiles()) != 1:
         raise ValueError(f"a lookup must be exactly one file, so that its lines have an order: {path}")
-    numbered = lookup.withColumn("line_no", F.monotonically_increasing_id() + 1)
-    return numbered.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema))
+    declared = {field.name: field.dataType for field in schema}
+    in_file_order = columns(**{name: declared.get(name, TEXT) for name in map(str.lower, header.columns)})
+    lookup = scan_csv(spark, path, in_file_order)
+    return lookup.withColumn("line_no", F.monotonically_increasing_id() + 1).select(*schema.names)
 
 
 def scan_documents(spark: SparkSession, paths: str | list[str]) -> DataFrame:

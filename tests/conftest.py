@@ -62,6 +62,21 @@ def lake(request) -> Lake:
     return Lake(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 
+@pytest.fixture
+def configure(spark):
+    """Sets session settings until the test ends."""
+    keys = []
+
+    def set_all(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            keys.append(key)
+            spark.conf.set(key, value)
+
+    yield set_all
+    for key in keys:
+        spark.conf.unset(key)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """A folder for a job's output."""

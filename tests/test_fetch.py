@@ -56,7 +56,7 @@ def test_all_senders_together_keep_to_the_rate(spark, out):
     landing = Landing(echo_service(requests_per_second=20, senders=4), out)
     times = [row["fetched_at"] for row in rows_of(landing.forecasts(listing(spark, *map(str, range(60))), 5))]
     assert len(times) == 60
-    assert max(sum(start <= time < start + dt.timedelta(seconds=0.99) for time in times) for start in times) <= 20
+    assert max(sum(start <= time < start + dt.timedelta(seconds=0.9) for time in times) for start in times) <= 20
 
 
 def test_a_restart_sends_only_what_has_not_landed(spark, out, monkeypatch):

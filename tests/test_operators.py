@@ -43,16 +43,12 @@ def test_union_fills_absent_columns(spark):
     assert_rows(union_by_name(frames), [(1, 2, None), (None, 3, 4)])
 
 
-def test_a_salted_join_splits_a_hot_key(spark):
-    rows = spark.range(1_500_000).selectExpr("IF(id < 1000, id, 0) AS key", "xxhash64(id) AS name")
-    totals = joins.never_broadcast(rows.groupBy("key").count())
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        joined = joins.salted_join(rows, totals, ["key"], spread_by="name")
-        assert_rows(joined.groupBy("count").agg(F.count("name")), [(1, 999), (1_499_001, 1_499_001)])
-        assert largest_share(joined.filter("name != count")) < 0.3
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_a_salted_join_splits_a_hot_key(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(100_000).selectExpr("IF(id < 1000, id, 0) AS key", "id AS name")
+    joined = joins.salted_join(rows, rows.groupBy("key").count(), ["key"], spread_by="name")
+    assert_rows(joined.groupBy("count").agg(F.count("name")), [(1, 999), (99_001, 99_001)])
+    assert largest_share(joined) < 0.2
 
 
 def test_only_small_tables_are_broadcast(spark, monkeypatch):

@@ -100,17 +100,11 @@ def test_tasks_that_upload_twice_add_nothing_twice(spark, rows, monkeypatch):
     assert_rows(table.read(), ROWS)
 
 
-def test_the_relational_jobs_use_the_configured_database(spark, sample, tmp_path):
+def test_the_relational_jobs_use_the_configured_database(spark, sample, configure):
     url = in_process_database()
-    settings = {"spark.forecast_lake.jdbc.url": url, "spark.forecast_lake.table": "weather"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        load_relational_table(spark, sample.path)
-        daily_load_first_country(spark, sample.path)
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
+    configure({"spark.forecast_lake.jdbc.url": url, "spark.forecast_lake.table": "weather"})
+    load_relational_table(spark, sample.path)
+    daily_load_first_country(spark, sample.path)
     expected = [*naive_files.load(sample, "load7"), *naive_payloads.daily_strict(sample, 1, max_city=255)]
     assert_rows(spark.read.jdbc(url, "weather"), expected)
 
