@@ -35,7 +35,10 @@ def _assign(model: PipelineModel, climates: DataFrame) -> DataFrame:
 
 
 def climate_clusters(spark: SparkSession, lake: str, out: str | None = None, clusters: int = 6) -> DataFrame:
-    """Cluster the cities with k-means on their standardised climate, and save the model."""
+    """Cluster the cities with k-means on their standardised climate, and save the model.
+
+    One row per city with its means and ``cluster``. :func:`assign_clusters` places new cities later.
+    """
     out = out or new_folder(spark, "climate-clusters")
     climates = materialize(city_climates(read_table(spark, lake, "forecast_history")), "climates")
     if climates.isEmpty():

@@ -59,7 +59,11 @@ def _examples(history: DataFrame, target: str, *inputs: str) -> DataFrame:
 
 
 def temperature_correction(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Correct the held-out early temperatures, and save the error beside that of leaving them alone."""
+    """Correct the held-out early temperatures, and save the error beside that of leaving them alone.
+
+    The last three forecast dates are held out and the model learns from the others. One row per held-out early
+    issue, beside the ``final_temperature`` that it tries to predict.
+    """
     out = out or new_folder(spark, "temperature-correction")
     history = read_table(spark, lake, "forecast_history")
     examples = _examples(history.filter(F.col("temperature").between(*TEMPERATURE_RANGE)), "temperature")

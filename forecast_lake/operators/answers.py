@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forecast_lake.operators.joins import never_broadcast
 from forecast_lake.operators.partitions import spread_if_small
 from forecast_lake.operators.payload_shapes import Shape
-from forecast_lake.operators.payloads import is_accepted, judge_responses
+from forecast_lake.operators.payloads import is_accepted, validate_responses
 from forecast_lake.operators.rejects import as_rejects
 from forecast_lake.operators.rows import latest_per, repeat_rows
 
@@ -35,7 +35,7 @@ def count_listings(cities: DataFrame, *extra_keys: str) -> DataFrame:
 
 
 def answer_requests(requests: DataFrame, responses: DataFrame, shape: Shape) -> DataFrame:
-    """Add to each request its last response, judged, even if an earlier attempt was better.
+    """Add to each request its last response, validated, even if an earlier attempt was better.
 
     A request without any response has the verdict ``absent``.
     """
@@ -43,7 +43,7 @@ def answer_requests(requests: DataFrame, responses: DataFrame, shape: Shape) ->
     last_attempts = never_broadcast(latest_per(attempts, REQUEST_KEY, ["response_id"]))
     answered = spread_if_small(requests.join(last_attempts, REQUEST_KEY, "left"))
     verdict = F.when(F.col("response_id").isNull(), "absent").otherwise(F.col("verdict"))
-    return judge_responses(answered, shape).withColumn("verdict", verdict).drop("body")
+    return validate_responses(answered, shape).withColumn("verdict", verdict).drop("body")
 
 
 def once_per_listing(answers: DataFrame) -> DataFrame:
@@ -51,6 +51,6 @@ def once_per_listing(answers: DataFrame) -> DataFrame:
     return repeat_rows(answers.filter(is_accepted()), "listings")
 
 
-def response_rejects(judged: DataFrame) -> DataFrame:
+def response_rejects(validated: DataFrame) -> DataFrame:
     """The responses that give no rows, with their verdict as the reason."""
-    return as_rejects(judged.filter(~is_accepted()), "response", "city", "response_id", "verdict")
+    return as_rejects(validated.filter(~is_accepted()), "response", "city", "response_id", "verdict")

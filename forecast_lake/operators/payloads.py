@@ -58,11 +58,11 @@ def is_answered() -> Column:
 
 
 def is_accepted() -> Column:
-    """Whether a judged response gives rows."""
+    """Whether a validated response gives rows."""
     return F.col("verdict") == "ok"
 
 
-def judge_responses(responses: DataFrame, shape: Shape) -> DataFrame:
+def validate_responses(responses: DataFrame, shape: Shape) -> DataFrame:
     """Add a ``verdict`` to each response, and to those that are ``ok`` their ``entries`` and ``place``.
 
     The verdict is the first that applies of ``transport``, ``http``, ``json``, ``no_list``,
@@ -76,18 +76,18 @@ def judge_responses(responses: DataFrame, shape: Shape) -> DataFrame:
     return inspected.select(*responses.columns, computed_once("verdict", entries, place))
 
 
-def narrow_rows(judged: DataFrame) -> DataFrame:
+def narrow_rows(validated: DataFrame) -> DataFrame:
     """One row per accepted entry, with its ``pos``, UTC ``date`` and ``hour``, measures and place."""
-    return _explode_entries(judged.select("*", "place.*"))
+    return _explode_entries(validated.select("*", "place.*"))
 
 
-def wide_rows(judged: DataFrame, by_code: DataFrame) -> DataFrame:
+def wide_rows(validated: DataFrame, by_code: DataFrame) -> DataFrame:
     """As :func:`narrow_rows` for a wide shape, with the sun times as text and a ``continent``.
 
     Both are worked out once per response, before its entries are exploded.
     """
     sun_times = {name: epoch_to_datetime_text(name) for name in ("sunrise", "sunset")}
-    placed = judged.select("*", "place.*").withColumns(sun_times)
+    placed = validated.select("*", "place.*").withColumns(sun_times)
     return _explode_entries(tag_first_continent(placed, by_code))
 
 
@@ -96,8 +96,8 @@ def date_as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("date", F.col("date").cast("string"))
 
 
-def _explode_entries(judged: DataFrame) -> DataFrame:
-    exploded = judged.select("*", F.posexplode("entries").alias("pos", "entry"))
+def _explode_entries(validated: DataFrame) -> DataFrame:
+    exploded = validated.select("*", F.posexplode("entries").alias("pos", "entry"))
     flat = exploded.select("*", "entry.*", *epoch_to_date_hour("entry.dt"))
     return flat.drop("verdict", "place", "entries", "entry", "dt")
 

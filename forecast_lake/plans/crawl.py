@@ -134,7 +134,11 @@ def live_daily_crawl(spark: SparkSession, lake: str, out: str | None = None) ->
 def fetch_and_land(
     spark: SparkSession, lake: str, out: str | None = None, requests_per_second: float | None = None
 ) -> DataFrame:
-    """Request each listed city's forecast once per run from the recordings, and report what landed."""
+    """Request each listed city's forecast once per run from the recordings, and report what landed.
+
+    One row per run and name, with the ``listings`` behind it and an ``outcome`` of ``answered``, ``http`` (an
+    error status) or ``transport``. Calling it again with the same ``out`` sends nothing.
+    """
     landing = Landing(replay_service(spark, requests_per_second), out or new_folder(spark, "landed"))
     landed = landing.forecasts(
         read_table(spark, lake, "city_listings"), WIDE.horizon, read_table(spark, lake, "forecast_responses")
@@ -150,7 +154,11 @@ def fetch_and_land(
 
 
 def request_plan(spark: SparkSession, lake: str) -> DataFrame:
-    """List the distinct index, city page and forecast requests that each run's city list stands for."""
+    """List the distinct index, city page and forecast requests that each run's city list stands for.
+
+    This shows what a run costs before anything is sent. ``listings`` counts the list's rows behind each URL;
+    the URLs hold neither host nor key.
+    """
     urls = {
         "countries": index_url(),
         "cities": city_page_url(slugify("country")),

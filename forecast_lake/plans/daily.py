@@ -294,28 +294,48 @@ def load_lake(
 
 
 def daily_load_first_country(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Load five forecasts for each city of the first listed country into a relational table."""
+    """Load five forecasts for each city of the first listed country into a relational table.
+
+    A run is strict: it loads nothing if its index failed, its one page is broken or was lost in transport, or a
+    city is too long for the table. Returns the table.
+    """
     return load_lake(spark, lake, FIRST_COUNTRY, out).table
 
 
 def daily_load_thirty_countries(
     spark: SparkSession, lake: str, out: str | None = None, countries: int = 30
 ) -> DataFrame:
-    """Load five forecasts for each city of the leading countries into a warehouse table."""
+    """Load five forecasts for each city of the leading countries into a warehouse table.
+
+    A run is strict: it loads nothing if its index failed or the page of a kept country is broken or was lost in
+    transport. Index rows after the cut never matter. Returns the table.
+    """
     return load_lake(spark, lake, replace(THIRTY_COUNTRIES, countries=countries), out).table
 
 
 def daily_load_continent(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Stage and bulk-load five forecasts for every listed city, tagged with a continent."""
+    """Stage and bulk-load five forecasts for every listed city, tagged with a continent.
+
+    Bad city pages are skipped. A row is loaded once per lookup line for its country code, or once without a
+    continent if there is none. Returns the table.
+    """
     return load_lake(spark, lake, WITH_CONTINENT, out).table
 
 
 def daily_load_wide(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Route cities by continent, then stage and bulk-load 40 forecasts of 28 columns for each."""
+    """Route cities by continent, then stage and bulk-load 40 forecasts of 28 columns for each.
+
+    A city is loaded once per route of its country's name, and not at all without one. The stored continent
+    follows the code in the payload, so it may differ from the route. Returns the table.
+    """
     return load_lake(spark, lake, ALL_COLUMNS, out).table
 
 
 def daily_load_rejects(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """List, without loading anything, each run, page and response that the wide load would leave out."""
+    """List, without loading anything, each run, page and response that the wide load would leave out.
+
+    A row's ``scope`` is ``run``, ``page`` or ``response``; ``subject`` is the slug or city, and ``source_id``
+    the landed attempt, if there was one.
+    """
     landed, lookups = Landed.from_lake(spark, lake), Lookups.from_lake(spark, lake, ALL_COLUMNS)
     return DailyLoad(spark, ALL_COLUMNS, out or new_folder(spark, "daily-load"), lookups).dry_run(landed)

@@ -62,7 +62,11 @@ def _decide(tallies: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def load_batches_once(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Offer all nine-column files twice, as a retrying sender would, and tell what became of each."""
+    """Offer all nine-column files twice, as a retrying sender would, and tell what became of each.
+
+    Of each run, the first sound file with records is committed. Earlier ones are ``empty`` or ``rolled_back``
+    and later ones ``skipped``.
+    """
     loader = DeliveryLoader(spark, out or new_folder(spark, "deliveries"), CONTINENT_FILES)
     files = CONTINENT_FILES.files(spark, lake)
     loader.offer(files)

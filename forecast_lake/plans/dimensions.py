@@ -72,7 +72,11 @@ def city_dimension(spark: SparkSession, lake: str, out: str | None = None) -> Da
 
 
 def city_population_versions(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Turn the daily populations into versions, each valid until the number next changes."""
+    """Turn the daily populations into versions, each valid until the number next changes.
+
+    Days without a readable number neither start nor end a version, and a return to an earlier number is a new
+    one. The last version's ``valid_to`` is null.
+    """
     out = out or new_folder(spark, "population-versions")
     by_day = Window.partitionBy(*CITY_KEY).orderBy("counted_on")
     versions = (
@@ -111,7 +115,10 @@ def resolve_countries(country_stats: DataFrame, by_code: DataFrame, by_name: Dat
 
 
 def country_lookup_files(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Export the three hand-kept tables as one CSV file each, and resolve every country from those files."""
+    """Export the three hand-kept tables as one CSV file each, and resolve every country from those files.
+
+    This shows which countries a lookup lacks or repeats, and where the two lookups disagree.
+    """
     out = out or new_folder(spark, "lookups")
 
     def export(name: str, order: str) -> str:

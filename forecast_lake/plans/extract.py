@@ -14,7 +14,7 @@ from forecast_lake.operators.answers import (
 )
 from forecast_lake.operators.continents import join_continent_by_name, route_by_continent
 from forecast_lake.operators.payload_shapes import LENIENT_WIDE, NARROW, WIDE
-from forecast_lake.operators.payloads import date_as_text, is_answered, judge_responses, narrow_rows, wide_rows
+from forecast_lake.operators.payloads import date_as_text, is_answered, narrow_rows, validate_responses, wide_rows
 from forecast_lake.schemas import BASIC_FORECAST, WIDE_FORECAST
 from forecast_lake.sinks.tables import publish, write_csv
 from forecast_lake.sources.lake import read_table
@@ -28,32 +28,48 @@ def _answered_once(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def flatten_narrow(spark: SparkSession, lake: str) -> DataFrame:
-    """Flatten the first five entries of every sound response to ten columns."""
-    rows = narrow_rows(judge_responses(_answered_once(spark, lake), NARROW))
+    """Flatten the first five entries of every sound response to ten columns.
+
+    One row per ``response_id`` and entry ``pos``. Every attempt counts, its copies once. ``city`` is the
+    requested name and ``country`` the code that the service answered with.
+    """
+    rows = narrow_rows(validate_responses(_answered_once(spark, lake), NARROW))
     return rows.select("response_id", "pos", *NARROW_COLUMNS)
 
 
 def flatten_wide(spark: SparkSession, lake: str) -> DataFrame:
-    """Flatten the first 40 entries of every sound response to 28 columns."""
-    judged = judge_responses(_answered_once(spark, lake), WIDE)
-    rows = date_as_text(wide_rows(judged, read_table(spark, lake, "continent_by_code")))
+    """Flatten the first 40 entries of every sound response to 28 columns.
+
+    One row per ``response_id`` and entry ``pos``. ``continent`` is that of the first lookup line for the
+    payload's country code, or ``unknown``.
+    """
+    validated = validate_responses(_answered_once(spark, lake), WIDE)
+    rows = date_as_text(wide_rows(validated, read_table(spark, lake, "continent_by_code")))
     return rows.select("response_id", "pos", *WIDE_FORECAST.names)
 
 
 def salvage_wide_rejects(spark: SparkSession, lake: str) -> DataFrame:
-    """Recover the responses that the wide load refuses only because an optional measure is absent."""
-    judged = judge_responses(_answered_once(spark, lake), LENIENT_WIDE)
-    salvaged = judged.filter(F.array_contains("entries.patched", True))
+    """Recover the responses that the wide load refuses only because an optional measure is absent.
+
+    Returns all their entries in the wide columns. ``patched`` marks those in which a null stands in for an
+    absent gust, visibility or pressure level.
+    """
+    validated = validate_responses(_answered_once(spark, lake), LENIENT_WIDE)
+    salvaged = validated.filter(F.array_contains("entries.patched", True))
     rows = date_as_text(wide_rows(salvaged, read_table(spark, lake, "continent_by_code")))
     return rows.select("response_id", "pos", *WIDE_FORECAST.names, "patched")
 
 
 def payload_validation(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Judge every response by the narrow and the wide rules, and quarantine the refused with their body."""
+    """Validate every response by the narrow and the wide rules, and quarantine the refused with their body.
+
+    Two rows per response, one per ``shape``, with the ``verdict`` and the number of ``entries`` that flattening
+    gives.
+    """
     out = out or new_folder(spark, "validation")
     responses = read_table(spark, lake, "forecast_responses")
     source = ["response_id", "run_id", "city", "status"]
-    wide = judge_responses(distinct_responses(responses), WIDE).selectExpr(
+    wide = validate_responses(distinct_responses(responses), WIDE).selectExpr(
         *source,
         "IF(verdict = 'ok', NULL, body) AS body",
         "struct('wide' AS shape, verdict, coalesce(array_size(entries), 0) AS entries) AS wide",
@@ -63,14 +79,14 @@ def payload_validation(spark: SparkSession, lake: str, out: str | None = None) -
         'narrow' AS shape,
         IF(wide.verdict = 'ok', 'ok', verdict) AS verdict,
         coalesce(array_size(entries), least(wide.entries, {NARROW.horizon})) AS entries) AS narrow"""
-    both = materialize(judge_responses(wide, NARROW).selectExpr(*source, narrow, "wide", "body"), "verdicts")
+    both = materialize(validate_responses(wide, NARROW).selectExpr(*source, narrow, "wide", "body"), "verdicts")
     verdicts = both.selectExpr(*source, "inline(array(narrow, wide))", "body")
     publish(verdicts.filter(F.col("verdict") != "ok").drop("entries"), f"{out}/quarantine")
     return verdicts.select("response_id", "shape", "verdict", "entries")
 
 
 def answer_routed_listings(spark: SparkSession, lake: str) -> DataFrame:
-    """The saved city lists' requests per routing continent, with responses judged by the wide rules."""
+    """The saved city lists' requests per routing continent, with responses validated by the wide rules."""
     listings = read_table(spark, lake, "city_listings")
     routed = route_by_continent(join_continent_by_name(listings, read_table(spark, lake, "continent_by_name")))
     responses = read_table(spark, lake, "forecast_responses")
@@ -84,7 +100,11 @@ def _accepted_per_listing(answers: DataFrame, out: str) -> DataFrame:
 
 
 def extract_city_forecasts(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Save five forecasts for every row of the saved city lists as CSV."""
+    """Save five forecasts for every row of the saved city lists as CSV.
+
+    Each listing takes its run's last response for its name, so namesakes repeat the same rows. Responses that
+    give no rows go to ``<out>/rejects``. Returns the rows as read back.
+    """
     out = out or new_folder(spark, "extract")
     requests = count_listings(read_table(spark, lake, "city_listings"))
     answers = answer_requests(requests, read_table(spark, lake, "forecast_responses"), NARROW)
@@ -93,7 +113,11 @@ def extract_city_forecasts(spark: SparkSession, lake: str, out: str | None = Non
 
 
 def extract_by_continent(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Route the saved city lists to the six continents and save each one's wide forecasts as CSV."""
+    """Route the saved city lists to the six continents and save each one's wide forecasts as CSV.
+
+    A listing is extracted once per route and dropped without one. ``route_continent`` comes from the country's
+    name and ``continent`` from the payload's code. Returns the rows as read back.
+    """
     out = out or new_folder(spark, "extract")
     by_code = read_table(spark, lake, "continent_by_code")
     rows = date_as_text(wide_rows(_accepted_per_listing(answer_routed_listings(spark, lake), out), by_code))

@@ -57,7 +57,11 @@ WIDE_FILES = Layout("load28", schemas.WIDE_FORECAST, OnError.SKIP_RECORD)
 
 
 def load_relational_table(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Append the seven-column files to a relational table by column name, all or nothing per file."""
+    """Append the seven-column files to a relational table by column name, all or nothing per file.
+
+    A file is refused for a missing column, or for one record with a wrong field count, number, date or hour or
+    too long a city. The reasons go to ``<out>/quarantine``. Returns the table.
+    """
     out = out or new_folder(spark, "load")
     records = BASIC_FILES.records(BASIC_FILES.files(spark, lake))
     target = open_sql_table(spark, out, BASIC_FILES.schema)
@@ -75,17 +79,29 @@ def _bulk_load(spark: SparkSession, lake: str, layout: Layout, out: str | None)
 
 
 def bulk_load_skip_file(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Stage and load the nine-column files by position, skipping whole any file with a bad record."""
+    """Stage and load the nine-column files by position, skipping whole any file with a bad record.
+
+    A record is bad if its field count, a number or its date is wrong; ``<out>/quarantine`` names each. A file
+    that was sent twice loads twice. Returns the table.
+    """
     return _bulk_load(spark, lake, CONTINENT_FILES, out)
 
 
 def bulk_load_skip_rows(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Stage and load the 28-column files by position, dropping only the bad records."""
+    """Stage and load the 28-column files by position, dropping only the bad records.
+
+    A record is bad if its field count or a number is wrong. It goes to ``<out>/quarantine``, so loaded and
+    quarantined records add up to those read. Returns the table.
+    """
     return _bulk_load(spark, lake, WIDE_FILES, out)
 
 
 def bulk_load_report(spark: SparkSession, lake: str) -> DataFrame:
-    """Tell per file how many records a bulk load reads, refuses and loads."""
+    """Tell per file how many records a bulk load reads, refuses and loads.
+
+    A bulk load succeeds even when it skips everything, and this is how one finds out. A file's ``state`` is
+    ``empty``, ``loaded``, ``partial`` or ``failed``.
+    """
 
     def report(layout: Layout) -> DataFrame:
         kept = "records_bad = 0" if layout.on_error is OnError.SKIP_FILE else "true"
@@ -106,7 +122,11 @@ def bulk_load_report(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def unify_table_versions(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Load the files of all three table versions, each by its own rules, into one 28-column table."""
+    """Load the files of all three table versions, each by its own rules, into one 28-column table.
+
+    ``layout`` tells where a row came from. Columns that its version lacks are null, except that a version
+    without continents gets ``Unknown``. A wide row's date that is no date becomes null.
+    """
     out = out or new_folder(spark, "unify")
     layouts = (BASIC_FILES, CONTINENT_FILES, WIDE_FILES)
     with ExitStack() as caches:

@@ -47,7 +47,11 @@ def daily_load_resume(spark: SparkSession, lake: str, out: str | None = None) ->
 
 
 def daily_load_no_catchup(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Load the lake's first day and, as after an outage, its last. The days between stay missing."""
+    """Load the lake's first day and, as after an outage, its last. The days between stay missing.
+
+    A forecast is worth nothing once its day has passed, which is why a scheduler starts the job for today only.
+    Returns the table, in which each row keeps the ``run_date`` it was loaded for.
+    """
     out = out or new_folder(spark, "daily-load")
     variant = WITH_CONTINENT.keeping("run_date")
     span = read_table(spark, lake, "index_pages").agg(F.min("run_date"), F.max("run_date")).first()

@@ -33,14 +33,22 @@ def _extracted_records(spark: SparkSession, lake: str, names: Sequence[str], out
 
 
 def transform_basic_columns(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Cut the extracted forecast files down to the seven columns of the basic table."""
+    """Cut the extracted forecast files down to the seven columns of the basic table.
+
+    Columns are found by header name. A file that is blank or lacks one gives no rows and is reported in
+    ``<out>/rejects``. Returns the rows as read back.
+    """
     out = out or new_folder(spark, "transform")
     records = _extracted_records(spark, lake, BASIC_FORECAST.names, out)
     return write_csv(records.select("file_id", *BASIC_FORECAST.names), f"{out}/forecasts")
 
 
 def transform_add_continent(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Join the extracted forecast files to the continent lookup by country code, keeping nine columns."""
+    """Join the extracted forecast files to the continent lookup by country code, keeping nine columns.
+
+    A record appears once per matching lookup line, or once without a continent. A file that is blank or lacks a
+    column is reported in ``<out>/rejects``. Returns the rows as read back.
+    """
     out = out or new_folder(spark, "transform")
     by_code = read_table(spark, lake, "continent_by_code")
     records = _extracted_records(spark, lake, [*BASIC_FORECAST.names, "country"], out)

@@ -11,7 +11,7 @@ from forecast_lake.operators.answers import distinct_responses, response_rejects
 from forecast_lake.operators.continents import tag_first_continent
 from forecast_lake.operators.history import INSTANT_KEY, current_rows
 from forecast_lake.operators.payload_shapes import WIDE
-from forecast_lake.operators.payloads import judge_responses, wide_rows
+from forecast_lake.operators.payloads import validate_responses, wide_rows
 from forecast_lake.operators.rows import distinct_days
 from forecast_lake.sinks.tables import DailyTable, publish, write_csv
 from forecast_lake.sources.lake import read_table
@@ -45,7 +45,8 @@ def merge_forecasts(table: DailyTable, changes: DataFrame) -> None:
 def upsert_current_forecast(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
     """Merge the landed responses into a table of the latest forecast per city and instant.
 
-    A new table starts from the current rows of the history.
+    A new table starts from the current rows of the history. Returns the table, whose ``action`` says whether a
+    row was ``inserted``, ``updated`` or ``kept``. Refused responses go to ``<out>/rejects``.
     """
     out = out or new_folder(spark, "current-forecast")
     by_code = read_table(spark, lake, "continent_by_code")
@@ -56,9 +57,9 @@ def upsert_current_forecast(spark: SparkSession, lake: str, out: str | None = No
         table.replace_days(distinct_days(history, "date"), stored)
 
     responses = distinct_responses(read_table(spark, lake, "forecast_responses").drop("cnt", "fetched_at", "error"))
-    judged = materialize(judge_responses(responses, WIDE).drop("body"), "answers")
-    publish(response_rejects(judged), f"{out}/rejects")
-    merge_forecasts(table, wide_rows(judged, by_code))
+    validated = materialize(validate_responses(responses, WIDE).drop("body"), "answers")
+    publish(response_rejects(validated), f"{out}/rejects")
+    merge_forecasts(table, wide_rows(validated, by_code))
     return table.read()
 
 
@@ -70,7 +71,11 @@ def compact_rows(history: DataFrame) -> DataFrame:
 
 
 def compact_history(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Rewrite the history by forecast date, without the repeats of replayed loads and namesakes."""
+    """Rewrite the history by forecast date, without the repeats of replayed loads and namesakes.
+
+    Rows are repeats if they agree in run and all forecast values; different runs' forecasts all stay. The table
+    is published only if its ``copies`` add up to the history's rows.
+    """
     out = out or new_folder(spark, "compact")
     history = read_table(spark, lake, "forecast_history")
 
@@ -84,7 +89,11 @@ def compact_history(spark: SparkSession, lake: str, out: str | None = None) -> D
 
 
 def retag_continents(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Rewrite the history with the current continent lookup, and list the rows that change."""
+    """Rewrite the history with the current continent lookup, and list the rows that change.
+
+    Rows keep the continent of the day they were loaded, so a corrected lookup does not reach them by itself.
+    The corrected table, with all rows, goes to ``<out>/forecasts``.
+    """
     out = out or new_folder(spark, "retag")
     history = read_table(spark, lake, "forecast_history").withColumnRenamed("continent", "old_continent")
     retagged = tag_first_continent(history, read_table(spark, lake, "continent_by_code"))
@@ -107,7 +116,11 @@ def broken_rules() -> Column:
 
 
 def history_quarantine(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Split the history into plausible rows and a quarantine of impossible ones, and list the latter."""
+    """Split the history into plausible rows and a quarantine of impossible ones, and list the latter.
+
+    This catches what types cannot, such as a temperature in kelvin. ``reasons`` names every broken rule. The
+    two tables are ``<out>/clean`` and ``<out>/quarantine``.
+    """
     out = out or new_folder(spark, "screen")
     screened = read_table(spark, lake, "forecast_history").withColumn("reasons", broken_rules())
     publish(screened.filter("reasons = ''").drop("reasons"), f"{out}/clean")

@@ -20,14 +20,22 @@ _ON_EARTH = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
 
 
 def nearest_cities(spark: SparkSession, lake: str, count: int = 3, max_km: float = 100) -> DataFrame:
-    """Find each city's nearest forecast cities, as stand-ins for when its own request fails."""
+    """Find each city's nearest forecast cities, as stand-ins for when its own request fails.
+
+    A city lies where its latest row with possible coordinates says. It gets up to ``count`` rows, for others
+    within ``max_km`` along the ground.
+    """
     located = read_table(spark, lake, "forecast_history").filter(f"city IS NOT NULL AND {_ON_EARTH}")
     positions = latest_per(located.select("city", *ISSUE_ORDER, *_PLACE), ["city"], ISSUE_ORDER)
     return nearest_neighbours(positions, count, max_km)
 
 
 def city_alias_groups(spark: SparkSession, lake: str) -> DataFrame:
-    """Group the names that the service answered with the same place, directly or through other names."""
+    """Group the names that the service answered with the same place, directly or through other names.
+
+    Such names spend requests on one forecast. One row per name, with its group's first name as ``group_city``
+    and the group's numbers of names and places.
+    """
     history = read_table(spark, lake, "forecast_history")
     sightings = materialize(history.select("city", *_PLACE).dropna().distinct(), "sightings")
 
@@ -50,7 +58,10 @@ def city_alias_groups(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def rain_regions(spark: SparkSession, lake: str) -> DataFrame:
-    """Join touching one-degree map cells with forecast precipitation into regions, for each instant."""
+    """Join touching one-degree map cells with forecast precipitation into regions, for each instant.
+
+    One row per instant and wet cell. A region is named after its southernmost, then westernmost cell.
+    """
     current = current_rows(read_table(spark, lake, "forecast_history"), "weathercode", *_PLACE)
     cell_lat = F.expr("int(floor(latitude)) AS cell_lat")
     cell_lon = F.expr("IF(longitude = 180, -180, int(floor(longitude))) AS cell_lon")

@@ -17,7 +17,11 @@ INFERRED_TYPES = ["empty", "bigint", "double", "string"]
 
 
 def csv_type_inference(spark: SparkSession, lake: str) -> DataFrame:
-    """Infer the type of every column of every staged file from all its records, and count missing values."""
+    """Infer the type of every column of every staged file from all its records, and count missing values.
+
+    Comparing files shows headers and types that drift between hand-overs. One row per file and header field,
+    typed ``empty``, ``bigint``, ``double`` or ``string``; one ``1013.0`` makes a column double.
+    """
     files = read_table(spark, lake, "staged_files")
     headers = files.select("file_id", "layout", F.posexplode(header_fields()).alias("pos", "column_name"))
     records = explode_records(files.select("file_id", "content", F.array_size(header_fields()).alias("width")))
@@ -42,7 +46,11 @@ def csv_type_inference(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def history_profile(spark: SparkSession, lake: str) -> DataFrame:
-    """Profile each day's loaded measures for nulls, distinct values, range and mean."""
+    """Profile each day's loaded measures for nulls, distinct values, range and mean.
+
+    One row per day of issue and measure. All rows count as stored, since copies and impossible values are what
+    it should reveal.
+    """
     values = f"posexplode(array({', '.join(f'double({name})' for name in MEASURES)})) AS (index, value)"
     # Measures repeat a lot, so counting each value first leaves little to shuffle.
     frequencies = (

@@ -40,7 +40,11 @@ def retry_backlog(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def request_rate_audit(spark: SparkSession, lake: str) -> DataFrame:
-    """Find each day's greatest number of requests to each service within a minute, over all runs."""
+    """Find each day's greatest number of requests to each service within a minute, over all runs.
+
+    Runs share the services' limits, so pacing each run is not enough. ``peak_at`` is the first request that saw
+    ``peak_load``, and ``throttled`` counts the day's answers with status 429.
+    """
 
     def sent_to(service: str, table: DataFrame) -> DataFrame:
         return table.select(F.lit(service).alias("service"), "fetched_at", "status")
@@ -69,7 +73,11 @@ def request_rate_audit(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def payload_key_census(spark: SparkSession, lake: str) -> DataFrame:
-    """Count every key path and value type in the payloads per day, to notice when their format drifts."""
+    """Count every key path and value type in the payloads per day, to notice when their format drifts.
+
+    Paths read like ``list[].weather[].id``. ``occurrences`` counts the values, and ``responses`` the payloads
+    that have at least one.
+    """
     answered = read_table(spark, lake, "forecast_responses").filter(is_answered() & F.col("body").isNotNull())
     bodies = distinct_responses(answered).select("run_date", "body")
     partial_counts = bodies.mapInArrow(

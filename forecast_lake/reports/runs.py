@@ -21,7 +21,11 @@ FAILURE_MODES = {"first1": FIRST_COUNTRY, "first30": THIRTY_COUNTRIES, "all": WI
 
 
 def run_failure_report(spark: SparkSession, lake: str) -> DataFrame:
-    """Tell for each run whether the strict and the lenient daily loads fail on its pages, and why."""
+    """Tell for each run whether the strict and the lenient daily loads fail on its pages, and why.
+
+    Three rows per run: the modes ``first1`` and ``first30`` keep that many countries and are strict, and
+    ``all`` is lenient. ``outcome`` is ``ok`` or the first problem, and ``slug`` the city page at fault.
+    """
     modes = ", ".join(
         f"struct('{name}' AS mode, {variant.countries or 2**31 - 1} AS kept, {variant.strict} AS strict)"
         for name, variant in FAILURE_MODES.items()
@@ -39,7 +43,11 @@ def run_failure_report(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def run_funnel(spark: SparkSession, lake: str) -> DataFrame:
-    """Count per run the cities that are listed, routed, answered and accepted by the wide load."""
+    """Count per run the cities that are listed, routed, answered and accepted by the wide load.
+
+    The drop between two counts shows which step loses cities. A listed city counts once however many routes it
+    has; ``forecast_rows`` is what the load appends, repeats included.
+    """
     routes = count_routes(read_table(spark, lake, "continent_by_name"))
     listed = visit_all_countries(spark, lake).join(routes, "country", "left")
     # The outer explode and the null city keep runs that list nothing.
@@ -65,7 +73,11 @@ def run_funnel(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def routing_audit(spark: SparkSession, lake: str) -> DataFrame:
-    """List the countries whose cities routing drops, or sends along more than one route."""
+    """List the countries whose cities routing drops, or sends along more than one route.
+
+    These are the lines to mend in the name lookup. ``problem`` is ``no_match`` (no line), ``no_route`` (no line
+    with one of the six continents) or ``repeated``.
+    """
     countries = (
         read_table(spark, lake, "city_listings")
         .groupBy("country")
@@ -82,7 +94,11 @@ def routing_audit(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def wrong_country_answers(spark: SparkSession, lake: str) -> DataFrame:
-    """Find listed cities that got the forecast of a namesake in another country."""
+    """Find listed cities that got the forecast of a namesake in another country.
+
+    Requests carry the name alone, so the service picks the place. One row per listed country, city and
+    ``answered_code`` that is not the listed country's own.
+    """
     codes = read_table(spark, lake, "country_stats").select("country", F.col("cca2").alias("expected_code"))
     # A name is listed in each country of the world at most, which bounds the collected list.
     requests = (
@@ -102,7 +118,11 @@ def wrong_country_answers(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def continent_conflicts(spark: SparkSession, lake: str) -> DataFrame:
-    """Count the forecast rows routed to one continent by country name but stored under another by code."""
+    """Count the forecast rows routed to one continent by country name but stored under another by code.
+
+    One row per ``route_continent``, payload ``country`` and stored ``continent``. A stored continent that is
+    null or ``unknown`` counts as another.
+    """
     # Rows are counted from the lengths of the lists, without ever being produced.
     accepted = (
         answer_routed_listings(spark, lake)
@@ -123,7 +143,11 @@ def continent_conflicts(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, lake: str) -> DataFrame:
-    """Compare each loaded run with its city list: which cities arrived, are missing or were never listed."""
+    """Compare each loaded run with its city list: which cities arrived, are missing or were never listed.
+
+    One row per run in the history and city on either side. ``loaded_rows`` counts distinct rows and
+    ``replayed_rows`` their surplus copies.
+    """
     history = read_table(spark, lake, "forecast_history")
     loaded = (
         history.groupBy(*REQUEST_KEY, "date", "hour")

@@ -29,7 +29,11 @@ MIN_SPELL_DAYS = 3
 
 
 def forecast_gaps(spark: SparkSession, lake: str) -> DataFrame:
-    """Find the stretches longer than one forecast step for which no run forecast a city."""
+    """Find the stretches longer than one forecast step for which no run forecast a city.
+
+    Missed and failed runs are never made up, so these holes stay. Time before a city's first forecast and after
+    its last is no gap.
+    """
     days = (
         read_table(spark, lake, "forecast_history")
         .filter(F.col("city").isNotNull())
@@ -51,7 +55,11 @@ def forecast_gaps(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def heat_and_frost_spells(spark: SparkSession, lake: str) -> DataFrame:
-    """Find each city's runs of three or more hot days, or frosty days, in a row."""
+    """Find each city's runs of three or more hot days, or frosty days, in a row.
+
+    A day is hot if it reaches 30 degrees and frosty if it falls below 0; a day without temperatures ends a
+    spell. ``peak`` is the spell's most extreme temperature.
+    """
     days = (
         current_rows(read_table(spark, lake, "forecast_history"), "temperature")
         .groupBy("city", "date")
@@ -76,7 +84,11 @@ def heat_and_frost_spells(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def hourly_resample(spark: SparkSession, lake: str) -> DataFrame:
-    """Resample each city's temperature to full hours, in a straight line across gaps of up to six hours."""
+    """Resample each city's temperature to full hours, in a straight line across gaps of up to six hours.
+
+    ``interpolated`` marks the hours that no forecast fell on. Nothing is filled across longer gaps or beyond a
+    city's first and last forecast.
+    """
     points = (
         current_rows(read_table(spark, lake, "forecast_history"), "temperature")
         .filter(F.col("temperature").isNotNull())

@@ -23,7 +23,10 @@ _MERGE_GROUPS = 512
 
 
 def approx_temperature_quantiles(spark: SparkSession, lake: str) -> DataFrame:
-    """Estimate the 5th, 50th and 95th percentile of all stored temperatures per continent and date."""
+    """Estimate the 5th, 50th and 95th percentile of all stored temperatures per continent and date.
+
+    Each is a temperature that occurs, within 0.05% of the true rank. ``readings`` is exact.
+    """
     quantiles = F.percentile_approx("temperature", [0.05, 0.5, 0.95], QUANTILE_ACCURACY)
     return (
         read_table(spark, lake, "forecast_history")
@@ -59,7 +62,11 @@ def coverage_between(sketches: DataFrame, first: dt.date, last: dt.date) -> Data
 
 
 def approx_distinct_coverage(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Estimate the cities and instants that each day's loads cover, and all loads up to that day."""
+    """Estimate the cities and instants that each day's loads cover, and all loads up to that day.
+
+    The daily sketches are saved in ``<out>/sketches``, where :func:`coverage_between` can answer for any range
+    of days without reading the history again.
+    """
     out = out or new_folder(spark, "coverage")
     sketches = publish(coverage_sketches(read_table(spark, lake, "forecast_history")), f"{out}/sketches")
     # This window runs over one row per calendar day.

@@ -19,7 +19,11 @@ def _current(spark: SparkSession, lake: str, *values: str) -> DataFrame:
 
 
 def city_daily_summary(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Write the table of daily weather per city, laid out by date."""
+    """Write the table of daily weather per city, laid out by date.
+
+    ``wet_instants`` counts the forecasts of precipitation, and ``main_condition`` is the most frequent one, the
+    first by name on a tie.
+    """
     out = out or new_folder(spark, "daily-summary")
     current = _current(spark, lake, "temperature", "windgust", "pop", "weathercode", "weather_main")
     summary = current.groupBy("city", "date").agg(
@@ -36,7 +40,11 @@ def city_daily_summary(spark: SparkSession, lake: str, out: str | None = None) -
 
 
 def continent_rollup(spark: SparkSession, lake: str) -> DataFrame:
-    """Summarise each date's forecasts by country, by continent and for the world."""
+    """Summarise each date's forecasts by country, by continent and for the world.
+
+    ``level`` tells a total from a group whose continent or country is null. ``wet_share`` is the share of
+    precipitation among the forecasts that have a weather code.
+    """
     current = _current(spark, lake, "continent", "country", "temperature", "windspeed", "weathercode")
     # The grouping sets triple their input, so it is first reduced to a row per city.
     cities = current.groupBy("date", "continent", "country", "city").agg(
@@ -91,7 +99,10 @@ def population_weighted_temperature(spark: SparkSession, lake: str) -> DataFrame
 
 
 def extreme_cities(spark: SparkSession, lake: str, count: int = 10) -> DataFrame:
-    """Rank the hottest, coldest and windiest cities per continent and date."""
+    """Rank the hottest, coldest and windiest cities per continent and date.
+
+    Each ``category`` lists ``count`` cities by their most extreme ``reading`` of the day. Ties go by name.
+    """
     current = _current(spark, lake, "continent", "temperature", "windspeed")
     extremes = current.groupBy("continent", "date", "city").agg(
         F.max("temperature").alias("hottest"),
@@ -105,7 +116,10 @@ def extreme_cities(spark: SparkSession, lake: str, count: int = 10) -> DataFrame
 
 
 def wind_rose(spark: SparkSession, lake: str) -> DataFrame:
-    """Tabulate each country's forecast wind by compass sector."""
+    """Tabulate each country's forecast wind by compass sector.
+
+    ``share`` is the sector's part of the country's forecasts. Impossible directions and speeds are left out.
+    """
     sectors = (
         _current(spark, lake, "country", "winddirection", "windspeed")
         .filter(F.col("winddirection").between(*DIRECTION_RANGE) & (F.col("windspeed") >= 0))
@@ -121,7 +135,11 @@ def wind_rose(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def revision_by_lead(spark: SparkSession, lake: str) -> DataFrame:
-    """Measure how far earlier forecasts lie from the same day's, by continent and days of lead."""
+    """Measure how far earlier forecasts lie from the same day's, by continent and days of lead.
+
+    The forecast of the day itself stands in for an observation. A positive ``bias`` means that early
+    temperatures ran warm.
+    """
     history = read_table(spark, lake, "forecast_history").filter(F.col("temperature").isNotNull())
     pairs = pair_with_final(daily_issues(history, "temperature", "continent"), "temperature", "continent")
     return (

@@ -10,7 +10,7 @@ from forecast_lake.operators.answers import distinct_responses
 from forecast_lake.operators.continents import join_continent_by_code
 from forecast_lake.operators.joins import broadcast_if_small
 from forecast_lake.operators.payload_shapes import NARROW
-from forecast_lake.operators.payloads import is_accepted, judge_responses, narrow_rows
+from forecast_lake.operators.payloads import is_accepted, narrow_rows, validate_responses
 from forecast_lake.plans.load import WIDE_FILES
 from forecast_lake.schemas import INT, LONG, TEXT
 from forecast_lake.sinks.loading import load_records
@@ -44,10 +44,10 @@ class ResponseAppender(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         fresh_ids = broadcast_if_small(self.seen.add(batch, number).select("response_id"))
         fresh = distinct_responses(batch.join(fresh_ids, "response_id", "left_semi"))
-        judged = judge_responses(fresh, NARROW).withColumn("body", F.when(~is_accepted(), F.col("body")))
-        with cached(judged):
-            self.quarantine.append(judged.filter(~is_accepted()), str(number))
-            self.forecasts.append(join_continent_by_code(narrow_rows(judged), self.by_code), str(number))
+        validated = validate_responses(fresh, NARROW).withColumn("body", F.when(~is_accepted(), F.col("body")))
+        with cached(validated):
+            self.quarantine.append(validated.filter(~is_accepted()), str(number))
+            self.forecasts.append(join_continent_by_code(narrow_rows(validated), self.by_code), str(number))
 
     def result(self) -> DataFrame:
         return self.forecasts.read()
@@ -73,13 +73,20 @@ class StagedFileLoader(StreamJob):
 
 
 def stream_incremental_append(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Stream the lake's responses into the nine-column table, each response once."""
+    """Stream the lake's responses into the nine-column table, each response once.
+
+    Every attempt counts, but not its copies. Returns the final table: a row per response, entry and matching
+    continent line.
+    """
     by_code = read_table(spark, lake, "continent_by_code")
     job = ResponseAppender(spark, out or new_folder(spark, "stream"), by_code)
     return replay(job, forecast_responses=read_table(spark, lake, "forecast_responses"))
 
 
 def stream_staged_load(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Stream the lake's 28-column files into the wide table, each file once."""
+    """Stream the lake's 28-column files into the wide table, each file once.
+
+    Returns the final table, in which each row keeps its ``file_id`` and ``record_no``.
+    """
     job = StagedFileLoader(spark, out or new_folder(spark, "stream"))
     return replay(job, staged_files=read_staged(spark, lake, WIDE_FILES.name))

@@ -69,6 +69,9 @@ class BranchBarrier(StreamJob):
 
 
 def stream_branch_barrier(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Stream the lake's continent files, and tell for each run whether and when all six were there."""
+    """Stream the lake's continent files, and tell for each run whether and when all six were there.
+
+    A file name arrives when its first version lands, and ``completed_at`` is the sixth such arrival.
+    """
     job = BranchBarrier(spark, out or new_folder(spark, "stream"))
     return replay(job, staged_files=read_staged(spark, lake, "branch28"))

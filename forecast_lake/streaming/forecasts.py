@@ -82,13 +82,19 @@ class RevisionAlerts(StreamJob):
 
 
 def stream_current_forecast(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Stream the history into a table of the latest forecast per city and instant."""
+    """Stream the history into a table of the latest forecast per city and instant.
+
+    ``first_run_date`` is the earliest day that forecast the instant. The order of arrival plays no role.
+    """
     job = CurrentForecast(spark, out or new_folder(spark, "stream"))
     history = read_table(spark, lake, "forecast_history")
     return replay(job, forecast_history=history.select(*INSTANT_KEY, *ISSUE_ORDER, *_MEASURES.names))
 
 
 def stream_revision_alerts(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Stream the history into a table of temperature revisions of three degrees or more."""
+    """Stream the history into a table of temperature revisions of three degrees or more.
+
+    Each day's last temperature for an instant is compared with that of the nearest earlier day of issue.
+    """
     job = RevisionAlerts(spark, out or new_folder(spark, "stream"))
     return replay(job, forecast_history=read_table(spark, lake, "forecast_history").select(*ISSUES.names))

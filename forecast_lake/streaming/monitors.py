@@ -102,13 +102,20 @@ class ListingAnswers(StreamJob):
 
 
 def stream_request_health(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Stream the lake's responses into a table of requests and failures per hour."""
+    """Stream the lake's responses into a table of requests and failures per hour.
+
+    The five outcome counts add up to ``requests``, and ``failure_rate`` is the share that was not answered.
+    """
     job = RequestHealth(spark, out or new_folder(spark, "stream"))
     return replay(job, forecast_responses=read_table(spark, lake, "forecast_responses").drop("body"))
 
 
 def stream_listing_answers(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
-    """Stream the lake's city pages and responses, and show which cities got no answer within an hour."""
+    """Stream the lake's city pages and responses, and show which cities got no answer within an hour.
+
+    One row per city on every attempt at a page, with the first successful response of its run and name in that
+    hour, or nulls.
+    """
     return replay(
         ListingAnswers(spark, out or new_folder(spark, "stream")),
         city_pages=read_table(spark, lake, "city_pages"),

@@ -71,19 +71,19 @@ def convert(value, kind):
     return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=value) if kind == "epoch" else kind(value)
 
 
-def judge(response, shape):
+def validate(response, shape):
     """A response's verdict and rows."""
     if response is None:
         return "absent", []
     if response["status"] is None or response["status"] >= 400:
         return "transport" if response["status"] is None else "http", []
-    verdict, rows = _judge_body(response["body"], shape)
+    verdict, rows = _validate_body(response["body"], shape)
     source = {name: response[name] for name in ("response_id", "run_id", "run_date", "city")}
     return verdict, [source | row for row in rows]
 
 
 @cache
-def _judge_body(body, shape):
+def _validate_body(body, shape):
     paths, horizon, optional = SHAPES[shape]
     root = parse_object(body)
     if root is None:
@@ -130,7 +130,7 @@ def routes(lake, country):
 
 
 def wide_rows(lake, response, shape="wide"):
-    rows = judge(response, shape)[1]
+    rows = validate(response, shape)[1]
     return [row | {"continent": (by_code(lake, row["country"]) or ["unknown"])[0]} for row in rows]
 
 
@@ -152,7 +152,7 @@ def response_for(lake, listing):
 
 
 def narrow_for(lake, listings):
-    return blanked(row for listing in listings for row in judge(response_for(lake, listing), "narrow")[1])
+    return blanked(row for listing in listings for row in validate(response_for(lake, listing), "narrow")[1])
 
 
 def wide_for(lake, listings):
@@ -173,7 +173,7 @@ def daily_strict(lake, limit, max_city=math.inf):
 
 def daily_continent(lake):
     for index, _, listed in scrape(lake):
-        rows = (row for listing in listed for row in judge(response_for(lake, listing), "narrow")[1])
+        rows = (row for listing in listed for row in validate(response_for(lake, listing), "narrow")[1])
         yield from blanked(row | {"run_date": index["run_date"]} for row in with_every_continent(lake, rows))
 
 

@@ -27,7 +27,7 @@ def test_run_funnel(spark, lake):
     expected = []
     for index, _, listed in scrape(lake):
         routed = [city for city in listed if naive.routes(lake, city["country"])]
-        verdicts = [naive.judge(naive.response_for(lake, city), "wide")[0] for city in routed]
+        verdicts = [naive.validate(naive.response_for(lake, city), "wide")[0] for city in routed]
         answered = sum(verdict not in ("absent", "transport", "http") for verdict in verdicts)
         countries = len({city["country_pos"] for city in listed})
         rows = len(naive.wide_for(lake, listed))

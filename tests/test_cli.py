@@ -7,6 +7,7 @@ import pytest
 from forecast_lake import cli
 from forecast_lake.definitions import sql_definitions
 from forecast_lake.jobs import JOBS
+from forecast_lake.session import PREFERRED_SETTINGS, get_session
 from forecast_lake.streaming.monitors import RequestHealth
 from tests.support import naive_files, naive_payloads
 from tests.support.awkward import DAYS, city_html, index_html, payload
@@ -14,6 +15,13 @@ from tests.support.compare import assert_rows, snapshot
 from tests.support.lakes import write_rows
 
 
+@pytest.fixture(autouse=True)
+def restore_settings(spark):
+    yield
+    for key in PREFERRED_SETTINGS:
+        spark.conf.unset(key)
+
+
 def loaded(spark, out):
     return spark.read.parquet(f"{out}/forecasts").drop("batch")
 
@@ -23,6 +31,12 @@ def test_list_describes_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
 
+def test_the_users_settings_beat_the_preferred_ones(spark, configure):
+    configure({"spark.sql.codegen.hugeMethodLimit": "9000"})
+    settings = {key: get_session().conf.get(key) for key in PREFERRED_SETTINGS}
+    assert settings == PREFERRED_SETTINGS | {"spark.sql.codegen.hugeMethodLimit": "9000"}
+
+
 def test_run_saves_a_report(spark, awkward, out):
     cli.main(["run", "routing_audit", "--lake", awkward.path, "--out", out])
     assert_rows(snapshot(spark, out), awkward.sql(sql_definitions()["routing_audit"]))

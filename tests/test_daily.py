@@ -39,7 +39,7 @@ def test_a_dry_run_lists_all_that_is_left_out(spark, lake):
         for city in listed:
             if naive.routes(lake, city["country"]):
                 response = naive.response_for(lake, city)
-                verdict, _ = naive.judge(response, "wide")
+                verdict, _ = naive.validate(response, "wide")
                 expected.add((run_id, "response", city["city"], response and response["response_id"], verdict))
     assert_rows(daily.daily_load_rejects(spark, lake.path), [row for row in expected if row[-1] not in (None, "ok")])
 

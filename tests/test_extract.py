@@ -9,7 +9,7 @@ from tests.support.compare import assert_rows, snapshot
 
 
 def test_flatten_narrow(spark, lake):
-    expected = [row for response in naive.distinct_responses(lake) for row in naive.judge(response, "narrow")[1]]
+    expected = [row for response in naive.distinct_responses(lake) for row in naive.validate(response, "narrow")[1]]
     assert_rows(extract.flatten_narrow(spark, lake.path), expected)
 
 
@@ -28,7 +28,7 @@ def test_verdicts_and_quarantine(spark, lake, out):
     expected = []
     for response in naive.distinct_responses(lake):
         for shape in ("narrow", "wide"):
-            verdict, rows = naive.judge(response, shape)
+            verdict, rows = naive.validate(response, shape)
             expected.append(response | {"shape": shape, "verdict": verdict, "entries": len(rows)})
     assert_rows(extract.payload_validation(spark, lake.path, out), expected)
     assert_rows(snapshot(spark, f"{out}/quarantine"), [row for row in expected if row["verdict"] != "ok"])
@@ -38,7 +38,7 @@ def test_extract_city_forecasts_and_rejects(spark, lake, out):
     listings = lake["city_listings"]
     assert_rows(extract.extract_city_forecasts(spark, lake.path, out), naive.narrow_for(lake, listings))
     verdicts = {
-        (listing["run_id"], listing["city"], naive.judge(naive.response_for(lake, listing), "narrow")[0])
+        (listing["run_id"], listing["city"], naive.validate(naive.response_for(lake, listing), "narrow")[0])
         for listing in listings
         if listing["city"] is not None
     }

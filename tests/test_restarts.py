@@ -122,7 +122,7 @@ def test_hourly_counts_survive_a_stop_between_any_two_commits(spark, awkward, tm
 def test_appends_survive_a_stop_between_any_two_commits(spark, awkward, tmp_path, out, monkeypatch):
     job = ResponseAppender(spark, out, read_table(spark, awkward.path, "continent_by_code"))
     assert run_failing_after_every_commit(job, awkward, tmp_path, monkeypatch) == 6
-    rows = itertools.chain(*(naive.judge(response, "narrow")[1] for response in naive.distinct_responses(awkward)))
+    rows = itertools.chain(*(naive.validate(response, "narrow")[1] for response in naive.distinct_responses(awkward)))
     assert_rows(job.result(), naive.with_every_continent(awkward, rows))
 
 

@@ -1,19 +1,21 @@
-"""The streaming jobs: their final tables, and what late rows, copies and stops do to them."""
+"""The streaming jobs end with the same tables as a pass over all rows at once."""
 
 import datetime as dt
 from collections import defaultdict
 
-from forecast_lake.streaming import appends, barrier, monitors
+from forecast_lake.definitions import sql_definitions
+from forecast_lake.streaming import appends, barrier, forecasts, monitors
 from tests.support import naive_files, naive_pages, naive_payloads
 from tests.support.compare import assert_rows
+from tests.support.lakes import write_rows
 
 
 def test_each_response_is_appended_or_quarantined_once(spark, lake, out):
     responses = naive_payloads.distinct_responses(lake)
-    judged = [(response, *naive_payloads.judge(response, "narrow")) for response in responses]
-    expected = naive_payloads.with_every_continent(lake, [row for _, _, rows in judged for row in rows])
+    validated = [(response, *naive_payloads.validate(response, "narrow")) for response in responses]
+    expected = naive_payloads.with_every_continent(lake, [row for _, _, rows in validated for row in rows])
     assert_rows(appends.stream_incremental_append(spark, lake.path, out), expected)
-    refused = [response | {"verdict": verdict} for response, verdict, _ in judged if verdict != "ok"]
+    refused = [response | {"verdict": verdict} for response, verdict, _ in validated if verdict != "ok"]
     assert_rows(spark.read.parquet(f"{out}/quarantine").drop("batch"), refused)
 
 
@@ -49,3 +51,19 @@ def test_listings_get_their_first_answer_within_the_hour(spark, lake):
             answered_at, response_id = min(in_time, default=(None, None))
             expected.append((page["page_id"], pos, page["run_id"], city, response_id, answered_at))
     assert_rows(monitors.stream_listing_answers(spark, lake.path), expected)
+
+
+def test_a_running_stream_follows_files_as_they_land(spark, awkward, tmp_path, out):
+    landing, history = tmp_path / "forecast_history.parquet", awkward["forecast_history"]
+    landing.mkdir()
+    job = forecasts.CurrentForecast(spark, out)
+    query = job.start(str(tmp_path), interval="100 milliseconds", max_files=1)
+    try:
+        for part in range(3):
+            write_rows(tmp_path / "upload", "forecast_history", history[part::3])
+            (tmp_path / "upload").rename(landing / f"{part}.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.forecasts.has_version(2)
+    assert_rows(job.result(), awkward.sql(sql_definitions()["stream_current_forecast"]))
