@@ -34,6 +34,7 @@ def merge_listings(table: SnapshotTable, listings: DataFrame, country_stats: Dat
     It keeps the set of days on which each city was listed, so days may come in any order, or twice.
     """
     seen = daily_populations(listings).withColumn("days", F.array("counted_on"))
+    # A city has one stored row and one new row per day, which bounds the collected list.
     cities = (
         seen.unionByName(table.read().select(*seen.columns))
         .groupBy(*CITY_KEY)

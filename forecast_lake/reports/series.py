@@ -34,6 +34,7 @@ def forecast_gaps(spark: SparkSession, lake: str) -> DataFrame:
     Missed and failed runs are never made up, so these holes stay. Time before a city's first forecast and after
     its last is no gap.
     """
+    # A day has 86,400 possible instants, which bounds each set.
     days = (
         read_table(spark, lake, "forecast_history")
         .filter(F.col("city").isNotNull())
