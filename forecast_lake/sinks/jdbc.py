@@ -12,12 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from forecast_lake.schemas import DATE, DOUBLE, INT, LONG, TEXT, max_length
-from forecast_lake.sinks.tables import Audit, batch_name, conform, describe, require_columns
+from forecast_lake.sinks.tables import Audit, SchemaMismatch, batch_name, conform, describe
 from forecast_lake.workspace import materialize
 
 _SQL_TYPES = {DATE: "DATE", DOUBLE: "DOUBLE PRECISION", INT: "INTEGER", LONG: "BIGINT"}
 _DEFAULT_TEXT_LENGTH = 4000
 
+# The JDBC types in which an existing table may hold each kind of column. An hour may be a real time.
+_WHOLE_NUMBERS = {"INTEGER", "BIGINT", "DECIMAL", "NUMERIC"}
+_STORED_AS = {
+    TEXT: {"VARCHAR", "NVARCHAR", "LONGVARCHAR", "CLOB", "TIME"},
+    DATE: {"DATE"},
+    DOUBLE: {"DOUBLE", "FLOAT"},
+    INT: _WHOLE_NUMBERS,
+    LONG: _WHOLE_NUMBERS,
+}
+
 
 class JdbcTable:
     """A database table that takes each batch in one transaction, using standard SQL only.
@@ -26,7 +36,8 @@ class JdbcTable:
     copies it to the target and notes the batch in ``<name>_batches``. Staged rows are numbered, so
     a task that ran twice adds nothing twice. Empty text is stored as null.
 
-    Opening it creates the table if it is absent and refuses one with other columns.
+    Opening it creates the table if it is absent and refuses one with other columns. An existing
+    table may spell their names in any case.
     """
 
     def __init__(
@@ -46,7 +57,10 @@ class JdbcTable:
         self.connections = connections
         self._definitions = ", ".join(f'"{field.name}" {_sql_type(field)}' for field in schema)
         self._create_if_absent(name, self._definitions)
-        require_columns(describe(self._scan().schema), describe(schema), name)
+        self._stored = self._stored_columns()
+        fits = (kind in _STORED_AS[field.dataType] for field, kind in zip(schema, self._stored.values()))
+        if [column.lower() for column in self._stored] != schema.names or not all(fits):
+            raise SchemaMismatch(f"{name}: found columns {self._stored}, expected ({describe(schema)})")
         self._create_if_absent(f"{name}_batches", '"batch" VARCHAR(100) NOT NULL PRIMARY KEY')
 
     def has_batch(self, batch: str) -> bool:
@@ -72,16 +86,20 @@ class JdbcTable:
 
     def read(self) -> DataFrame:
         """The table, read over several connections by ranges of its first date column, if it has one."""
-        day = next((field.name for field in self.schema if field.dataType == DATE), None)
-        if day is None:
-            return self._scan()
-        first, last = self._scan(f'(SELECT MIN("{day}") AS low, MAX("{day}") AS high FROM {self.name}) days').first()
-        if first == last:
-            return self._scan()
-        return self._scan(partitionColumn=day, lowerBound=first, upperBound=last, numPartitions=self.connections)
+        values = (
+            f'CAST("{column}" AS CHAR(8)) AS "{name}"' if kind == "TIME" else f'"{column}" AS "{name}"'
+            for name, (column, kind) in zip(self.schema.names, self._stored.items())
+        )
+        source = f"(SELECT {', '.join(values)} FROM {self.name}) loaded"
+        ranges = {}
+        if day := next((field.name for field in self.schema if field.dataType == DATE), None):
+            first, last = self._scan(f'(SELECT MIN("{day}") AS low, MAX("{day}") AS high FROM {source}) days').first()
+            if first != last:
+                ranges = dict(partitionColumn=day, lowerBound=first, upperBound=last, numPartitions=self.connections)
+        return self._scan(source, **ranges).to(self.schema)
 
-    def _scan(self, source: str | None = None, **options) -> DataFrame:
-        return self.spark.read.options(**options).jdbc(self.url, source or self.name, properties=self.properties)
+    def _scan(self, source: str, **options) -> DataFrame:
+        return self.spark.read.options(**options).jdbc(self.url, source, properties=self.properties)
 
     def _upload(self, rows: DataFrame, staging: str) -> None:
         # Null text travels as '', because some databases refuse Spark's typed null in a VARCHAR.
@@ -89,15 +107,21 @@ class JdbcTable:
         writer.jdbc(self.url, staging, mode="append", properties=self.properties)
 
     def _copy_from(self, staging: str) -> str:
-        names = [f'"{name}"' for name in self.schema.names]
-        values = [
-            f"CASE WHEN LENGTH({name}) > 0 THEN {name} END" if field.dataType == TEXT else name
-            for name, field in zip(names, self.schema)
-        ]
-        return (
-            f"INSERT INTO {self.name} ({', '.join(names)}) "
-            f"SELECT {', '.join(values)} FROM (SELECT DISTINCT * FROM {staging}) staged"
-        )
+        values = []
+        for field, kind in zip(self.schema, self._stored.values()):
+            value = f'"{field.name}"'
+            if field.dataType == TEXT:
+                value = f"CASE WHEN LENGTH({value}) > 0 THEN {value} END"
+            values.append(f"CAST({value} AS TIME)" if kind == "TIME" else value)
+        return f"INSERT INTO {self.name} SELECT {', '.join(values)} FROM (SELECT DISTINCT * FROM {staging}) staged"
+
+    def _stored_columns(self) -> dict[str, str]:
+        """The table's column names as the database spells them, with their JDBC types."""
+        type_of = self.spark._jvm.java.sql.JDBCType.valueOf
+        with self._transaction() as statement:
+            columns = statement.executeQuery(f"SELECT * FROM {self.name} WHERE 1 = 0").getMetaData()
+            numbers = range(1, columns.getColumnCount() + 1)
+            return {columns.getColumnName(n): type_of(columns.getColumnType(n)).getName() for n in numbers}
 
     def _create_if_absent(self, name: str, definitions: str) -> None:
         try:

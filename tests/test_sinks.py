@@ -100,6 +100,18 @@ def test_tasks_that_upload_twice_add_nothing_twice(spark, rows, monkeypatch):
     assert_rows(table.read(), ROWS)
 
 
+def test_an_existing_table_may_have_upper_case_names_and_a_real_time(spark):
+    url = in_process_database()
+    JdbcTable(spark, url, "other", SCHEMA)._execute('CREATE TABLE legacy (date DATE, "HOUR" TIME, code DECIMAL(20))')
+    schema = schemas.columns(date=schemas.DATE, hour=schemas.TEXT, code=schemas.INT)
+    rows = [(MONDAY, "02:30:00", 800), (TUESDAY, None, None)]
+    table = JdbcTable(spark, url, "legacy", schema)
+    table.append(spark.createDataFrame(rows, schema))
+    assert_rows(table.read(), rows)
+    with pytest.raises(SchemaMismatch):
+        JdbcTable(spark, url, "legacy", schemas.columns(date=schemas.TEXT, hour=schemas.TEXT, code=schemas.INT))
+
+
 def test_the_relational_jobs_use_the_configured_database(spark, sample, configure):
     url = in_process_database()
     configure({"spark.forecast_lake.jdbc.url": url, "spark.forecast_lake.table": "weather"})
