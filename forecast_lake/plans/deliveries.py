@@ -19,7 +19,8 @@ class DeliveryLoader:
     """A table and the ledger of what became of every file offered to it.
 
     An offer writes its ledger entries and then its rows under one batch name. Entries count only
-    once the table has that batch, so the table's single commit decides both.
+    once the table has that batch, so the table's single commit decides both. Offers must not
+    run side by side.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout):

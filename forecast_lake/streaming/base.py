@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from forecast_lake.schemas import LAKE_TABLES
+from forecast_lake.sinks.folders import Folder
+
+_STARTED = "_started"
 
 
 class StreamJob(ABC):
@@ -29,8 +32,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, landing: str, interval: str | None = None, max_files: int = 1000) -> StreamingQuery:
-        """Continue from the checkpoint. Without an ``interval``, stop when all landed files are done."""
+    def start(self, landing: str, interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
+        """Continue from the checkpoint, taking up to ``max_files`` per micro-batch.
+
+        Without an ``interval``, the query stops when all landed files are done.
+        """
+        folder = Folder(self.spark, self.out)
+        if folder.exists(_STARTED) and not folder.exists("checkpoint"):
+            # Batch numbers would begin anew, and the tables would skip them as already committed.
+            raise RuntimeError(f"{self.out} has lost its checkpoint; restore it or start in a new folder")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.source(Arrivals(self.spark, landing, max_files))
@@ -48,16 +58,21 @@ class StreamJob(ABC):
         # A stream has its own copy of the session. Without this setting, a small batch that is cached
         # after a shuffle would be written as one file per shuffle partition.
         batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        if number == 0:
+            Folder(self.spark, self.out).make(_STARTED)
         self.apply(batch, number)
 
 
 class Arrivals:
     """The streams of a landing folder, which is laid out like a lake."""
 
-    def __init__(self, spark: SparkSession, landing: str, max_files: int):
+    def __init__(self, spark: SparkSession, landing: str, max_files: int | None):
         self._spark = spark
         self._landing = landing
-        self._options = {"maxFilesPerTrigger": max_files, "recursiveFileLookup": True}
+        # By default Spark ignores a file that was written a week before the newest one it has seen.
+        self._options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        if max_files:
+            self._options["maxFilesPerTrigger"] = max_files
 
     def of(self, table: str) -> DataFrame:
         reader = self._spark.readStream.schema(LAKE_TABLES[table]).options(**self._options)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import itertools
+import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -13,6 +15,7 @@ from forecast_lake.plans.deliveries import DeliveryLoader
 from forecast_lake.plans.load import CONTINENT_FILES
 from forecast_lake.plans.recovery import Stopped
 from forecast_lake.sinks.folders import Folder
+from forecast_lake.sinks.tables import AppendTable
 from forecast_lake.sources.lake import read_table
 from forecast_lake.streaming.appends import ResponseAppender
 from forecast_lake.streaming.forecasts import RevisionAlerts
@@ -139,3 +142,30 @@ def test_a_late_issue_withdraws_an_alert(spark, tmp_path, out):
     assert alerts_after(1, 5.1) == []
     assert alerts_after(3, 8.1) == [(5.1, 8.1)]
     assert alerts_after(2, 6.5) == []
+
+
+def test_a_stream_takes_old_files_but_no_half_written_ones(spark, awkward, tmp_path, out):
+    def stop(_):
+        raise Stopped
+
+    responses = read_table(spark, awkward.path, "forecast_responses")
+    landed = AppendTable(spark, f"{tmp_path}/forecast_responses.parquet", responses.schema)
+    job = RequestHealth(spark, out)
+    landed.append(responses.filter("status = 200"))
+    job.catch_up(str(tmp_path))
+    with pytest.raises(Stopped):
+        landed.append(responses.filter("status = 404"), audit=stop)
+    landed.append(responses.filter("status = 429"), "old")
+    for file in tmp_path.glob("*/batch=old/*"):
+        os.utime(file, (10**9, 10**9))
+    job.catch_up(str(tmp_path))
+    assert_rows(job.result().selectExpr("sum(not_found)", "sum(throttled) > 0"), [(0, True)])
+
+
+def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, awkward, tmp_path, out):
+    write_rows(tmp_path / "forecast_responses.parquet/all.parquet", "forecast_responses", awkward["forecast_responses"])
+    job = RequestHealth(spark, out)
+    job.catch_up(str(tmp_path))
+    shutil.copytree(out, tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        RequestHealth(spark, str(tmp_path / "restored")).catch_up(str(tmp_path))
