@@ -61,12 +61,11 @@ def list_jobs(args: argparse.Namespace) -> None:
 def run_job(args: argparse.Namespace) -> None:
     """Run one job on a lake and show its result."""
     job = JOBS[args.job]
-    if "out" in inspect.signature(job).parameters:
-        result = job(get_session(), args.lake, args.out)
-    else:
-        result = job(get_session(), args.lake)
-        if args.out:
-            result = publish(result, args.out)
+    if args.out and "out" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.job} keeps no tables; use --save to store its result")
+    result = job(get_session(), args.lake, **({"out": args.out} if args.out else {}))
+    if args.save:
+        result = publish(result, args.save)
     result.show(args.rows)
 
 
@@ -144,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--day", type=dt.date.fromisoformat, default=today, help="default: today, in UTC")
 
     run.add_argument("job", choices=JOBS, metavar="job")
+    run.add_argument("--save", help="folder of a table to replace with the result")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
     day.add_argument("--fail-fast", action="store_true", help="load nothing if any run failed")

@@ -13,9 +13,10 @@ class Folder:
     """A folder. Methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        # In full, since the SQL catalog would resolve a relative path against its own folder.
+        self.path = self._fs.makeQualified(self._hadoop_path(path)).toString()
 
     def locate(self, name: str) -> str:
         return f"{self.path}/{name}"

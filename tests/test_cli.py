@@ -38,7 +38,9 @@ def test_the_users_settings_beat_the_preferred_ones(spark, configure):
 
 
 def test_run_saves_a_report(spark, awkward, out):
-    cli.main(["run", "routing_audit", "--lake", awkward.path, "--out", out])
+    with pytest.raises(SystemExit, match="keeps no tables"):
+        cli.main(["run", "routing_audit", "--lake", awkward.path, "--out", out])
+    cli.main(["run", "routing_audit", "--lake", awkward.path, "--save", out])
     assert_rows(snapshot(spark, out), awkward.sql(sql_definitions()["routing_audit"]))
 
 

@@ -1,6 +1,7 @@
 """Every kind of table takes a change whole or not at all, and a named batch only once."""
 
 import datetime as dt
+import os
 import uuid
 from functools import partial
 from pathlib import Path
@@ -92,6 +93,12 @@ def test_a_catalog_table_finds_the_batches_at_its_location(spark, out, rows):
     assert_rows(table.read(), ROWS)
 
 
+def test_a_catalog_table_takes_a_relative_location_with_spaces(spark, tmp_path, rows):
+    table = CatalogTable(spark, f"forecast_{uuid.uuid4().hex}", SCHEMA, os.path.relpath(tmp_path / "the team's table"))
+    table.append(rows)
+    assert_rows(table.read(), ROWS)
+
+
 def test_tasks_that_upload_twice_add_nothing_twice(spark, rows, monkeypatch):
     table = JdbcTable(spark, in_process_database(), "forecast", SCHEMA)
     upload = table._upload
@@ -143,7 +150,7 @@ def test_a_daily_table_rewrites_only_the_named_days(spark, out, rows):
     table.replace_days([TUESDAY], rows.filter("false"))
     assert_rows(table.read(), ROWS[:2])
     assert table.read().inputFiles() == monday_files
-    assert table.superseded() == [f"{out}/version={version}/date={TUESDAY}" for version in (0, 5)]
+    assert table.superseded() == [f"file:{out}/version={version}/date={TUESDAY}" for version in (0, 5)]
 
 
 def test_of_two_writers_of_one_batch_only_the_first_publishes(spark, out, rows):
