@@ -107,7 +107,11 @@ def read_table_rows(page: str | None, css_class: str | None = None) -> list[tupl
         return None
     rows = (row for row in parts["tr"] if body.start < row.start <= body.end)
     cells = ((row.first(parts["th"]), row.first(parts["td"])) for row in rows)
-    return [(th and th.text(page), td and td.text(page)) for th, td in cells]
+    try:
+        return [(th and th.text(page), td and td.text(page)) for th, td in cells]
+    except ValueError:
+        # Python refuses a character number of thousands of digits. That breaks the page, not the job.
+        return None
 
 
 def table_rows(page: Column | str, css_class: str | None = None) -> Column:

@@ -41,7 +41,8 @@ def climate_clusters(spark: SparkSession, lake: str, out: str | None = None, clu
     """
     out = out or new_folder(spark, "climate-clusters")
     climates = materialize(city_climates(read_table(spark, lake, "forecast_history")), "climates")
-    if climates.isEmpty():
+    # k-means needs two different points. Without them there is one group and no model.
+    if len(climates.drop("city").distinct().take(2)) < 2:
         return climates.withColumn("cluster", F.lit(0))
     stages = [
         VectorAssembler(inputCols=[f"mean_{name}" for name in _MEASURES], outputCol="means"),

@@ -95,6 +95,7 @@ def odd_bodies() -> list[str | None]:
         changed("list.0.main.temp", "NaN"),
         changed("list.0.main.temp", float("nan")),
         changed("extra", {"a.b": [[1, None], []], "Deep": {"er": {"": True}}}),
+        sound.replace("3.5", "[" * 50_000, 1),
         sound.replace('"temp":', '"TEMP":'),
         sound.replace('"temp":', '"\\u0074emp":'),
         sound.replace("3.5", "35e-1"),

@@ -45,7 +45,7 @@ SHAPES = {
 def parse_object(body):
     try:
         root = json.loads(body, parse_constant=int)
-    except (TypeError, ValueError):
+    except (TypeError, ValueError, RecursionError):
         return None
     return root if isinstance(root, dict) else None
 

@@ -41,6 +41,7 @@ def random_texts(alphabet, count, seed=0):
         ("<tr><th>a</b></th></div><tr><th>outside</th></tr>", [("a", None)]),
         ('<tr><th>a</th><td class="cut', [("a", None)]),
         ("<tr>", [(None, None)]),
+        pytest.param(f"<tr><td>&#{'1' * 5000};</td></tr>", None, id="endless character number"),
         ("</tbody><tbody><tr><td>second body</td></tr>", []),
     ],
 )

@@ -1,5 +1,6 @@
 """The models beat their baselines on held-out days, without having seen them."""
 
+import datetime as dt
 from statistics import fmean
 
 import numpy as np
@@ -129,3 +130,19 @@ def test_climate_clusters(spark, lake, out):
     assert set(used) <= set(range(6))
     assert distances[np.arange(len(points)), own].sum() <= 0.5 * (points**2).sum()
     assert (distances.argmin(axis=1) == own).mean() >= 0.95
+
+
+@pytest.mark.parametrize("days", [2, 5], ids=["nothing to learn from", "one constant example"])
+def test_models_cope_with_one_city_of_unchanging_weather(spark, tmp_path, days):
+    weather = {"city": "Alder", "hour": "12:00:00", "temperature": 5.0, "humidity": 50, "weathercode": 800}
+    weather |= {"pop": 0.0, "windspeed": 2.0, "windgust": 2.0}
+    history = [
+        weather | {"row_id": 2 * day + lead, "run_date": dt.date(2024, 3, day), "date": dt.date(2024, 3, day + lead)}
+        for day in range(1, days + 1)
+        for lead in (0, 1)
+    ]
+    lake = Lake.write(tmp_path, forecast_history=history).path
+    constants = {gust_imputation: 2, temperature_correction: 5, rain_calibration: 0, climate_clusters: 0}
+    for job, expected in constants.items():
+        predictions = [row[-1] for row in job(spark, lake).collect()]
+        assert predictions and predictions == pytest.approx([expected] * len(predictions), abs=0.01)
