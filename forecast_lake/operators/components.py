@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecast_lake.functions.graphs import local_roots
-from forecast_lake.workspace import materialize
+from forecast_lake.operators.joins import split_join
+from forecast_lake.workspace import materialize, scratch_tables
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) -> DataFrame:
@@ -17,30 +18,33 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) ->
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass every node
     merges into the connected node of least random rank that any task sees in its chunk of edges.
     A constant share of nodes disappears per pass, so even a long chain needs logarithmically many,
-    and finished components leave the graph at once.
+    and finished components leave the graph at once. A hub is reduced to one row per chunk before
+    any shuffle, and salted where it still has many.
     """
-    passes = []
-    while True:
-        seed = len(passes)
-        ranked = edges.selectExpr("*", *(f"xxhash64({seed}, `{end}`) AS {end}_rank" for end in ("left", "right")))
-        node_type = edges.schema["left"].dataType.simpleString()
-        proposals = ranked.mapInArrow(
-            partial(local_roots, max_edges=edges_per_chunk), f"node {node_type}, root {node_type}, rank bigint"
-        )
-        roots = materialize(proposals.groupBy("node").agg(F.min_by("root", "rank").alias("component")), "roots")
-        passes.append(roots)
-        edges = materialize(_contract(edges, roots), "edges")
-        if edges.isEmpty():
-            break
-
-    # Later passes are smaller, so the mappings are composed from the last one back.
-    labels = passes.pop()
-    for roots in reversed(passes):
-        merged = roots.join(labels.toDF("component", "merged_into"), "component", "left")
-        labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
-    return labels
-
-
-def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
-    moved = edges.join(roots.toDF("left", "a"), "left").join(roots.toDF("right", "b"), "right")
+    node_type = edges.schema["left"].dataType.simpleString()
+    propose = partial(local_roots, max_edges=edges_per_chunk)
+    with scratch_tables(edges.sparkSession) as keep:
+        passes = []
+        while not passes or not edges.isEmpty():
+            ranks = (f"xxhash64({len(passes)}, `{end}`) AS {end}_rank" for end in ("left", "right"))
+            ranked = edges.selectExpr("`left`", "`right`", *ranks)
+            stars = keep(ranked.mapInArrow(propose, f"node {node_type}, root {node_type}, rank bigint"), "stars")
+            choice = F.min_by("root", "rank").alias("component")
+            roots = keep(stars.groupBy("node").agg(choice, F.count("*").alias("count")), "roots")
+            passes.append(roots.drop("count"))
+            edges = keep(_contract(stars, roots), "edges")
+
+        # Later passes are smaller, so the mappings are composed from the last one back.
+        labels = passes.pop()
+        for roots in reversed(passes):
+            merged = split_join(roots, labels.toDF("component", "merged_into"), ["component"], "node", "left")
+            labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
+        return materialize(labels, "components")
+
+
+def _contract(stars: DataFrame, roots: DataFrame) -> DataFrame:
+    """The edges left between merged nodes. A chunk's stars connect the same nodes as its edges did."""
+    moved = split_join(stars, roots.selectExpr("node", "component AS a"), ["node"], "root", counts=roots)
+    centres = roots.selectExpr("node AS root", "component AS b")
+    moved = split_join(moved, centres, ["root"], "node", counts=stars.groupBy("root").count())
     return moved.filter("a != b").selectExpr("least(a, b) AS `left`", "greatest(a, b) AS `right`").distinct()

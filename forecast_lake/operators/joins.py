@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecast_lake.operators.sizes import estimated_bytes
+from forecast_lake.operators.sizes import estimated_bytes, shuffle_partitions
 from forecast_lake.workspace import materialize
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MAX_BROADCAST_KEYS = 2_000_000
 SALTS = 256
+ROWS_PER_SALT = 256
+MAX_HOT_KEYS = 100_000
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -54,6 +57,33 @@ def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread
     return salted.join(copies, [*keys, "salt"]).drop("salt")
 
 
+def split_join(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Inner- or left-join a few rows of ``per_key`` to many ``rows``, salting only the hot keys.
+
+    A key gets salts in proportion to its rows, and ``per_key`` is copied to each. The salts of the
+    ``MAX_HOT_KEYS`` largest keys are broadcast; any other key holds less than that share of the rows
+    and is joined whole. ``counts`` may give the ``count`` of rows per key, or per some of the key
+    columns; otherwise ``rows`` is scanned twice.
+    """
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    hot_by = [key for key in keys if key in counts.columns]
+    salt = f"salt_{uuid.uuid4().hex}"
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(shuffle_partitions(rows)))
+    hottest = counts.filter(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), *hot_by).limit(MAX_HOT_KEYS)
+    hot = F.broadcast(hottest.select(*hot_by, salts.alias(salt)))
+    shares = F.coalesce(salt, F.lit(1))
+    spread = rows.join(hot, hot_by, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), shares))
+    copies = per_key.join(hot, hot_by, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return spread.join(copies, [*keys, salt], how).drop(salt)
+
+
 def keep_keys_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``other``."""
     return rows.join(_sized_keys(other, key), key, "left_semi")

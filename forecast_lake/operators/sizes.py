@@ -14,3 +14,8 @@ def source_bytes(rows: DataFrame) -> int:
     """The size of the files that ``rows`` is computed from."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session of ``rows`` shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -76,5 +76,14 @@ class Folder:
             self._fs.delete(self._resolve(name), True)
             raise
 
+    @contextmanager
+    def temporary(self, purpose: str) -> Iterator[str]:
+        """A new name. What is written there is removed when the block ends."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._fs.delete(self._resolve(name), True)
+
     def _resolve(self, name: str):
         return self._hadoop_path(self.locate(name))

@@ -5,12 +5,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecast_lake.sinks.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Writes rows to a table, named after its purpose, and returns them as read back.
+Keep = Callable[[DataFrame, str], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,9 +44,26 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
 
     This cuts the lineage in a way that survives lost executors, and gives later joins a true size.
     """
+    return _write_and_read(rows, new_folder(rows.sparkSession, purpose), partition_by)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A :func:`materialize` for the steps of a job, whose tables are removed when the block ends."""
+    folder = Folder(spark, f"{shared_folder(spark)}/forecast-lake")
+    with folder.temporary("scratch") as name:
+        yield lambda rows, purpose: _write_and_read(rows, folder.locate(f"{name}/{purpose}-{uuid.uuid4().hex}"))
+
+
+def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    # Once the table exists its shuffle files are of no use, but Spark would keep them until a garbage collection.
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.parquet(path, partitionBy=partition_by)
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(path, partitionBy=partition_by)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
