@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,19 @@ _CHARS_AT_ONCE = 256 * 1024
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+class Memo(dict):
+    """A table that computes what it lacks, and starts afresh once it has ``capacity`` entries."""
+
+    def __init__(self, compute: Callable, capacity: int):
+        self._compute, self._capacity = compute, capacity
+
+    def __missing__(self, key):
+        if len(self) >= self._capacity:
+            self.clear()
+        value = self[key] = self._compute(key)
+        return value
+
+
 def each_text(texts: pa.Array) -> Iterator[str]:
     """The texts one by one, so that only one at a time is held as a Python string."""
     return (text.as_py() for text in texts)

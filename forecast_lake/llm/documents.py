@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable
 
@@ -22,6 +23,11 @@ def read_corpus(spark: SparkSession, lake: str, name: str = "documents") -> Data
     return spark.read.schema(CORPUS_TABLES[name]).parquet(f"{lake}/{name}.parquet")
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """The path of a tokenizer file in ``folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def scratch_name(purpose: str) -> str:
     """A name for a working column that no caller's column has."""
     return f"{purpose}_{uuid.uuid4().hex}"

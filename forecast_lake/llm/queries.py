@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecast_lake.llm.bpe import Vocabulary, bpe_decode, bpe_encode
 from forecast_lake.llm.decontamination import find_overlaps, mark_contamination
-from forecast_lake.llm.documents import read_corpus
+from forecast_lake.llm.documents import read_corpus, tokenizer_path
 from forecast_lake.llm.expressions import text_or_empty
+from forecast_lake.llm.jaccard_join import Similarity, jaccard_components
 from forecast_lake.llm.language_id import fit_language_model, identify_language
+from forecast_lake.llm.quality import fit_quality_model, score_quality
 from forecast_lake.llm.secret_scans import BASE_RULES, find_secrets
 from forecast_lake.llm.sharding import assign_shards
+from forecast_lake.llm.token_counts import TokenizerFile, count_tokens
+from forecast_lake.operators.rows import computed_once
+from forecast_lake.workspace import new_folder
 
 SHARDS = 24
+TOKEN_LIMIT = 2048
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def benchmark_contamination(spark: SparkSession, lake: str) -> DataFrame:
@@ -30,6 +42,28 @@ def benchmark_contamination(spark: SparkSession, lake: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, lake: str) -> DataFrame:
+    """The groups of documents that are linked by 90 percent of their three-word shingles."""
+    components = jaccard_components(read_corpus(spark, lake), Similarity(words=3, percent=90))
+    return components.select("doc_id", "n_shingles", "component_id")
+
+
+def bpe_round_trip(spark: SparkSession, lake: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text decoded from them."""
+    vocabulary = Vocabulary.load(tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
+
+    def digest_ids(rows: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in rows], pa.string())
+
+    encoded = read_corpus(spark, lake).select("doc_id", computed_once(bpe_encode("text", vocabulary).alias("ids")))
+    return encoded.select(
+        "doc_id",
+        _count("ids").alias("n_tokens"),
+        F.arrow_udf(digest_ids, "string")("ids").alias("ids_sha256"),
+        F.sha2(bpe_decode("ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
 def mixed_shards(spark: SparkSession, lake: str) -> DataFrame:
     """Each document's place in 24 shards of equal row counts that all hold the corpus's mixture of sources.
 
@@ -51,6 +85,22 @@ def predicted_languages(spark: SparkSession, lake: str) -> DataFrame:
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def cached_token_counts(
+    spark: SparkSession, lake: str, tokenizer_dir: str | None = None, cache: str | None = None
+) -> DataFrame:
+    """Each document's bytes and tokens, and whether it exceeds a context of 2,048. The ``cache`` is new unless given."""
+    tokenizer = TokenizerFile.load(tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
+    docs = read_corpus(spark, lake).withColumn("n_bytes", F.octet_length(text_or_empty()).cast("bigint"))
+    counted = count_tokens(docs, tokenizer, cache or new_folder(spark, "token-cache"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def quality_scores(spark: SparkSession, lake: str) -> DataFrame:
+    """Each document's quality by a scorer learned from heuristic votes alone, and whether to ``keep`` it."""
+    docs = read_corpus(spark, lake)
+    return score_quality(docs, fit_quality_model(docs)).select("doc_id", "quality_score", "keep")
+
+
 def secret_spans(spark: SparkSession, lake: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those of the base rules."""
     kinds = [rule.kind for rule in BASE_RULES]

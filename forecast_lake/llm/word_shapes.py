@@ -1,0 +1,95 @@
+"""Describe texts by the shapes and repetitions of their words, which means the same in any language.
+
+A word's shape has ``A`` for each run of capitals, ``a`` for other letters, ``0`` for digits and ``'`` for
+punctuation beyond ASCII; any other symbol beyond ASCII is ``*``. So ``"Über-3,"`` is ``"Aa-0,"``.
+"""
+
+from __future__ import annotations
+
+import re
+import sys
+import unicodedata
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from forecast_lake.llm.batches import each_text, hash_runs, hash_words, in_groups
+
+# Unicode categories, or their first letters, with what stands for them in a shape.
+_SHAPE_OF_CATEGORY = {"Lu": "A", "L": "a", "M": "a", "N": "0", "P": "'", "Z": "'", "Cf": "'"}
+_PHRASE_WORDS = 3
+
+
+@dataclass(frozen=True)
+class Words:
+    """The words of several texts, one after the other. All arrays but ``per_text`` have an entry per word."""
+
+    per_text: np.ndarray
+    text_of: np.ndarray
+    shapes: list[str]
+    shape_of: np.ndarray
+    echoes: np.ndarray
+    ends_known_phrase: np.ndarray
+
+    def share(self, marked: np.ndarray) -> np.ndarray:
+        """Per text, the share of its words that are ``marked``."""
+        return np.bincount(self.text_of[marked], minlength=len(self.per_text)) / np.maximum(self.per_text, 1)
+
+    def shaped(self, pattern: str) -> np.ndarray:
+        """Marks the words in whose shape ``pattern`` occurs."""
+        return np.array([re.search(pattern, shape) is not None for shape in self.shapes], bool)[self.shape_of]
+
+    def hashed_features(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A sparse matrix of texts by buckets, as sorted rows, columns and values.
+
+        Each word adds its shape, the pair of its shape and the one before, and how it repeats. The
+        values are counts per word of the text.
+        """
+        shape = hash_words([shape.encode() for shape in self.shapes])[self.shape_of]
+        before = np.where(np.diff(self.text_of, prepend=-1) == 0, np.roll(shape, 1), np.uint64(0))
+        repeats = hash_words([b"new", b"echo", b"phrase", b"both"])[self.echoes + 2 * self.ends_known_phrase]
+        buckets = (np.stack([shape, before * np.uint64(31) + ~shape, repeats]) >> np.uint64(64 - bits)).view(np.int64)
+        cells, counts = np.unique(self.text_of << bits | buckets, return_counts=True)
+        return cells >> bits, cells & (1 << bits) - 1, counts / self.per_text[cells >> bits]
+
+
+def words_in_groups(texts: pa.Array) -> Iterator[Words]:
+    """The words of consecutive texts. They are separated by ASCII white space."""
+    shape_of_point = np.zeros(sys.maxunicode + 1, np.uint8)
+    for group in in_groups(each_text(texts)):
+        words = [text.encode().split() for text in group]
+        per_text = np.array(list(map(len, words)))
+        text_of = np.repeat(np.arange(len(group)), per_text)
+        # Salted by their text, the words of two texts are never equal.
+        hashes = np.concatenate(list(map(hash_words, words))) + text_of.view(np.uint64)
+        echoes, ends_known_phrase = np.zeros((2, len(hashes)), bool)
+        echoes[1:] = hashes[1:] == hashes[:-1]
+        ends_known_phrase[_PHRASE_WORDS - 1 :] = pd.Index(hash_runs(hashes, _PHRASE_WORDS)).duplicated()
+        shapes = _shapes(" ".join(group), shape_of_point)
+        yield Words(per_text, text_of, shapes.dictionary.to_pylist(), shapes.indices.to_numpy(), echoes, ends_known_phrase)
+
+
+def _shapes(text: str, shape_of_point: np.ndarray) -> pa.DictionaryArray:
+    """The shape of each word. ``shape_of_point`` is filled in as characters turn up."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    classes = shape_of_point.take(points)
+    if not classes.all():
+        for point in np.unique(points[classes == 0]):
+            shape_of_point[point] = ord(_shape_of(chr(point)))
+        classes = shape_of_point.take(points)
+    stays = (classes != ord("a")) & (classes != ord("A")) & (classes != ord("0"))
+    stays[:1] = True
+    stays[1:] |= classes[1:] != classes[:-1]
+    shapes = pc.split_pattern(pa.array([classes[stays].tobytes()], pa.large_string()), " ").flatten()
+    return shapes.filter(pc.not_equal(shapes, "")).dictionary_encode()
+
+
+def _shape_of(character: str) -> str:
+    if character.isascii() and not character.isalnum():
+        return " " if character.encode().isspace() else character if character.isprintable() else "*"
+    category = unicodedata.category(character)
+    return _SHAPE_OF_CATEGORY.get(category) or _SHAPE_OF_CATEGORY.get(category[0], "*")
