@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecast_lake.operators.rows import unused_name
 from forecast_lake.operators.sizes import estimated_bytes, shuffle_partitions
 from forecast_lake.workspace import materialize
 
@@ -74,7 +74,7 @@ def split_join(
     """
     counts = rows.groupBy(*keys).count() if counts is None else counts
     hot_by = [key for key in keys if key in counts.columns]
-    salt = f"salt_{uuid.uuid4().hex}"
+    salt = unused_name(rows, "salt")
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(shuffle_partitions(rows)))
     hottest = counts.filter(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), *hot_by).limit(MAX_HOT_KEYS)
     hot = F.broadcast(hottest.select(*hot_by, salts.alias(salt)))

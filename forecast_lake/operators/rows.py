@@ -62,6 +62,14 @@ def computed_once(*columns: Column | str) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
+def unused_name(rows: DataFrame, purpose: str) -> str:
+    """A name for a working column that no column of ``rows`` has, in any case."""
+    taken, name = set(map(str.lower, rows.columns)), f"_{purpose}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
