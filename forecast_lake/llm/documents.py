@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecast_lake.operators.joins import broadcast_if_small
+from forecast_lake.operators.rows import unused_name
 
 CORPUS_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -28,11 +28,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def scratch_name(purpose: str) -> str:
-    """A name for a working column that no caller's column has."""
-    return f"{purpose}_{uuid.uuid4().hex}"
-
-
 def doc_key() -> Column:
     """What tells documents apart even if their ids are null or repeated. Copies of one row share it."""
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
@@ -46,7 +41,7 @@ def with_findings(
     ``findings`` is a written table with at most one row per ``key``, by default :func:`doc_key`. If
     it is small the texts stay where they are; otherwise they are shuffled once, evenly.
     """
-    found, found_for = scratch_name("found"), scratch_name("key")
+    found, found_for = unused_name(rows, "found"), unused_name(rows, "key")
     packed = broadcast_if_small(findings).select(F.col("key").alias(found_for), F.struct("*").alias(found))
     joined = rows.join(packed, (doc_key() if key is None else key) == F.col(found_for), "left")
     return joined.withColumns(columns(F.col(found))).drop(found, found_for)
@@ -54,5 +49,5 @@ def with_findings(
 
 def filter_by_findings(docs: DataFrame, findings: DataFrame, stays: Callable[[Column], Column]) -> DataFrame:
     """The documents for whose finding, which is null if there is none, ``stays`` holds."""
-    verdict = scratch_name("stays")
+    verdict = unused_name(docs, "stays")
     return with_findings(docs, findings, lambda found: {verdict: stays(found)}).filter(verdict).drop(verdict)

@@ -19,11 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecast_lake.llm.documents import doc_key, filter_by_findings, scratch_name
+from forecast_lake.llm.documents import doc_key, filter_by_findings
 from forecast_lake.llm.expressions import text_or_empty
 from forecast_lake.llm.shingles import set_summary, shingle_set
 from forecast_lake.operators.components import connected_components
 from forecast_lake.operators.joins import broadcast_if_small, split_join
+from forecast_lake.operators.rows import unused_name
 from forecast_lake.operators.sizes import shuffle_partitions
 from forecast_lake.workspace import Keep, materialize, scratch_tables
 
@@ -110,7 +111,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     single = filter_by_findings(docs, surplus, lambda found: found.isNull())
     if surplus.filter("is_first").isEmpty():
         return single
-    key = scratch_name("key")
+    key = unused_name(docs, "key")
     repeated = filter_by_findings(docs, surplus, lambda found: found["is_first"])
     return single.union(repeated.withColumn(key, doc_key()).dropDuplicates([key]).drop(key))
 

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecast_lake.llm.batches import each_text, in_groups, offsets_of
-from forecast_lake.llm.documents import scratch_name
 from forecast_lake.llm.expressions import text_or_empty
+from forecast_lake.operators.rows import unused_name
 
 UNDETERMINED = "und"
 BUCKET_BITS = 16
@@ -81,7 +81,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             score[readable] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang", "score"])
 
-    guess = scratch_name("guess")
+    guess = unused_name(docs, "guess")
     guessed = docs.withColumn(guess, F.arrow_udf(predict_language, "lang string, score double")(text_or_empty()))
     return guessed.withColumns({"lang_pred": F.col(guess)["lang"], "score": F.col(guess)["score"]}).drop(guess)
 

@@ -15,10 +15,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecast_lake.llm.documents import doc_key, scratch_name, with_findings
+from forecast_lake.llm.documents import doc_key, with_findings
 from forecast_lake.llm.expressions import indexes, let, lower_ascii, running, text_or_empty
 from forecast_lake.llm.trigram_queries import ANY_TEXT, Query, trigram_query
-from forecast_lake.operators.rows import computed_once
+from forecast_lake.operators.rows import computed_once, unused_name
 from forecast_lake.workspace import materialize
 
 PLACEHOLDER = "[REDACTED]"
@@ -117,7 +117,7 @@ def find_secrets(
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, placeholder: str = PLACEHOLDER) -> DataFrame:
     """Put one ``placeholder`` in ``text`` for each stretch that secrets cover. Other documents do not change."""
-    secrets = scratch_name("secrets")
+    secrets = unused_name(docs, "secrets")
     spans = F.col(secrets)
 
     def redacted(characters: Column, covered_to: Column) -> Column:

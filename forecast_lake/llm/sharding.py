@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecast_lake.llm.documents import scratch_name
 from forecast_lake.operators.joins import broadcast_if_small
+from forecast_lake.operators.rows import unused_name
 from forecast_lake.operators.sizes import shuffle_partitions
 from forecast_lake.workspace import materialize
 
@@ -33,8 +33,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, source: str = "so
     if shards < 1:
         raise ValueError("there must be at least one shard")
     slices = min(_SLICES_PER_PARTITION * shuffle_partitions(docs), _MAX_SLICES)
-    draw, cell, counted, fraction, band, start, position = map(
-        scratch_name, ("draw", "cell", "counted", "fraction", "band", "start", "position")
+    draw, cell, counted, fraction, band, start, position = (
+        unused_name(docs, name) for name in ("draw", "cell", "counted", "fraction", "band", "start", "position")
     )
     drawn = docs.withColumn(draw, _uniform(seed, "doc_id", content)).withColumn(
         cell, F.struct(F.col(source).alias("source"), F.floor(F.col(draw) * slices).alias("slice"))

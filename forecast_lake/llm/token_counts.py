@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
 from forecast_lake.llm.batches import each_text, in_groups
-from forecast_lake.llm.documents import scratch_name
 from forecast_lake.llm.expressions import text_or_empty
 from forecast_lake.operators.joins import MAX_BROADCAST_BYTES, split_join
-from forecast_lake.operators.rows import computed_once
+from forecast_lake.operators.rows import computed_once, unused_name
 from forecast_lake.operators.sizes import estimated_bytes
 from forecast_lake.sinks.tables import AppendTable
 from forecast_lake.workspace import materialize, scratch_tables
@@ -119,7 +118,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_path: str) ->
             cache.append(counts.withColumns({"tokenizer": F.lit(version), "n_tokens": tokenizer.count(F.col("content"))}))
         known = materialize(needed.join(stored(), "digest").drop("tokenizer").distinct(), "token-counts")
 
-    digest, tokens = scratch_name("digest"), scratch_name("tokens")
+    digest, tokens = unused_name(docs, "digest"), unused_name(docs, "tokens")
     known = known.withColumnsRenamed({"digest": digest, "n_tokens": tokens})
     rows = docs.withColumn(digest, _digest(content))
     counted = split_join(rows, known.drop("count"), [digest], "doc_id", "left", counts=known)
