@@ -34,6 +34,14 @@ def is_whole(number: str, low: int = MIN_INT, high: int = MAX_INT) -> str:
     return f"({number} >= {low} AND {number} <= {high} AND {number} = rint({number}))"
 
 
+def _has_no_fraction(text: str) -> str:
+    """Whether the exponent of a decimal number moves its last digit other than 0 before the point."""
+    unsigned = f"trim(LEADING '+-' FROM lower({text}))"
+    mantissa, exponent = (f"split_part({unsigned} || 'e0', 'e', {part})" for part in (1, 2))
+    digits = f"length(trim(TRAILING '0' FROM replace({mantissa}, '.', '')))"
+    return f"({digits} = 0 OR {digits} - length(split_part({mantissa}, '.', 1)) <= try_cast({exponent} AS DOUBLE))"
+
+
 def strict_cast(text: str, data_type: DataType) -> str:
     """``text`` as ``data_type``, or null if it is no such value. ``800.0`` is the integer 800."""
     if data_type == TEXT:
@@ -43,7 +51,11 @@ def strict_cast(text: str, data_type: DataType) -> str:
     if data_type in (DOUBLE, INT):
         # The lambda parses the number once for all its tests. It also keeps the conversions of a wide
         # table out of whole-stage code generation, whose one method would be too long for the JIT.
-        fits = is_whole("n") if data_type == INT else is_finite("n")
+        fits = is_finite("n")
+        if data_type == INT:
+            # A double loses a fraction only beyond 15 digits, or if the number is too small for it.
+            exact = f"length({text}) <= IF(n = 0, 5, 15)"
+            fits = f"{is_whole('n')} AND ({exact} OR {_has_no_fraction(text)})"
         number = f"get(filter(array(try_cast({text} AS DOUBLE)), n -> {fits}), 0)"
         return f"IF({matches(text, DECIMAL_NUMBER)}, CAST({number} AS {data_type.simpleString()}), NULL)"
     raise TypeError(f"no strict conversion from text to {data_type.simpleString()}")

@@ -34,6 +34,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # The HTML elements that never have content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,6 +43,15 @@ _TABLE_PARTS = ("table", "tbody", "tr", "th", "td")
 _START = attrgetter("start")
 
 
+def _decode(text: str) -> str:
+    return unescape(_CHARACTER_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a start tag ends in a slash that is not part of an unquoted value."""
+    return attributes.endswith("/") and _ATTRIBUTE.sub("x", attributes).endswith("/")
+
+
 @dataclass
 class _Element:
     """An element whose content is ``page[start:end]``."""
@@ -51,7 +62,7 @@ class _Element:
 
     def has_class(self, token: str) -> bool:
         return any(
-            name.lower() == "class" and token in unescape("".join(value)).split()
+            name.lower() == "class" and token in _decode("".join(value)).split()
             for name, *value in _ATTRIBUTE.findall(self.attributes)
         )
 
@@ -63,7 +74,7 @@ class _Element:
 
     def text(self, page: str) -> str:
         pieces = _MARKUP.split(page[self.start : self.end])[:: _MARKUP.groups + 1]
-        return "".join(map(unescape, pieces)).strip()
+        return "".join(map(_decode, pieces)).strip()
 
 
 def _locate_table_parts(page: str) -> dict[str, list[_Element]]:
@@ -83,7 +94,7 @@ def _locate_table_parts(page: str) -> dict[str, list[_Element]]:
                 if element:
                     element.end = tag.start()
         elif name not in _VOID:
-            empty = attributes.endswith("/")
+            empty = _closes_itself(attributes)
             element = None
             if name in found:
                 element = _Element(attributes, tag.end(), tag.end() if empty else len(page))
@@ -107,11 +118,7 @@ def read_table_rows(page: str | None, css_class: str | None = None) -> list[tupl
         return None
     rows = (row for row in parts["tr"] if body.start < row.start <= body.end)
     cells = ((row.first(parts["th"]), row.first(parts["td"])) for row in rows)
-    try:
-        return [(th and th.text(page), td and td.text(page)) for th, td in cells]
-    except ValueError:
-        # Python refuses a character number of thousands of digits. That breaks the page, not the job.
-        return None
+    return [(th and th.text(page), td and td.text(page)) for th, td in cells]
 
 
 def table_rows(page: Column | str, css_class: str | None = None) -> Column:

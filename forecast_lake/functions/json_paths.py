@@ -21,12 +21,27 @@ def _refuse_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
+def _parse(body: str):
+    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
+    try:
+        return decoder.decode(body)
+    except RecursionError:
+        # The C scanner is bound by the machine's stack. The Python one nests as deep as it is allowed to.
+        decoder.scan_once = json.scanner.py_make_scanner(decoder)
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(min(limit + 2 * len(body), 2**31 - 1))
+    try:
+        return decoder.decode(body)
+    finally:
+        sys.setrecursionlimit(limit)
+
+
 def count_paths(body: str) -> Counter:
     """How many values of each ``(path, json_type)`` lie below the root. Empty unless it is an object."""
     counts = Counter()
     try:
-        root = json.loads(body, parse_int=float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+        root = _parse(body)
+    except ValueError:
         return counts
     # All values that share a path are handled together, which keeps most loops inside C.
     pending = [(key, [value]) for key, value in root.items()] if isinstance(root, dict) else []

@@ -9,6 +9,7 @@ and only the rest are inspected as variants.
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,10 @@ from forecast_lake.operators.continents import tag_first_continent
 from forecast_lake.operators.payload_shapes import Field, Kind, Shape
 from forecast_lake.operators.rows import computed_once
 
-# Both JSON readers stop after the first value. Inside this envelope, trailing text is an error.
-_ENVELOPE = """concat('{"payload":', body, ',"closed":true}')"""
+# Both JSON readers stop after the first value. So a body is read as the first of two elements of an array,
+# and is a single value only if the second one is the seal, which no body can know and forge.
+_SEAL = f"seal_{secrets.randbits(64)}"
+_ENVELOPE = f"""concat('{{"{_SEAL}":[', body, ',{{"{_SEAL}":true}}]}}')"""
 _IS_OBJECT = matches("body", r"\A\s*\{")
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                       'columnNameOfCorruptRecord', 'corrupt')"""
@@ -131,13 +134,14 @@ def _read_typed(responses: DataFrame, shape: Shape) -> DataFrame:
     def all_sound(fields: Sequence[Field], parent: str) -> str:
         return " AND ".join(_SURELY_SOUND[field.kind](f"{parent}.{field.name}") for field in fields)
 
-    envelope_type = f"payload {shape.json_schema()}, closed BOOLEAN, corrupt STRING"
+    envelope_type = f"{_SEAL} ARRAY<{shape.json_schema().removesuffix('>')}, {_SEAL}: BOOLEAN>>, corrupt STRING"
+    payload, sealed = f"get(typed.{_SEAL}, 0)", f"get(typed.{_SEAL}, 1).{_SEAL}"
     return _add_in_turn(
         responses,
         typed=f"from_json(IF(status < 400, {_ENVELOPE}, NULL), '{envelope_type}', {_STRICT_JSON})",
-        typed_entries=f"transform(slice(typed.payload.list, 1, {shape.horizon}), e -> {record(shape.entry, 'e')})",
-        typed_place=record(shape.place, "typed.payload"),
-        settled=f"""(typed.closed AND typed.corrupt IS NULL AND size(typed_entries) > 0
+        typed_entries=f"transform(slice({payload}.list, 1, {shape.horizon}), e -> {record(shape.entry, 'e')})",
+        typed_place=record(shape.place, payload),
+        settled=f"""({sealed} AND typed.corrupt IS NULL AND size(typed_entries) > 0
                      AND {all_sound(shape.place, "typed_place")}
                      AND forall(typed_entries, e -> {all_sound(shape.entry, "e")})) IS TRUE""",
     )
@@ -170,7 +174,8 @@ def _inspect_unsettled(responses: DataFrame, shape: Shape) -> DataFrame:
     return _add_in_turn(
         responses,
         envelope=f"try_parse_json(IF(status < 400 AND NOT settled AND {_IS_OBJECT}, {_ENVELOPE}, NULL))",
-        document="IF(variant_get(envelope, '$.closed') IS NULL, NULL, variant_get(envelope, '$.payload'))",
+        document=f"""IF(variant_get(envelope, '$.{_SEAL}[1].{_SEAL}') IS NULL, NULL,
+                        variant_get(envelope, '$.{_SEAL}[0]'))""",
         items=f"slice(try_variant_get(document, '$.list', 'ARRAY<VARIANT>'), 1, {shape.horizon})",
         fault=f"""greatest({worst_fault(shape.place, "document")},
                            array_max(transform(items, e -> {worst_fault(shape.entry, "e")})))""",

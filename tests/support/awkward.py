@@ -103,6 +103,8 @@ def odd_bodies() -> list[str | None]:
         sound.replace('"list"', "'list'"),
         json.dumps(payload(), indent=2) + "\n",
         *(f"{sound}{tail}" for tail in (" trailing", "}", sound, ",")),
+        *(f"{sound}{tail}" for tail in (',"x":1', ',"closed":true} garbage', ",{}", ",{}]} garbage", '],"x":[{}')),
+        '{"cod":"200"},"list":[]',
         *(f"[{sound}]", f" \n{sound}", sound[:-1], sound[:200], "{}", "null", "5", '"text"', "", "<html>", None),
     ]
 
@@ -131,6 +133,8 @@ def _pages_and_responses(rng: random.Random) -> dict[str, list[dict]]:
         (4, "lowcase"): (200, None),
         (5, "norland"): (200, "<table><tr><th>No body</th><td>1</td></tr></table>"),
         (8, "a--b"): (None, None),
+        (0, "norland"): (200, "<table><tbody><tr data-href=/c/x/><th>NA</th><td class=n/>1</td></tr></tbody></table>"),
+        (3, "norland"): (200, f"<table><tbody><tr><th>&#{'0' * 5000}78;A</th><td>&#{'1' * 5000};</td></tr>"),
     }
     tables = {"index_pages": [], "city_pages": [], "forecast_responses": [], "city_listings": []}
     ids = count(1)
@@ -168,6 +172,10 @@ def _pages_and_responses(rng: random.Random) -> dict[str, list[dict]]:
     return tables
 
 
+_NEARLY_WHOLE = ["800.00000000000001", "1e-400", "-80000000000000001E-14"]
+_WHOLE = ["800.00000000000000000", "0e-400", "+0.00000000000000008E19", "80000000000000000e-14"]
+
+
 def csv_text(records: list[list[str]], **dialect) -> str:
     buffer = io.StringIO()
     csv.writer(buffer, **dialect).writerows(records)
@@ -182,7 +190,7 @@ def _file_contents(rng: random.Random, names: list[str]) -> list[str]:
 
     odd_values = {
         "temperature": ["calm", "NaN", "Infinity", " 1", "1\n", "1d", "0x1p3", "1e999", "1,5", ".5", "5.", ".", "١"],
-        "weathercode": ["800.5", "2147483647", "2147483648", "-2147483648", "1" * 19],
+        "weathercode": ["800.5", "2147483647", "2147483648", "-2147483648", "1" * 19, *_NEARLY_WHOLE, *_WHOLE],
         "date": ["2024-02-30", "2024-3-1", "0000-01-01", "0001-01-01", "2024-03-10 ", "1582-10-10", ""],
         "hour": ["24:00:00", "12:00:60", "2:30:00", ""],
         "city": [LONG_CITY, '"', ",", "\r"],

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from functools import cache
 from html.parser import HTMLParser
 
@@ -53,8 +54,11 @@ class TreeBuilder(HTMLParser):
 def table_rows(page, css_class=None):
     """``(th, td)`` per row; empty without the table, None without its body."""
     builder = TreeBuilder()
+    most_digits = sys.get_int_max_str_digits()
+    sys.set_int_max_str_digits(0)
     builder.feed(page or "")
     builder.close()
+    sys.set_int_max_str_digits(most_digits)
     for table in builder.root.all("table"):
         if css_class is None or css_class in (table.attributes.get("class") or "").split():
             body = next(table.all("tbody"), None)

@@ -15,6 +15,7 @@ from forecast_lake.functions import times
 from forecast_lake.functions.csv_text import split_fields, split_records
 from forecast_lake.functions.graphs import least_connected
 from forecast_lake.functions.html_tables import read_table_rows
+from forecast_lake.functions.json_paths import count_paths
 from forecast_lake.functions.text import parse_population, slugify
 from forecast_lake.functions.urls import encode_query_value
 from tests.support import naive_pages
@@ -41,7 +42,8 @@ def random_texts(alphabet, count, seed=0):
         ("<tr><th>a</b></th></div><tr><th>outside</th></tr>", [("a", None)]),
         ('<tr><th>a</th><td class="cut', [("a", None)]),
         ("<tr>", [(None, None)]),
-        pytest.param(f"<tr><td>&#{'1' * 5000};</td></tr>", None, id="endless character number"),
+        pytest.param(f"<tr><td>&#{'1' * 5000};</td></tr>", [(None, "\ufffd")], id="endless character number"),
+        ("<tr data-href=/c/x/><th>A</th><td a=b />1</td></tr>", [("A", "")]),
         ("</tbody><tbody><tr><td>second body</td></tr>", []),
     ],
 )
@@ -67,6 +69,7 @@ def test_rendering_then_reading_a_table_gives_its_cells(rows):
 SOUP = [f"<{slash}{tag}>" for tag in ("table", "TBODY", "tr", "th", "td", "div") for slash in ("", "/")]
 SOUP += ["<tr>", "<td>", "<td/>", "<br>", "a", " ", "&amp;"]
 SOUP += ["<!-- <tr> -->", "<script>'<td>'</script>", "<b title='>'>"]
+SOUP += ["<tr href=/c/x/>", "<td a=/>", "<td a='b'/>", "<th a=b />", "<th a/>"]
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -86,6 +89,12 @@ def test_least_connected(edges):
     assert least_connected(*np.array(edges, dtype=int).reshape(-1, 2).T, 20).tolist() == expected
 
 
+def test_paths_are_counted_at_any_depth():
+    counts = count_paths(f'{{"a":{"[" * 12_000}1{"]" * 12_000},"b":null}}')
+    assert len(counts) == 12_002 and counts["a" + "[]" * 12_000, "number"] == counts["b", "null"] == 1
+    assert not count_paths(f'{{"a":{"[" * 12_000}}}')
+
+
 def test_slugs_and_query_values(spark):
     names = random_texts(" \n\t\u00a0\u3000\u200b\x1fAÉİΣß'*~+%𠮟", 500)
     assert evaluate(spark, slugify, names) == [naive_pages.slug(name) for name in names]
