@@ -50,6 +50,17 @@ def with_max_length(schema: StructType, **limits: int) -> StructType:
     )
 
 
+def with_time_of_day(schema: StructType, name: str) -> StructType:
+    """``schema`` with one text column marked as ``HH:mm:ss``, which a database keeps as a real time."""
+    marked = StructField(name, TEXT, metadata={"time_of_day": True})
+    return StructType([marked if field.name == name else field for field in schema])
+
+
+def is_time_of_day(field: StructField) -> bool:
+    """Whether :func:`with_time_of_day` marked the column."""
+    return field.metadata.get("time_of_day", False)
+
+
 def max_length(field: StructField) -> int | None:
     """The most characters a text column may hold, or None if it has no limit."""
     return field.metadata.get("max_length")
@@ -79,7 +90,7 @@ BASIC_FORECAST = columns(
     winddirection=DOUBLE,
     weathercode=INT,
 )
-RELATIONAL_FORECAST = with_max_length(BASIC_FORECAST, city=255)
+RELATIONAL_FORECAST = with_time_of_day(with_max_length(BASIC_FORECAST, city=255), "hour")
 CONTINENT_FORECAST = concat(BASIC_FORECAST, columns(country=TEXT, continent=TEXT))
 
 WIDE_VALUES = columns(

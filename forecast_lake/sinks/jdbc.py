@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from forecast_lake.schemas import DATE, DOUBLE, INT, LONG, TEXT, max_length
+from forecast_lake.schemas import DATE, DOUBLE, INT, LONG, TEXT, is_time_of_day, max_length
 from forecast_lake.sinks.tables import Audit, SchemaMismatch, batch_name, conform, describe
 from forecast_lake.workspace import materialize
 
 _SQL_TYPES = {DATE: "DATE", DOUBLE: "DOUBLE PRECISION", INT: "INTEGER", LONG: "BIGINT"}
-_DEFAULT_TEXT_LENGTH = 4000
 
 # The JDBC types in which an existing table may hold each kind of column. An hour may be a real time.
 _WHOLE_NUMBERS = {"INTEGER", "BIGINT", "DECIMAL", "NUMERIC"}
@@ -55,8 +54,9 @@ class JdbcTable:
         self.schema = schema
         self.properties = dict(properties or {})
         self.connections = connections
-        self._definitions = ", ".join(f'"{field.name}" {_sql_type(field)}' for field in schema)
-        self._create_if_absent(name, self._definitions)
+        self._texts = [field.name for field in schema if field.dataType == TEXT]
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+        self._create_if_absent(name, self._definitions(time_type="TIME"))
         self._stored = self._stored_columns()
         fits = (kind in _STORED_AS[field.dataType] for field, kind in zip(schema, self._stored.values()))
         if [column.lower() for column in self._stored] != schema.names or not all(fits):
@@ -75,7 +75,9 @@ class JdbcTable:
         numbered = conform(rows, self.schema).withColumn("row_no", F.monotonically_increasing_id())
         numbered = materialize(numbered, "database-batch")
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        self._execute(f'CREATE TABLE {staging} ({self._definitions}, "row_no" BIGINT)')
+        flags = (f'"has_{name}" INTEGER' for name in self._texts)
+        definitions = ", ".join([self._definitions(time_type="VARCHAR(8)"), *flags])
+        self._execute(f'CREATE TABLE {staging} ({definitions}, "row_no" BIGINT, "upload" CHAR(36))')
         try:
             self._upload(numbered, staging)
             if audit:
@@ -102,8 +104,13 @@ class JdbcTable:
         return self.spark.read.options(**options).jdbc(self.url, source, properties=self.properties)
 
     def _upload(self, rows: DataFrame, staging: str) -> None:
-        # Null text travels as '', because some databases refuse Spark's typed null in a VARCHAR.
-        writer = rows.fillna("").write.options(numPartitions=self.connections, batchsize=10_000)
+        # Null text travels as '', because some databases refuse Spark's typed null in a VARCHAR. A flag
+        # tells it from other text, because some garble a large value that one statement reads twice.
+        flags = {f"has_{name}": (F.col(name) != "").cast("int") for name in self._texts}
+        rows = rows.fillna("").select("*", *(flag.alias(name) for name, flag in flags.items()))
+        # Unlike Spark's ``uuid``, this differs when a task runs again.
+        rows = rows.withColumn("upload", F.expr("reflect('java.util.UUID', 'randomUUID')"))
+        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
         writer.jdbc(self.url, staging, mode="append", properties=self.properties)
 
     def _copy_from(self, staging: str) -> str:
@@ -111,9 +118,24 @@ class JdbcTable:
         for field, kind in zip(self.schema, self._stored.values()):
             value = f'"{field.name}"'
             if field.dataType == TEXT:
-                value = f"CASE WHEN LENGTH({value}) > 0 THEN {value} END"
-            values.append(f"CAST({value} AS TIME)" if kind == "TIME" else value)
-        return f"INSERT INTO {self.name} SELECT {', '.join(values)} FROM (SELECT DISTINCT * FROM {staging}) staged"
+                value = f'CASE WHEN "has_{field.name}" = 1 THEN {value} END'
+            values.append(f"CAST(CAST({value} AS VARCHAR(32)) AS TIME)" if kind == "TIME" else value)
+        firsts = f'SELECT MIN("upload") AS "first" FROM {staging} GROUP BY "row_no"'
+        once = f'{staging} JOIN ({firsts}) firsts ON "upload" = "first"'
+        return f"INSERT INTO {self.name} SELECT {', '.join(values)} FROM {once}"
+
+    def _definitions(self, time_type: str) -> str:
+        """The columns in SQL. Text without a limit gets the type in which Spark itself would store it."""
+        sql = self.spark._jvm.org.apache.spark.sql
+        text = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(sql.types.DataTypes.StringType, self._dialect)
+        types = _SQL_TYPES | {TEXT: text.databaseTypeDefinition()}
+
+        def sql_type(field: StructField) -> str:
+            if is_time_of_day(field):
+                return time_type
+            return f"VARCHAR({max_length(field)})" if max_length(field) else types[field.dataType]
+
+        return ", ".join(f'"{field.name}" {sql_type(field)}' for field in self.schema)
 
     def _stored_columns(self) -> dict[str, str]:
         """The table's column names as the database spells them, with their JDBC types."""
@@ -152,11 +174,4 @@ class JdbcTable:
         jvm = self.spark._jvm
         settings = jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": self.name})
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return dialect.createConnectionFactory(options).apply(-1)
-
-
-def _sql_type(field: StructField) -> str:
-    if field.dataType == TEXT:
-        return f"VARCHAR({max_length(field) or _DEFAULT_TEXT_LENGTH})"
-    return _SQL_TYPES[field.dataType]
+        return self._dialect.createConnectionFactory(options).apply(-1)
