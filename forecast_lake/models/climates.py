@@ -30,7 +30,9 @@ def assign_clusters(climates: DataFrame, path: str) -> DataFrame:
     return _assign(load_model(climates.sparkSession, PipelineModel, path), climates)
 
 
-def _assign(model: PipelineModel, climates: DataFrame) -> DataFrame:
+def _assign(model: PipelineModel | None, climates: DataFrame) -> DataFrame:
+    if model is None:
+        return climates.withColumn("cluster", F.lit(0))
     return model.transform(climates).select(*climates.columns, "cluster")
 
 
@@ -41,14 +43,12 @@ def climate_clusters(spark: SparkSession, lake: str, out: str | None = None, clu
     """
     out = out or new_folder(spark, "climate-clusters")
     climates = materialize(city_climates(read_table(spark, lake, "forecast_history")), "climates")
-    # k-means needs two different points. Without them there is one group and no model.
-    if len(climates.drop("city").distinct().take(2)) < 2:
-        return climates.withColumn("cluster", F.lit(0))
     stages = [
         VectorAssembler(inputCols=[f"mean_{name}" for name in _MEASURES], outputCol="means"),
         StandardScaler(inputCol="means", outputCol="features", withMean=True),
         KMeans(k=clusters, predictionCol="cluster", maxIter=100, tol=0.01, seed=1),
     ]
-    model = Pipeline(stages=stages).fit(climates)
+    # k-means needs two different points. Without them the saved model puts every city in one group.
+    model = Pipeline(stages=stages).fit(climates) if len(climates.drop("city").distinct().take(2)) == 2 else None
     save_model(spark, model, f"{out}/model")
     return _assign(model, climates)

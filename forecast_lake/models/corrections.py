@@ -31,12 +31,13 @@ _CONDITIONS = ["sys_pod", "clouds_all", "humidity", "pressure"]
 # The bias of a temperature grows with every day of lead, at a rate that depends on the conditions.
 TEMPERATURE_MODEL = Predictor(
     features=[f"lead_days * {rate}" for rate in ("1", DAYLIGHT, CLOUD_COVER, HUMIDITY, PRESSURE)],
-    # A name whose place changed between runs jumps by many degrees. Clipping keeps that out of the fit.
-    label="least(greatest(final_temperature - temperature, -7), 7)",
+    label="final_temperature - temperature",
     estimator=lambda: LinearRegression(solver="normal", regParam=1e-6),
     model_type=LinearRegressionModel,
     output="temperature + prediction",
     untrained="temperature",
+    # A name whose place changed between runs jumps by many degrees.
+    huber_delta=2.0,
 )
 
 # Every sign of rain counts for less the further ahead it was seen.
@@ -71,7 +72,7 @@ def temperature_correction(spark: SparkSession, lake: str, out: str | None = Non
         examples.filter("NOT held_out"), examples.filter("held_out"), f"{out}/model", "corrected_temperature"
     )
     methods = {"model": F.col("corrected_temperature"), "uncorrected": F.col("temperature")}
-    publish(error_report(corrected, "final_temperature", methods, power=1), f"{out}/errors")
+    publish(error_report(corrected, "final_temperature", methods, 1, f"{out}/model"), f"{out}/errors")
     return corrected.select("row_id", "lead_days", "temperature", "final_temperature", "corrected_temperature")
 
 
@@ -91,5 +92,5 @@ def rain_calibration(spark: SparkSession, lake: str, out: str | None = None) ->
         "pop": F.col("pop"),
         "training_share": training.selectExpr("avg(double(final_wet))").scalar(),
     }
-    publish(error_report(calibrated, "final_wet", methods, power=2), f"{out}/errors")
+    publish(error_report(calibrated, "final_wet", methods, 2, f"{out}/model"), f"{out}/errors")
     return calibrated.selectExpr("row_id", "lead_days", "pop", "final_wet AS wet", "probability")

@@ -28,6 +28,7 @@ GUST_MODEL = Predictor(
     model_type=LinearRegressionModel,
     output="greatest(prediction, 0D)",
     untrained="windspeed",
+    huber_delta=2.0,
 )
 
 
@@ -44,11 +45,10 @@ def gust_imputation(spark: SparkSession, lake: str, out: str | None = None) -> D
     rows = materialize(rows.distinct(), "examples")
 
     known = rows.filter("NOT held_out AND windgust IS NOT NULL")
-    examples = known.filter(F.col("windgust").between(*WINDSPEED_RANGE))
     unknown = rows.filter("held_out OR windgust IS NULL")
-    predicted = GUST_MODEL.train_and_predict(examples, unknown, f"{out}/model", "predicted_gust")
+    predicted = GUST_MODEL.train_and_predict(known, unknown, f"{out}/model", "predicted_gust")
 
     factor = known.selectExpr("try_divide(sum(windgust), sum(windspeed))").scalar()
     methods = {"model": F.col("predicted_gust"), "constant_factor": F.col("windspeed") * factor}
-    publish(error_report(predicted.filter("held_out"), "windgust", methods, power=1), f"{out}/errors")
+    publish(error_report(predicted.filter("held_out"), "windgust", methods, 1, f"{out}/model"), f"{out}/errors")
     return predicted.select("row_id", "held_out", "windgust", "predicted_gust")

@@ -11,16 +11,27 @@ from forecast_lake.sinks.folders import Folder
 
 ModelType = TypeVar("ModelType", bound=MLReadable)
 
+_UNTRAINED = "untrained"
 
-def save_model(spark: SparkSession, model: MLWritable, path: str) -> None:
-    """Publish ``model`` as the latest version under ``path``."""
+
+def save_model(spark: SparkSession, model: MLWritable | None, path: str) -> None:
+    """Publish ``model`` as the latest version under ``path``. None records that there was nothing to learn."""
     folder = Folder(spark, path)
     with folder.draft() as draft:
-        model.write().save(folder.locate(draft))
+        if model is None:
+            folder.make(f"{draft}/{_UNTRAINED}")
+        else:
+            model.write().save(folder.locate(draft))
         folder.rename(draft, f"version={folder.next_version()}")
 
 
-def load_model(spark: SparkSession, model_type: type[ModelType], path: str) -> ModelType:
-    """The latest model under ``path``."""
+def load_model(spark: SparkSession, model_type: type[ModelType], path: str) -> ModelType | None:
+    """The latest model under ``path``, or None if that training had nothing to learn."""
+    folder = Folder(spark, path)
+    return model_type.load(folder.locate(f"version={folder.versions()[-1]}")) if is_trained(spark, path) else None
+
+
+def is_trained(spark: SparkSession, path: str) -> bool:
+    """Whether the latest training under ``path`` had anything to learn from."""
     folder = Folder(spark, path)
-    return model_type.load(folder.locate(f"version={folder.versions()[-1]}"))
+    return not folder.exists(f"version={folder.versions()[-1]}/{_UNTRAINED}")

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecast_lake.models.store import load_model, save_model
+from forecast_lake.models.store import is_trained, load_model, save_model
 from forecast_lake.operators.rows import distinct_days
 
 HELD_OUT_DAYS = 3
+_REWEIGHTED_FITS = 4
 
 
 def scaled(column: str, low: float, high: float) -> str:
@@ -45,6 +46,7 @@ class Predictor:
         model_type: the class that loads what the estimator fits.
         output: the result, as an expression of the row and the model's ``prediction``.
         untrained: the result when there was nothing to learn from.
+        huber_delta: if set, errors beyond it count linearly instead of squared, so outliers pull little.
     """
 
     features: Sequence[str]
@@ -53,31 +55,47 @@ class Predictor:
     model_type: type
     output: str
     untrained: str
+    huber_delta: float | None = None
 
     def train(self, examples: DataFrame, path: str) -> None:
         """Fit on ``examples`` and save the model under ``path``."""
         labelled = examples.select(self._vector(), F.expr(f"double({self.label}) AS label"))
-        save_model(examples.sparkSession, self.estimator().fit(labelled), path)
+        save_model(examples.sparkSession, None if examples.isEmpty() else self._fit(labelled), path)
 
     def predict(self, rows: DataFrame, path: str, name: str) -> DataFrame:
         """Add the prediction of the model saved under ``path`` as the column ``name``."""
         model = load_model(rows.sparkSession, self.model_type, path)
+        if model is None:
+            return rows.withColumn(name, F.expr(self.untrained))
         scored = model.transform(rows.select("*", self._vector()))
         return scored.select(*rows.columns, F.expr(self.output).alias(name))
 
     def train_and_predict(self, examples: DataFrame, rows: DataFrame, path: str, name: str) -> DataFrame:
         """Train, then predict ``rows`` with the saved model."""
-        if examples.isEmpty():
-            return rows.withColumn(name, F.expr(self.untrained))
         self.train(examples, path)
         return self.predict(rows, path, name)
 
+    def _fit(self, labelled: DataFrame) -> Model:
+        """Huber's loss is minimised by reweighted least squares, which takes one pass over the rows per fit."""
+        if self.huber_delta is None:
+            return self.estimator().fit(labelled)
+        scored = labelled.withColumn("prediction", F.lit(0.0))
+        weight = self.huber_delta / F.greatest(F.expr("abs(label - prediction)"), F.lit(self.huber_delta))
+        for _ in range(_REWEIGHTED_FITS):
+            model = self.estimator().setWeightCol("weight").fit(scored.withColumn("weight", weight).drop("prediction"))
+            scored = model.transform(labelled)
+        return model
+
     def _vector(self) -> Column:
         values = ", ".join(f"double({feature})" for feature in self.features)
         return array_to_vector(F.expr(f"array({values})")).alias("features")
 
 
-def error_report(held_out: DataFrame, truth: str, methods: Mapping[str, Column], power: int) -> DataFrame:
-    """Per ``method``, the number of ``examples`` and the mean absolute (1) or squared (2) ``error``."""
+def error_report(held_out: DataFrame, truth: str, methods: Mapping[str, Column], power: int, model: str) -> DataFrame:
+    """Per ``method``, the number of ``examples`` and the mean absolute (1) or squared (2) ``error``.
+
+    ``trained`` is false if the ``model`` at that path had no examples, and so predicts by its fallback.
+    """
     errors = (F.avg(F.abs(guess - F.col(truth).cast("double")) ** power).alias(name) for name, guess in methods.items())
-    return held_out.agg(F.count(truth).alias("examples"), *errors).unpivot("examples", None, "method", "error")
+    report = held_out.agg(F.count(truth).alias("examples"), *errors).unpivot("examples", None, "method", "error")
+    return report.withColumn("trained", F.lit(is_trained(held_out.sparkSession, model)))

@@ -144,5 +144,21 @@ def test_models_cope_with_one_city_of_unchanging_weather(spark, tmp_path, days):
     lake = Lake.write(tmp_path, forecast_history=history).path
     constants = {gust_imputation: 2, temperature_correction: 5, rain_calibration: 0, climate_clusters: 0}
     for job, expected in constants.items():
-        predictions = [row[-1] for row in job(spark, lake).collect()]
+        out = f"{tmp_path}/{job.__name__}"
+        result = job(spark, lake, out)
+        predictions = [row[-1] for row in result.collect()]
         assert predictions and predictions == pytest.approx([expected] * len(predictions), abs=0.01)
+        if job is climate_clusters:
+            assert_rows(assign_clusters(result.drop("cluster"), f"{out}/model"), rows_of(result))
+        else:
+            assert_rows(snapshot(spark, f"{out}/errors").select("trained").distinct(), [(days == 5,)])
+
+
+def test_gusts_beyond_the_plausible_are_learned_but_outliers_pull_little(spark, tmp_path):
+    history = [
+        {"row_id": n, "run_date": dt.date(2024, 3, 1 + n % 5), "windspeed": 100.0 + n % 7, "windgust": 150.0 + n % 7}
+        for n in range(200)
+    ]
+    history[0]["windgust"] = 1e6
+    result = gust_imputation(spark, Lake.write(tmp_path, forecast_history=history).path)
+    assert all(row["predicted_gust"] == pytest.approx(row["windgust"], abs=0.5) for row in rows_of(result))
