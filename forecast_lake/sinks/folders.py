@@ -29,9 +29,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._resolve(inside)))
         return [name.removeprefix(f"{key}=") for name in names if name.startswith(f"{key}=")]
 
-    def versions(self) -> list[int]:
+    def versions(self, inside: str = ".") -> list[int]:
         """The numbers of the ``version=<n>`` subfolders, in order."""
-        return sorted(map(int, self.labels("version")))
+        return sorted(map(int, self.labels("version", inside)))
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1

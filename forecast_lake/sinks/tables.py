@@ -10,18 +10,23 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
+from itertools import islice
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forecast_lake.formats import CSV, PARQUET, FileFormat
+from forecast_lake.schemas import TEXT, columns
 from forecast_lake.sinks.folders import Folder
 
 # Sees the written rows before they are published, and raises to roll them back.
 Audit = Callable[[DataFrame], None]
 
+# A date, or a label for some of a date's rows that is safe as a folder name.
+Part = dt.date | str
+
 
 class SchemaMismatch(ValueError):
     """A table, or the rows offered to it, has other columns than declared."""
@@ -133,7 +138,10 @@ class AppendTable(_FileTable):
 
 
 class SnapshotTable(_FileTable):
-    """A table that is replaced whole. Its content is the ``version=<n>`` folder of greatest number."""
+    """A table that is replaced whole, and of which plain Spark reads only the current ``version=<n>`` folder.
+
+    Right after a commit, earlier versions move to ``_replaced``, which readers skip.
+    """
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, file_format: FileFormat = PARQUET) -> SnapshotTable | None:
@@ -149,7 +157,11 @@ class SnapshotTable(_FileTable):
         return next(map(self.folder.locate, self._current()), None)
 
     def replace(self, rows: DataFrame, audit: Audit | None = None) -> None:
-        self._commit(rows, f"version={self.folder.next_version()}", audit)
+        earlier = self.folder.versions()
+        self._commit(rows, f"version={max(earlier, default=-1) + 1}", audit)
+        for version in earlier:
+            self.folder.make("_replaced")
+            self.folder.rename(f"version={version}", f"_replaced/version={version}")
 
     def read(self) -> DataFrame:
         current = self._current()
@@ -159,49 +171,76 @@ class SnapshotTable(_FileTable):
         return [f"version={version}" for version in self.folder.versions()[-1:]]
 
 
-class DailyTable(_FileTable):
-    """A table partitioned by a date column, in which one commit rewrites only some days.
+class _PartedTable(_FileTable):
+    """A table of numbered commits, each with a folder per part that it touches: a day, or a share of one.
 
-    A day's content is its folder in the latest version that has one, so the cost of an update
-    follows the days it touches and not the size of the table.
+    ``_index`` notes per part which commits touch it. So reading a part costs the same however many
+    commits and other parts the table has.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, day_column: str):
-        super().__init__(spark, path, schema, partition_by=day_column)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, part_column: str):
+        super().__init__(spark, path, schema, partition_by=part_column)
+        if not self.folder.exists("_index"):
+            with self.folder.draft() as draft:
+                self.folder.make(draft)
+                for version in self.folder.versions():
+                    self._note(self.folder.labels(part_column, f"version={version}"), version, draft)
+                self.folder.rename(draft, "_index")
 
     def has_version(self, version: int) -> bool:
-        """Whether this version or a later one was committed."""
-        return version < self.folder.next_version()
+        """Whether this version was committed."""
+        return self.folder.exists(f"version={version}")
+
+    def _add(self, parts: Collection[Part], rows: DataFrame, version: int) -> None:
+        if parts and not self.has_version(version):
+            # The notes come first. Readers pass over one whose commit never happened.
+            self._note(parts, version)
+            folders = [f"{self.partition_by}={part}" for part in parts]
+            self._commit(rows.hint("rebalance", self.partition_by), f"version={version}", None, folders)
+
+    def _note(self, parts: Iterable[Part], version: int, index: str = "_index") -> None:
+        for part in parts:
+            self.folder.make(f"{index}/part={part}/version={version}")
+
+    def _histories(self, parts: Iterable[Part] | None) -> Iterator[Iterator[str]]:
+        """Per part, or for all if None, its committed folders from the newest back."""
+        for part in self.folder.labels("part", "_index") if parts is None else parts:
+            if self.folder.exists(f"_index/part={part}"):
+                versions = reversed(self.folder.versions(f"_index/part={part}"))
+                yield filter(self.folder.exists, [f"version={n}/{self.partition_by}={part}" for n in versions])
+
+
+class DailyLog(_PartedTable):
+    """An append-only table laid out by day, so that a reader opens only the days it needs."""
 
-    def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
+    def append(self, days: Collection[Part], rows: DataFrame, version: int) -> DataFrame:
+        """Add ``rows``, which all belong to ``days``, unless ``version`` is committed. Returns that version's rows."""
+        self._add(days, rows, version)
+        return self._scan([f"version={version}"] if self.has_version(version) else [])
+
+    def read(self, days: Iterable[Part] | None = None) -> DataFrame:
+        """All rows, or those of the given days."""
+        return self._scan([name for history in self._histories(days) for name in history])
+
+
+class DailyTable(_PartedTable):
+    """A table in which one commit rewrites only some days. A day's content is its newest folder."""
+
+    def read(self, days: Iterable[Part] | None = None) -> DataFrame:
         """The current rows, or those of the given days."""
-        latest = dict(self._day_folders())
-        wanted = latest if days is None else map(str, days)
-        return self._scan([latest[day] for day in wanted if day in latest])
+        return self._scan([name for history in self._histories(days) for name in islice(history, 1)])
 
     def superseded(self) -> list[str]:
         """The folders that later versions have replaced, which a retention job may remove."""
-        folders = self._day_folders()
-        latest = dict(folders)
-        return [self.folder.locate(name) for day, name in folders if name != latest[day]]
+        older = (name for history in self._histories(None) for name in islice(history, 1, None))
+        return sorted(map(self.folder.locate, older))
 
-    def replace_days(self, days: Collection[dt.date], rows: DataFrame, version: int | None = None) -> None:
+    def replace_days(self, days: Collection[Part], rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of ``days``; a day without rows becomes empty.
 
         A caller that numbers its commits can repeat one safely: it is then skipped.
         """
-        version = self.folder.next_version() if version is None else version
-        if days and not self.has_version(version):
-            day_folders = [f"{self.partition_by}={day}" for day in days]
-            self._commit(rows.hint("rebalance", self.partition_by), f"version={version}", None, day_folders)
-
-    def _day_folders(self) -> list[tuple[str, str]]:
-        """Each day that a version holds, with its folder, oldest version first."""
-        return [
-            (day, f"version={version}/{self.partition_by}={day}")
-            for version in self.folder.versions()
-            for day in self.folder.labels(self.partition_by, f"version={version}")
-        ]
+        self._add(days, rows, self.folder.next_version() if version is None else version)
 
 
 def publish(
@@ -220,3 +259,12 @@ def publish(
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """:func:`publish` as CSV files with a header, optionally in one folder per value of a column."""
     return publish(rows, path, partition_by, CSV)
+
+
+def read_csv(spark: SparkSession, path: str, as_text: bool = False) -> DataFrame:
+    """What :func:`write_csv` last saved at ``path``, typed or as text. It is an error if it saved nothing there."""
+    table = SnapshotTable.open(spark, path, CSV)
+    if table is None or table.location() is None:
+        raise FileNotFoundError(f"no CSV files have been saved at {path}")
+    schema = columns(**dict.fromkeys(table.schema.names, TEXT)) if as_text else table.schema
+    return CSV.reader(spark).option("mode", "FAILFAST").schema(schema).load(table.location())

@@ -9,6 +9,7 @@ from forecast_lake import schemas
 from forecast_lake.operators.answers import distinct_responses
 from forecast_lake.operators.continents import join_continent_by_code
 from forecast_lake.operators.joins import broadcast_if_small
+from forecast_lake.operators.partitions import spread_if_small
 from forecast_lake.operators.payload_shapes import NARROW
 from forecast_lake.operators.payloads import is_accepted, narrow_rows, validate_responses
 from forecast_lake.plans.load import WIDE_FILES
@@ -43,9 +44,9 @@ class ResponseAppender(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         fresh_ids = broadcast_if_small(self.seen.add(batch, number).select("response_id"))
-        fresh = distinct_responses(batch.join(fresh_ids, "response_id", "left_semi"))
-        validated = validate_responses(fresh, NARROW).withColumn("body", F.when(~is_accepted(), F.col("body")))
-        with cached(validated):
+        fresh = spread_if_small(batch.join(fresh_ids, "response_id", "left_semi"))
+        parsed = validate_responses(fresh, NARROW).withColumn("body", F.when(~is_accepted(), F.col("body")))
+        with cached(distinct_responses(parsed)) as validated:
             self.quarantine.append(validated.filter(~is_accepted()), str(number))
             self.forecasts.append(join_continent_by_code(narrow_rows(validated), self.by_code), str(number))
 

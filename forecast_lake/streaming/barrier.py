@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from forecast_lake.functions.csv_text import split_records
 from forecast_lake.operators.continents import ROUTES
 from forecast_lake.operators.joins import prune_unwanted
-from forecast_lake.operators.rows import top_per
-from forecast_lake.schemas import LONG, TEXT, TIMESTAMP, columns
-from forecast_lake.sinks.tables import AppendTable
+from forecast_lake.operators.rows import distinct_days, top_per
+from forecast_lake.schemas import DATE, LONG, RUN, TEXT, TIMESTAMP, columns
+from forecast_lake.sinks.tables import DailyLog
 from forecast_lake.sources.lake import read_staged
 from forecast_lake.streaming.base import Arrivals, StreamJob
 from forecast_lake.streaming.replay import replay
 from forecast_lake.workspace import new_folder
 
-DELIVERIES = columns(run_id=LONG, file_name=TEXT, file_id=LONG, landed_at=TIMESTAMP, records=LONG)
+DELIVERIES = columns(run_id=LONG, run_date=DATE, file_name=TEXT, file_id=LONG, landed_at=TIMESTAMP, records=LONG)
 
 
 class BranchBarrier(StreamJob):
@@ -24,8 +24,8 @@ class BranchBarrier(StreamJob):
 
     def __init__(self, spark: SparkSession, out: str):
         super().__init__(spark, out)
-        self.deliveries = AppendTable(spark, f"{out}/deliveries", DELIVERIES)
-        self.released = AppendTable(spark, f"{out}/released", columns(run_id=LONG))
+        self.deliveries = DailyLog(spark, f"{out}/deliveries", DELIVERIES, "run_date")
+        self.released = DailyLog(spark, f"{out}/released", RUN, "run_date")
 
     def source(self, arrivals: Arrivals) -> DataFrame:
         files = arrivals.of("staged_files").filter(F.col("layout") == "branch28")
@@ -33,14 +33,15 @@ class BranchBarrier(StreamJob):
         return files.withColumn("records", records).select(*DELIVERIES.names)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.deliveries.append(batch, str(number))
+        days = distinct_days(batch, "run_date")
+        added = self.deliveries.append(days, batch, number)
         complete = (
-            prune_unwanted(self.deliveries.read(), self.deliveries.read([str(number)]), ["run_id"])
-            .groupBy("run_id")
+            prune_unwanted(self.deliveries.read(days), added, ["run_id"])
+            .groupBy(*RUN.names)
             .agg(F.count_distinct("file_name").alias("branches"))
             .filter(F.col("branches") >= len(ROUTES))
         )
-        self.released.append(complete.join(self.released.read(), "run_id", "left_anti"), str(number))
+        self.released.append(days, complete.join(self.released.read(days), "run_id", "left_anti"), number)
 
     def result(self) -> DataFrame:
         """Per run, its progress. ``records`` counts the last version of each file."""

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecast_lake.operators.history import INSTANT_KEY, ISSUE_ORDER, daily_issues
-from forecast_lake.operators.rows import distinct_days
 from forecast_lake.schemas import DATE, DOUBLE, INT, LONG, TEXT, columns, concat
 from forecast_lake.sinks.tables import DailyTable
 from forecast_lake.sources.lake import read_table
 from forecast_lake.streaming.base import Arrivals, StreamJob
+from forecast_lake.streaming.parts import DayParts
 from forecast_lake.streaming.replay import replay
 from forecast_lake.workspace import new_folder
 
@@ -27,58 +27,60 @@ ALERTS = concat(
 class CurrentForecast(StreamJob):
     """Keeps the latest forecast per city and instant. An older issue never replaces a newer one."""
 
-    def __init__(self, spark: SparkSession, out: str):
+    def __init__(self, spark: SparkSession, out: str, parts: DayParts = DayParts()):
         super().__init__(spark, out)
-        self.forecasts = DailyTable(spark, f"{out}/forecasts", LATEST, "date")
+        self.parts = parts
+        self.forecasts = DailyTable(spark, f"{out}/forecasts", *parts.layout(LATEST))
 
     def source(self, arrivals: Arrivals) -> DataFrame:
         named = arrivals.of("forecast_history").filter(F.col("city").isNotNull())
         return named.withColumn("first_run_date", F.col("run_date")).select(*LATEST.names)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        days = distinct_days(batch, "date")
+        touched = self.parts.touched(batch, "date")
         merged = (
-            batch.unionByName(self.forecasts.read(days))
+            batch.unionByName(self.forecasts.read(touched).drop(self.parts.column))
             .groupBy(*INSTANT_KEY)
             .agg(
                 F.max_by(F.struct(*ISSUE_ORDER, *_MEASURES.names), F.struct(*ISSUE_ORDER)).alias("latest"),
                 F.min("first_run_date").alias("first_run_date"),
             )
         )
-        self.forecasts.replace_days(days, merged.select("*", "latest.*"), number)
+        self.forecasts.replace_days(touched, self.parts.label(merged.select("*", "latest.*"), "date"), number)
 
     def result(self) -> DataFrame:
-        return self.forecasts.read()
+        return self.forecasts.read().drop(self.parts.column)
 
 
 class RevisionAlerts(StreamJob):
     """Keeps an alert for each issue that moves an instant's temperature by ``degrees`` or more.
 
-    The alerts of every touched date are derived anew, so a late issue also withdraws alerts.
+    The alerts of every touched part of a date are derived anew, so a late issue also withdraws alerts.
     """
 
-    def __init__(self, spark: SparkSession, out: str, degrees: float = 3):
+    def __init__(self, spark: SparkSession, out: str, degrees: float = 3, parts: DayParts = DayParts()):
         super().__init__(spark, out)
         self.degrees = degrees
-        self.issues = DailyTable(spark, f"{out}/issues", ISSUES, "date")
-        self.alerts = DailyTable(spark, f"{out}/alerts", ALERTS, "date")
+        self.parts = parts
+        self.issues = DailyTable(spark, f"{out}/issues", *parts.layout(ISSUES))
+        self.alerts = DailyTable(spark, f"{out}/alerts", *parts.layout(ALERTS))
 
     def source(self, arrivals: Arrivals) -> DataFrame:
         history = arrivals.of("forecast_history")
         return history.filter("city IS NOT NULL AND temperature IS NOT NULL").select(*ISSUES.names)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        days = distinct_days(batch, "date")
-        issues = daily_issues(batch.unionByName(self.issues.read(days)), "temperature")
-        self.issues.replace_days(days, issues, number)
+        touched = self.parts.touched(batch, "date")
+        issues = daily_issues(batch.unionByName(self.issues.read(touched).drop(self.parts.column)), "temperature")
+        self.issues.replace_days(touched, self.parts.label(issues, "date"), number)
 
         by_issue = Window.partitionBy(*INSTANT_KEY).orderBy("run_date")
         previous = {f"previous_{name}": F.lag(name).over(by_issue) for name in ("run_date", "temperature")}
         moved = F.expr("round(abs(temperature - previous_temperature), 2)") >= self.degrees
-        self.alerts.replace_days(days, self.issues.read(days).withColumns(previous).filter(moved), number)
+        self.alerts.replace_days(touched, self.issues.read(touched).withColumns(previous).filter(moved), number)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop(self.parts.column)
 
 
 def stream_current_forecast(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +12,13 @@ from forecast_lake.operators.payloads import is_answered
 from forecast_lake.operators.rows import distinct_days
 from forecast_lake.operators.timelines import match_next
 from forecast_lake.schemas import DATE, INT, LONG, TEXT, TIMESTAMP, columns
-from forecast_lake.sinks.tables import AppendTable, DailyTable
+from forecast_lake.sinks.tables import DailyLog, DailyTable
 from forecast_lake.sources.lake import read_table
 from forecast_lake.streaming.base import Arrivals, StreamJob
+from forecast_lake.streaming.parts import DayParts
 from forecast_lake.streaming.replay import replay
 from forecast_lake.streaming.seen import SEEN, SeenResponses
-from forecast_lake.workspace import new_folder
+from forecast_lake.workspace import cached, new_folder
 
 # Every status meets exactly one of these conditions.
 OUTCOMES = {
@@ -65,14 +64,15 @@ class RequestHealth(StreamJob):
 class ListingAnswers(StreamJob):
     """Matches each city on an arriving page with the first answer for it within the next hour.
 
-    Either side may arrive first. Both are logged as events, and the matches of the days that a
-    micro-batch can affect are derived anew from that log.
+    Either side may arrive first. Both are logged as events, and the matches of the parts of days
+    that a micro-batch can affect are derived anew from that log.
     """
 
-    def __init__(self, spark: SparkSession, out: str):
+    def __init__(self, spark: SparkSession, out: str, parts: DayParts = DayParts()):
         super().__init__(spark, out)
-        self.events = AppendTable(spark, f"{out}/events", EVENTS)
-        self.matches = DailyTable(spark, f"{out}/matches", MATCHES, "day")
+        self.parts = parts
+        self.events = DailyLog(spark, f"{out}/events", *parts.layout(EVENTS))
+        self.matches = DailyTable(spark, f"{out}/matches", *parts.layout(MATCHES))
 
     def source(self, arrivals: Arrivals) -> DataFrame:
         listings = explode_cities(parse_city_pages(arrivals.of("city_pages")))
@@ -81,24 +81,26 @@ class ListingAnswers(StreamJob):
         return events.withColumns({"at": F.col("fetched_at"), "day": F.to_date("fetched_at")}).select(*EVENTS.names)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.events.append(batch.distinct().sortWithinPartitions("day"), str(number))
         # An answer shortly after midnight may belong to a page of the day before.
-        earliest_page = F.to_date(F.col("at") - seconds(ANSWER_WITHIN_SECONDS))
-        days = distinct_days(self.events.read([str(number)]), F.explode(F.array("day", earliest_page)))
-        answer_days = sorted({*days, *(day + dt.timedelta(days=1) for day in days)})
+        days = F.col("day"), F.to_date(F.col("at") - seconds(ANSWER_WITHIN_SECONDS))
+        with cached(batch):
+            labelled = self.parts.label(batch.distinct(), "day")
+            added = self.events.append(self.parts.touched(batch, "day"), labelled, number)
+        touched = self.parts.touched(added, *days)
 
-        events = self.events.read()
-        listings = events.filter(F.col("day").isin(days) & F.col("page_id").isNotNull()).drop("response_id")
+        listings = self.events.read(touched).filter(F.col("page_id").isNotNull()).drop("response_id")
         answers = (
-            events.filter(F.col("day").isin(answer_days) & F.col("response_id").isNotNull())
+            self.events.read(self.parts.touched(added, *days, F.date_add("day", 1)))
+            .filter(F.col("response_id").isNotNull())
             .groupBy(*REQUEST_KEY, "at")
             .agg(F.min("response_id").alias("response_id"))
         )
         matched = match_next(listings, answers, REQUEST_KEY, ANSWER_WITHIN_SECONDS)
-        self.matches.replace_days(days, matched.selectExpr("*", "next.response_id", "next.at AS answered_at"), number)
+        matches = matched.selectExpr("*", "next.response_id", "next.at AS answered_at")
+        self.matches.replace_days(touched, matches, number)
 
     def result(self) -> DataFrame:
-        return self.matches.read().drop("day")
+        return self.matches.read().drop("day", self.parts.column)
 
 
 def stream_request_health(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:

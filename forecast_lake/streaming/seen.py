@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forecast_lake.operators.rows import distinct_days
 from forecast_lake.schemas import DATE, INT, LONG, TIMESTAMP, columns
-from forecast_lake.sinks.tables import AppendTable
+from forecast_lake.sinks.tables import DailyLog
 
 SEEN = columns(response_id=LONG, run_date=DATE, fetched_at=TIMESTAMP, status=INT)
 
@@ -16,12 +15,11 @@ class SeenResponses:
     """A log of the responses that a job has met, without their bodies."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._log = AppendTable(spark, path, SEEN)
+        self._log = DailyLog(spark, path, SEEN, "run_date")
 
     def add(self, batch: DataFrame, number: int) -> DataFrame:
         """Log and return what micro-batch ``number`` brings for the first time; the same if it is repeated."""
-        # A copy has its original's run_date, so Parquet statistics skip the log of other days.
-        same_days = self._log.read().filter(F.col("run_date").isin(distinct_days(batch, "run_date")))
-        fresh = batch.select(*SEEN.names).dropDuplicates(["response_id"]).join(same_days, "response_id", "left_anti")
-        self._log.append(fresh.sortWithinPartitions("run_date"), str(number))
-        return self._log.read([str(number)])
+        # A copy has its original's run_date.
+        days = distinct_days(batch, "run_date")
+        offered = batch.select(*SEEN.names).dropDuplicates(["response_id"])
+        return self._log.append(days, offered.join(self._log.read(days), "response_id", "left_anti"), number)

@@ -15,13 +15,15 @@ from forecast_lake.plans.deliveries import DeliveryLoader
 from forecast_lake.plans.load import CONTINENT_FILES
 from forecast_lake.plans.recovery import Stopped
 from forecast_lake.sinks.folders import Folder
-from forecast_lake.sinks.tables import AppendTable
+from forecast_lake.sinks.tables import AppendTable, SchemaMismatch
 from forecast_lake.sources.lake import read_table
 from forecast_lake.streaming.appends import ResponseAppender
-from forecast_lake.streaming.forecasts import RevisionAlerts
-from forecast_lake.streaming.monitors import RequestHealth
+from forecast_lake.streaming.barrier import BranchBarrier
+from forecast_lake.streaming.forecasts import CurrentForecast, RevisionAlerts
+from forecast_lake.streaming.monitors import ListingAnswers, RequestHealth
+from forecast_lake.streaming.parts import DayParts
 from tests.support import naive_payloads as naive
-from tests.support.awkward import DAYS
+from tests.support.awkward import DAYS, city_html
 from tests.support.compare import assert_rows
 from tests.support.lakes import Lake, write_rows
 
@@ -169,3 +171,38 @@ def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, awkward, tmp_pa
     shutil.copytree(out, tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))
     with pytest.raises(RuntimeError, match="lost its checkpoint"):
         RequestHealth(spark, str(tmp_path / "restored")).catch_up(str(tmp_path))
+
+
+@pytest.mark.parametrize("job_type", [RequestHealth, CurrentForecast, RevisionAlerts, ListingAnswers, BranchBarrier])
+def test_a_late_batch_lists_and_opens_only_its_own_days(spark, tmp_path, out, monkeypatch, job_type):
+    def land(number, day):
+        moment = dt.datetime.combine(day, dt.time(12))
+        row = dict.fromkeys(("row_id", "response_id", "page_id", "file_id", "run_id"), number)
+        row |= {"run_date": day, "date": day, "fetched_at": moment, "landed_at": moment, "hour": "12:00:00"}
+        row |= {"city": "Alder", "temperature": 1.0, "status": 200, "body": city_html(["Alder"]), "layout": "branch28"}
+        for table in ("forecast_history", "forecast_responses", "city_pages", "staged_files"):
+            write_rows(tmp_path / f"{table}.parquet" / f"{number}.parquet", table, [row])
+        job.catch_up(str(tmp_path))
+
+    job, touched, listed = job_type(spark, out), [], []
+    land(0, dt.date(2024, 1, 15))
+    land(1, dt.date(2024, 2, 15))
+    locate, labels = Folder.locate, Folder.labels
+    monkeypatch.setattr(Folder, "locate", lambda folder, name: touched.append(name) or locate(folder, name))
+    monkeypatch.setattr(Folder, "labels", lambda folder, *args: listed.append(args[-1]) or labels(folder, *args))
+    land(2, dt.date(2024, 1, 15))
+    assert listed and all("2024-01" in name for name in listed)
+    assert any("version=0" in name for name in touched)
+    assert not any("version=1" in name or "2024-02" in name for name in touched)
+
+
+def test_a_late_row_rewrites_only_a_share_of_its_day(spark, tmp_path, out):
+    instant = {"run_date": DAYS[0], "date": DAYS[0], "hour": "12:00:00"}
+    job = CurrentForecast(spark, out, DayParts(buckets=8))
+    for part, cities in enumerate((200, 1)):
+        rows = [instant | {"row_id": part, "city": str(city)} for city in range(cities)]
+        write_rows(tmp_path / "forecast_history.parquet" / f"{part}.parquet", "forecast_history", rows)
+        job.catch_up(str(tmp_path))
+    assert job.result().count() == 200 and spark.read.parquet(f"{out}/forecasts/version=1").count() < 50
+    with pytest.raises(SchemaMismatch):
+        CurrentForecast(spark, out, DayParts(buckets=4))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 import uuid
 from functools import partial
 from pathlib import Path
@@ -86,6 +87,12 @@ def test_sql_tables_enforce_the_length_of_text(open_table, rows):
     assert_rows(table.read(), [])
 
 
+def test_text_without_a_limit_may_have_any_length(spark, open_table):
+    schema, rows = schemas.columns(city=schemas.TEXT), [("x" * 100_000,), (None,)]
+    open_table(schema).append(spark.createDataFrame(rows, schema))
+    assert_rows(open_table(schema).read(), rows)
+
+
 def test_a_catalog_table_finds_the_batches_at_its_location(spark, out, rows):
     AppendTable(spark, out, SCHEMA).append(rows, "earlier")
     table = CatalogTable(spark, f"forecast_{uuid.uuid4().hex}", SCHEMA, out)
@@ -123,9 +130,11 @@ def test_the_relational_jobs_use_the_configured_database(spark, sample, configur
     url = in_process_database()
     configure({"spark.forecast_lake.jdbc.url": url, "spark.forecast_lake.table": "weather"})
     load_relational_table(spark, sample.path)
-    daily_load_first_country(spark, sample.path)
+    loaded = daily_load_first_country(spark, sample.path)
     expected = [*naive_files.load(sample, "load7"), *naive_payloads.daily_strict(sample, 1, max_city=255)]
-    assert_rows(spark.read.jdbc(url, "weather"), expected)
+    assert_rows(loaded, expected)
+    assert_rows(spark.read.jdbc(url, "weather").drop("hour"), expected)
+    assert JdbcTable(spark, url, "weather", schemas.RELATIONAL_FORECAST)._stored["hour"] == "TIME"
 
 
 def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, out, rows):
@@ -138,6 +147,7 @@ def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, out, rows):
     assert not any(Path(out, "_drafts").iterdir())
     table.replace(table.read().filter("code = 3"))
     assert_rows(table.read(), ROWS[3:])
+    assert_rows(spark.read.parquet(out).select(*SCHEMA.names), ROWS[3:])
 
 
 def test_a_daily_table_rewrites_only_the_named_days(spark, out, rows):
@@ -153,6 +163,12 @@ def test_a_daily_table_rewrites_only_the_named_days(spark, out, rows):
     assert table.superseded() == [f"file:{out}/version={version}/date={TUESDAY}" for version in (0, 5)]
 
 
+def test_a_daily_table_rebuilds_a_missing_index(spark, tmp_path, out, rows):
+    DailyTable(spark, out, SCHEMA, "date").replace_days([MONDAY, TUESDAY], rows)
+    shutil.copytree(out, tmp_path / "restored", ignore=shutil.ignore_patterns("_index"))
+    assert_rows(DailyTable(spark, str(tmp_path / "restored"), SCHEMA, "date").read([MONDAY]), ROWS[:2])
+
+
 def test_of_two_writers_of_one_batch_only_the_first_publishes(spark, out, rows):
     table = AppendTable(spark, out, SCHEMA)
     with pytest.raises(FileExistsError):

@@ -35,7 +35,8 @@ def test_each_complete_run_is_released_once(spark, lake, out):
         deliveries = sum(map(len, branches.values()))
         expected.append((run_id, len(branches), deliveries, complete, arrivals[5] if complete else None, records))
     assert_rows(barrier.stream_branch_barrier(spark, lake.path, out), expected)
-    assert_rows(barrier.BranchBarrier(spark, out).released.read(), [row[:1] for row in expected if row[3]])
+    released = barrier.BranchBarrier(spark, out).released.read()
+    assert_rows(released.select("run_id"), [row[:1] for row in expected if row[3]])
 
 
 def test_listings_get_their_first_answer_within_the_hour(spark, lake):
