@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 
 from forecast_lake import schemas
 from forecast_lake.jobs import JOBS
-from forecast_lake.plans import daily, load
+from forecast_lake.plans import daily, load, retries, scrape, tasks
 from forecast_lake.plans.crawl import Landing, crawl_and_load
 from forecast_lake.session import get_session
 from forecast_lake.sinks.loading import load_records
 from forecast_lake.sinks.tables import publish
 from forecast_lake.sinks.targets import open_target
-from forecast_lake.sources.csv_files import scan_documents, scan_lookup
+from forecast_lake.sources.csv_files import scan_lookup
 from forecast_lake.sources.lake import read_table
 from forecast_lake.sources.services import HttpTransport, Service
 from forecast_lake.streaming import appends, barrier, forecasts, monitors
@@ -34,6 +34,16 @@ VARIANTS = {
     "wide": daily.ALL_COLUMNS,
 }
 LAYOUTS = {layout.name: layout for layout in (load.BASIC_FILES, load.CONTINENT_FILES, load.WIDE_FILES)}
+TASKS = {
+    "scrape": scrape.scrape_city_directory,
+    "extract": tasks.extract_task,
+    "transform": tasks.transform_task,
+    "load": tasks.load_task,
+    "scrape-routed": scrape.scrape_routed_directory,
+    "extract-routed": tasks.extract_routed_task,
+    "merge": tasks.merge_task,
+    "append-history": tasks.append_history_task,
+}
 STREAMS = {
     "responses": appends.ResponseAppender,
     "staged-files": appends.StagedFileLoader,
@@ -77,12 +87,7 @@ def load_day(args: argparse.Namespace) -> None:
 
 def crawl_day(args: argparse.Namespace) -> None:
     """Request one run's pages and forecasts from the two services, land them and load them."""
-    page_service = Service(HttpTransport(args.pages_url), args.page_rate)
-    forecast_service = Service(
-        HttpTransport(args.forecast_url), args.forecast_rate, args.senders, os.environ.get(KEY_VARIABLE)
-    )
-    if not forecast_service.key:
-        raise SystemExit(f"set {KEY_VARIABLE} to the key of the forecast service")
+    page_service, forecast_service = Service(HttpTransport(args.pages_url), args.page_rate), _forecast_service(args)
     spark, variant = get_session(), VARIANTS[args.variant]
     lookups = daily.Lookups(
         args.by_code and scan_lookup(spark, args.by_code, schemas.CONTINENT_BY_CODE),
@@ -98,10 +103,26 @@ def crawl_day(args: argparse.Namespace) -> None:
         raise SystemExit(f"{failure}; its answers have landed, so give a new --run-id to ask again") from failure
 
 
+def retry_requests(args: argparse.Namespace) -> None:
+    """Send a crawl's failed forecast requests again, and save the forecasts that this recovers."""
+    landing = Landing(_forecast_service(args), args.lake)
+    requests = landing.responses(get_session()).read().select("run_id", "city", "run_date", "listings").distinct()
+    retries.work_off_backlog(landing, requests, args.out, args.passes).groupBy("state").count().show()
+
+
+def run_task(args: argparse.Namespace) -> None:
+    """Run one task on the CSV files that the task before it saved."""
+    task = TASKS[args.task]
+    places = {name: getattr(args, name) for name in list(inspect.signature(task).parameters)[1:]}
+    if lacking := [f"--{name}" for name, place in places.items() if place is None]:
+        raise SystemExit(f"{args.task} needs {' and '.join(lacking)}")
+    task(get_session(), **places)
+
+
 def load_files(args: argparse.Namespace) -> None:
     """Load CSV files from a folder in one commit, and quarantine their bad records."""
     spark, layout = get_session(), LAYOUTS[args.layout]
-    records = layout.records(scan_documents(spark, args.files))
+    records = layout.scan(spark, args.files)
     target = open_target(spark, args.out, layout.schema)
     load_records(records, target, f"{args.out}/quarantine", layout.on_error, args.batch)
 
@@ -113,6 +134,12 @@ def follow_stream(args: argparse.Namespace) -> None:
     job_type(spark, args.out, *lookups).start(args.lake, args.every).awaitTermination()
 
 
+def _forecast_service(args: argparse.Namespace) -> Service:
+    if not os.environ.get(KEY_VARIABLE):
+        raise SystemExit(f"set {KEY_VARIABLE} to the key of the forecast service")
+    return Service(HttpTransport(args.forecast_url), args.forecast_rate, args.senders, os.environ[KEY_VARIABLE])
+
+
 def _summarise(rejects: DataFrame) -> None:
     rejects.groupBy("scope", "reason").count().orderBy("scope", "reason").show(truncate=False)
 
@@ -130,17 +157,23 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", run_job)
     day = command("daily", load_day)
     crawl = command("crawl", crawl_day)
+    retry = command("retry", retry_requests)
+    task = command("task", run_task)
     files = command("load", load_files)
     stream = command("stream", follow_stream)
 
-    for each in (run, day, crawl, stream):
-        each.add_argument("--lake", required=True, help="folder of the landed tables")
-    for each in (run, day, crawl, files, stream):
+    for each in (run, day, crawl, retry, task, stream):
+        each.add_argument("--lake", required=each is not task, help="folder of the landed tables")
+    for each in (run, day, crawl, retry, task, files, stream):
         each.add_argument("--out", required=each is not run, help="folder for what the command writes")
     for each in (day, crawl):
         today = dt.datetime.now(dt.timezone.utc).date()
         each.add_argument("--variant", choices=VARIANTS, default="wide")
         each.add_argument("--day", type=dt.date.fromisoformat, default=today, help="default: today, in UTC")
+    for each in (crawl, retry):
+        each.add_argument("--forecast-url", required=True, help="base URL of the forecast service")
+        each.add_argument("--forecast-rate", type=float, default=1, help="forecast requests per second")
+        each.add_argument("--senders", type=int, default=6, help="tasks that share the forecast rate")
 
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--save", help="folder of a table to replace with the result")
@@ -149,14 +182,16 @@ def _parser() -> argparse.ArgumentParser:
     day.add_argument("--fail-fast", action="store_true", help="load nothing if any run failed")
 
     crawl.add_argument("--pages-url", required=True, help="base URL of the page service")
-    crawl.add_argument("--forecast-url", required=True, help="base URL of the forecast service")
     crawl.add_argument("--page-rate", type=float, default=0.5, help="page requests per second")
-    crawl.add_argument("--forecast-rate", type=float, default=1, help="forecast requests per second")
-    crawl.add_argument("--senders", type=int, default=6, help="tasks that share the forecast rate")
     crawl.add_argument("--by-code", help="CSV file with the columns cca2 and continent")
     crawl.add_argument("--by-name", help="CSV file with the columns country and continent")
     crawl.add_argument("--run-id", type=int, help="default: the day as yyyymmdd; a new id asks again")
 
+    retry.add_argument("--passes", type=int, default=retries.PASSES, help="how often a request may be sent again")
+
+    task.add_argument("task", choices=TASKS)
+    task.add_argument("--source", help="the --out of the task before")
+
     files.add_argument("layout", choices=LAYOUTS)
     files.add_argument("files", help="a CSV file, folder or glob")
     files.add_argument("--batch", help="a name under which the load happens at most once")

@@ -30,8 +30,7 @@ def city_page_url(slug: Column | str) -> Column:
     return F.concat(F.lit(CITY_PAGE_PATH), slug)
 
 
-def forecast_url(city: Column | str, entries: int) -> Column:
+def forecast_url(city: Column | str, entries: Column | int) -> Column:
     """The request for a city's next ``entries`` forecasts, in metric units."""
-    return F.concat(
-        F.lit(f"{FORECAST_PATH}?q="), encode_query_value(city), F.lit(f"&cnt={entries}&units=metric")
-    )
+    options = F.format_string("&cnt=%d&units=metric", F.lit(entries))
+    return F.concat(F.lit(f"{FORECAST_PATH}?q="), encode_query_value(city), options)

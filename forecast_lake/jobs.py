@@ -7,7 +7,20 @@ takes ``out``, the folder that keeps them; without it they go to a new folder in
 from __future__ import annotations
 
 from forecast_lake.models import climates, corrections, gusts
-from forecast_lake.plans import crawl, daily, deliveries, dimensions, extract, load, recovery, scrape, transform, upkeep
+from forecast_lake.plans import (
+    crawl,
+    daily,
+    deliveries,
+    dimensions,
+    extract,
+    load,
+    recovery,
+    retries,
+    scrape,
+    tasks,
+    transform,
+    upkeep,
+)
 from forecast_lake.reports import places, profiles, requests, runs, series, sketches, summaries
 from forecast_lake.streaming import appends, barrier, forecasts, monitors
 
@@ -24,6 +37,9 @@ JOBS = {
         crawl.live_daily_crawl,
         crawl.fetch_and_land,
         crawl.request_plan,
+        retries.resend_failed_requests,
+        tasks.chain_tasks_by_files,
+        tasks.extend_history,
         scrape.scrape_city_directory,
         scrape.scrape_routed_directory,
         scrape.country_index_rows,

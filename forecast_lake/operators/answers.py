@@ -1,7 +1,7 @@
 """Match listed cities with the forecast responses of their run.
 
 The service answers by name alone, so namesakes and repeated listings share one response and each
-repeat its rows. Listings are counted per name first: a response is then joined and parsed once,
+repeat its rows. Listings are counted per name first: a response is then parsed and joined once,
 and its rows are multiplied only at the very end.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecast_lake.operators.joins import never_broadcast
+from forecast_lake.operators.joins import keep_keys_of, never_broadcast
 from forecast_lake.operators.partitions import spread_if_small
 from forecast_lake.operators.payload_shapes import Shape
 from forecast_lake.operators.payloads import is_accepted, validate_responses
@@ -20,12 +20,17 @@ from forecast_lake.operators.rows import latest_per, repeat_rows
 REQUEST_KEY = ["run_id", "city"]
 
 
+def parse_responses(responses: DataFrame, shape: Shape) -> DataFrame:
+    """Validate responses where they are read, and drop their bodies, which are ten times what is kept of them."""
+    return validate_responses(spread_if_small(responses), shape).drop("body")
+
+
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each ``response_id`` once, ready to be parsed.
+    """Each ``response_id`` once.
 
     Copies are dropped on both sides of the shuffle, so a much-copied response burdens no task.
     """
-    return spread_if_small(responses.dropDuplicates(["response_id"]))
+    return responses.dropDuplicates(["response_id"])
 
 
 def count_listings(cities: DataFrame, *extra_keys: str) -> DataFrame:
@@ -39,11 +44,9 @@ def answer_requests(requests: DataFrame, responses: DataFrame, shape: Shape) ->
 
     A request without any response has the verdict ``absent``.
     """
-    attempts = responses.select(*REQUEST_KEY, "response_id", "status", "body")
+    attempts = parse_responses(responses.select(*REQUEST_KEY, "response_id", "status", "body"), shape)
     last_attempts = never_broadcast(latest_per(attempts, REQUEST_KEY, ["response_id"]))
-    answered = spread_if_small(requests.join(last_attempts, REQUEST_KEY, "left"))
-    verdict = F.when(F.col("response_id").isNull(), "absent").otherwise(F.col("verdict"))
-    return validate_responses(answered, shape).withColumn("verdict", verdict).drop("body")
+    return requests.join(last_attempts, REQUEST_KEY, "left").fillna({"verdict": "absent"})
 
 
 def once_per_listing(answers: DataFrame) -> DataFrame:
@@ -54,3 +57,25 @@ def once_per_listing(answers: DataFrame) -> DataFrame:
 def response_rejects(validated: DataFrame) -> DataFrame:
     """The responses that give no rows, with their verdict as the reason."""
     return as_rejects(validated.filter(~is_accepted()), "response", "city", "response_id", "verdict")
+
+
+def retry_reason(status: str) -> Column:
+    """Why an attempt with this status is worth repeating: ``transport``, ``throttled`` or ``server``; else null."""
+    return F.expr(
+        f"""CASE WHEN {status} IS NULL THEN 'transport'
+                 WHEN {status} = 429 THEN 'throttled'
+                 WHEN {status} >= 500 THEN 'server' END"""
+    )
+
+
+def worth_resending(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The requests that were ``never`` made or whose last attempt has a :func:`retry_reason`, as ``reason``.
+
+    Only runs that have any response are considered. The number of ``attempts`` is added, and the last
+    one's status, time and number of entries asked for.
+    """
+    lasts = (F.max_by(name, "response_id").alias(f"last_{name}") for name in ("status", "fetched_at", "cnt"))
+    attempts = responses.groupBy(*REQUEST_KEY).agg(F.count_distinct("response_id").alias("attempts"), *lasts)
+    reason = F.when(F.col("attempts") == 0, "never").otherwise(retry_reason("last_status"))
+    tried = keep_keys_of(requests, responses, "run_id").join(attempts, REQUEST_KEY, "left").fillna({"attempts": 0})
+    return tried.withColumn("reason", reason).dropna(subset="reason")

@@ -36,14 +36,16 @@ def prune_unwanted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     """Drop rows that cannot match ``wanted`` at the scan, ahead of an exact join on ``keys``.
 
     The range of the first key lets Parquet skip whole files. The keys' 8-byte hashes are broadcast
-    too, but only up to ``MAX_BROADCAST_KEYS`` of them; beyond that the join does the rest.
+    too, but only up to ``MAX_BROADCAST_KEYS`` distinct ones; beyond that the join does the rest.
     """
     count, low, high = wanted.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
     rows = rows.filter(F.col(keys[0]).between(low, high))
+    hashes = wanted.select(F.xxhash64(*keys).alias("wanted_hash"))
     if count > MAX_BROADCAST_KEYS:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
+        hashes = hashes.distinct()
+        if hashes.count() > MAX_BROADCAST_KEYS:
+            return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
 
 
 def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:

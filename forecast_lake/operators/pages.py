@@ -18,6 +18,8 @@ from forecast_lake.operators.rows import computed_once, latest_per
 # The class of the table that holds the countries on the index page.
 INDEX_TABLE_CLASS = "wpr-table"
 
+PAGE_KEY = ["run_id", "slug"]
+
 # Problems that fail any run, and those that also fail a strict one.
 INDEX_PROBLEMS = ("index_status", "index_broken")
 STRICT_PROBLEMS = ("page_transport", "page_broken")
@@ -58,8 +60,7 @@ def keep_countries(index: DataFrame, limit: Column | int | None = None) -> DataF
 def parse_city_pages(city_pages: DataFrame) -> DataFrame:
     """Replace each page's body by its ``cities`` and its ``problem``; a page with a problem has none."""
     problem = F.expr(
-        """CASE WHEN page_id IS NULL THEN 'page_absent'
-                WHEN status IS NULL THEN 'page_transport'
+        """CASE WHEN status IS NULL THEN 'page_transport'
                 WHEN status != 200 THEN 'page_status'
                 WHEN cells IS NULL OR exists(cells, c -> c.th IS NULL OR c.td IS NULL) THEN 'page_broken'
            END"""
@@ -83,15 +84,13 @@ def explode_cities(pages: DataFrame, position: str = "pos") -> DataFrame:
 def visit_countries(countries: DataFrame, city_pages: DataFrame) -> DataFrame:
     """Add to each kept country the ``cities`` and ``problem`` of the last attempt at its page.
 
-    Pages are parsed after the join, so superseded attempts and unlisted countries cost no parsing.
+    Each page is parsed once, where it is read, however many index rows name it. Only its cities are shuffled.
     """
-    attempts = city_pages.select("run_id", "slug", "page_id", "status", "body")
-    last_attempts = never_broadcast(latest_per(attempts, ["run_id", "slug"], ["page_id"]))
-    joined = countries.withColumnRenamed("problem", "index_problem").join(
-        last_attempts, ["run_id", "slug"], "left"
-    )
-    problem = F.when(F.col("slug").isNull(), F.col("index_problem")).otherwise(F.col("problem"))
-    return parse_city_pages(joined).withColumn("problem", problem).drop("index_problem", "status")
+    attempts = parse_city_pages(city_pages.select("run_id", "slug", "page_id", "status", "body")).drop("status")
+    last_attempts = never_broadcast(latest_per(attempts, PAGE_KEY, ["page_id"]))
+    joined = countries.withColumnRenamed("problem", "index_problem").join(last_attempts, PAGE_KEY, "left")
+    problem = "CASE WHEN slug IS NULL THEN index_problem WHEN page_id IS NULL THEN 'page_absent' ELSE problem END"
+    return joined.withColumn("problem", F.expr(problem)).drop("index_problem")
 
 
 def first_failure(strict: bool) -> Column:

@@ -6,6 +6,8 @@ divide a row. These operators add a shuffle only where one of the two would leav
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 
 from forecast_lake.operators.sizes import source_bytes
@@ -21,9 +23,17 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks and tasks > 1 else rows
 
 
-def spread_pieces(pieces: DataFrame, *keys: Column | str) -> DataFrame:
-    """Share the exploded pieces of large rows among tasks, so that one huge row burdens none of them."""
-    return spread_if_small(pieces) if _tasks_for_small_input(pieces) else pieces.repartition(*keys)
+def explode_evenly(
+    rows: DataFrame, explode: Callable[[DataFrame], DataFrame], oversized: Column, *keys: Column | str
+) -> DataFrame:
+    """``explode(rows)``, with the pieces of ``oversized`` rows shared among tasks by their ``keys``.
+
+    The pieces of all other rows are not shuffled, at the price of a second scan of ``rows``.
+    """
+    if _tasks_for_small_input(rows):
+        return spread_if_small(explode(rows))
+    ordinary = explode(rows.filter(~oversized.eqNullSafe(True)))
+    return ordinary.unionByName(explode(rows.filter(oversized)).repartition(*keys))
 
 
 def _tasks_for_small_input(rows: DataFrame) -> int | None:

@@ -23,11 +23,12 @@ from forecast_lake.functions.casts import matches, strict_cast
 from forecast_lake.functions.csv_text import first_record, split_fields, split_records
 from forecast_lake.functions.text import empty_as_null
 from forecast_lake.operators.joins import broadcast_if_small
-from forecast_lake.operators.partitions import spread_pieces
+from forecast_lake.operators.partitions import explode_evenly
 from forecast_lake.operators.rows import computed_once
 from forecast_lake.schemas import TEXT, max_length
 
 _RECORDS_PER_PIECE = 1000
+OVERSIZED_BYTES = 4 * 1024 * 1024
 
 
 class OnError(Enum):
@@ -49,10 +50,14 @@ def lacking_columns(names: Sequence[str], header: Column | str) -> Column:
 
 def explode_records(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by a row per record, with ``record_no`` and ``fields``."""
-    after_header = F.slice(split_records("content"), 2, 2**31 - 2)
-    records = files.select("*", F.posexplode_outer(after_header).alias("record_no", "record")).drop("content")
+
+    def cut(files: DataFrame) -> DataFrame:
+        after_header = F.slice(split_records("content"), 2, 2**31 - 2)
+        return files.select("*", F.posexplode_outer(after_header).alias("record_no", "record")).drop("content")
+
     # Finding the records is a small part of the work. The rest is shared, however large one file is.
-    records = spread_pieces(records, "file_id", F.expr(f"record_no DIV {_RECORDS_PER_PIECE}"))
+    oversized = F.octet_length("content") > OVERSIZED_BYTES
+    records = explode_evenly(files, cut, oversized, "file_id", F.expr(f"record_no DIV {_RECORDS_PER_PIECE}"))
     fields = F.transform(split_fields("record"), empty_as_null).alias("fields")
     return records.select("*", computed_once(fields)).withColumn("record_no", F.expr("record_no + 1L")).drop("record")
 

@@ -29,15 +29,15 @@ REPLAYS_PER_SECOND = 50_000
 
 
 class _RequestKind(NamedTuple):
-    """Where answers land, the columns that identify a request, and the one that orders its attempts."""
+    """Where answers land, the columns that identify a request, and the id that orders its attempts, if any."""
 
     table: str
     schema: StructType
     keys: list[str]
-    attempt: str
+    attempt: str | None
 
 
-_INDEX = _RequestKind("index_pages", schemas.INDEX_PAGES, ["run_id"], "fetched_at")
+_INDEX = _RequestKind("index_pages", schemas.INDEX_PAGES, ["run_id"], None)
 _CITY_PAGE = _RequestKind("city_pages", schemas.CITY_PAGES, ["run_id", "slug"], "page_id")
 _FORECAST = _RequestKind(
     "forecast_responses",
@@ -66,27 +66,43 @@ class Landing:
     def city_pages(self, countries: DataFrame, recorded: DataFrame | None = None) -> DataFrame:
         """Land the page of each run's distinct slugs, and return all landed pages."""
         slugs = materialize(countries.select("run_id", "run_date", "slug").distinct(), "slugs").dropna(subset="slug")
-        requests = slugs.withColumns({"url": city_page_url("slug"), "page_id": F.xxhash64("run_id", "slug")})
+        requests = slugs.withColumn("url", city_page_url("slug"))
         return self._land(_CITY_PAGE, requests, recorded)
 
     def forecasts(self, cities: DataFrame, entries: int, recorded: DataFrame | None = None) -> DataFrame:
         """Land a forecast per run and name, with its number of ``listings``, and return all landed ones."""
         self.service.require_key()
-        requests = (
-            cities.filter(F.col("city").isNotNull())
-            .groupBy(*REQUEST_KEY)
-            .agg(F.min("run_date").alias("run_date"), F.count("*").alias("listings"))
-            .withColumn("url", forecast_url("city", entries))
-            .withColumns({"cnt": F.lit(entries), "response_id": F.xxhash64(*REQUEST_KEY)})
-        )
+        requests = forecast_requests(cities).withColumns({"url": forecast_url("city", entries), "cnt": F.lit(entries)})
         return self._land(_FORECAST, requests, recorded)
 
-    def _land(self, kind: _RequestKind, requests: DataFrame, recorded: DataFrame | None) -> DataFrame:
+    def forecasts_again(self, requests: DataFrame, from_id: int, recorded: DataFrame | None = None) -> DataFrame:
+        """Land another attempt, for ``cnt`` entries, at each request that has none from the id ``from_id`` on."""
+        self.service.require_key()
+        return self._land(_FORECAST, requests.withColumn("url", forecast_url("city", F.col("cnt"))), recorded, from_id)
+
+    def responses(self, spark: SparkSession) -> AppendTable:
+        """The table in which forecasts land."""
+        return self._table(spark, _FORECAST)
+
+    def _table(self, spark: SparkSession, kind: _RequestKind) -> AppendTable:
+        return AppendTable(spark, f"{self.folder}/{kind.table}.parquet", kind.schema)
+
+    def _land(
+        self, kind: _RequestKind, requests: DataFrame, recorded: DataFrame | None, again_from: int | None = None
+    ) -> DataFrame:
         if recorded is not None:
-            answer = F.struct("status", "body", "error")
-            recorded = recorded.groupBy(*kind.keys).agg(F.max_by(answer, kind.attempt).alias("recorded"))
-        table = AppendTable(requests.sparkSession, f"{self.folder}/{kind.table}.parquet", kind.schema)
-        return land_responses(requests, self.service, table, kind.keys, recorded)
+            last = F.max_by(F.struct("status", "body", "error"), kind.attempt or "fetched_at")
+            recorded = recorded.groupBy(*kind.keys).agg(last.alias("recorded"))
+        table = self._table(requests.sparkSession, kind)
+        return land_responses(
+            requests, self.service, table, kind.keys, recorded, id_column=kind.attempt, again_from=again_from
+        )
+
+
+def forecast_requests(cities: DataFrame) -> DataFrame:
+    """One row per run and name of a city list, with its ``run_date`` and the number of ``listings`` behind it."""
+    named = cities.filter(F.col("city").isNotNull())
+    return named.groupBy(*REQUEST_KEY).agg(F.min("run_date").alias("run_date"), F.count("*").alias("listings"))
 
 
 def crawl_and_load(

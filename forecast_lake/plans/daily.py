@@ -38,13 +38,13 @@ from forecast_lake.operators.payloads import date_as_text, is_accepted, narrow_r
 from forecast_lake.operators.records import OnError
 from forecast_lake.operators.rejects import as_rejects
 from forecast_lake.operators.rows import union_by_name
-from forecast_lake.plans.steps import Steps
+from forecast_lake.plans.steps import Steps, log_step
 from forecast_lake.sinks.loading import load_clean_records
 from forecast_lake.sinks.tables import Target, batch_name
 from forecast_lake.sinks.targets import open_sql_table, open_target
 from forecast_lake.sources.csv_files import scan_records
 from forecast_lake.sources.lake import read_table
-from forecast_lake.workspace import new_folder
+from forecast_lake.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -130,10 +130,6 @@ class RunFailed(RuntimeError):
     """A run failed, and the job was told not to go on without it."""
 
 
-def _log_step(step: str) -> None:
-    log.info("finished step %s", step)
-
-
 class DailyLoad:
     """Loads one batch of runs into the variant's table, ``target``, in a single commit.
 
@@ -150,7 +146,7 @@ class DailyLoad:
         out: str,
         lookups: Lookups = Lookups(),
         batch: str | None = None,
-        on_step: Callable[[str], None] = _log_step,
+        on_step: Callable[[str], None] = log_step,
     ):
         if (variant.has_continent and lookups.by_code is None) or (variant.wide and lookups.by_name is None):
             raise ValueError("a continent lookup that this variant needs is missing")
@@ -204,7 +200,10 @@ class DailyLoad:
     def _visits(self, index_pages: DataFrame, city_pages: DataFrame) -> DataFrame:
         def build() -> DataFrame:
             countries = pages.keep_countries(pages.parse_index(index_pages), self.variant.countries)
-            return pages.visit_countries(countries, city_pages)
+            if self.variant.countries is None:
+                return pages.visit_countries(countries, city_pages)
+            countries = materialize(countries, "countries")
+            return pages.visit_countries(countries, prune_unwanted(city_pages, countries, pages.PAGE_KEY))
 
         return self.steps.once("pages", build).read()
 

@@ -6,15 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecast_lake.operators.answers import (
+    REQUEST_KEY,
     answer_requests,
     count_listings,
     distinct_responses,
     once_per_listing,
+    parse_responses,
     response_rejects,
 )
 from forecast_lake.operators.continents import join_continent_by_name, route_by_continent
-from forecast_lake.operators.payload_shapes import LENIENT_WIDE, NARROW, WIDE
-from forecast_lake.operators.payloads import date_as_text, is_answered, narrow_rows, validate_responses, wide_rows
+from forecast_lake.operators.joins import prune_unwanted
+from forecast_lake.operators.partitions import spread_if_small
+from forecast_lake.operators.payload_shapes import LENIENT_WIDE, NARROW, WIDE, Shape
+from forecast_lake.operators.payloads import (
+    date_as_text,
+    is_accepted,
+    is_answered,
+    narrow_rows,
+    validate_responses,
+    wide_rows,
+)
 from forecast_lake.schemas import BASIC_FORECAST, WIDE_FORECAST
 from forecast_lake.sinks.tables import publish, write_csv
 from forecast_lake.sources.lake import read_table
@@ -23,8 +34,9 @@ from forecast_lake.workspace import materialize, new_folder
 NARROW_COLUMNS = [*BASIC_FORECAST.names, "latitude", "longitude", "country"]
 
 
-def _answered_once(spark: SparkSession, lake: str) -> DataFrame:
-    return distinct_responses(read_table(spark, lake, "forecast_responses").filter(is_answered()))
+def _accepted_once(spark: SparkSession, lake: str, shape: Shape) -> DataFrame:
+    answered = read_table(spark, lake, "forecast_responses").filter(is_answered())
+    return distinct_responses(parse_responses(answered, shape).filter(is_accepted()))
 
 
 def flatten_narrow(spark: SparkSession, lake: str) -> DataFrame:
@@ -33,7 +45,7 @@ def flatten_narrow(spark: SparkSession, lake: str) -> DataFrame:
     One row per ``response_id`` and entry ``pos``. Every attempt counts, its copies once. ``city`` is the
     requested name and ``country`` the code that the service answered with.
     """
-    rows = narrow_rows(validate_responses(_answered_once(spark, lake), NARROW))
+    rows = narrow_rows(_accepted_once(spark, lake, NARROW))
     return rows.select("response_id", "pos", *NARROW_COLUMNS)
 
 
@@ -43,7 +55,7 @@ def flatten_wide(spark: SparkSession, lake: str) -> DataFrame:
     One row per ``response_id`` and entry ``pos``. ``continent`` is that of the first lookup line for the
     payload's country code, or ``unknown``.
     """
-    validated = validate_responses(_answered_once(spark, lake), WIDE)
+    validated = _accepted_once(spark, lake, WIDE)
     rows = date_as_text(wide_rows(validated, read_table(spark, lake, "continent_by_code")))
     return rows.select("response_id", "pos", *WIDE_FORECAST.names)
 
@@ -54,7 +66,7 @@ def salvage_wide_rejects(spark: SparkSession, lake: str) -> DataFrame:
     Returns all their entries in the wide columns. ``patched`` marks those in which a null stands in for an
     absent gust, visibility or pressure level.
     """
-    validated = validate_responses(_answered_once(spark, lake), LENIENT_WIDE)
+    validated = _accepted_once(spark, lake, LENIENT_WIDE)
     salvaged = validated.filter(F.array_contains("entries.patched", True))
     rows = date_as_text(wide_rows(salvaged, read_table(spark, lake, "continent_by_code")))
     return rows.select("response_id", "pos", *WIDE_FORECAST.names, "patched")
@@ -69,7 +81,7 @@ def payload_validation(spark: SparkSession, lake: str, out: str | None = None) -
     out = out or new_folder(spark, "validation")
     responses = read_table(spark, lake, "forecast_responses")
     source = ["response_id", "run_id", "city", "status"]
-    wide = validate_responses(distinct_responses(responses), WIDE).selectExpr(
+    wide = validate_responses(spread_if_small(responses), WIDE).selectExpr(
         *source,
         "IF(verdict = 'ok', NULL, body) AS body",
         "struct('wide' AS shape, verdict, coalesce(array_size(entries), 0) AS entries) AS wide",
@@ -79,18 +91,37 @@ def payload_validation(spark: SparkSession, lake: str, out: str | None = None) -
         'narrow' AS shape,
         IF(wide.verdict = 'ok', 'ok', verdict) AS verdict,
         coalesce(array_size(entries), least(wide.entries, {NARROW.horizon})) AS entries) AS narrow"""
-    both = materialize(validate_responses(wide, NARROW).selectExpr(*source, narrow, "wide", "body"), "verdicts")
+    both = validate_responses(wide, NARROW).selectExpr(*source, narrow, "wide", "body")
+    both = materialize(distinct_responses(both), "verdicts")
     verdicts = both.selectExpr(*source, "inline(array(narrow, wide))", "body")
     publish(verdicts.filter(F.col("verdict") != "ok").drop("entries"), f"{out}/quarantine")
     return verdicts.select("response_id", "shape", "verdict", "entries")
 
 
-def answer_routed_listings(spark: SparkSession, lake: str) -> DataFrame:
-    """The saved city lists' requests per routing continent, with responses validated by the wide rules."""
+def routed_listings(spark: SparkSession, lake: str) -> DataFrame:
+    """The rows of the saved city lists, once per ``route_continent`` of their country."""
     listings = read_table(spark, lake, "city_listings")
-    routed = route_by_continent(join_continent_by_name(listings, read_table(spark, lake, "continent_by_name")))
-    responses = read_table(spark, lake, "forecast_responses")
-    return answer_requests(count_listings(routed, "route_continent"), responses, WIDE)
+    return route_by_continent(join_continent_by_name(listings, read_table(spark, lake, "continent_by_name")))
+
+
+def answer_listings(cities: DataFrame, lake: str, shape: Shape, *extra_keys: str) -> DataFrame:
+    """The requests that ``cities`` stand for, with the lake's responses. Those to other requests are not parsed."""
+    responses = prune_unwanted(read_table(cities.sparkSession, lake, "forecast_responses"), cities, REQUEST_KEY)
+    return answer_requests(count_listings(cities, *extra_keys), responses, shape)
+
+
+def extract_narrow(cities: DataFrame, lake: str, out: str) -> DataFrame:
+    """Replace the CSV files ``<out>/forecasts`` with five forecasts per row of a city list, and read them back."""
+    rows = narrow_rows(_accepted_per_listing(answer_listings(cities, lake, NARROW), out))
+    return write_csv(rows.select("run_id", *NARROW_COLUMNS), f"{out}/forecasts")
+
+
+def extract_wide(routed: DataFrame, lake: str, out: str) -> DataFrame:
+    """As :func:`extract_narrow` for the 28 columns, with a folder per ``route_continent`` of the list."""
+    by_code = read_table(routed.sparkSession, lake, "continent_by_code")
+    accepted = _accepted_per_listing(answer_listings(routed, lake, WIDE, "route_continent"), out)
+    rows = date_as_text(wide_rows(accepted, by_code)).select("run_id", "route_continent", *WIDE_FORECAST.names)
+    return write_csv(rows, f"{out}/forecasts", partition_by="route_continent")
 
 
 def _accepted_per_listing(answers: DataFrame, out: str) -> DataFrame:
@@ -105,11 +136,7 @@ def extract_city_forecasts(spark: SparkSession, lake: str, out: str | None = Non
     Each listing takes its run's last response for its name, so namesakes repeat the same rows. Responses that
     give no rows go to ``<out>/rejects``. Returns the rows as read back.
     """
-    out = out or new_folder(spark, "extract")
-    requests = count_listings(read_table(spark, lake, "city_listings"))
-    answers = answer_requests(requests, read_table(spark, lake, "forecast_responses"), NARROW)
-    rows = narrow_rows(_accepted_per_listing(answers, out))
-    return write_csv(rows.select("run_id", *NARROW_COLUMNS), f"{out}/forecasts")
+    return extract_narrow(read_table(spark, lake, "city_listings"), lake, out or new_folder(spark, "extract"))
 
 
 def extract_by_continent(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
@@ -118,8 +145,4 @@ def extract_by_continent(spark: SparkSession, lake: str, out: str | None = None)
     A listing is extracted once per route and dropped without one. ``route_continent`` comes from the country's
     name and ``continent`` from the payload's code. Returns the rows as read back.
     """
-    out = out or new_folder(spark, "extract")
-    by_code = read_table(spark, lake, "continent_by_code")
-    rows = date_as_text(wide_rows(_accepted_per_listing(answer_routed_listings(spark, lake), out), by_code))
-    routed = rows.select("run_id", "route_continent", *WIDE_FORECAST.names)
-    return write_csv(routed, f"{out}/forecasts", partition_by="route_continent")
+    return extract_wide(routed_listings(spark, lake), lake, out or new_folder(spark, "extract"))

@@ -26,6 +26,7 @@ from forecast_lake.operators.rows import default_missing_column, union_by_name
 from forecast_lake.sinks.loading import load_records
 from forecast_lake.sinks.tables import publish
 from forecast_lake.sinks.targets import open_sql_table, open_target
+from forecast_lake.sources.csv_files import MAX_DOCUMENT_BYTES, scan_documents
 from forecast_lake.sources.lake import read_staged
 from forecast_lake.workspace import cached, new_folder
 
@@ -48,6 +49,11 @@ class Layout:
         bind = bind_by_name if self.by_name else bind_by_position
         return check_records(bind(files, self.schema.names), self.schema, self.patterns)
 
+    def scan(self, spark: SparkSession, paths: str | list[str], max_bytes: int = MAX_DOCUMENT_BYTES) -> DataFrame:
+        """The typed and checked records of files on storage, which may be of any size."""
+        records = self.records(scan_documents(spark, paths, max_bytes))
+        return records.withColumn("record_no", F.expr("records_before + record_no")).drop("records_before")
+
 
 BASIC_FILES = Layout(
     "load7", schemas.RELATIONAL_FORECAST, OnError.SKIP_FILE, by_name=True, patterns={"hour": TIME_OF_DAY}

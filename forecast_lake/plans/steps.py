@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from forecast_lake.formats import PARQUET, FileFormat
 from forecast_lake.sinks.tables import SnapshotTable
 
+log = logging.getLogger(__name__)
+
+
+def log_step(step: str) -> None:
+    """The default listener for finished steps."""
+    log.info("finished step %s", step)
+
 
 class Steps:
     """One snapshot table per step, under ``folder``.
@@ -17,7 +25,7 @@ class Steps:
     output that was half written when the job stopped is never seen.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, on_step: Callable[[str], None]):
+    def __init__(self, spark: SparkSession, folder: str, on_step: Callable[[str], None] = log_step):
         self.spark = spark
         self.folder = folder
         self.on_step = on_step

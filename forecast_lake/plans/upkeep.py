@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from forecast_lake import schemas
 from forecast_lake.functions import weather
-from forecast_lake.operators.answers import distinct_responses, response_rejects
+from forecast_lake.operators.answers import distinct_responses, parse_responses, response_rejects
 from forecast_lake.operators.continents import tag_first_continent
 from forecast_lake.operators.history import INSTANT_KEY, current_rows
 from forecast_lake.operators.payload_shapes import WIDE
-from forecast_lake.operators.payloads import validate_responses, wide_rows
+from forecast_lake.operators.payloads import wide_rows
 from forecast_lake.operators.rows import distinct_days
 from forecast_lake.sinks.tables import DailyTable, publish, write_csv
 from forecast_lake.sources.lake import read_table
@@ -56,8 +56,8 @@ def upsert_current_forecast(spark: SparkSession, lake: str, out: str | None = No
         stored = current_rows(history, *schemas.WIDE_VALUES.names).withColumn("action", F.lit("kept"))
         table.replace_days(distinct_days(history, "date"), stored)
 
-    responses = distinct_responses(read_table(spark, lake, "forecast_responses").drop("cnt", "fetched_at", "error"))
-    validated = materialize(validate_responses(responses, WIDE).drop("body"), "answers")
+    responses = read_table(spark, lake, "forecast_responses").drop("cnt", "fetched_at", "error")
+    validated = materialize(distinct_responses(parse_responses(responses, WIDE)), "answers")
     publish(response_rejects(validated), f"{out}/rejects")
     merge_forecasts(table, wide_rows(validated, by_code))
     return table.read()
@@ -135,5 +135,7 @@ def export_by_continent(spark: SparkSession, lake: str, out: str | None = None)
     """
     out = out or new_folder(spark, "export")
     rows = read_table(spark, lake, "forecast_history").select("row_id", *schemas.STORED_FORECAST.names)
-    filed = rows.withColumn("continent_folder", F.url_encode("continent"))
+    # Spark would file an empty name with the nulls. No encoded name holds a bracket.
+    folder = F.when(F.col("continent") == "", "(empty)").otherwise(F.url_encode("continent"))
+    filed = rows.withColumn("continent_folder", folder)
     return write_csv(filed, f"{out}/forecasts", "continent_folder").drop("continent_folder")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecast_lake.functions.json_paths import census_batches
-from forecast_lake.operators.answers import REQUEST_KEY, count_listings, distinct_responses
-from forecast_lake.operators.joins import keep_keys_of
+from forecast_lake.operators.answers import REQUEST_KEY, count_listings, distinct_responses, worth_resending
+from forecast_lake.operators.partitions import spread_if_small
 from forecast_lake.operators.payloads import is_answered
 from forecast_lake.operators.rows import union_by_name
 from forecast_lake.operators.timelines import trailing_counts
@@ -21,22 +21,9 @@ def retry_backlog(spark: SparkSession, lake: str) -> DataFrame:
 
     Only the last attempt decides, and only runs that got as far as requesting forecasts are considered.
     """
-    responses = read_table(spark, lake, "forecast_responses")
-    attempts = responses.groupBy(*REQUEST_KEY).agg(
-        F.count_distinct("response_id").alias("attempts"),
-        F.max_by("status", "response_id").alias("last_status"),
-        F.max_by("fetched_at", "response_id").alias("last_fetched_at"),
-    )
-    requests = count_listings(keep_keys_of(read_table(spark, lake, "city_listings"), responses, "run_id"))
-    reason = """CASE WHEN attempts IS NULL THEN 'never'
-                     WHEN last_status IS NULL THEN 'transport'
-                     WHEN last_status = 429 THEN 'throttled'
-                     WHEN last_status >= 500 THEN 'server' END AS reason"""
-    return (
-        requests.join(attempts, REQUEST_KEY, "left")
-        .selectExpr(*REQUEST_KEY, reason, "coalesce(attempts, 0) AS attempts", "last_status", "last_fetched_at")
-        .filter(F.col("reason").isNotNull())
-    )
+    requests = count_listings(read_table(spark, lake, "city_listings"))
+    backlog = worth_resending(requests, read_table(spark, lake, "forecast_responses"))
+    return backlog.select(*REQUEST_KEY, "reason", "attempts", "last_status", "last_fetched_at")
 
 
 def request_rate_audit(spark: SparkSession, lake: str) -> DataFrame:
@@ -79,7 +66,7 @@ def payload_key_census(spark: SparkSession, lake: str) -> DataFrame:
     that have at least one.
     """
     answered = read_table(spark, lake, "forecast_responses").filter(is_answered() & F.col("body").isNotNull())
-    bodies = distinct_responses(answered).select("run_date", "body")
+    bodies = spread_if_small(distinct_responses(answered).select("run_date", "body"))
     partial_counts = bodies.mapInArrow(
         census_batches, "run_date date, path string, json_type string, occurrences bigint, responses bigint"
     )

@@ -13,7 +13,7 @@ from forecast_lake.operators.joins import broadcast_if_small, keep_keys_of
 from forecast_lake.operators.payload_shapes import NARROW, WIDE
 from forecast_lake.operators.payloads import is_accepted
 from forecast_lake.plans.daily import FIRST_COUNTRY, THIRTY_COUNTRIES, WITH_CONTINENT
-from forecast_lake.plans.extract import answer_routed_listings
+from forecast_lake.plans.extract import answer_listings, routed_listings
 from forecast_lake.plans.scrape import visit_all_countries
 from forecast_lake.sources.lake import read_table
 
@@ -125,7 +125,7 @@ def continent_conflicts(spark: SparkSession, lake: str) -> DataFrame:
     """
     # Rows are counted from the lengths of the lists, without ever being produced.
     accepted = (
-        answer_routed_listings(spark, lake)
+        answer_listings(routed_listings(spark, lake), lake, WIDE, "route_continent")
         .filter(is_accepted())
         .selectExpr(*REQUEST_KEY, "route_continent", "place.country", "listings * size(entries) AS forecast_rows")
     )

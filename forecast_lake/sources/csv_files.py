@@ -8,7 +8,13 @@ from pyspark.sql.types import StructType
 
 from forecast_lake.formats import CSV
 from forecast_lake.functions.csv_text import split_fields
+from forecast_lake.operators.joins import split_join
+from forecast_lake.operators.numbering import sum_before
 from forecast_lake.schemas import TEXT, columns, concat
+from forecast_lake.workspace import materialize
+
+MAX_DOCUMENT_BYTES = 32 * 1024 * 1024
+_RECORDS_PER_DOCUMENT = 1000
 
 
 def scan_csv(spark: SparkSession, paths: str | list[str], schema: StructType | None = None) -> DataFrame:
@@ -35,10 +41,39 @@ def scan_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return lookup.withColumn("line_no", F.monotonically_increasing_id() + 1).select(*schema.names)
 
 
-def scan_documents(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One row per file, with its path as ``file_id`` and its ``content``. Each must fit a task's memory."""
-    files = spark.read.text(paths, wholetext=True)
-    return files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("content"))
+def scan_documents(spark: SparkSession, paths: str | list[str], max_bytes: int = MAX_DOCUMENT_BYTES) -> DataFrame:
+    """CSV files as rows of ``content``, with the path as ``file_id``.
+
+    A file of more than ``max_bytes`` is read by many tasks and becomes several rows. Each holds its header
+    and some whole records, and tells how many ``records_before`` them the file has.
+    """
+    file_id, is_small = F.col("_metadata.file_path").alias("file_id"), F.col("_metadata.file_size") <= max_bytes
+    small = spark.read.text(paths, wholetext=True).filter(is_small)
+    documents = small.select(file_id, F.col("value").alias("content"), F.lit(0).cast("bigint").alias("records_before"))
+    lines = spark.read.text(paths, lineSep="\n").filter(~is_small)
+    if lines.isEmpty():
+        return documents
+    placed = lines.select(file_id, "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"), "value")
+    return documents.unionByName(_pieces_of(materialize(placed, "lines")))
+
+
+def _pieces_of(lines: DataFrame) -> DataFrame:
+    """A line starts a record if it is not empty and an even number of quotes comes before it."""
+    along = (["file_id"], "file_block_start", "line")
+    lines = sum_before(lines, *along, F.regexp_count("value", F.lit('"')), "quotes")
+    starts = F.expr(r"IF(quotes % 2 = 0 AND value NOT IN ('', '\r'), 1, 0)")
+    # The header is record 0, and forms the piece -1 together with any empty lines around it.
+    piece = F.floor(F.greatest(F.col("starts") + starts - 2, F.lit(-1)) / _RECORDS_PER_DOCUMENT)
+    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "line", "value")))["value"]
+    text = F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text")
+    pieces = sum_before(lines, *along, starts, "starts").groupBy("file_id", piece.alias("piece")).agg(text)
+    pieces = materialize(pieces, "pieces")
+    headers = pieces.filter("piece < 0").selectExpr("file_id", "text AS header")
+    return split_join(pieces, headers, ["file_id"], "piece").selectExpr(
+        "file_id",
+        "IF(piece < 0, header, header || text) AS content",
+        f"greatest(piece, 0) * {_RECORDS_PER_DOCUMENT} AS records_before",
+    )
 
 
 def scan_records(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from forecast_lake import schemas
 from forecast_lake.operators.joins import never_broadcast
+from forecast_lake.operators.numbering import next_id, numbered
 from forecast_lake.sinks.tables import AppendTable
 from forecast_lake.sources.services import Service
-from forecast_lake.workspace import materialize
+from forecast_lake.workspace import scratch_tables
 
 
 def fetch_responses(requests: DataFrame, service: Service) -> DataFrame:
@@ -35,21 +36,31 @@ def land_responses(
     keys: Sequence[str],
     recordings: DataFrame | None = None,
     commit_seconds: float = 300,
+    id_column: str | None = None,
+    again_from: int | None = None,
 ) -> DataFrame:
     """Send the requests that ``table`` has no answer to yet, and return the whole table.
 
     Answers are committed in waves of about ``commit_seconds``, which is all that a stop or a lost
     executor can cost. ``recordings`` supplies the ``recorded`` column, per key, for a replay.
+
+    Each answer gets in ``id_column`` an id of its own that is greater than all landed before, provided
+    that one job lands at a time. With ``again_from``, only answers from that id on count as landed.
     """
-    keys = list(keys)
-    pending = requests.join(table.read(), keys, "left_anti")
-    if count := pending.count():
-        waves = max(1, math.ceil(count / max(1, service.requests_per_second * commit_seconds)))
-        wave = F.pmod(F.xxhash64(*keys), F.lit(waves))
-        pending = materialize(pending.withColumn("wave", wave), "requests", partition_by="wave")
-        for number in range(waves):
-            due = pending.filter(F.col("wave") == number)
-            if recordings is not None:
-                due = due.join(never_broadcast(recordings), keys, "left")
-            table.append(fetch_responses(due, service))
+    keys, landed = list(keys), table.read()
+    first = next_id(landed, id_column) if id_column and table.batches() else 0
+    if again_from is not None:
+        landed = landed.filter(F.col(id_column) >= again_from)
+    id_column = id_column or "request_no"
+    pending = numbered(requests.join(landed, keys, "left_anti"), id_column, first)
+    per_wave = math.ceil(service.requests_per_second * commit_seconds)
+    waves = math.ceil(pending.count() / per_wave)
+    pending = pending.withColumn("wave", F.expr(f"({id_column} - {first}) DIV {per_wave}"))
+    if recordings is not None:
+        pending = pending.join(never_broadcast(recordings), keys, "left")
+    with scratch_tables(requests.sparkSession) as keep:
+        if waves > 1:
+            pending = keep(pending.hint("rebalance", "wave"), "requests", "wave")
+        for wave in range(waves):
+            table.append(fetch_responses(pending.filter(F.col("wave") == wave), service))
     return table.read()

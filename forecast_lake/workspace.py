@@ -15,8 +15,8 @@ from forecast_lake.sinks.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Writes rows to a table, named after its purpose, and returns them as read back.
-Keep = Callable[[DataFrame, str], DataFrame]
+# Takes the arguments of ``materialize`` and returns the rows as read back.
+Keep = Callable[..., DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,7 +52,11 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """A :func:`materialize` for the steps of a job, whose tables are removed when the block ends."""
     folder = Folder(spark, f"{shared_folder(spark)}/forecast-lake")
     with folder.temporary("scratch") as name:
-        yield lambda rows, purpose: _write_and_read(rows, folder.locate(f"{name}/{purpose}-{uuid.uuid4().hex}"))
+
+        def keep(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+            return _write_and_read(rows, folder.locate(f"{name}/{purpose}-{uuid.uuid4().hex}"), partition_by)
+
+        yield keep
 
 
 def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
@@ -12,3 +13,9 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain(mode)
     return printed.getvalue()
+
+
+def shuffled_columns(frame: DataFrame) -> set[str]:
+    """The names of the columns that pass through any shuffle by key."""
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+]: (.*)\nArguments: hashpartitioning", plan_of(frame, "formatted"))
+    return set(re.findall(r"(\w+)#", " ".join(exchanges)))

@@ -7,7 +7,10 @@ import pytest
 from forecast_lake import cli
 from forecast_lake.definitions import sql_definitions
 from forecast_lake.jobs import JOBS
+from forecast_lake.plans.crawl import Landing
 from forecast_lake.session import PREFERRED_SETTINGS, get_session
+from forecast_lake.sources.lake import read_table
+from forecast_lake.sources.services import Service
 from forecast_lake.streaming.monitors import RequestHealth
 from tests.support import naive_files, naive_payloads
 from tests.support.awkward import DAYS, city_html, index_html, payload
@@ -84,3 +87,29 @@ def test_crawl_needs_a_key_and_then_fills_lake_and_table(spark, tmp_path, out, m
     cli.main(command.split())
     assert_rows(loaded(spark, out).select("city", "continent"), [("Alder", "Europe")] * 6)
     assert_rows(JOBS["run_failure_report"](spark, f"{tmp_path}/lake").select("slug").dropna(), [("nowhere",)])
+
+
+def test_retry_asks_again_for_what_a_crawl_lost(spark, tmp_path, out, monkeypatch):
+    cities = spark.createDataFrame([(1, DAYS[0], "Alder")] * 2, ["run_id", "run_date", "city"])
+    # A made-up key.
+    monkeypatch.setenv(cli.KEY_VARIABLE, "not-a-real-key")
+    throttled = Service(lambda url, request: (429, None), 99, key="not-a-real-key")
+    Landing(throttled, str(tmp_path)).forecasts(cities, 5)
+
+    body = json.dumps(payload(3))
+    monkeypatch.setattr(cli, "HttpTransport", lambda _: lambda url, request: (200 if "cnt=5&" in url else 400, body))
+    cli.main(f"retry --lake {tmp_path} --out {out} --forecast-url https://forecast.example --forecast-rate 99".split())
+    landed = read_table(spark, str(tmp_path), "forecast_responses")
+    assert_rows(landed.select("response_id", "status"), [(0, 429), (1, 200)])
+    assert spark.read.csv(f"{out}/forecasts", header=True).count() == 6
+
+
+def test_a_task_needs_the_files_of_the_one_before(spark, awkward, tmp_path, out):
+    with pytest.raises(SystemExit, match="needs --lake and --source"):
+        cli.main(["task", "extract", "--out", out])
+    command = ["task", "extract", "--lake", awkward.path, "--source", f"{tmp_path}/scrape", "--out", out]
+    with pytest.raises(FileNotFoundError, match="no CSV files"):
+        cli.main(command)
+    cli.main(["task", "scrape", "--lake", awkward.path, "--out", f"{tmp_path}/scrape"])
+    cli.main(command)
+    assert not spark.read.csv(f"{out}/forecasts", header=True).isEmpty()

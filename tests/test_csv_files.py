@@ -7,11 +7,16 @@ from pyspark.errors import AnalysisException
 
 from forecast_lake import schemas
 from forecast_lake.formats import CSV
+from forecast_lake.jobs import JOBS
 from forecast_lake.operators.records import OnError
+from forecast_lake.plans.load import BASIC_FILES, CONTINENT_FILES
 from forecast_lake.plans.upkeep import export_by_continent
 from forecast_lake.sinks.loading import load_clean_records, load_records
 from forecast_lake.sinks.tables import AppendTable, publish
+from forecast_lake.sources import csv_files
 from forecast_lake.sources.csv_files import scan_csv, scan_lookup, scan_records
+from tests.support import naive_files
+from tests.support.awkward import csv_text
 from tests.support.compare import assert_rows, rows_of
 
 SCHEMA = schemas.columns(city=schemas.TEXT, code=schemas.INT)
@@ -65,3 +70,30 @@ def test_one_exported_continent_can_be_read_alone(spark, awkward, out):
     expected = rows_of(exported.filter("continent = 'North America'"))
     assert expected
     assert_rows(scan_csv(spark, str(folder), exported.schema), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    """export_by_continent scrape_city_directory scrape_routed_directory extract_city_forecasts extract_by_continent
+    transform_basic_columns transform_add_continent merge_continent_files""".split(),
+)
+def test_a_plain_reader_sees_only_the_second_output(spark, awkward, out, name):
+    JOBS[name](spark, awkward.path, out)
+    second = JOBS[name](spark, awkward.path, out)
+    path = f"{out}/cities" if name.startswith("scrape") else f"{out}/forecasts"
+    plain = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    assert len(rows_of(plain)) == second.count() > 0
+
+
+@pytest.mark.parametrize("layout", [BASIC_FILES, CONTINENT_FILES], ids=["by name", "by position"])
+def test_a_file_cut_into_pieces_reads_like_a_whole_one(spark, awkward, tmp_path, configure, monkeypatch, layout):
+    contents = [file["content"] for file in naive_files.files_of(awkward, layout.name)]
+    many_lines = csv_text([layout.schema.names, *[["a\n" * 3000 + '"\n\n', "", "x\ny"]] * 3])
+    for number, content in enumerate([*contents, "\n".join(contents * 3), many_lines]):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    whole = layout.scan(spark, str(tmp_path)).dropna(subset="record_no")
+    expected = rows_of(whole)
+
+    configure({"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"})
+    monkeypatch.setattr(csv_files, "_RECORDS_PER_DOCUMENT", 2)
+    assert_rows(layout.scan(spark, str(tmp_path), max_bytes=0).dropna(subset="record_no"), expected)

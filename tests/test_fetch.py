@@ -78,6 +78,30 @@ def test_a_restart_sends_only_what_has_not_landed(spark, out, monkeypatch):
     assert_rows(land_responses(requests, echo_service(), table, ["id"]), landed)
 
 
+def test_ids_are_unique_and_grow_from_one_landing_to_the_next(spark, out):
+    landing = Landing(echo_service(), out)
+    landing.forecasts(listing(spark, "A", "B", "Down"), 5)
+    ids = {row["city"]: row["response_id"] for row in rows_of(landing.forecasts(listing(spark, "Down", "C"), 5))}
+    assert sorted(ids.values()) == [0, 1, 2, 3] and ids["C"] == 3
+
+
+def test_recordings_are_read_once_for_any_number_of_waves(spark, out):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    answer = "struct(200 AS status, string(id) AS body, '' AS error) AS recorded"
+    recordings = spark.range(30).mapInArrow(counted, "id bigint").selectExpr("id", answer)
+    table = AppendTable(spark, out, schemas.concat(schemas.columns(id=schemas.LONG), schemas.ANSWER))
+    requests = spark.range(30).selectExpr("id", "'/page' AS url")
+    landed = land_responses(requests, replay_service(spark, 1000), table, ["id"], recordings, commit_seconds=0.01)
+    assert_rows(landed.select("id", "body"), [(n, str(n)) for n in range(30)])
+    assert (len(table.batches()), reads.value) == (3, 30)
+
+
 def test_a_crawl_requests_only_what_its_variant_keeps(spark, awkward, out):
     recorded = Landed.from_lake(spark, awkward.path)
     job = DailyLoad(spark, FIRST_COUNTRY, out)

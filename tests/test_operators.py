@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecast_lake.operators import joins
+from forecast_lake.operators.numbering import next_id, numbered
 from forecast_lake.operators.rows import latest_per, repeat_rows, union_by_name
 from forecast_lake.operators.timelines import match_next, trailing_counts
 from forecast_lake.workspace import materialize
@@ -51,6 +52,22 @@ def test_a_salted_join_splits_a_hot_key(spark, configure):
     assert largest_share(joined) < 0.2
 
 
+def test_a_split_join_salts_only_its_hot_key(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(100_000).selectExpr("IF(id < 1000, nullif(id, 5), 0) AS key", "id AS _salt")
+    joined = joins.split_join(rows, spark.range(500).selectExpr("id AS key", "true AS found"), ["key"], "_salt", "left")
+    assert joined.columns == ["key", "_salt", "found"]
+    assert_rows(joined.groupBy("found").count(), [(True, 99_499), (None, 501)])
+    assert largest_share(joined) < 0.4
+
+
+def test_ids_are_consecutive_and_stay_with_their_rows(spark):
+    rows = numbered(spark.range(0, 1000, numPartitions=7).filter("id % 3 = 0 OR id > 800"), "number", first=10)
+    assert sorted(row["number"] for row in rows.collect()) == list(range(10, 10 + rows.count()))
+    assert_rows(rows.repartition(3), map(tuple, rows.collect()))
+    assert (next_id(rows, "number"), next_id(rows.limit(0), "number")) == (10 + rows.count(), 0)
+
+
 def test_only_small_tables_are_broadcast(spark, monkeypatch):
     rows, wanted = spark.range(100), materialize(spark.range(10, 31, 10), "test")
     assert "BroadcastHashJoin" in plan_of(rows.join(joins.broadcast_if_small(wanted), "id"))
@@ -59,6 +76,7 @@ def test_only_small_tables_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
     assert "Broadcast" not in plan_of(rows.join(joins.broadcast_if_small(wanted), "id"))
     assert joins.prune_unwanted(rows, wanted, ["id"]).count() == 21
+    assert joins.prune_unwanted(rows, spark.range(50).selectExpr("id % 2 * 30 AS id"), ["id"]).count() == 2
 
 
 def test_trailing_counts_across_midnight(spark):

@@ -4,9 +4,13 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forecast_lake.jobs import JOBS
-from tests.support.plans import plan_of
+from forecast_lake.operators import partitions, records
+from forecast_lake.plans.load import WIDE_FILES
+from tests.support.compare import assert_rows, rows_of
+from tests.support.plans import plan_of, shuffled_columns
 
 LAZY_JOBS = [name for name, job in JOBS.items() if "out" not in inspect.signature(job).parameters]
 
@@ -44,3 +48,50 @@ def test_a_report_reads_only_its_columns_and_reduces_before_the_shuffle(spark, s
 
 def test_a_ranking_is_cut_before_the_shuffle(spark, sample):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(JOBS["extreme_cities"](spark, sample.path)))
+
+
+@pytest.mark.parametrize(
+    "name, python_steps",
+    {
+        "daily_load_first_country": 2,
+        "daily_load_thirty_countries": 2,
+        "daily_load_continent": 2,
+        "daily_load_wide": 2,
+        "scrape_routed_directory": 2,
+        "flatten_narrow": 0,
+        "flatten_wide": 0,
+        "extract_by_continent": 0,
+        "transform_add_continent": 0,
+        "merge_continent_files": 0,
+        "load_relational_table": 0,
+        "bulk_load_skip_file": 0,
+        "bulk_load_skip_rows": 0,
+        "city_daily_summary": 0,
+    }.items(),
+)
+def test_all_steps_of_a_job_parse_once_and_shuffle_no_raw_text(spark, awkward, monkeypatch, name, python_steps):
+    frames, start_writer = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        frames.append(rows)
+        start_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    frames.append(JOBS[name](spark, awkward.path))
+    plans = "".join(map(plan_of, frames))
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
+    assert len(re.findall("ArrowEvalPython|InArrow", plans)) == python_steps
+    assert plans.count("from_json(") <= 1
+    assert not re.search(r"Aggregate.*\b(body|content)#", plans)
+    assert not any({"body", "content"} & shuffled_columns(frame) for frame in frames)
+
+
+def test_only_the_records_of_oversized_files_are_shuffled(spark, awkward, monkeypatch):
+    files = WIDE_FILES.files(spark, awkward.path)
+    expected = rows_of(records.explode_records(files).select("file_id", "record_no"))
+    monkeypatch.setattr(partitions, "_MIN_BYTES_OF_A_SPLIT", 0)
+    monkeypatch.setattr(records, "OVERSIZED_BYTES", 600)
+    exploded = records.explode_records(files).select("file_id", "record_no")
+    ordinary, oversized = plan_of(exploded).split("Exchange")
+    assert "FileScan" in ordinary and re.search(r"Filter .*octet_length\(content#\d+\) > 600", oversized)
+    assert_rows(exploded, expected)
