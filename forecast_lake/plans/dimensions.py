@@ -11,6 +11,7 @@ from forecast_lake.formats import CSV
 from forecast_lake.operators.cities import CITY_KEY, daily_populations, latest_population
 from forecast_lake.operators.continents import UNMATCHED_CONTINENT, first_lines
 from forecast_lake.operators.joins import broadcast_if_small
+from forecast_lake.operators.rows import distinct_days
 from forecast_lake.schemas import DATE, DOUBLE, LONG, TEXT
 from forecast_lake.sinks.tables import SnapshotTable, publish
 from forecast_lake.sources.csv_files import scan_csv, scan_lookup
@@ -52,7 +53,8 @@ def merge_listings(table: SnapshotTable, listings: DataFrame, country_stats: Dat
 def city_dimension(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
     """Keep one row per listed city, with its latest numeric population and its share of the country.
 
-    A new table is built from the earlier days. Every start then merges the last day's lists into it.
+    A new table is built from the earlier days. Every start then merges into it the days that it lacks,
+    and again those from its last day on, whose lists may have grown since.
     """
     out = out or new_folder(spark, "city-dimension")
     listings, stats = read_table(spark, lake, "city_listings"), read_table(spark, lake, "country_stats")
@@ -60,7 +62,8 @@ def city_dimension(spark: SparkSession, lake: str, out: str | None = None) -> Da
     last_day = F.lit(listings.agg(F.max("run_date")).first()[0])
     if table.location() is None:
         merge_listings(table, listings.filter(F.col("run_date") < last_day), stats)
-    merge_listings(table, listings.filter(F.col("run_date") == last_day), stats)
+    finished = distinct_days(table.read(), F.explode("days"))[:-1]
+    merge_listings(table, listings.filter(~F.col("run_date").isin(finished) | (F.col("run_date") == last_day)), stats)
     return table.read().selectExpr(
         *CITY_KEY,
         "array_min(days) AS first_seen",

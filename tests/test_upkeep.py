@@ -5,9 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from forecast_lake.definitions import sql_definitions
+from forecast_lake.formats import CSV
 from forecast_lake.plans import dimensions, upkeep
 from forecast_lake.sinks.tables import SnapshotTable
 from forecast_lake.sources.lake import read_table
+from tests.support.awkward import DAYS
 from tests.support.compare import assert_rows, rows_of, snapshot
 from tests.support.lakes import Lake
 
@@ -50,3 +53,16 @@ def test_the_order_and_repetition_of_days_do_not_change_the_dimension(spark, awk
     for day in [*days, days[1]]:
         dimensions.merge_listings(by_day, listings.filter(F.col("run_date") == day), stats)
     assert_rows(by_day.read(), rows_of(at_once.read()))
+
+
+def test_a_start_after_missed_days_equals_a_fresh_dimension(spark, awkward, tmp_path, out):
+    so_far = [row for row in awkward["city_listings"] if row["run_date"] == DAYS[0] or row["run_id"] == 1]
+    early = Lake.write(tmp_path, city_listings=so_far, country_stats=awkward["country_stats"])
+    dimensions.city_dimension(spark, early.path, out)
+    assert_rows(dimensions.city_dimension(spark, awkward.path, out), awkward.sql(sql_definitions()["city_dimension"]))
+
+
+def test_null_continents_are_exported_apart_from_empty_ones(spark, awkward, out):
+    upkeep.export_by_continent(spark, awkward.path, out)
+    exported = CSV.reader(spark).load(f"{out}/forecasts").filter("continent_folder IS NULL")
+    assert exported.count() == sum(row["continent"] is None for row in awkward["forecast_history"])
