@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecast_lake.functions.geo import EARTH_RADIUS_KM, arc_km, cartesian_km, great_circle_km
-from forecast_lake.operators.joins import broadcast_if_small, never_broadcast, salted_join
+from forecast_lake.operators.joins import broadcast_if_small, salted_join, split_join
 from forecast_lake.operators.rows import top_per, union_by_name
-from forecast_lake.workspace import materialize
+from forecast_lake.workspace import Keep, materialize, scratch_tables
 
 # Each level's cubes have a quarter of the side of the last; from 100 km that ends below a micrometre.
 _SHRINK = 4
@@ -35,20 +35,24 @@ def nearest_neighbours(cities: DataFrame, count: int, max_km: float) -> DataFram
 
     Returns ``city``, ``position`` from 1, ``neighbour`` and ``distance_km``. Ties go by name.
     """
+    with scratch_tables(cities.sparkSession) as keep:
+        return materialize(_search(cities, count, max_km, keep), "neighbours")
+
+
+def _search(cities: DataFrame, count: int, max_km: float, keep: Keep) -> DataFrame:
     same_meridian = "CASE WHEN abs(latitude) = 90 THEN 0 WHEN longitude = 180 THEN -180 ELSE longitude END"
-    cities = materialize(cities.selectExpr("city", "latitude", f"{same_meridian} AS longitude"), "positions")
+    cities = keep(cities.selectExpr("city", "latitude", f"{same_meridian} AS longitude"), "positions")
 
     # Cities on one site share their search. One more is wanted, as a city may find itself, and names
     # beyond that many on a site lose every tie.
     wanted = count + 1
-    points = materialize(top_per(cities, _SITE, ["city"], wanted).withColumns(cartesian_km(*_SITE)), "points")
-    searches, last_level = _plan_searches(points.filter("position = 1").select(*_SITE, *_AXES), wanted, max_km)
+    points = keep(top_per(cities, _SITE, ["city"], wanted).withColumns(cartesian_km(*_SITE)), "points")
+    searches, last_level = _plan_searches(points.filter("position = 1").select(*_SITE, *_AXES), wanted, max_km, keep)
     candidates = points.selectExpr("*", f"explode(sequence(0, {last_level})) AS level").select(
         _own_cube(max_km), "city", *_SITE
     )
     pairs = (
-        _cubes_in_reach(searches, max_km)
-        .join(never_broadcast(candidates.toDF("cube", "neighbour", "to_lat", "to_lon")), "cube")
+        _meet(keep(_cubes_in_reach(searches, max_km), "searches"), candidates)
         .withColumn("distance_km", great_circle_km(*_SITE, "to_lat", "to_lon"))
         .filter("distance_km <= limit_km")
         .select(*_SITE, "neighbour", "distance_km")
@@ -66,7 +70,17 @@ def nearest_neighbours(cities: DataFrame, count: int, max_km: float) -> DataFram
     )
 
 
-def _plan_searches(sites: DataFrame, wanted: int, max_km: float) -> tuple[DataFrame, int]:
+def _meet(searches: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each search with the cities of its cube.
+
+    Few sites look into any one cube, but a lone site beside a dense cluster sees the whole of it. Such
+    a cube's cities are shared among tasks.
+    """
+    cities = candidates.toDF("cube", "neighbour", "to_lat", "to_lon")
+    return split_join(cities, searches, ["cube"], spread_by="neighbour")
+
+
+def _plan_searches(sites: DataFrame, wanted: int, max_km: float, keep: Keep) -> tuple[DataFrame, int]:
     """Each site with the ``level`` and straight-line ``reach`` of its search, and the last level cut."""
     box = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
     # All sites of a cube are at most as far as the farthest corner of their bounding box.
@@ -76,13 +90,13 @@ def _plan_searches(sites: DataFrame, wanted: int, max_km: float) -> tuple[DataFr
     for level in range(_MAX_LEVELS):
         cubed = sites.withColumn("level", F.lit(level)).select("*", _own_cube(max_km))
         full = cubed.groupBy("cube").agg(F.count("*").alias("sites"), *box).filter(F.col("sites") >= wanted)
-        full = materialize(full, "cubes")
+        full = keep(full, "cubes")
         sites = cubed.join(broadcast_if_small(full), "cube")
         sites = sites.selectExpr(*_SITE, *_AXES, "level", f"sqrt({corner}) AS reach")
         if full.filter(F.col("sites") > _FEW_SITES).isEmpty():
             bounds.append(sites)
             break
-        sites = materialize(sites, "crowded-sites")
+        sites = keep(sites, "crowded-sites")
         bounds.append(sites)
 
     tightest = F.max("level").alias("level"), (F.min("reach") + _MARGIN_KM).alias("reach")
