@@ -22,6 +22,12 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("lake", names, indirect=True, scope="session")
 
 
+def stored_lake(name: str) -> Lake:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Lake(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
@@ -51,7 +57,7 @@ def awkward(tmp_path_factory) -> Lake:
 @pytest.fixture(scope="session")
 def sample() -> Lake:
     """A lake of realistic data."""
-    return Lake(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return stored_lake("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -59,7 +65,7 @@ def lake(request) -> Lake:
     """Each of the lakes in turn."""
     if request.param == "awkward":
         return request.getfixturevalue("awkward")
-    return Lake(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return stored_lake(request.param)
 
 
 @pytest.fixture
