@@ -28,8 +28,9 @@ from forecast_lake.operators.rows import unused_name
 from forecast_lake.operators.sizes import shuffle_partitions
 from forecast_lake.workspace import Keep, materialize, scratch_tables
 
-# Linked sets have this many shingles in common among their first ones. Chance rarely gives more than one.
-_COMMON_IN_HEAD = 3
+# A head is longer than what a partner may lack by this percentage of the set, so that a set with a
+# stock phrase or two still shows enough shingles of its own.
+_HEAD_MARGIN = 10
 
 
 @dataclass(frozen=True)
@@ -121,7 +122,7 @@ class _VerticalJoin:
 
     def __init__(self, docs: DataFrame, similarity: Similarity, keep: Keep):
         self.similarity, self.keep = similarity, keep
-        summary = set_summary(text_or_empty(), similarity.words, 100 - similarity.percent, _COMMON_IN_HEAD)
+        summary = set_summary(text_or_empty(), similarity.words, 100 - similarity.percent + _HEAD_MARGIN)
         self.sets = keep(docs.select(doc_key().alias("key"), summary.alias("set")).select("key", "set.*"), "sets")
         self.classes = keep(self._classes(), "classes")
         self.suspects = keep(self._suspects(), "suspects")
@@ -195,18 +196,17 @@ class _VerticalJoin:
         return classes.withColumn("set_id", F.monotonically_increasing_id())
 
     def _suspects(self) -> DataFrame:
-        """The classes that may have a partner: enough of their head is in other heads too.
+        """The classes that may have a partner.
 
-        A set lacks at most ``100 - percent`` percent of any set it links with, so the first few
-        shingles that the two share lie in both heads.
+        A partner lacks at most ``100 - percent`` percent of a set, so the first shingles that the two
+        share, as many as the margin of the smaller one, lie in both heads.
         """
         heads = self.classes.select("set_id", F.explode("head").alias("shingle"))
         holders = heads.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id"))
         own = holders.filter("sets = 1").groupBy("set_id").agg(F.count("*").alias("own"))
         classes = self.classes.withColumn("head", F.size("head")).join(own, "set_id", "left")
-        shared = F.col("head") - F.coalesce("own", F.lit(0))
-        enough = (shared >= _COMMON_IN_HEAD) | (100 * shared >= self.similarity.percent * F.col("size"))
-        return classes.filter(enough).select("set_id", "digest", "size", "first")
+        margin = f"size * {self.similarity.percent} DIV 100 * {_HEAD_MARGIN} DIV 100"
+        return classes.filter(f"head - coalesce(own, 0) > {margin}").select("set_id", "digest", "size", "first")
 
     def _segments(self, docs: DataFrame) -> DataFrame:
         """Per suspect and ``fragment``: its shingles' sorted ``ranks``, and the ``rest`` of the set from there on."""

@@ -49,10 +49,10 @@ def shingle_set(text: Column, words: int) -> Column:
     return F.arrow_udf(shingles_of, "array<bigint>")(text)
 
 
-def set_summary(text: Column, words: int, head_percent: int, head_extra: int) -> Column:
+def set_summary(text: Column, words: int, head_percent: int) -> Column:
     """The ``size`` and a 128-bit ``digest`` of the text's set, and its ``head``.
 
-    The head is the first ``head_percent`` percent of the sorted set, rounded down, and ``head_extra`` more.
+    The head is the first ``head_percent`` percent of the sorted set, rounded down, and one more.
     """
 
     def summary_of(texts: pa.Array) -> pa.Array:
@@ -60,7 +60,7 @@ def set_summary(text: Column, words: int, head_percent: int, head_extra: int) ->
         for shingles in shingle_sets(texts, words):
             sizes.append(len(shingles))
             digests.append(xxh3_128_digest(shingles))
-            heads.append(shingles[: len(shingles) * head_percent // 100 + head_extra].copy())
+            heads.append(shingles[: len(shingles) * head_percent // 100 + 1].copy())
         fields = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), list_array(heads, np.int64)]
         return pa.StructArray.from_arrays(fields, ["size", "digest", "head"])
 
