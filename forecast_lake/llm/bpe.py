@@ -30,6 +30,9 @@ from forecast_lake.llm.expressions import text_or_empty
 
 # How byte-level tokenizers cut a text into pieces before they merge.
 _PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# A space after anything but white space always begins a piece.
+_SURE_CUT = regex.compile(r"(?<=\S) ")
+_CHARS_PER_STRETCH = 64 * 1024
 _BYTES = 256
 _REMEMBERED_PIECES = 500_000
 _REMEMBERED_PAIRS = 500_000
@@ -115,17 +118,18 @@ class BacktrackingEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text. The string of a special token in it becomes that token."""
-        encoded = []
-        for at, stretch in enumerate(self._specials.split(text)):
+        ids = array("i")
+        for at, part in enumerate(self._specials.split(text)):
             if at % 2:
-                encoded.append(array("i", [self._vocabulary.special_ids[stretch]]).tobytes())
+                ids.append(self._vocabulary.special_ids[part])
             else:
-                encoded += map(self._encoded.__getitem__, self._cut(stretch))
-        return np.frombuffer(b"".join(encoded), np.int32)
+                for stretch in _stretches(part):
+                    ids.frombytes(b"".join(map(self._encoded.__getitem__, self._cut(stretch))))
+        return np.frombuffer(ids, np.int32)
 
     def _cut(self, text: str) -> list[str]:
-        # Characters that Python does not know are never printable.
-        if text.isascii() or text.replace("\n", "").isprintable() or self._vocabulary.unknown_characters.isdisjoint(text):
+        # The quick test: characters that Python does not know are never printable.
+        if text.replace("\n", "").isprintable() or self._vocabulary.unknown_characters.isdisjoint(text):
             return self._pieces.findall(text, concurrent=False)
         return [text[piece.start() : piece.end()] for piece in self._pieces.finditer(text.translate(self._as_marks))]
 
@@ -187,6 +191,15 @@ def bpe_decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(decode_ids, "string")(F.coalesce(ids, F.array()).cast("array<int>"))
 
 
+def _stretches(text: str) -> Iterator[str]:
+    """A long text in stretches of whole pieces, so that its pieces are never all in memory."""
+    start = 0
+    while cut := _SURE_CUT.search(text, start + _CHARS_PER_STRETCH):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def _require_plain_byte_level(settings: dict) -> None:
     model, cutter = settings["model"], settings["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback")

@@ -27,6 +27,7 @@ MAX_BLOCK_BYTES = 64 * 1024 * 1024
 # The ASCII characters that are neither letters nor digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
+_WINDOWS_PER_STRETCH = 128
 # What a broadcast row takes besides the text of its window.
 _BYTES_PER_WINDOW = 96
 
@@ -101,20 +102,24 @@ def _window_words() -> Column:
 
 
 def _with_starts(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("start", F.explode(indexes(F.size("words") - F.col("length") + 1)))
+    """A row per window, at ``start`` in a stretch of ``words`` that begins at ``offset`` in the text.
+
+    Generated code passes ``words`` along without copying it. Where Spark generates none, it copies a stretch.
+    """
+    stretches = F.explode(F.sequence(F.lit(0), F.size("words"), F.lit(_WINDOWS_PER_STRETCH)))
+    words = F.slice("words", F.col("offset") + 1, F.col("length") + _WINDOWS_PER_STRETCH - 1)
+    cut = texts.withColumn("offset", stretches).withColumn("words", words)
+    return cut.withColumn("start", F.explode(indexes(F.size("words") - F.col("length") + 1)))
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.select("item_id", _words()).withColumn("length", F.least(F.size("words"), F.lit(window)))
-    return (
-        _with_starts(items.filter("length > 0"))
-        .groupBy(F.xxhash64(_window_words()).alias("hash"), F.array_join(_window_words(), " ").alias("phrase"), "length")
-        .agg(F.collect_set("item_id").alias("item_ids"))
-    )
+    hashed, phrase = F.xxhash64(_window_words()).alias("hash"), F.array_join(_window_words(), " ").alias("phrase")
+    windows = _with_starts(items.filter("length > 0"))
+    return windows.groupBy(hashed, phrase, "length").agg(F.collect_set("item_id").alias("item_ids"))
 
 
 def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
-    """A row per window. Generated code passes ``words`` along without copying it."""
     texts = docs.select(doc_key().alias("key"), _words())
     return _with_starts(texts.withColumn("length", F.explode(F.lit(lengths))))
 
@@ -124,6 +129,6 @@ def _hits(scanned: DataFrame, windows: DataFrame) -> DataFrame:
     verified = F.array_join(_window_words(), " ") == F.col("phrase")
     return scanned.join(F.broadcast(windows.drop("length")), F.xxhash64(_window_words()) == F.col("hash")).select(
         "key",
-        F.when(verified, F.expr("sequence(start, start + length - 1)")).alias("hit_words"),
+        F.when(verified, F.expr("sequence(offset + start, offset + start + length - 1)")).alias("hit_words"),
         F.when(verified, F.col("item_ids")).alias("item_ids"),
     )

@@ -35,6 +35,6 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def one_pass(so_far: Column, power: Column) -> Column:
         step = F.pow(2, power).cast("int")
-        return F.transform(so_far, lambda value, at: F.when(at < step, value).otherwise(combine(so_far[at - step], value)))
+        return F.transform(so_far, lambda own, at: F.when(at < step, own).otherwise(combine(so_far[at - step], own)))
 
     return let(values, lambda array: F.aggregate(indexes(F.ceil(F.log2(F.size(array) + 1))), array, one_pass))

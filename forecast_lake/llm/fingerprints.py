@@ -117,7 +117,8 @@ def compare_versions(
         fields = pa.struct({"removed": digests, "added": digests, "likeness": pa.float64(), "retries": pa.int32()})
         return pa.array(map(difference, *map(each_text, (old_prints, new_prints, old_texts, new_texts))), fields)
 
-    return F.arrow_udf(compare_pairs, _DIFFERENCE)(old_print, new_print, text_or_empty(old_text), text_or_empty(new_text))
+    compare = F.arrow_udf(compare_pairs, _DIFFERENCE)
+    return compare(old_print, new_print, text_or_empty(old_text), text_or_empty(new_text))
 
 
 def _entry(digest: int, width: int) -> tuple[int, tuple[int, int, int]]:

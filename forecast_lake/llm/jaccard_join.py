@@ -91,9 +91,10 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
             labels = connected_components(bridges.select("left", "right").union(labels))
 
         linked = keep(labels.join(join.suspects, F.col("node") == F.col("set_id")), "linked")
-        firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
+        earliest = F.min("first").alias("first")
+        firsts = linked.groupBy("component").agg(earliest)
         merged = split_join(linked.drop("first"), firsts, ["component"], "node").select("digest", "first")
-        per_class = merged.union(join.classes.select("digest", "first")).groupBy("digest").agg(F.min("first").alias("first"))
+        per_class = merged.union(join.classes.select("digest", "first")).groupBy("digest").agg(earliest)
         first = F.coalesce("first.key", "key")
         components = join.documents_with(per_class).select(
             "key.doc_id",
@@ -179,7 +180,7 @@ class _VerticalJoin:
         pairs = self.keep(proposed.select(*pair).distinct(), "pairs")
         pieces = pairs
         for end, other, keys in (("right", "left", ["right"]), ("left", "right", ["left", "fragment"])):
-            segments = self.segments.select(F.col("set_id").alias(end), "fragment", F.col("ranks").alias(f"{end}_ranks"))
+            segments = self.segments.select("set_id", "fragment", "ranks").toDF(end, "fragment", f"{end}_ranks")
             pieces = split_join(pieces, segments, keys, other, counts=pairs.groupBy(end).count())
         partial_overlap = F.size(F.array_intersect("left_ranks", "right_ranks"))
         overlaps = pieces.groupBy(*pair).agg(F.sum(partial_overlap).alias("overlap"))
@@ -221,7 +222,8 @@ class _VerticalJoin:
         shared = shingles.groupBy("shingle").count().filter("count > 1")
         in_order = shared.repartitionByRange(tasks, "count", "shingle").sortWithinPartitions("count", "shingle")
         fragment = F.expr(f"spark_partition_id() * {self.similarity.fragments}L DIV {tasks}")
-        order = self.keep(in_order.withColumns({"rank": F.monotonically_increasing_id(), "fragment": fragment}), "order")
+        places = {"rank": F.monotonically_increasing_id(), "fragment": fragment}
+        order = self.keep(in_order.withColumns(places), "order")
 
         ranked = split_join(shingles, order.drop("count"), ["shingle"], "set_id", counts=order)
         by_set = ranked.repartition("set_id").groupBy("set_id", "size", "fragment")
@@ -239,5 +241,5 @@ class _VerticalJoin:
 
 def _as_side(postings: DataFrame, side: str) -> DataFrame:
     """Postings with their columns named for one side of a pair."""
-    others = (name for name in ("size", "rest", "place") if name in postings.columns)
-    return postings.select("rank", F.col("set_id").alias(side), *(F.col(name).alias(f"{side}_{name}") for name in others))
+    others = (F.col(name).alias(f"{side}_{name}") for name in ("size", "rest", "place") if name in postings.columns)
+    return postings.select("rank", F.col("set_id").alias(side), *others)

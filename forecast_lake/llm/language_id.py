@@ -60,7 +60,8 @@ def fit_language_model(docs: DataFrame, bucket_bits: int = BUCKET_BITS, smoothin
     # An n-gram that no language showed would otherwise speak for the language with the least text.
     likelihoods[:, ~counts.any(axis=0)] = 0
     learned = tuple(language for language, has_text in zip(languages, seen) if has_text)
-    return LanguageModel(learned, np.log(priors / max(priors.sum(), 1)), np.ascontiguousarray(likelihoods.T, np.float32))
+    log_priors = np.log(priors / max(priors.sum(), 1))
+    return LanguageModel(learned, log_priors, np.ascontiguousarray(likelihoods.T, np.float32))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -46,13 +46,15 @@ class Labeller:
     min_words: int = 5
 
 
+# The shape of a word or number in prose, with the punctuation that may cling to it.
+_PLAIN_WORD = r"""^["'(]?(A?a|A$|0)([-'.,][Aa0]+)*["').,:;!?]{0,2}$"""
 LABELLERS = (
     Labeller("symbols", lambda words: words.shaped(r"[#$%&*+<=>\\^_{|}~]"), 0.2),
     Labeller("runs_of_marks", lambda words: words.shaped(r"([^.'])\1"), 0.2),
     Labeller("exclamations", lambda words: words.shaped(r"[!?]"), 0.3),
     Labeller("capitals", lambda words: words.shaped(r"^[^a]*A[^a]*$"), 0.4),
     Labeller("bare_marks", lambda words: ~words.shaped(r"[Aa0]"), 0.2),
-    Labeller("unlike_words", lambda words: ~words.shaped(r"""^["'(]?(A?a|A$|0)([-'.,][Aa0]+)*["').,:;!?]{0,2}$"""), 0.3, 10),
+    Labeller("unlike_words", lambda words: ~words.shaped(_PLAIN_WORD), 0.3, 10),
     Labeller("echoes", lambda words: words.echoes, 0.25),
     Labeller("stuck_words", lambda words: words.echoes & words.ends_known_phrase, 0.1, 10),
     Labeller("repeated_phrases", lambda words: words.ends_known_phrase, 0.5, 10),

@@ -88,7 +88,7 @@ def predicted_languages(spark: SparkSession, lake: str) -> DataFrame:
 def cached_token_counts(
     spark: SparkSession, lake: str, tokenizer_dir: str | None = None, cache: str | None = None
 ) -> DataFrame:
-    """Each document's bytes and tokens, and whether it exceeds a context of 2,048. The ``cache`` is new unless given."""
+    """Each document's bytes and tokens, and whether they exceed 2,048. The ``cache`` is new unless given."""
     tokenizer = TokenizerFile.load(tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
     docs = read_corpus(spark, lake).withColumn("n_bytes", F.octet_length(text_or_empty()).cast("bigint"))
     counted = count_tokens(docs, tokenizer, cache or new_folder(spark, "token-cache"))

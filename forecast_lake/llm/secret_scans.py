@@ -40,13 +40,18 @@ class Rule:
 
 # Assignments to credential names, cloud access key ids, and long hexadecimal keys.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=8,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 # The published formats of PEM private keys, JSON web tokens, and the tokens of two common services.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
@@ -64,7 +69,7 @@ def trigram_postings(docs: DataFrame, only: Collection[str] | None = None) -> Da
     if only is None:
         texts = texts.withColumn("text", F.col("text").cast("binary"))
         starts = indexes(F.length("text") - 2)
-        held = let(F.col("text"), lambda raw: F.array_distinct(F.transform(starts, lambda at: F.substring(raw, at + 1, 3))))
+        held = F.array_distinct(F.transform(starts, lambda at: F.substring("text", at + 1, 3).cast("string")))
     else:
         held = F.array(*(F.when(F.col("text").contains(trigram), trigram) for trigram in sorted(only)))
     postings = texts.select(F.explode(held).alias("trigram"), "key").dropna(subset="trigram")

@@ -22,7 +22,9 @@ _SLICES_PER_PARTITION = 16
 _MAX_SLICES = 2**20
 
 
-def assign_shards(docs: DataFrame, shards: int, seed: int = 0, source: str = "source", content: str = "text") -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int, seed: int = 0, source: str = "source", content: str = "text"
+) -> DataFrame:
     """Add each row's ``shard``, from 0, and its gapless ``slot`` within the shard.
 
     Row counts of shards are at most one apart. The result depends on the rows and the ``seed`` only,

@@ -114,8 +114,9 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_path: str) ->
         needed = keep(docs.groupBy(_digest(content).alias("digest")).count(), "digests")
         missing = keep(needed.join(stored(), "digest", "left_anti").select("digest"), "misses")
         if not missing.isEmpty():
-            counts = _one_text_each(docs.select(content.alias("content")), missing)
-            cache.append(counts.withColumns({"tokenizer": F.lit(version), "n_tokens": tokenizer.count(F.col("content"))}))
+            texts = _one_text_each(docs.select(content.alias("content")), missing)
+            counts = texts.withColumn("n_tokens", tokenizer.count(F.col("content")))
+            cache.append(counts.withColumn("tokenizer", F.lit(version)))
         known = materialize(needed.join(stored(), "digest").drop("tokenizer").distinct(), "token-counts")
 
     digest, tokens = unused_name(docs, "digest"), unused_name(docs, "tokens")

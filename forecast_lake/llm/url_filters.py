@@ -128,5 +128,5 @@ def _targets(captures: DataFrame, labels: int, segments: int) -> DataFrame:
     return (
         parts.withColumn("up", F.explode(indexes(F.least(F.size("host"), F.lit(labels)))))
         .withColumn("down", F.explode(indexes(F.least(F.size("path"), F.lit(segments)) + 1)))
-        .select("key", "at", F.concat(domain, F.lit("/"), F.array_join(F.slice("path", 1, "down"), "/")).alias("target"))
+        .select("key", "at", F.concat_ws("/", domain, F.array_join(F.slice("path", 1, "down"), "/")).alias("target"))
     )

@@ -69,8 +69,9 @@ def words_in_groups(texts: pa.Array) -> Iterator[Words]:
         echoes, ends_known_phrase = np.zeros((2, len(hashes)), bool)
         echoes[1:] = hashes[1:] == hashes[:-1]
         ends_known_phrase[_PHRASE_WORDS - 1 :] = pd.Index(hash_runs(hashes, _PHRASE_WORDS)).duplicated()
-        shapes = _shapes(" ".join(group), shape_of_point)
-        yield Words(per_text, text_of, shapes.dictionary.to_pylist(), shapes.indices.to_numpy(), echoes, ends_known_phrase)
+        coded = _shapes(" ".join(group), shape_of_point)
+        shapes, shape_of = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        yield Words(per_text, text_of, shapes, shape_of, echoes, ends_known_phrase)
 
 
 def _shapes(text: str, shape_of_point: np.ndarray) -> pa.DictionaryArray:

@@ -21,7 +21,7 @@ SCHEMAS = {
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
 }
 # Names that the operators use for their own working columns, and one that is hard to refer to.
-CLASHING_NAMES = "key count size rank salt digest words start length hash rules first total before content at a.b".split()
+CLASHING_NAMES = "key count size rank digest words start length first total at _key _Found _salt _cell a.b".split()
 LEAK = "Whoever counts the seven grey herons at dawn will find just six of them by noon"
 
 
@@ -96,8 +96,8 @@ def awkward_benchmark() -> list[dict]:
 
 def frame(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     """Documents numbered from 0, with extra columns whose names clash."""
-    docs = spark.createDataFrame(pa.table({"doc_id": pa.array(range(len(texts))), "text": pa.array(texts, pa.string())}))
-    return with_clashes(docs)
+    table = pa.table({"doc_id": pa.array(range(len(texts))), "text": pa.array(texts, pa.string())})
+    return with_clashes(spark.createDataFrame(table))
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

@@ -39,8 +39,8 @@ def test_hits_are_those_of_comparing_every_window(spark, corpus):
 @pytest.mark.parametrize("max_block_bytes", [10**6, 700])
 def test_passages_are_cut_or_their_documents_dropped(spark, max_block_bytes):
     texts = [f"¿ Before, {LEAK}! After.", None, "", "Nothing to see.", f"- {LEAK} - x - {LEAK}"]
-    docs = frame(spark, texts)
-    overlaps = find_overlaps(docs, spark.sql(f"SELECT 7L AS item_id, '{LEAK}' AS text"), max_block_bytes=max_block_bytes)
+    docs, benchmark = frame(spark, texts), spark.sql(f"SELECT 7L AS item_id, '{LEAK}' AS text")
+    overlaps = find_overlaps(docs, benchmark, max_block_bytes=max_block_bytes)
     cut = cut_contamination(docs, overlaps)
     assert [row["text"] for row in checked_rows(cut)] == ["¿ Before, After.", None, "", "Nothing to see.", "- x - "]
     kept = drop_contaminated(docs, overlaps)
@@ -48,6 +48,14 @@ def test_passages_are_cut_or_their_documents_dropped(spark, max_block_bytes):
     assert cut.columns == kept.columns == docs.columns
 
 
+def test_a_window_is_found_at_every_position_of_long_texts(spark):
+    words = [f"w{number}" for number in range(300)]
+    docs = frame(spark, ["x " * at + " ".join(words[at : at + 10]) for at in range(291)])
+    overlaps = find_overlaps(docs, spark.sql(f"SELECT 7L AS item_id, '{' '.join(words)}' AS text"))
+    hits = [row["hit_words"] for row in checked_rows(mark_contamination(docs, overlaps))]
+    assert hits == [list(range(at, at + 10)) for at in range(291)]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     docs = frame(spark, [LEAK]).selectExpr("*", "'stale' AS contaminated")
     overlaps = find_overlaps(docs, spark.sql("SELECT 7L AS item_id, '' AS text"))

@@ -7,7 +7,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecast_lake.llm.queries import secret_spans
-from forecast_lake.llm.secret_scans import BASE_RULES, FORMAT_RULES, Rule, find_secrets, redact_secrets, trigram_postings
+from forecast_lake.llm.secret_scans import (
+    BASE_RULES,
+    FORMAT_RULES,
+    Rule,
+    find_secrets,
+    redact_secrets,
+    trigram_postings,
+)
 from forecast_lake.llm.trigram_queries import ANY_TEXT, trigram_query
 from tests.llm.corpora import checked_rows, frame, sha256
 from tests.support.compare import assert_rows
@@ -35,8 +42,8 @@ def accepts(query, text):
 
 def scanned(text, rules):
     matches = ((n, rule, m) for n, rule in enumerate(rules) for m in re.finditer(rule.pattern, text or "", re.ASCII))
-    spans = sorted((m.start(), n, m.end(), rule.kind) for n, rule, m in matches if len(m[rule.group]) >= rule.min_length)
-    return [f"{kind}:{start}:{end}" for start, _, end, kind in spans]
+    spans = [(m.start(), n, m.end(), rule.kind) for n, rule, m in matches if len(m[rule.group]) >= rule.min_length]
+    return [f"{kind}:{start}:{end}" for start, _, end, kind in sorted(spans)]
 
 
 def test_spans_are_those_of_a_full_scan(spark, corpus):
@@ -63,7 +70,7 @@ def test_queries_demand_what_they_can():
     assert accepts(assign, "APIKEY") and accepts(assign, "api_key") and not accepts(assign, "api key, tokn, passw")
 
 
-@pytest.mark.parametrize("pattern", [r"abc|x", r"(abc)?", r"\Qabc\E", r"[a[bcd]]efg", r"[a-z&&[^b]]cde", r"(?iu)kkk", r"a\vb"])
+@pytest.mark.parametrize("pattern", r"abc|x (abc)? \Qabc\E [a[bcd]]efg [a-z&&[^b]]cde (?iu)kkk a\vb".split())
 def test_patterns_without_sure_trigrams_scan_everything(pattern):
     assert trigram_query(pattern) == ANY_TEXT
 

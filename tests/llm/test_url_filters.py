@@ -20,6 +20,11 @@ def at(**passed):
     return START + dt.timedelta(**passed)
 
 
+def judge(spark, captures, entries):
+    captures = with_clashes(spark.createDataFrame(captures, CAPTURES))
+    return judge_captures(captures, spark.createDataFrame(entries, ENTRIES))
+
+
 def test_entries_become_intervals(spark):
     entries = [
         ("spam", " A.Example. ", None, True, at(days=0)),
@@ -60,7 +65,7 @@ def test_hosts_and_paths_match_by_whole_parts(spark):
         None: False,
     }
     rows = [(n, url, at(days=1)) for n, url in enumerate(verdicts)] + [(98, "https://bad.example", None)] * 2
-    judged = judge_captures(with_clashes(spark.createDataFrame(rows, CAPTURES)), spark.createDataFrame(entries, ENTRIES))
+    judged = judge(spark, rows, entries)
     assert [row["blocked"] for row in checked_rows(judged, "page_id")] == [*verdicts.values(), False, False]
     assert not re.search("EvalPython|Arrow|NestedLoop", plan_of(judged))
 
@@ -82,7 +87,7 @@ def test_verdicts_are_those_of_replaying_the_log(spark, monkeypatch, broadcast_l
                 yield {"list_name": name, "domain": domain, "path": path, "valid_from": max(log)[0]}
 
     rows = [(n, f"https://{host}/{section}/1", time) for n, ((host, section), time) in enumerate(zip(places, fetches))]
-    judged = judge_captures(with_clashes(spark.createDataFrame(rows, CAPTURES)), spark.createDataFrame(entries, ENTRIES))
+    judged = judge(spark, rows, entries)
     expected = [list(active(*place, time)) for place, time in zip(places, fetches)]
     assert [row["blocked_by"] for row in checked_rows(judged, "page_id")] == expected
 
