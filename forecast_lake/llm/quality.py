@@ -29,6 +29,8 @@ MAX_LABELLERS = 12
 ABSTAIN, GOOD, JUNK = range(3)
 _EM_ROUNDS = 100
 _DESCENT_STEPS = 300
+# A text is presumed good until its features speak against it, however much junk the corpus holds.
+_PRESUMED_LOG_ODDS = 2.0
 # What is assumed of a labeller before any votes are seen, and how many documents that is worth.
 _PRIOR_FLAGS_GOOD, _PRIOR_FLAGS_JUNK, _PRIOR_DOCUMENTS = 0.002, 0.4, 20
 
@@ -99,11 +101,10 @@ class LabelModel:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The scorer's ``weights`` per bucket of features and its ``bias``, with the model that labelled its examples."""
+    """The scorer's ``weights`` per bucket of features, with the model that labelled its examples."""
 
     labels: LabelModel
     weights: np.ndarray
-    bias: float
 
 
 def fit_quality_model(
@@ -127,7 +128,7 @@ def fit_quality_model(
     with scratch_tables(docs.sparkSession) as keep:
         sample = keep(examples, "examples").orderBy("draw").limit(training_rows).toArrow().flatten()
     sample = sample.filter(pa.array(sample["pattern"].to_numpy() != 0))
-    return QualityModel(labels, *_fit_scorer(sample, labels.posterior(_votes_of(sample["pattern"], labellers))))
+    return QualityModel(labels, _fit_scorer(sample, labels.posterior(_votes_of(sample["pattern"], labellers))))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -182,28 +183,27 @@ def _features(text: Column) -> Column:
     return F.arrow_udf(features_of, "buckets array<smallint>, values array<float>")(text)
 
 
-def _fit_scorer(sample: pa.Table, targets: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_scorer(sample: pa.Table, targets: np.ndarray) -> np.ndarray:
     """Logistic regression on soft labels, by gradient descent with momentum. Few steps keep rare features small."""
     buckets, values = (sample[f"features.{name}"].combine_chunks() for name in ("buckets", "values"))
     rows = buckets.value_parent_indices().to_numpy()
     columns, values = buckets.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy()
     weights, momentum = np.zeros((2, 1 << FEATURE_BITS))
-    bias = float(np.log((targets.sum() + 2) / ((1 - targets).sum() + 1)))
     for _ in range(_DESCENT_STEPS if len(targets) else 0):
-        errors = _sigmoid(bias + np.bincount(rows, weights[columns] * values, len(targets))) - targets
+        errors = _sigmoid(_PRESUMED_LOG_ODDS + np.bincount(rows, weights[columns] * values, len(targets))) - targets
         momentum = 0.95 * momentum + np.bincount(columns, errors[rows] * values, len(weights)) / len(targets)
         weights -= 4 * momentum
-    return weights, bias
+    return weights
 
 
 def _score(model: QualityModel) -> Column:
-    weights, bias = model.weights, model.bias
+    weights = model.weights
 
     def score_texts(texts: pa.Array) -> pa.Array:
         scores = []
         for words in words_in_groups(texts):
             rows, columns, values = words.hashed_features(FEATURE_BITS)
-            log_odds = bias + np.bincount(rows, weights[columns] * values, len(words.per_text))
+            log_odds = _PRESUMED_LOG_ODDS + np.bincount(rows, weights[columns] * values, len(words.per_text))
             scores.append(np.where(words.per_text > 0, _sigmoid(log_odds), 0.0))
         return pa.chunked_array(scores, pa.float64()).combine_chunks()
 

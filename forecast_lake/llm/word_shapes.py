@@ -22,6 +22,8 @@ from forecast_lake.llm.batches import each_text, hash_runs, hash_words, in_group
 # Unicode categories, or their first letters, with what stands for them in a shape.
 _SHAPE_OF_CATEGORY = {"Lu": "A", "L": "a", "M": "a", "N": "0", "P": "'", "Z": "'", "Cf": "'"}
 _PHRASE_WORDS = 3
+# Every text counts as if it had this many more words that say nothing, so a word or two prove little.
+_NEUTRAL_WORDS = 3
 
 
 @dataclass(frozen=True)
@@ -46,15 +48,24 @@ class Words:
     def hashed_features(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A sparse matrix of texts by buckets, as sorted rows, columns and values.
 
-        Each word adds its shape, the pair of its shape and the one before, and how it repeats. The
+        Each word adds its shape, the pair of its shape and the one before, and any repetition. The
         values are counts per word of the text.
         """
         shape = hash_words([shape.encode() for shape in self.shapes])[self.shape_of]
         before = np.where(np.diff(self.text_of, prepend=-1) == 0, np.roll(shape, 1), np.uint64(0))
-        repeats = hash_words([b"new", b"echo", b"phrase", b"both"])[self.echoes + 2 * self.ends_known_phrase]
-        buckets = (np.stack([shape, before * np.uint64(31) + ~shape, repeats]) >> np.uint64(64 - bits)).view(np.int64)
-        cells, counts = np.unique(self.text_of << bits | buckets, return_counts=True)
-        return cells >> bits, cells & (1 << bits) - 1, counts / self.per_text[cells >> bits]
+        echo, phrase = hash_words([b"echo", b"known phrase"])
+
+        def cells_of(texts: np.ndarray, features: np.ndarray) -> np.ndarray:
+            return texts << bits | (features >> np.uint64(64 - bits)).astype(np.int64)
+
+        found = (
+            cells_of(self.text_of, shape),
+            cells_of(self.text_of, before * np.uint64(31) + ~shape),
+            cells_of(self.text_of[self.echoes], echo),
+            cells_of(self.text_of[self.ends_known_phrase], phrase),
+        )
+        cells, counts = np.unique(np.concatenate(found), return_counts=True)
+        return cells >> bits, cells & (1 << bits) - 1, counts / (self.per_text[cells >> bits] + _NEUTRAL_WORDS)
 
 
 def words_in_groups(texts: pa.Array) -> Iterator[Words]:

@@ -40,7 +40,8 @@ def test_the_labellers_accuracies_are_recovered_from_their_votes():
 
 
 def test_a_crowd_of_one_kind_of_junk_does_not_hide_the_others(spark):
-    texts = [prose(seed, 3 + seed) for seed in range(200)] + [spoiled(seed) for seed in range(40)] + [spoiled(0)] * 120
+    texts = ["Kalo.", "Mi. Ren.", *(prose(seed, 1 + seed) for seed in range(198))]
+    texts += [spoiled(seed) for seed in range(40)] + [spoiled(0)] * 120
     docs = frame(spark, [*texts, None, "", " \n"])
     kept = drop_junk(docs, fit_quality_model(docs, training_rows=300))
     assert kept.columns == docs.columns
