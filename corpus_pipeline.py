@@ -7,6 +7,8 @@ they were given. An empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from forecast_lake.llm.jaccard_join import Similarity, drop_near_duplicates
 from forecast_lake.llm.quality import drop_junk, fit_quality_model
 from forecast_lake.llm.queries import BYTE_TOKENIZER
 from forecast_lake.llm.secret_scans import redact_secrets
-from forecast_lake.workspace import materialize, scratch_tables
+from forecast_lake.session import get_session
+from forecast_lake.sinks.tables import publish
+from forecast_lake.workspace import new_folder, scratch_tables
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +59,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's output is written to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each one's output is written to the shared folder and read back.
+
+    The last one replaces the table at ``out``, by default a new folder, and the others are then removed.
+    """
     docs = read_corpus(spark, sf_dir)
     *earlier, (last_name, last) = STAGES
     with scratch_tables(spark) as keep:
         for name, stage in earlier:
             docs = keep(stage(spark, docs, sf_dir), name)
-        return materialize(last(spark, docs, sf_dir), last_name)
+        return publish(last(spark, docs, sf_dir), out or new_folder(spark, last_name))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--lake", required=True, help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--out", required=True, help="folder of the table of encoded documents")
+    args = parser.parse_args()
+    run(get_session("corpus-pipeline"), args.lake, args.out)
