@@ -1,3 +1,3 @@
 """Turn scraped city lists and JSON weather forecasts into tables, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
