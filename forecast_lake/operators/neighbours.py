@@ -2,17 +2,18 @@
 
 Space is cut into cubes, and crowded cubes are cut again, level by level. The smallest cube that holds
 enough cities bounds how far a site has to look, and the site is compared only with the cubes of that
-level within reach. So a dense area is searched in small cubes and an empty one in large cubes, and
-the number of pairs grows linearly with the number of cities.
+level within reach; where one of those is crowded, only with its nearest parts. So a dense area is
+searched in small cubes and an empty one in large cubes, and the number of pairs grows linearly with
+the number of cities.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecast_lake.functions.geo import EARTH_RADIUS_KM, arc_km, cartesian_km, great_circle_km
-from forecast_lake.operators.joins import broadcast_if_small, salted_join, split_join
+from forecast_lake.operators.joins import broadcast_if_small, never_broadcast, salted_join, split_join
 from forecast_lake.operators.rows import top_per, union_by_name
 from forecast_lake.workspace import Keep, materialize, scratch_tables
 
@@ -29,6 +30,11 @@ _MARGIN_KM = 1e-10
 _SITE = ["latitude", "longitude"]
 _AXES = ["x", "y", "z"]
 
+# The bounding box of a cube's sites, and how near to and far from a site they can be.
+_BOX = [f"{end}({axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max")]
+_NEAREST = f"sqrt({' + '.join(f'pow(greatest(min_{a} - {a}, {a} - max_{a}, 0), 2)' for a in _AXES)})"
+_FARTHEST = f"sqrt({' + '.join(f'pow(greatest({a} - min_{a}, max_{a} - {a}), 2)' for a in _AXES)})"
+
 
 def nearest_neighbours(cities: DataFrame, count: int, max_km: float) -> DataFrame:
     """For each ``city`` at a ``latitude`` and ``longitude``, the ``count`` nearest others within ``max_km``.
@@ -48,13 +54,14 @@ def _search(cities: DataFrame, count: int, max_km: float, keep: Keep) -> DataFra
     wanted = count + 1
     points = keep(top_per(cities, _SITE, ["city"], wanted).withColumns(cartesian_km(*_SITE)), "points")
     searches, last_level = _plan_searches(points.filter("position = 1").select(*_SITE, *_AXES), wanted, max_km, keep)
-    candidates = points.selectExpr("*", f"explode(sequence(0, {last_level})) AS level").select(
-        _own_cube(max_km), "city", *_SITE
-    )
+    candidates = points.selectExpr("*", f"explode(sequence(0, {last_level})) AS level").select("*", _own_cube(max_km))
+    searches = _cubes_in_reach(searches, max_km)
+    if last_level:
+        searches = _descend(searches, keep(_parts_of_crowded(candidates, max_km), "parts"), wanted, last_level, keep)
     pairs = (
-        _meet(keep(_cubes_in_reach(searches, max_km), "searches"), candidates)
+        _meet(searches, candidates)
         .withColumn("distance_km", great_circle_km(*_SITE, "to_lat", "to_lon"))
-        .filter("distance_km <= limit_km")
+        .filter(F.col("distance_km") <= F.least(arc_km("reach"), F.lit(max_km)))
         .select(*_SITE, "neighbour", "distance_km")
     )
     per_site = (
@@ -71,28 +78,47 @@ def _search(cities: DataFrame, count: int, max_km: float, keep: Keep) -> DataFra
 
 
 def _meet(searches: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each search with the cities of its cube.
+    """Each search with the cities of its cube. A cube that is crowded even at the last level is shared among tasks."""
+    cities = candidates.select("cube", "city", *_SITE).toDF("cube", "neighbour", "to_lat", "to_lon")
+    return split_join(cities, never_broadcast(searches), ["cube"], spread_by="neighbour")
+
+
+def _parts_of_crowded(candidates: DataFrame, max_km: float) -> DataFrame:
+    """Per crowded ``cube``, each occupied ``part`` of the next level with its number of ``cities`` and their box."""
+    nested = candidates.filter("level > 0").selectExpr("cube AS part", "level - 1 AS level", *_AXES)
+    parts = nested.groupBy(_own_cube(max_km), "part").agg(F.count("*").alias("cities"), *map(F.expr, _BOX))
+    total = F.sum("cities").over(Window.partitionBy("cube"))
+    return parts.withColumn("total", total).filter(F.col("total") > _FEW_SITES).drop("total")
 
-    Few sites look into any one cube, but a lone site beside a dense cluster sees the whole of it. Such
-    a cube's cities are shared among tasks.
+
+def _descend(searches: DataFrame, parts: DataFrame, wanted: int, levels: int, keep: Keep) -> DataFrame:
+    """Replace each search of a crowded cube by searches of those of its parts that may hold a nearest city.
+
+    A part with enough cities shortens the site's reach, so a lone site sees only the near edge of a cluster.
     """
-    cities = candidates.toDF("cube", "neighbour", "to_lat", "to_lon")
-    return split_join(cities, searches, ["cube"], spread_by="neighbour")
+    enough = F.when(F.col("cities") >= wanted, F.expr(_FARTHEST) + _MARGIN_KM)
+    reach = F.least("reach", F.min(enough).over(Window.partitionBy(*_SITE)))
+    settled = []
+    for _ in range(levels):
+        stepped = searches.join(parts, "cube", "left").withColumn("reach", reach)
+        near = stepped.filter(f"part IS NULL OR {_NEAREST} <= reach").select(*searches.columns, "part")
+        near = keep(near, "searches")
+        settled.append(near.filter("part IS NULL").drop("part"))
+        searches = near.dropna(subset="part").drop("cube").withColumnRenamed("part", "cube")
+        if searches.isEmpty():
+            break
+    return union_by_name([*settled, searches])
 
 
 def _plan_searches(sites: DataFrame, wanted: int, max_km: float, keep: Keep) -> tuple[DataFrame, int]:
     """Each site with the ``level`` and straight-line ``reach`` of its search, and the last level cut."""
-    box = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
-    # All sites of a cube are at most as far as the farthest corner of their bounding box.
-    corner = " + ".join(f"pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)" for axis in _AXES)
-
     bounds = [sites.selectExpr("*", "0 AS level", f"{max_km}D AS reach")]
     for level in range(_MAX_LEVELS):
         cubed = sites.withColumn("level", F.lit(level)).select("*", _own_cube(max_km))
-        full = cubed.groupBy("cube").agg(F.count("*").alias("sites"), *box).filter(F.col("sites") >= wanted)
-        full = keep(full, "cubes")
+        cubes = cubed.groupBy("cube").agg(F.count("*").alias("sites"), *map(F.expr, _BOX))
+        full = keep(cubes.filter(F.col("sites") >= wanted), "cubes")
         sites = cubed.join(broadcast_if_small(full), "cube")
-        sites = sites.selectExpr(*_SITE, *_AXES, "level", f"sqrt({corner}) AS reach")
+        sites = sites.selectExpr(*_SITE, *_AXES, "level", f"{_FARTHEST} AS reach")
         if full.filter(F.col("sites") > _FEW_SITES).isEmpty():
             bounds.append(sites)
             break
@@ -104,15 +130,14 @@ def _plan_searches(sites: DataFrame, wanted: int, max_km: float, keep: Keep) ->
 
 
 def _cubes_in_reach(searches: DataFrame, max_km: float) -> DataFrame:
-    """Each site once per ``cube`` that its search touches, with its reach along the ground as ``limit_km``."""
-    searches = searches.withColumn("limit_km", F.least(arc_km("reach"), F.lit(max_km)))
+    """Each site once per ``cube`` that its search touches."""
     for axis in _AXES:
         low, high = (_cell(f"{axis} {sign} reach", max_km) for sign in "-+")
         searches = searches.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
     # Many of these cubes lie wholly above or below the ground. Half a diagonal is less than 0.9 sides.
     centre = " + ".join(f"pow(cell_{axis} + 0.5D, 2)" for axis in _AXES)
     grounded = searches.filter(f"abs(sqrt({centre}) - {EARTH_RADIUS_KM} / {_side(max_km)}) < 0.9")
-    return grounded.select(*_SITE, "limit_km", _cube(*(f"cell_{axis}" for axis in _AXES)))
+    return grounded.select(*_SITE, *_AXES, "reach", _cube(*(f"cell_{axis}" for axis in _AXES)))
 
 
 def _side(max_km: float) -> str:
