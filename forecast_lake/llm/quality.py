@@ -27,7 +27,7 @@ FEATURE_BITS = 12
 MAX_LABELLERS = 12
 
 ABSTAIN, GOOD, JUNK = range(3)
-_EM_ROUNDS = 100
+_EM_STEPS = 100
 _DESCENT_STEPS = 300
 # A text is presumed good until its features speak against it, however much junk the corpus holds.
 _PRESUMED_LOG_ODDS = 2.0
@@ -80,7 +80,7 @@ class LabelModel:
             return (weights @ flagged + prior * _PRIOR_DOCUMENTS) / (weights @ voted + _PRIOR_DOCUMENTS)
 
         good = junk = np.zeros(len(votes))
-        for _ in range(_EM_ROUNDS):
+        for _ in range(_EM_STEPS):
             good_share = (good.sum() + 1) / (good.sum() + junk.sum() + 2)
             model = cls(good_share, flag_rate(good, _PRIOR_FLAGS_GOOD), flag_rate(junk, _PRIOR_FLAGS_JUNK))
             good = counts * model.posterior(votes)
