@@ -3,7 +3,7 @@
 Retries and loads arrive days late and must still count, so no watermark could ever release state.
 The jobs therefore keep their state in tables laid out by day, and a micro-batch reads and rewrites
 only the days, or shares of days, that it touches. Its cost does not grow with the age of the stream.
-Every commit is named after its micro-batch, which makes a batch that is repeated after a stop harmless.
+Every commit is named after its micro-batch, so a batch that is repeated after a stop does no harm.
 
 A job's checkpoint and tables share one folder and belong together.
 """

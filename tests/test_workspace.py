@@ -1,10 +1,12 @@
 """Working files go where the cluster says, and never to one machine's disk on a cluster."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from forecast_lake.workspace import materialize, new_folder, shared_folder
+from forecast_lake.workspace import materialize, new_folder, scratch_tables, shared_folder
 
 
 def session_on(master, **settings):
@@ -35,3 +37,12 @@ def test_materialized_rows_are_files_in_the_shared_folder(spark):
     rows = materialize(spark.range(5), "test")
     assert rows.count() == 5
     assert all(shared_folder(spark).removeprefix("file:") in file for file in rows.inputFiles())
+
+
+def test_scratch_tables_are_removed_also_after_an_error(spark):
+    lasting = materialize(spark.range(5), "test")
+    with pytest.raises(RuntimeError, match="stopped"), scratch_tables(spark) as keep:
+        files = [Path(urlparse(file).path) for file in keep(lasting, "test").inputFiles()]
+        assert all(map(Path.exists, files))
+        raise RuntimeError("stopped")
+    assert files and not any(map(Path.exists, files)) and lasting.count() == 5
