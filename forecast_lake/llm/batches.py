@@ -6,8 +6,12 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 1024 * 1024
 _CHARS_AT_ONCE = 256 * 1024
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -25,6 +29,22 @@ class Memo(dict):
         return value
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand Python a megabyte at a time, unless it has a limit of its own.
+
+    Spark's default batch of documents is tens of megabytes. It is held several times over, together with
+    its result, in memory outside the heap that neither side gives back.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def batch_udf(function: Callable, return_type: str) -> Callable[..., Column]:
+    """An Arrow UDF over large values; see :func:`limit_batches`."""
+    limit_batches(SparkSession.active())
+    return F.arrow_udf(function, return_type)
+
+
 def each_text(texts: pa.Array) -> Iterator[str]:
     """The texts one by one, so that only one at a time is held as a Python string."""
     return (text.as_py() for text in texts)

@@ -25,7 +25,7 @@ import tokenizers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecast_lake.llm.batches import Memo, each_text, list_array
+from forecast_lake.llm.batches import Memo, batch_udf, each_text, list_array
 from forecast_lake.llm.expressions import text_or_empty
 
 # How byte-level tokenizers cut a text into pieces before they merge.
@@ -34,8 +34,8 @@ _PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _SURE_CUT = regex.compile(r"(?<=\S) ")
 _CHARS_PER_STRETCH = 64 * 1024
 _BYTES = 256
-_REMEMBERED_PIECES = 500_000
-_REMEMBERED_PAIRS = 500_000
+_REMEMBERED_PIECES = 340_000
+_REMEMBERED_PAIRS = 170_000
 
 
 @dataclass(frozen=True)
@@ -169,7 +169,7 @@ def bpe_encode(text: Column | str, vocabulary: Vocabulary) -> Column:
         for texts in batches:
             yield list_array(list(map(encoder.encode, each_text(texts))), np.int32)
 
-    return F.arrow_udf(encode_texts, "array<int>")(text_or_empty(text))
+    return batch_udf(encode_texts, "array<int>")(text_or_empty(text))
 
 
 def bpe_decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -188,7 +188,7 @@ def bpe_decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
             texts.append(table.take(known).buffers()[2].to_pybytes().decode(errors="replace").encode())
         return pa.array(texts, pa.string())
 
-    return F.arrow_udf(decode_ids, "string")(F.coalesce(ids, F.array()).cast("array<int>"))
+    return batch_udf(decode_ids, "string")(F.coalesce(ids, F.array()).cast("array<int>"))
 
 
 def _stretches(text: str) -> Iterator[str]:

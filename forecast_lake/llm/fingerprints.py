@@ -17,10 +17,9 @@ from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from forecast_lake.llm.batches import each_text
+from forecast_lake.llm.batches import batch_udf, each_text
 from forecast_lake.llm.expressions import text_or_empty
 
 # A table has three parts of this many cells, and a digest is added to one cell of each.
@@ -100,7 +99,7 @@ def fingerprint(text: Column | str, width: int = WIDTH) -> Column:
     def fingerprint_texts(texts: pa.Array) -> pa.Array:
         return pa.array([_encoded(sketch(paragraph_digests(text), width)) for text in each_text(texts)], pa.string())
 
-    return F.arrow_udf(fingerprint_texts, "string")(text_or_empty(text))
+    return batch_udf(fingerprint_texts, "string")(text_or_empty(text))
 
 
 def compare_versions(
@@ -117,7 +116,7 @@ def compare_versions(
         fields = pa.struct({"removed": digests, "added": digests, "likeness": pa.float64(), "retries": pa.int32()})
         return pa.array(map(difference, *map(each_text, (old_prints, new_prints, old_texts, new_texts))), fields)
 
-    compare = F.arrow_udf(compare_pairs, _DIFFERENCE)
+    compare = batch_udf(compare_pairs, _DIFFERENCE)
     return compare(old_print, new_print, text_or_empty(old_text), text_or_empty(new_text))
 
 

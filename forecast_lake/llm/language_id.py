@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecast_lake.llm.batches import each_text, in_groups, offsets_of
+from forecast_lake.llm.batches import batch_udf, each_text, in_groups, limit_batches, offsets_of
 from forecast_lake.llm.expressions import text_or_empty
 from forecast_lake.operators.rows import unused_name
 
@@ -42,6 +42,7 @@ class LanguageModel:
 
 def fit_language_model(docs: DataFrame, bucket_bits: int = BUCKET_BITS, smoothing: float = 0.1) -> LanguageModel:
     """Learn from all documents that have a ``lang`` and a ``text``. Repeated rows count each time."""
+    limit_batches(docs.sparkSession)
     labelled = docs.select("lang", "text").dropna().select("lang", text_or_empty().alias("text"))
     most = MAX_MODEL_CELLS >> bucket_bits
     sizes = dict(docs.select("lang").dropna().groupBy("lang").count().orderBy("lang").take(most + 1))
@@ -83,7 +84,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang", "score"])
 
     guess = unused_name(docs, "guess")
-    guessed = docs.withColumn(guess, F.arrow_udf(predict_language, "lang string, score double")(text_or_empty()))
+    guessed = docs.withColumn(guess, batch_udf(predict_language, "lang string, score double")(text_or_empty()))
     return guessed.withColumns({"lang_pred": F.col(guess)["lang"], "score": F.col(guess)["score"]}).drop(guess)
 
 

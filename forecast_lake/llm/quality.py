@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecast_lake.llm.batches import list_array
+from forecast_lake.llm.batches import batch_udf, list_array
 from forecast_lake.llm.expressions import text_or_empty
 from forecast_lake.llm.word_shapes import Words, words_in_groups
 from forecast_lake.workspace import scratch_tables
@@ -162,7 +162,7 @@ def _vote_pattern(text: Column, labellers: Sequence[Labeller]) -> Column:
         ]
         return pa.chunked_array(patterns, pa.int64()).combine_chunks()
 
-    return F.arrow_udf(vote_on, "bigint")(text)
+    return batch_udf(vote_on, "bigint")(text)
 
 
 def _votes_of(patterns: pa.ChunkedArray, labellers: Sequence[Labeller]) -> np.ndarray:
@@ -180,7 +180,7 @@ def _features(text: Column) -> Column:
         fields = [list_array(buckets, np.int16), list_array(values, np.float32)]
         return pa.StructArray.from_arrays(fields, ["buckets", "values"])
 
-    return F.arrow_udf(features_of, "buckets array<smallint>, values array<float>")(text)
+    return batch_udf(features_of, "buckets array<smallint>, values array<float>")(text)
 
 
 def _fit_scorer(sample: pa.Table, targets: np.ndarray) -> np.ndarray:
@@ -207,4 +207,4 @@ def _score(model: QualityModel) -> Column:
             scores.append(np.where(words.per_text > 0, _sigmoid(log_odds), 0.0))
         return pa.chunked_array(scores, pa.float64()).combine_chunks()
 
-    return F.arrow_udf(score_texts, "double")(text_or_empty())
+    return batch_udf(score_texts, "double")(text_or_empty())

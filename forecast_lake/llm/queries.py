@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecast_lake.llm.batches import batch_udf
 from forecast_lake.llm.bpe import Vocabulary, bpe_decode, bpe_encode
 from forecast_lake.llm.decontamination import find_overlaps, mark_contamination
 from forecast_lake.llm.documents import read_corpus, tokenizer_path
@@ -59,7 +60,7 @@ def bpe_round_trip(spark: SparkSession, lake: str, tokenizer_dir: str | None = N
     return encoded.select(
         "doc_id",
         _count("ids").alias("n_tokens"),
-        F.arrow_udf(digest_ids, "string")("ids").alias("ids_sha256"),
+        batch_udf(digest_ids, "string")("ids").alias("ids_sha256"),
         F.sha2(bpe_decode("ids", vocabulary), 256).alias("decoded_sha256"),
     )
 

@@ -11,10 +11,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from forecast_lake.llm.batches import each_text, hash_runs, hash_words, in_groups, list_array, offsets_of
+from forecast_lake.llm.batches import batch_udf, each_text, hash_runs, hash_words, in_groups, list_array, offsets_of
 
 # A shingle's top bits fall with its length in bytes, so that long ones, which are mostly rare, sort first.
 _LENGTH_BITS = 6
@@ -46,7 +45,7 @@ def shingle_set(text: Column, words: int) -> Column:
     def shingles_of(texts: pa.Array) -> pa.Array:
         return list_array(list(shingle_sets(texts, words)), np.int64)
 
-    return F.arrow_udf(shingles_of, "array<bigint>")(text)
+    return batch_udf(shingles_of, "array<bigint>")(text)
 
 
 def set_summary(text: Column, words: int, head_percent: int) -> Column:
@@ -64,4 +63,4 @@ def set_summary(text: Column, words: int, head_percent: int) -> Column:
         fields = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), list_array(heads, np.int64)]
         return pa.StructArray.from_arrays(fields, ["size", "digest", "head"])
 
-    return F.arrow_udf(summary_of, "size bigint, digest binary, head array<bigint>")(text)
+    return batch_udf(summary_of, "size bigint, digest binary, head array<bigint>")(text)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
-from forecast_lake.llm.batches import each_text, in_groups
+from forecast_lake.llm.batches import batch_udf, each_text, in_groups
 from forecast_lake.llm.expressions import text_or_empty
 from forecast_lake.operators.joins import MAX_BROADCAST_BYTES, split_join
 from forecast_lake.operators.rows import computed_once, unused_name
@@ -83,7 +83,7 @@ class TokenizerFile:
             for texts in batches:
                 yield pa.array(chain.from_iterable(map(count_all, in_groups(each_text(texts)))), pa.int64())
 
-        return F.arrow_udf(count_texts, "bigint")(normalised)
+        return batch_udf(count_texts, "bigint")(normalised)
 
     def _counter(self) -> Callable[[list[str]], list[int]]:
         if not self.is_json:
