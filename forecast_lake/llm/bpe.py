@@ -10,6 +10,7 @@ which makes the time linear in the text.
 from __future__ import annotations
 
 import json
+import re
 import sys
 import unicodedata
 from array import array
@@ -28,14 +29,15 @@ from pyspark.sql import functions as F
 from forecast_lake.llm.batches import Memo, batch_udf, each_text, list_array
 from forecast_lake.llm.expressions import text_or_empty
 
-# How byte-level tokenizers cut a text into pieces before they merge.
-_PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level tokenizers cut a text into pieces before they merge, by its letters, numbers and white space.
+_PIECE_PATTERN = " ?[{L}]+|'(?:s|t|re|ve|m|ll|d)| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_BASIC_PLANE = 0x10000
 # A space after anything but white space always begins a piece.
 _SURE_CUT = regex.compile(r"(?<=\S) ")
 _CHARS_PER_STRETCH = 64 * 1024
 _BYTES = 256
 _REMEMBERED_PIECES = 340_000
-_REMEMBERED_PAIRS = 170_000
+_REMEMBERED_PAIRS = 500_000
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,8 @@ class Vocabulary:
     merged: dict[tuple[int, int], int]
     special_ids: dict[str, int]
     bytes_by_id: pa.LargeBinaryArray
-    unknown_characters: frozenset[str]
+    basic_pattern: str
+    full_pattern: str
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -64,7 +67,8 @@ class Vocabulary:
 
         ranks = {chr(byte): byte for byte in range(_BYTES)}
         byte_ids = [ids[spelling] for spelling in ranks]
-        vocabulary = cls(list(ranks), byte_ids, [None] * _BYTES, {}, special_ids, bytes_by_id, _unknown_characters())
+        patterns = _piece_pattern(_BASIC_PLANE), _piece_pattern(sys.maxunicode + 1)
+        vocabulary = cls(list(ranks), byte_ids, [None] * _BYTES, {}, special_ids, bytes_by_id, *patterns)
         for merge in settings["model"]["merges"]:
             left, right = (part.translate(alphabet) for part in (merge.split(" ") if isinstance(merge, str) else merge))
             if left not in ranks or right not in ranks or left + right in ranks:
@@ -102,7 +106,10 @@ class BacktrackingEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._lengths = list(map(len, vocabulary.spellings))
-        self._compatible = Memo(vocabulary.compatible, _REMEMBERED_PAIRS)
+        self._packed_ids = [array("i", [token_id]).tobytes() for token_id in vocabulary.ids]
+        # The table of compatible pairs, with a row per left token. It is filled as pairs turn up.
+        self._followers: list[dict[int, bool]] = [{} for _ in vocabulary.ids]
+        self._pairs_learned = 0
         self._encoded = Memo(self._encode_piece, _REMEMBERED_PIECES)
         # An automaton reports tokens by their end, so over reversed bytes it reports them by their start.
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
@@ -113,8 +120,7 @@ class BacktrackingEncoder:
 
         specials = "|".join(map(regex.escape, sorted(vocabulary.special_ids, key=len, reverse=True)))
         self._specials = regex.compile(f"({specials or '(?!)'})")
-        self._pieces = regex.compile(_PIECE_PATTERN)
-        self._as_marks = dict.fromkeys(map(ord, vocabulary.unknown_characters), "#")
+        self._basic_pieces, self._all_pieces = re.compile(vocabulary.basic_pattern), re.compile(vocabulary.full_pattern)
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text. The string of a special token in it becomes that token."""
@@ -128,25 +134,26 @@ class BacktrackingEncoder:
         return np.frombuffer(ids, np.int32)
 
     def _cut(self, text: str) -> list[str]:
-        # The quick test: characters that Python does not know are never printable.
-        if text.replace("\n", "").isprintable() or self._vocabulary.unknown_characters.isdisjoint(text):
-            return self._pieces.findall(text, concurrent=False)
-        return [text[piece.start() : piece.end()] for piece in self._pieces.finditer(text.translate(self._as_marks))]
+        # Characters of the basic plane are looked up in a bitmap, but the ranges beyond it are tried one by one.
+        is_basic = len(text.encode("utf-16-le")) == 2 * len(text)
+        return (self._basic_pieces if is_basic else self._all_pieces).findall(text)
 
     def _encode_piece(self, piece: str) -> bytes:
         backwards = piece.encode()[::-1].decode("latin-1")
         # Positions count down from the first byte, and each one's longest match is reported first.
         longest = dict(reversed(list(self._automaton.iter(backwards))))
-        lengths, compatible, shorter = self._lengths, self._compatible, self._shorter
+        lengths, followers, shorter = self._lengths, self._followers, self._shorter
         tokens, dead_ends = [], set()
         position = len(backwards) - 1
         token = longest[position]
         while True:
-            end = position - lengths[token]
-            if end not in dead_ends and (not tokens or compatible[tokens[-1], token]):
+            fits = followers[tokens[-1]].get(token) if tokens else True
+            if fits is None:
+                fits = self._learn_pair(tokens[-1], token)
+            if fits and (end := position - lengths[token]) not in dead_ends:
                 tokens.append(token)
                 if end < 0:
-                    return array("i", map(self._vocabulary.ids.__getitem__, tokens)).tobytes()
+                    return b"".join([self._packed_ids[token] for token in tokens])
                 position, token = end, longest[end]
             elif token >= _BYTES:
                 token = shorter[token]
@@ -155,6 +162,14 @@ class BacktrackingEncoder:
                 token = tokens.pop()
                 position += lengths[token]
 
+    def _learn_pair(self, left: int, right: int) -> bool:
+        self._pairs_learned += 1
+        if self._pairs_learned % _REMEMBERED_PAIRS == 0:
+            for row in self._followers:
+                row.clear()
+        fits = self._followers[left][right] = self._vocabulary.compatible((left, right))
+        return fits
+
     def _longest_proper_prefix(self, token: int) -> int:
         backwards = self._vocabulary.spellings[token][::-1]
         prefixes = (backwards[cut:] for cut in range(1, len(backwards)))
@@ -219,9 +234,19 @@ def _byte_alphabet() -> dict[int, int]:
     return {_BYTES + number: byte for number, byte in enumerate(invisible)}
 
 
-def _unknown_characters() -> frozenset[str]:
+def _piece_pattern(points: int) -> str:
+    """The pattern that cuts a text whose code points are all below ``points``, with its classes spelled out."""
+    characters = np.arange(points, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    known = characters.translate(dict.fromkeys(map(ord, _unknown_characters(characters)), "#"))
+
+    def ranges(of_class: str) -> str:
+        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in regex.findall(f"{of_class}+", known))
+
+    return _PIECE_PATTERN.format(L=ranges(r"\p{L}"), N=ranges(r"\p{N}"), S=ranges(r"\s"))
+
+
+def _unknown_characters(characters: str) -> str:
     """The letters and numbers that are newer than the Unicode tables of ``tokenizers``, which cuts them as marks."""
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    recent = "".join(c for c in "".join(regex.findall(r"[\p{L}\p{N}]+", everything)) if unicodedata.category(c) == "Cn")
+    recent = "".join(c for c in "".join(regex.findall(r"[\p{L}\p{N}]+", characters)) if unicodedata.category(c) == "Cn")
     others = tokenizers.pre_tokenizers.Split(tokenizers.Regex(r"[\p{L}\p{N}]+"), "removed").pre_tokenize_str(recent)
-    return frozenset("".join(stretch for stretch, _ in others))
+    return "".join(stretch for stretch, _ in others)

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from forecast_lake.llm import bpe
 from forecast_lake.llm.batches import Memo
 from forecast_lake.llm.bpe import BacktrackingEncoder, Vocabulary, bpe_decode, bpe_encode
 from forecast_lake.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
@@ -58,6 +59,17 @@ def test_characters_of_every_unicode_block_are_cut_as_by_the_library(encoder, li
     assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_every_character_of_the_basic_plane_is_cut_as_by_the_library(encoder, library):
+    text = "".join(f"{chr(point)}'s  {chr(point)}1" for point in range(0x10000) if not 0xD800 <= point < 0xE000)
+    assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_forgetting_pairs_in_the_middle_of_a_piece_changes_no_token(vocabulary, library, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_PAIRS", 3)
+    text = "Donaudampfschifffahrtsgesellschaft 3.14159265358979 ======-====="
+    assert BacktrackingEncoder(vocabulary).encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_broken_ids_decode_as_by_the_library(spark, vocabulary, library):
     rows = [[], [50256, 13], [127], [64, 8582, 65], [99_999, 64]]
     ids = spark.createDataFrame(enumerate([*rows, None, [None, -1, 64]]), "row int, ids array<int>")
