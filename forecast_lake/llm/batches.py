@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,8 @@ from xxhash import xxh3_64_intdigest
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 1024 * 1024
 _CHARS_AT_ONCE = 256 * 1024
+_ROWS_AT_ONCE = 4096
+_WHITE_SPACE = re.compile(rb"\s")
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,6 +67,38 @@ def in_groups(texts: Iterable[str], chars: int = _CHARS_AT_ONCE) -> Iterator[lis
         yield group
 
 
+def words_in_stretches(text: bytes) -> Iterator[list[bytes]]:
+    """A text's words, which ASCII white space separates, in lists that are neither long nor empty."""
+    start = 0
+    while start < len(text):
+        gap = _WHITE_SPACE.search(text, start + _CHARS_AT_ONCE)
+        end = gap.end() if gap else len(text)
+        if words := text[start:end].split():
+            yield words
+        start = end
+
+
+def each_run(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The runs of rows with an equal integer ``key``, each whole, wherever the batches end."""
+    held = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for start, end in zip(cuts, cuts[1:]):
+            if held and (start or held[0][key][0].as_py() != keys[0]):
+                yield pa.concat_batches(held) if len(held) > 1 else held[0]
+                held = []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows of plain values, a few thousand to a batch."""
+    for some in batched(rows, _ROWS_AT_ONCE):
+        yield pa.record_batch(list(map(list, zip(*some))), schema)
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of consecutive pieces of these lengths starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

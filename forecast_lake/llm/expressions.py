@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WORDS_PER_STRETCH = 16 * 1024
+
 
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text, empty for null, with U+FFFD in place of bytes that are not UTF-8."""
@@ -38,3 +40,15 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.transform(so_far, lambda own, at: F.when(at < step, own).otherwise(combine(so_far[at - step], own)))
 
     return let(values, lambda array: F.aggregate(indexes(F.ceil(F.log2(F.size(array) + 1))), array, one_pass))
+
+
+def stretches(text: Column | str, word: str, gap: str, overlap: int = 0) -> Column:
+    """A text as stretches of ``WORDS_PER_STRETCH`` words, so that a long one's words are never all in one array.
+
+    ``word`` and ``gap`` are character classes that together hold every character. Each stretch also
+    shows the first ``overlap`` words of the next.
+    """
+    unit = f"(?:{word}++{gap}*+)"
+    pattern = f"(?=({unit}{{1,{WORDS_PER_STRETCH + overlap}}}+)){unit}{{1,{WORDS_PER_STRETCH}}}+"
+    is_short = F.octet_length(text) <= 2 * WORDS_PER_STRETCH
+    return F.when(is_short, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(pattern), 1))

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from forecast_lake.llm.batches import batch_udf
 from forecast_lake.llm.bpe import Vocabulary, bpe_decode, bpe_encode
+from forecast_lake.llm.collocations import phrase_graph, score_phrases, top_phrases
 from forecast_lake.llm.decontamination import find_overlaps, mark_contamination
 from forecast_lake.llm.documents import read_corpus, tokenizer_path
 from forecast_lake.llm.expressions import text_or_empty
 from forecast_lake.llm.jaccard_join import Similarity, jaccard_components
 from forecast_lake.llm.language_id import fit_language_model, identify_language
+from forecast_lake.llm.minhash_dedup import Resemblance, minhash_components
 from forecast_lake.llm.quality import fit_quality_model, score_quality
 from forecast_lake.llm.secret_scans import BASE_RULES, find_secrets
 from forecast_lake.llm.sharding import assign_shards
@@ -24,6 +26,7 @@ from forecast_lake.workspace import new_folder
 
 SHARDS = 24
 TOKEN_LIMIT = 2048
+PHRASES_PER_LANGUAGE = 2000
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -120,5 +123,16 @@ def secret_spans(spark: SparkSession, lake: str) -> DataFrame:
     )
 
 
+def resembling_documents(spark: SparkSession, lake: str) -> DataFrame:
+    """The groups of documents that are linked by 80 percent of their four-word shingles, and which one is ``kept``."""
+    components = minhash_components(read_corpus(spark, lake), Resemblance(words=4, percent=80))
+    return components.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+
+
+def phrase_collocations(spark: SparkSession, lake: str) -> DataFrame:
+    """Per language, the 2,000 phrases of two or three words that occur ten times and keep together best."""
+    return top_phrases(score_phrases(phrase_graph(read_corpus(spark, lake))), PHRASES_PER_LANGUAGE)
+
+
 def _count(array: Column | str) -> Column:
     return F.size(array).cast("bigint")
