@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -18,6 +20,14 @@ class FileFormat:
     def reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format(self.name).options(**self.read_options)
 
+    def scan(self, spark: SparkSession, paths: list[str], schema: StructType, base: str | None = None) -> DataFrame:
+        """The columns of ``schema`` from any number of ``paths``. Folders below ``base`` may hold some as names."""
+        if not paths:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return spark.range(0).select(*nulls).filter("false")
+        rows = self.reader(spark).options(**({"basePath": base} if base else {})).schema(schema).load(paths)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.name).options(**self.write_options)
 
@@ -39,3 +49,4 @@ CSV = FileFormat(
         "maxRecordsPerFile": 1_000_000,
     },
 )
+STRICT_CSV = replace(CSV, read_options=CSV.read_options | {"mode": "FAILFAST"})

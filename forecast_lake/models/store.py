@@ -22,7 +22,7 @@ def save_model(spark: SparkSession, model: MLWritable | None, path: str) -> None
             folder.make(f"{draft}/{_UNTRAINED}")
         else:
             model.write().save(folder.locate(draft))
-        folder.rename(draft, f"version={folder.next_version()}")
+        folder.rename(draft, f"version={max(folder.versions(), default=-1) + 1}")
 
 
 def load_model(spark: SparkSession, model_type: type[ModelType], path: str) -> ModelType | None:

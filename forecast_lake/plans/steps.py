@@ -39,8 +39,8 @@ class Steps:
     ) -> SnapshotTable:
         """The step's table. ``build`` is called only if no earlier start finished the step."""
         path = f"{self.folder}/{name}"
-        table = SnapshotTable.open(self.spark, path, file_format)
-        if table is None or table.location() is None:
+        table = SnapshotTable.open(self.spark, path, file_format=file_format)
+        if table is None or table.version() is None:
             rows = build()
             table = SnapshotTable(self.spark, path, rows.schema, partition_by, file_format)
             table.replace(rows)

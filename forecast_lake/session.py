@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 PREFERRED_SETTINGS = {
@@ -10,8 +14,14 @@ PREFERRED_SETTINGS = {
     # A generated method of more bytes than this is never compiled by the JIT.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A bucket that is a single sorted file is then not sorted again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
+# Per session and key that a block has changed: how many blocks rely on it, and the value before the first.
+_changed: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_changing = threading.Lock()
+
 
 def get_session(name: str = "forecast-lake") -> SparkSession:
     """The active session or a new one. What ``spark-submit`` or the cluster has set takes precedence."""
@@ -20,3 +30,23 @@ def get_session(name: str = "forecast-lake") -> SparkSession:
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def settings(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for a block. The caller's value returns when the last such block of any thread ends."""
+    with _changing:
+        blocks, before = _changed.get((spark, key)) or (0, spark.conf.get(key, None))
+        _changed[spark, key] = blocks + 1, before
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _changing:
+            blocks, before = _changed.pop((spark, key))
+            if blocks > 1:
+                _changed[spark, key] = blocks - 1, before
+            elif before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)

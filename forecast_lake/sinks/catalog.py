@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from forecast_lake.schemas import max_length
+from forecast_lake.sinks.commits import Draft
 from forecast_lake.sinks.tables import AppendTable, Audit, batch_name, describe, require_columns
 
 
@@ -27,6 +28,7 @@ class CatalogTable:
             found = describe(spark.table(self.name).schema)
             require_columns(found, f"{describe(schema)}, batch string", name)
         self._files = AppendTable(spark, location, schema)
+        self.folder = self._files.folder
         if not exists:
             self._create()
 
@@ -36,8 +38,19 @@ class CatalogTable:
     def append(self, rows: DataFrame, batch: str | None = None, audit: Audit | None = None) -> None:
         batch = batch_name(batch)
         self._files.append(self._enforce_lengths(rows), batch, audit)
-        location = _quote_text(self._files.folder.locate(f"batch={batch}"))
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {_partition(batch)} LOCATION {location}")
+        self._register(batch)
+
+    def adopt(self, draft: Draft, batch: str | None = None, audit: Audit | None = None) -> None:
+        def require_lengths(written: DataFrame) -> None:
+            for field in filter(max_length, self.schema):
+                if not written.filter(F.length(field.name) > max_length(field)).isEmpty():
+                    raise ValueError(f"{field.name} takes at most {max_length(field)} characters")
+            if audit:
+                audit(written)
+
+        batch = batch_name(batch)
+        self._files.adopt(draft, batch, require_lengths)
+        self._register(batch)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).drop("batch")
@@ -46,10 +59,14 @@ class CatalogTable:
         definitions = ", ".join(f"`{field.name}` {_sql_type(field)}" for field in self.schema)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({definitions}, batch STRING) USING parquet "
-            f"PARTITIONED BY (batch) LOCATION {_quote_text(self._files.folder.path)}"
+            f"PARTITIONED BY (batch) LOCATION {quote_text(self._files.folder.path)}"
         )
-        if self._files.batches():
-            self.spark.catalog.recoverPartitions(self.name)
+        for batch in self._files.batches():
+            self._register(batch)
+
+    def _register(self, batch: str) -> None:
+        location = quote_text(self._files.location(batch))
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {_partition(batch)} LOCATION {location}")
 
     def _enforce_lengths(self, rows: DataFrame) -> DataFrame:
         for field in self.schema:
@@ -66,12 +83,13 @@ def _sql_type(field: StructField) -> str:
 
 
 def _partition(batch: str) -> str:
-    return f"PARTITION (batch = {_quote_text(batch)})"
+    return f"PARTITION (batch = {quote_text(batch)})"
 
 
 def _quote_identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _quote_text(text: str) -> str:
+def quote_text(text: str) -> str:
+    """``text`` as a SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+RENAMES_SETTING = "spark.forecast_lake.atomic_renames"
+# The URI schemes of file systems that rename a folder in one step. Object stores copy it file by file.
+_RENAMING_SCHEMES = ("file", "hdfs", "webhdfs")
+
 
 class Folder:
     """A folder. Methods take names relative to it."""
@@ -17,6 +23,12 @@ class Folder:
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         # In full, since the SQL catalog would resolve a relative path against its own folder.
         self.path = self._fs.makeQualified(self._hadoop_path(path)).toString()
+        self._settings = spark.conf
+
+    @property
+    def renames_atomically(self) -> bool:
+        """Whether renames can be relied on. Set ``spark.forecast_lake.atomic_renames`` where the scheme misleads."""
+        return self._settings.get(RENAMES_SETTING, str(self.path.split(":")[0] in _RENAMING_SCHEMES)).lower() == "true"
 
     def locate(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -33,16 +45,22 @@ class Folder:
         """The numbers of the ``version=<n>`` subfolders, in order."""
         return sorted(map(int, self.labels("version", inside)))
 
-    def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
+    def files(self, inside: str) -> list[str]:
+        """The files that Spark would read under a subfolder, relative to it."""
+        found = []
+        for status in self._fs.listStatus(self._resolve(inside)):
+            if not (name := status.getPath().getName()).startswith(("_", ".")):
+                found += [f"{name}/{file}" for file in self.files(f"{inside}/{name}")] if "=" in name else [name]
+        return found
 
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._resolve(name))
 
     def rename(self, old: str, new: str) -> None:
         """Rename a file or subfolder, failing if the new name is taken."""
-        if self.exists(new) or not self._fs.rename(self._resolve(old), self._resolve(new)):
-            raise FileExistsError(f"could not publish {self.locate(new)}")
+        with self._claiming(new):
+            if not self._fs.rename(self._resolve(old), self._resolve(new)):
+                raise (FileExistsError if self.exists(new) else OSError)(f"could not publish {self.locate(new)}")
         # If another writer took the name in between, Hadoop moved our folder into theirs.
         nested = f"{new}/{old.rpartition('/')[2]}"
         if self._fs.isDirectory(self._resolve(new)) and self.exists(nested):
@@ -56,16 +74,32 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small file, which appears whole or not at all."""
+    def write_text(self, name: str, text: str | bytes) -> None:
+        """Create a small file, which appears whole or not at all. A name that is taken raises ``FileExistsError``."""
+        if not self.renames_atomically:
+            # An object appears only when its upload ends.
+            return self._create(name, text)
         with self.draft() as draft:
-            stream = self._fs.create(self._resolve(draft), False)
-            try:
-                stream.write(text.encode())
-            finally:
-                stream.close()
+            self._create(draft, text)
+            self.make(posixpath.dirname(name))
             self.rename(draft, name)
 
+    def size(self, name: str) -> int:
+        return self._fs.getFileStatus(self._resolve(name)).getLen()
+
+    def concatenate(self, parts: Iterable[str], name: str) -> None:
+        """Stream files, one after the other, into a new one."""
+        with self._claiming(name):
+            target = self._fs.create(self._resolve(name), False)
+            for part in parts:
+                with closing(self._fs.open(self._resolve(part))) as source:
+                    source.transferTo(target)
+            target.close()
+
+    def discard(self, name: str) -> None:
+        """Remove a subfolder that the caller has just made itself, under a new name."""
+        self._fs.delete(self._resolve(name), True)
+
     @contextmanager
     def draft(self) -> Iterator[str]:
         """A new name that Spark's readers skip. What is written there is removed after an error."""
@@ -73,7 +107,7 @@ class Folder:
         try:
             yield name
         except Exception:
-            self._fs.delete(self._resolve(name), True)
+            self.discard(name)
             raise
 
     @contextmanager
@@ -83,7 +117,25 @@ class Folder:
         try:
             yield name
         finally:
-            self._fs.delete(self._resolve(name), True)
+            self.discard(name)
+
+    def _create(self, name: str, text: str | bytes) -> None:
+        with self._claiming(name):
+            stream = self._fs.create(self._resolve(name), False)
+            stream.write(text.encode() if isinstance(text, str) else text)
+            stream.close()
+
+    @contextmanager
+    def _claiming(self, name: str) -> Iterator[None]:
+        """Raise ``FileExistsError`` if ``name`` is taken before the block, or by someone else during it."""
+        if self.exists(name):
+            raise FileExistsError(f"{self.locate(name)} exists")
+        try:
+            yield
+        except Py4JJavaError as failure:
+            if failure.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+                raise FileExistsError(f"{self.locate(name)} exists") from failure
+            raise OSError(f"could not write {self.locate(name)}") from failure
 
     def _resolve(self, name: str):
         return self._hadoop_path(self.locate(name))

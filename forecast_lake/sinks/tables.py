@@ -1,24 +1,28 @@
-"""Tables of plain files that change in single commits.
+"""Tables of plain files that change in single commits; see :mod:`forecast_lake.sinks.commits`.
 
-Spark writes each change to a hidden folder, and one rename publishes it, so readers never see half
-a change. That holds where renaming a folder is atomic, as on HDFS and POSIX file systems. Nothing
-published is ever deleted: replaced data stays until the storage's retention policy removes it.
+Nothing committed is ever deleted: replaced data stays until the storage's retention policy removes it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import io
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager, suppress
+from functools import cache
 from itertools import islice
-from typing import Protocol
+from typing import Protocol, Self, runtime_checkable
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecast_lake.formats import CSV, PARQUET, FileFormat
+from forecast_lake.formats import CSV, PARQUET, STRICT_CSV, FileFormat
 from forecast_lake.schemas import TEXT, columns
+from forecast_lake.sinks.commits import Commit, CommitLog, Draft, new_write
 from forecast_lake.sinks.folders import Folder
 
 # Sees the written rows before they are published, and raises to roll them back.
@@ -47,6 +51,16 @@ class Target(Protocol):
         """The committed rows."""
 
 
+@runtime_checkable
+class FileTarget(Target, Protocol):
+    """A target of Parquet files under a ``folder``, which can take files as they were written."""
+
+    folder: Folder
+
+    def adopt(self, draft: Draft, batch: str | None = None, audit: Audit | None = None) -> None:
+        """As ``append``, for files that have the table's columns and perhaps others."""
+
+
 def batch_name(batch: str | None) -> str:
     """``batch``, checked to be safe in paths and SQL, or a new unique name."""
     if batch is None:
@@ -92,49 +106,103 @@ class _FileTable:
         self.partition_by = partition_by
         self.file_format = file_format
         self.folder = Folder(spark, path)
-        if self.folder.exists(self._COLUMNS_FILE):
+        self.log = CommitLog(self.folder)
+        if self.folder.exists(self._COLUMNS_FILE) or not self._create():
             require_columns(self.folder.read_text(self._COLUMNS_FILE), describe(schema), path)
-        else:
-            self.folder.write_text(self._COLUMNS_FILE, describe(schema))
+            if not self.log.exists() and (self.folder.labels("batch") or self.folder.versions()):
+                raise ValueError(f"{path} has data but no manifests; read it with plain Spark into a new table")
 
-    def _commit(
-        self, rows: DataFrame, name: str, audit: Audit | None, subfolders: Iterable[str] = ()
-    ) -> None:
-        with self.folder.draft() as draft:
-            writer = self.file_format.writer(conform(rows, self.schema))
-            writer.save(self.folder.locate(draft), partitionBy=self.partition_by)
-            for subfolder in subfolders:
-                self.folder.make(f"{draft}/{subfolder}")
-            if audit:
-                audit(self._scan([draft], base=draft))
-            self.folder.rename(draft, name)
-
-    def _scan(self, names: Collection[str], base: str = ".") -> DataFrame:
-        if not names:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
-            return self.spark.range(0).selectExpr(*nulls).filter("false")
-        reader = self.file_format.reader(self.spark).option("basePath", self.folder.locate(base))
-        rows = reader.schema(self.schema).load([self.folder.locate(name) for name in names])
-        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, **options) -> Self | None:
+        """The table at ``path``, with the columns it was created with; None if there is none."""
+        folder = Folder(spark, path)
+        if not folder.exists(cls._COLUMNS_FILE):
+            return None
+        return cls(spark, path, StructType.fromDDL(folder.read_text(cls._COLUMNS_FILE)), **options)
+
+    def _create(self) -> bool:
+        with suppress(FileExistsError):
+            self.folder.write_text(self._COLUMNS_FILE, describe(self.schema))
+            return True
+        return False
+
+    @contextmanager
+    def _drafted(self, rows: DataFrame) -> Iterator[Draft]:
+        with new_write(self.folder) as write:
+            self._save(conform(rows, self.schema), write.path)
+            yield write.draft()
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        self.file_format.writer(rows).save(path, partitionBy=self.partition_by)
+
+    def _audit(self, draft: Draft, audit: Audit | None) -> None:
+        if audit:
+            audit(self.file_format.scan(self.spark, draft.paths(), self.schema))
+
+    def _scan(self, names: Iterable[str], base: str | None = None) -> DataFrame:
+        paths = list(map(self.folder.locate, names))
+        return self.file_format.scan(self.spark, paths, self.schema, base and self.folder.locate(base))
 
 
 class AppendTable(_FileTable):
-    """A :class:`Target` with one ``batch=<name>`` folder per commit, readable by plain Spark."""
+    """A :class:`FileTarget` whose commits are numbered from 0. Plain Spark finds them in ``batch=<name>`` folders."""
 
     def batches(self) -> list[str]:
-        return self.folder.labels("batch")
+        """The names of the batches, in the order of their commits."""
+        return [self.log.notes(number)["batch"] for number in range(self.log.end())]
 
     def has_batch(self, batch: str) -> bool:
-        return self.folder.exists(f"batch={batch}")
+        return self._number_of(batch) is not None
 
-    def append(self, rows: DataFrame, batch: str | None = None, audit: Audit | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch: str | None = None, audit: Audit | None = None, notes: Mapping | None = None
+    ) -> None:
+        """Add all rows or none, and keep ``notes`` about them in the same commit."""
+        batch = batch_name(batch)
+        if not self.has_batch(batch):
+            with self._drafted(rows) as draft:
+                self._commit(draft, batch, audit, notes)
+
+    def adopt(self, draft: Draft, batch: str | None = None, audit: Audit | None = None) -> None:
         batch = batch_name(batch)
         if not self.has_batch(batch):
-            self._commit(rows, f"batch={batch}", audit)
+            self._declare_columns()
+            self._commit(draft, batch, audit)
 
     def read(self, batches: Iterable[str] | None = None) -> DataFrame:
         """The committed rows, or those of the named batches."""
-        return self._scan([f"batch={batch}" for batch in (self.batches() if batches is None else batches)])
+        return self.read_commits(range(self.log.end()) if batches is None else map(self._number_of, batches))
+
+    def read_commits(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of some commits. No other commit is listed or opened."""
+        return self._scan(name for number in numbers for name in self.log.open(number).names())
+
+    def location(self, batch: str) -> str:
+        """The folder with a committed batch's files."""
+        return self.folder.locate(self.log.open(self._number_of(batch)).folder)
+
+    def _number_of(self, batch: str) -> int | None:
+        """A writer leaves word under the batch's name of each number that it tries, so no search is needed."""
+        tried = self.folder.versions(f"_batches/{batch}") if self.folder.exists(f"_batches/{batch}") else []
+        return next((n for n in tried if self.log.has(n) and self.log.open(n).notes["batch"] == batch), None)
+
+    def _commit(self, draft: Draft, batch: str, audit: Audit | None, notes: Mapping | None = None) -> None:
+        self._audit(draft, audit)
+        while True:
+            number = self.log.end()
+            if self.has_batch(batch):
+                raise FileExistsError(f"another writer committed the batch {batch} to {self.folder.path} first")
+            self.folder.make(f"_batches/{batch}/version={number}")
+            with suppress(FileExistsError):
+                return self.log.put(number, draft, f"batch={batch}", {**(notes or {}), "batch": batch})
+
+    def _declare_columns(self) -> None:
+        """Write Parquet's summary file, from which plain readers take the columns before they look at any data."""
+        if not self.folder.exists("_common_metadata"):
+            summary, for_spark = io.BytesIO(), {"org.apache.spark.sql.parquet.row.metadata": self.schema.json()}
+            pq.write_metadata(to_arrow_schema(self.schema).with_metadata(for_spark), summary)
+            with suppress(FileExistsError):
+                self.folder.write_text("_common_metadata", summary.getvalue())
 
 
 class SnapshotTable(_FileTable):
@@ -143,32 +211,44 @@ class SnapshotTable(_FileTable):
     Right after a commit, earlier versions move to ``_replaced``, which readers skip.
     """
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str, file_format: FileFormat = PARQUET) -> SnapshotTable | None:
-        """The table at ``path`` for reading, with the columns it was created with; None if absent."""
-        folder = Folder(spark, path)
-        if not folder.exists(cls._COLUMNS_FILE):
-            return None
-        schema = StructType.fromDDL(folder.read_text(cls._COLUMNS_FILE))
-        return cls(spark, path, schema, file_format=file_format)
+    def version(self) -> int | None:
+        """The number of the current content, which grows with every replacement; None before the first."""
+        end = self.log.end()
+        return end - 1 if end else None
+
+    def current(self) -> Commit | None:
+        """The manifest of the current content."""
+        version = self.version()
+        return None if version is None else self.log.open(version)
 
     def location(self) -> str | None:
         """The folder with the current files, or None if nothing was published yet."""
-        return next(map(self.folder.locate, self._current()), None)
-
-    def replace(self, rows: DataFrame, audit: Audit | None = None) -> None:
-        earlier = self.folder.versions()
-        self._commit(rows, f"version={max(earlier, default=-1) + 1}", audit)
-        for version in earlier:
-            self.folder.make("_replaced")
-            self.folder.rename(f"version={version}", f"_replaced/version={version}")
+        current = self.current()
+        return current and self.folder.locate(current.folder)
+
+    def paths(self) -> list[str]:
+        """What to hand to a reader for the current files."""
+        current = self.current()
+        return list(map(self.folder.locate, current.names())) if current else []
+
+    def replace(self, rows: DataFrame, audit: Audit | None = None, notes: Mapping | None = None) -> None:
+        """Make ``rows`` the whole content, and keep ``notes`` about them in the same commit."""
+        with self._drafted(rows) as draft:
+            self.adopt(draft, audit, notes)
+
+    def adopt(self, draft: Draft, audit: Audit | None = None, notes: Mapping | None = None) -> None:
+        """As :meth:`replace`, for files that are written already."""
+        self._audit(draft, audit)
+        version = self.log.end()
+        self.log.put(version, draft, f"version={version}", notes or {})
+        for earlier in self.folder.versions() if version else []:
+            if earlier < version:
+                self.folder.make("_replaced")
+                self.folder.rename(f"version={earlier}", f"_replaced/version={earlier}")
 
     def read(self) -> DataFrame:
-        current = self._current()
-        return self._scan(current, *current)
-
-    def _current(self) -> list[str]:
-        return [f"version={version}" for version in self.folder.versions()[-1:]]
+        current = self.current()
+        return self._scan(current.names(), current.folder) if current else self._scan([])
 
 
 class _PartedTable(_FileTable):
@@ -180,34 +260,46 @@ class _PartedTable(_FileTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, part_column: str):
         super().__init__(spark, path, schema, partition_by=part_column)
-        if not self.folder.exists("_index"):
-            with self.folder.draft() as draft:
-                self.folder.make(draft)
-                for version in self.folder.versions():
-                    self._note(self.folder.labels(part_column, f"version={version}"), version, draft)
-                self.folder.rename(draft, "_index")
+        if not self.folder.exists("_index/complete"):
+            for version in self.log.numbers():
+                self._note(self.log.notes(version)["parts"], version)
+            self.folder.make("_index/complete")
 
     def has_version(self, version: int) -> bool:
         """Whether this version was committed."""
-        return self.folder.exists(f"version={version}")
+        return self.log.has(version)
+
+    def next_version(self) -> int:
+        """The least number above those of all commits."""
+        return max(self.log.numbers(), default=-1) + 1
 
     def _add(self, parts: Collection[Part], rows: DataFrame, version: int) -> None:
         if parts and not self.has_version(version):
             # The notes come first. Readers pass over one whose commit never happened.
             self._note(parts, version)
-            folders = [f"{self.partition_by}={part}" for part in parts]
-            self._commit(rows.hint("rebalance", self.partition_by), f"version={version}", None, folders)
+            with self._drafted(rows.hint("rebalance", self.partition_by)) as draft:
+                self.log.put(version, draft, f"version={version}", {"parts": list(map(str, parts))})
 
-    def _note(self, parts: Iterable[Part], version: int, index: str = "_index") -> None:
+    def _note(self, parts: Iterable[Part], version: int) -> None:
         for part in parts:
-            self.folder.make(f"{index}/part={part}/version={version}")
+            self.folder.make(f"_index/part={part}/version={version}")
+
+    def _histories(self, parts: Iterable[Part] | None) -> Iterator[tuple[str, Iterator[Commit]]]:
+        """Per part, or for all if None: its subfolder, and the commits that touch it from the newest back."""
+        opened = cache(lambda version: self.has_version(version) and self.log.open(version))
+
+        def history(part: str) -> Iterator[Commit]:
+            commits = map(opened, reversed(self.folder.versions(f"_index/part={part}")))
+            return (commit for commit in commits if commit and part in commit.notes["parts"])
 
-    def _histories(self, parts: Iterable[Part] | None) -> Iterator[Iterator[str]]:
-        """Per part, or for all if None, its committed folders from the newest back."""
         for part in self.folder.labels("part", "_index") if parts is None else parts:
             if self.folder.exists(f"_index/part={part}"):
-                versions = reversed(self.folder.versions(f"_index/part={part}"))
-                yield filter(self.folder.exists, [f"version={n}/{self.partition_by}={part}" for n in versions])
+                yield f"{self.partition_by}={part}", history(str(part))
+
+    def _read(self, parts: Iterable[Part] | None, depth: int | None) -> DataFrame:
+        """The rows of each part's ``depth`` newest commits."""
+        found = (commit.names(part) for part, history in self._histories(parts) for commit in islice(history, depth))
+        return self._scan([name for names in found for name in names], ".")
 
 
 class DailyLog(_PartedTable):
@@ -216,11 +308,11 @@ class DailyLog(_PartedTable):
     def append(self, days: Collection[Part], rows: DataFrame, version: int) -> DataFrame:
         """Add ``rows``, which all belong to ``days``, unless ``version`` is committed. Returns that version's rows."""
         self._add(days, rows, version)
-        return self._scan([f"version={version}"] if self.has_version(version) else [])
+        return self._scan(self.log.open(version).names() if self.has_version(version) else [], ".")
 
     def read(self, days: Iterable[Part] | None = None) -> DataFrame:
         """All rows, or those of the given days."""
-        return self._scan([name for history in self._histories(days) for name in history])
+        return self._read(days, None)
 
 
 class DailyTable(_PartedTable):
@@ -228,19 +320,19 @@ class DailyTable(_PartedTable):
 
     def read(self, days: Iterable[Part] | None = None) -> DataFrame:
         """The current rows, or those of the given days."""
-        return self._scan([name for history in self._histories(days) for name in islice(history, 1)])
+        return self._read(days, 1)
 
     def superseded(self) -> list[str]:
         """The folders that later versions have replaced, which a retention job may remove."""
-        older = (name for history in self._histories(None) for name in islice(history, 1, None))
-        return sorted(map(self.folder.locate, older))
+        older = ((commit, part) for part, history in self._histories(None) for commit in islice(history, 1, None))
+        return sorted(self.folder.locate(f"{commit.folder}/{part}") for commit, part in older if commit.names(part))
 
     def replace_days(self, days: Collection[Part], rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of ``days``; a day without rows becomes empty.
 
         A caller that numbers its commits can repeat one safely: it is then skipped.
         """
-        self._add(days, rows, self.folder.next_version() if version is None else version)
+        self._add(days, rows, self.next_version() if version is None else version)
 
 
 def publish(
@@ -261,10 +353,16 @@ def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> Da
     return publish(rows, path, partition_by, CSV)
 
 
-def read_csv(spark: SparkSession, path: str, as_text: bool = False) -> DataFrame:
-    """What :func:`write_csv` last saved at ``path``, typed or as text. It is an error if it saved nothing there."""
-    table = SnapshotTable.open(spark, path, CSV)
-    if table is None or table.location() is None:
+def saved_csv(spark: SparkSession, path: str) -> SnapshotTable:
+    """The table that :func:`write_csv` keeps at ``path``. It is an error if nothing was saved there."""
+    table = SnapshotTable.open(spark, path, file_format=STRICT_CSV)
+    if table is None or table.version() is None:
         raise FileNotFoundError(f"no CSV files have been saved at {path}")
+    return table
+
+
+def read_csv(spark: SparkSession, path: str, as_text: bool = False) -> DataFrame:
+    """What :func:`write_csv` last saved at ``path``, typed or as text. A record that does not fit is an error."""
+    table = saved_csv(spark, path)
     schema = columns(**dict.fromkeys(table.schema.names, TEXT)) if as_text else table.schema
-    return CSV.reader(spark).option("mode", "FAILFAST").schema(schema).load(table.location())
+    return STRICT_CSV.scan(spark, table.paths(), schema, table.location())

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecast_lake.session import settings
 from forecast_lake.sinks.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -62,12 +63,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
 def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     # Once the table exists its shuffle files are of no use, but Spark would keep them until a garbage collection.
     spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with settings(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.parquet(path, partitionBy=partition_by)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -4,8 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from forecast_lake.sinks.folders import RENAMES_SETTING, Folder
 from tests.support.awkward import awkward_tables
 from tests.support.lakes import Lake
 
@@ -88,6 +89,33 @@ def configure(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Gathers every DataFrame that is written from now on."""
+    frames, start_writer = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        frames.append(rows)
+        start_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return frames
+
+
+@pytest.fixture
+def object_store(configure, monkeypatch) -> None:
+    """Has the library treat the local disk as storage on which it must rename nothing."""
+    configure({RENAMES_SETTING: "false"})
+    monkeypatch.setattr(Folder, "rename", lambda folder, old, new: pytest.fail(f"{old} was renamed"))
+
+
+@pytest.fixture(params=["file system", "object store"])
+def storage(request) -> None:
+    """Each kind of storage in turn."""
+    if request.param == "object store":
+        request.getfixturevalue("object_store")
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """A folder for a job's output."""

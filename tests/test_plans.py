@@ -4,7 +4,6 @@ import inspect
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from forecast_lake.jobs import JOBS
 from forecast_lake.operators import partitions, records
@@ -69,15 +68,8 @@ def test_a_ranking_is_cut_before_the_shuffle(spark, sample):
         "city_daily_summary": 0,
     }.items(),
 )
-def test_all_steps_of_a_job_parse_once_and_shuffle_no_raw_text(spark, awkward, monkeypatch, name, python_steps):
-    frames, start_writer = [], DataFrameWriter.__init__
-
-    def record(writer, rows):
-        frames.append(rows)
-        start_writer(writer, rows)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", record)
-    frames.append(JOBS[name](spark, awkward.path))
+def test_all_steps_of_a_job_parse_once_and_shuffle_no_raw_text(spark, awkward, written, name, python_steps):
+    frames = [JOBS[name](spark, awkward.path), *written]
     plans = "".join(map(plan_of, frames))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
     assert len(re.findall("ArrowEvalPython|InArrow", plans)) == python_steps

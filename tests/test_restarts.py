@@ -14,6 +14,7 @@ from forecast_lake.plans import daily
 from forecast_lake.plans.deliveries import DeliveryLoader
 from forecast_lake.plans.load import CONTINENT_FILES
 from forecast_lake.plans.recovery import Stopped
+from forecast_lake.sinks.commits import CommitLog
 from forecast_lake.sinks.folders import Folder
 from forecast_lake.sinks.tables import AppendTable, SchemaMismatch
 from forecast_lake.sources.lake import read_table
@@ -98,13 +99,13 @@ def test_a_delivery_counts_only_once_its_rows_are_committed(spark, out, monkeypa
 
 def run_failing_after_every_commit(job, lake, landing, monkeypatch):
     """Land the responses in two overlapping parts, and restart the job until it gets through each."""
-    rename, stops = Folder.rename, 0
+    put, stops = CommitLog.put, 0
 
-    def rename_then_fail(folder, old, new):
-        rename(folder, old, new)
+    def commit_then_fail(*arguments):
+        put(*arguments)
         raise RuntimeError("power cut")
 
-    monkeypatch.setattr(Folder, "rename", rename_then_fail)
+    monkeypatch.setattr(CommitLog, "put", commit_then_fail)
     responses = lake["forecast_responses"]
     for part, rows in enumerate((responses[200:], responses[:300])):
         write_rows(landing / "forecast_responses.parquet" / f"{part}.parquet", "forecast_responses", rows)

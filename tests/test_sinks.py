@@ -28,14 +28,16 @@ def in_process_database() -> str:
     return f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true"
 
 
-@pytest.fixture(params=["files", "catalog", "database"])
+@pytest.fixture(params=["files", "catalog", "database", "files in an object store", "catalog in an object store"])
 def open_table(request, spark, out):
     name = f"forecast_{uuid.uuid4().hex[:8]}"
+    if request.param.endswith("object store"):
+        request.getfixturevalue("object_store")
     return {
         "files": partial(AppendTable, spark, out),
         "catalog": partial(CatalogTable, spark, f"spark_catalog.default.{name}", location=out),
         "database": partial(JdbcTable, spark, in_process_database(), name),
-    }[request.param]
+    }[request.param.split()[0]]
 
 
 @pytest.fixture
@@ -144,7 +146,7 @@ def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, out, rows):
     with pytest.raises(RuntimeError, match="refused 2 rows"):
         table.replace(rows.filter("code = 1"), audit=refuse)
     assert_rows(table.read(), ROWS)
-    assert not any(Path(out, "_drafts").iterdir())
+    assert not any(Path(out, "_writes").iterdir())
     table.replace(table.read().filter("code = 3"))
     assert_rows(table.read(), ROWS[3:])
     assert_rows(spark.read.parquet(out).select(*SCHEMA.names), ROWS[3:])
