@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecast_lake.operators.bloom import BloomFilter
 from forecast_lake.operators.rows import unused_name
-from forecast_lake.operators.sizes import estimated_bytes, shuffle_partitions
+from forecast_lake.operators.sizes import bucket_count, estimated_bytes, shuffle_partitions
 from forecast_lake.workspace import materialize
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
@@ -32,20 +33,59 @@ def never_broadcast(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def join_landed(requests: DataFrame, landed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join what has landed to ``requests``, which move to its buckets if it has any.
+
+    Spark by itself would rather shuffle the bucketed side than lower the partitions of the other.
+    """
+    if buckets := bucket_count(landed):
+        requests = requests.repartition(buckets, *keys)
+    return requests.join(never_broadcast(landed), list(keys), "left")
+
+
 def prune_unwanted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows that cannot match ``wanted`` at the scan, ahead of an exact join on ``keys``.
 
-    The range of the first key lets Parquet skip whole files. The keys' 8-byte hashes are broadcast
-    too, but only up to ``MAX_BROADCAST_KEYS`` distinct ones; beyond that the join does the rest.
+    The range of the first key lets Parquet skip whole files. Up to ``MAX_BROADCAST_KEYS`` keys are
+    broadcast as 8-byte hashes, and more as a Bloom filter of bounded size. Only if that would be too
+    full does the join do the rest.
     """
     count, low, high = wanted.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
-    rows = rows.filter(F.col(keys[0]).between(low, high))
-    hashes = wanted.select(F.xxhash64(*keys).alias("wanted_hash"))
-    if count > MAX_BROADCAST_KEYS:
-        hashes = hashes.distinct()
-        if hashes.count() > MAX_BROADCAST_KEYS:
-            return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
+    probe = _probe_for(wanted.select(F.xxhash64(*keys)), count)
+    return probe(rows.filter(F.col(keys[0]).between(low, high)), F.xxhash64(*keys), "left_semi")
+
+
+def split_by_keys(rows: DataFrame, key: Column | str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the one column of the written table ``wanted``, and all others.
+
+    Neither part is shuffled, so bulky rows that a join would not change can pass it by. Each part scans ``rows``.
+    """
+    probe = _probe_for(wanted.select(F.xxhash64(wanted[0])), wanted.count())
+    return probe(rows, F.xxhash64(key), "left_semi"), probe(rows, F.xxhash64(key), "left_anti")
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One of the rows of each ``key``, for bulky rows with few copies: only those that may have one are shuffled."""
+    repeated = materialize(rows.groupBy(key).count().filter("count > 1").select(key), "repeated")
+    doubtful, single = split_by_keys(rows, key, repeated)
+    return single.union(doubtful.dropDuplicates([key]))
+
+
+def _probe_for(hashes: DataFrame, count: int) -> Callable[[DataFrame, Column, str], DataFrame]:
+    """How to semi- or anti-join rows with ``count`` hashes, erring only towards a match."""
+
+    def exactly(rows: DataFrame, hashed: Column, how: str) -> DataFrame:
+        name = unused_name(rows, "wanted")
+        return rows.join(F.broadcast(hashes.toDF(name)), hashed == F.col(name), how)
+
+    def blindly(rows: DataFrame, hashed: Column, how: str) -> DataFrame:
+        return rows.filter(F.lit(how == "left_semi"))
+
+    if count <= MAX_BROADCAST_KEYS:
+        return exactly
+    hashes = hashes.toDF("hash")
+    bloom = BloomFilter.of(hashes, hashes.agg(F.approx_count_distinct("hash")).first()[0])
+    return bloom.probe if bloom else blindly
 
 
 def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
@@ -86,6 +126,13 @@ def split_join(
     return spread.join(copies, [*keys, salt], how).drop(salt)
 
 
+def lookup_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Inner-join a written table to many ``rows``: by broadcast if its files are small, else by :func:`split_join`."""
+    if estimated_bytes(per_key) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(per_key), list(keys))
+    return split_join(rows, per_key, keys, spread_by)
+
+
 def keep_keys_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``other``."""
     return rows.join(_sized_keys(other, key), key, "left_semi")

@@ -16,6 +16,15 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def bucket_count(rows: DataFrame) -> int | None:
+    """The number of buckets of the table that ``rows`` is first read from, if it has any."""
+    source = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    if source.nodeName() != "LogicalRelation" or source.catalogTable().isEmpty():
+        return None
+    buckets = source.catalogTable().get().bucketSpec()
+    return None if buckets.isEmpty() else buckets.get().numBuckets()
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions the session of ``rows`` shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecast_lake.functions.json_paths import census_batches
-from forecast_lake.operators.answers import REQUEST_KEY, count_listings, distinct_responses, worth_resending
+from forecast_lake.operators.answers import REQUEST_KEY, count_listings, worth_resending
+from forecast_lake.operators.joins import drop_copies
 from forecast_lake.operators.partitions import spread_if_small
 from forecast_lake.operators.payloads import is_answered
 from forecast_lake.operators.rows import union_by_name
@@ -66,7 +67,7 @@ def payload_key_census(spark: SparkSession, lake: str) -> DataFrame:
     that have at least one.
     """
     answered = read_table(spark, lake, "forecast_responses").filter(is_answered() & F.col("body").isNotNull())
-    bodies = spread_if_small(distinct_responses(answered).select("run_date", "body"))
+    bodies = spread_if_small(drop_copies(answered, "response_id").select("run_date", "body"))
     partial_counts = bodies.mapInArrow(
         census_batches, "run_date date, path string, json_type string, occurrences bigint, responses bigint"
     )

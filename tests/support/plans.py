@@ -19,3 +19,9 @@ def shuffled_columns(frame: DataFrame) -> set[str]:
     """The names of the columns that pass through any shuffle by key."""
     exchanges = re.findall(r"\) Exchange\nInput \[\d+]: (.*)\nArguments: hashpartitioning", plan_of(frame, "formatted"))
     return set(re.findall(r"(\w+)#", " ".join(exchanges)))
+
+
+def exchanges(frame: DataFrame) -> list[set[str]]:
+    """Per shuffle of any kind, the names of the columns that pass through it."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+]: (.*)\n", plan_of(frame, "formatted"))
+    return [set(re.findall(r"(\w+)#", names)) for names in inputs]
