@@ -49,15 +49,21 @@ def lacking_columns(names: Sequence[str], header: Column | str) -> Column:
 
 
 def explode_records(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by a row per record, with ``record_no`` and ``fields``."""
+    """Replace each file's ``content`` by a row per record, with ``record_no`` and ``fields``.
+
+    Rows that tell of ``records_before`` them are pieces of files. They are shared out already and stay in place.
+    """
 
     def cut(files: DataFrame) -> DataFrame:
         after_header = F.slice(split_records("content"), 2, 2**31 - 2)
         return files.select("*", F.posexplode_outer(after_header).alias("record_no", "record")).drop("content")
 
-    # Finding the records is a small part of the work. The rest is shared, however large one file is.
-    oversized = F.octet_length("content") > OVERSIZED_BYTES
-    records = explode_evenly(files, cut, oversized, "file_id", F.expr(f"record_no DIV {_RECORDS_PER_PIECE}"))
+    if "records_before" in files.columns:
+        records = cut(files).withColumn("record_no", F.expr("records_before + record_no")).drop("records_before")
+    else:
+        # Finding the records is a small part of the work. The rest is shared, however large one file is.
+        oversized = F.octet_length("content") > OVERSIZED_BYTES
+        records = explode_evenly(files, cut, oversized, "file_id", F.expr(f"record_no DIV {_RECORDS_PER_PIECE}"))
     fields = F.transform(split_fields("record"), empty_as_null).alias("fields")
     return records.select("*", computed_once(fields)).withColumn("record_no", F.expr("record_no + 1L")).drop("record")
 

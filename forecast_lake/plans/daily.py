@@ -39,7 +39,7 @@ from forecast_lake.operators.records import OnError
 from forecast_lake.operators.rejects import as_rejects
 from forecast_lake.operators.rows import union_by_name
 from forecast_lake.plans.steps import Steps, log_step
-from forecast_lake.sinks.loading import load_clean_records
+from forecast_lake.sinks.loading import load_records
 from forecast_lake.sinks.tables import Target, batch_name
 from forecast_lake.sinks.targets import open_sql_table, open_target
 from forecast_lake.sources.csv_files import scan_records
@@ -257,9 +257,9 @@ class DailyLoad:
             self.target.append(self._rows(answers), self.batch, written)
         else:
             stage = self.steps.once("stage", lambda: self._rows(answers), file_format=CSV)
-            records = scan_records(self.spark, stage.location(), self.target.schema)
+            records = scan_records(self.spark, stage.paths(), self.target.schema)
             quarantine = f"{self.steps.folder}/quarantine"
-            load_clean_records(records, self.target, quarantine, self.variant.on_error, self.batch, written)
+            load_records(records, self.target, quarantine, self.variant.on_error, self.batch, written)
 
 
 class Loaded(NamedTuple):

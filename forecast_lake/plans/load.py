@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from forecast_lake.sinks.tables import publish
 from forecast_lake.sinks.targets import open_sql_table, open_target
 from forecast_lake.sources.csv_files import MAX_DOCUMENT_BYTES, scan_documents
 from forecast_lake.sources.lake import read_staged
-from forecast_lake.workspace import cached, new_folder
+from forecast_lake.workspace import new_folder, scratch_tables
 
 
 @dataclass(frozen=True)
@@ -51,8 +50,7 @@ class Layout:
 
     def scan(self, spark: SparkSession, paths: str | list[str], max_bytes: int = MAX_DOCUMENT_BYTES) -> DataFrame:
         """The typed and checked records of files on storage, which may be of any size."""
-        records = self.records(scan_documents(spark, paths, max_bytes))
-        return records.withColumn("record_no", F.expr("records_before + record_no")).drop("records_before")
+        return self.records(scan_documents(spark, paths, max_bytes))
 
 
 BASIC_FILES = Layout(
@@ -102,6 +100,17 @@ def bulk_load_skip_rows(spark: SparkSession, lake: str, out: str | None = None)
     return _bulk_load(spark, lake, WIDE_FILES, out)
 
 
+def load_large_file(spark: SparkSession, file: str, out: str, batch: str | None = None) -> DataFrame:
+    """Load one 28-column file of any size by the rules of :func:`bulk_load_skip_rows`, and return the table.
+
+    Many tasks read the file where it lies. Each record, whether in the table or in ``<out>/quarantine``,
+    keeps its ``record_no``: its place after the header, from 1, not counting empty lines.
+    """
+    target = open_target(spark, out, schemas.concat(schemas.columns(record_no=schemas.LONG), WIDE_FILES.schema))
+    load_records(WIDE_FILES.scan(spark, file, max_bytes=0), target, f"{out}/quarantine", WIDE_FILES.on_error, batch)
+    return target.read()
+
+
 def bulk_load_report(spark: SparkSession, lake: str) -> DataFrame:
     """Tell per file how many records a bulk load reads, refuses and loads.
 
@@ -135,8 +144,8 @@ def unify_table_versions(spark: SparkSession, lake: str, out: str | None = None)
     """
     out = out or new_folder(spark, "unify")
     layouts = (BASIC_FILES, CONTINENT_FILES, WIDE_FILES)
-    with ExitStack() as caches:
-        checked = [caches.enter_context(cached(layout.records(layout.files(spark, lake)))) for layout in layouts]
+    with scratch_tables(spark) as keep:
+        checked = [keep(layout.records(layout.files(spark, lake)), layout.name) for layout in layouts]
         quarantined = publish(union_by_name(map(bad_records, checked)), f"{out}/quarantine")
         rows = union_by_name(
             _widen(loadable_records(records, quarantined, layout.on_error), layout)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecast_lake.operators.records import OnError, bad_records, good_records, loadable_records
-from forecast_lake.sinks.tables import AppendTable, Audit, Target, batch_name
-from forecast_lake.workspace import cached
+from forecast_lake.formats import PARQUET
+from forecast_lake.operators.records import OnError, bad_records, loadable_records
+from forecast_lake.sinks.commits import write_apart
+from forecast_lake.sinks.tables import AppendTable, Audit, FileTarget, Target, batch_name, conform
 
 
 def load_records(
@@ -20,42 +21,25 @@ def load_records(
 ) -> None:
     """Append the loadable records to ``target`` in one commit, and the bad ones to ``quarantine``.
 
-    The quarantine is written first, so a committed batch never lacks the record of what it left out.
+    The records are parsed once, in one write that parts them by verdict, and each table commits its part as it
+    is. The good part is read again only to reach a database, or to leave out the files that had a bad record.
+    The quarantine commits first, so a committed batch never lacks the record of what it left out.
     """
-    batch = batch_name(batch)
-    with cached(checked):
-        refused = bad_records(checked)
-        quarantined = AppendTable(checked.sparkSession, quarantine, refused.schema)
-        quarantined.append(refused, batch)
-        target.append(loadable_records(checked, quarantined.read([batch]), on_error), batch, audit)
-
-
-class _FoundBadRecords(Exception):
-    """Rolls back a load that was expected to be clean."""
-
-
-def load_clean_records(
-    checked: DataFrame,
-    target: Target,
-    quarantine: str,
-    on_error: OnError,
-    batch: str | None = None,
-    audit: Audit | None = None,
-) -> None:
-    """:func:`load_records` for files that should have no bad record, in one pass and without a cache.
-
-    Bad records are counted during the write. If there is one after all, that write is rolled back
-    and the load is done the careful way.
-    """
-    seen = Observation()
-
-    def require_clean(written: DataFrame) -> None:
-        if seen.get["bad"]:
-            raise _FoundBadRecords
-        if audit:
-            audit(written)
-
-    try:
-        target.append(good_records(checked.observe(seen, F.count("problem").alias("bad"))), batch, require_clean)
-    except _FoundBadRecords:
-        load_records(checked, target, quarantine, on_error, batch, audit)
+    spark, batch = checked.sparkSession, batch_name(batch)
+    quarantined = AppendTable(spark, quarantine, bad_records(checked).schema)
+    if target.has_batch(batch):
+        return
+    names = dict.fromkeys([*conform(checked, target.schema).columns, *quarantined.schema.names])
+    records = checked.select(*names)
+    # A filter would be pushed into the parse and repeat it, so the rows of files without records are a third part.
+    verdict = F.expr("CASE WHEN problem IS NULL THEN 'good' WHEN problem = 'no_records' THEN 'none' ELSE 'bad' END")
+    takes_files = isinstance(target, FileTarget)
+    home = target.folder if takes_files else quarantined.folder
+    with write_apart(records.withColumn("verdict", verdict), home, "verdict", ("good", "bad", "none")) as parts:
+        good, bad, _ = parts
+        quarantined.adopt(bad, batch)
+        if takes_files and not (bad.files and on_error is OnError.SKIP_FILE):
+            target.adopt(good, batch, audit)
+        else:
+            written = PARQUET.scan(spark, good.paths(), records.schema)
+            target.append(loadable_records(written, quarantined.read([batch]), on_error), batch, audit)

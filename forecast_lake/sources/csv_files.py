@@ -11,9 +11,15 @@ from forecast_lake.functions.csv_text import split_fields
 from forecast_lake.operators.joins import split_join
 from forecast_lake.operators.numbering import sum_before
 from forecast_lake.schemas import TEXT, columns, concat
+from forecast_lake.sources.csv_ranges import read_in_ranges
 from forecast_lake.workspace import materialize
 
-MAX_DOCUMENT_BYTES = 32 * 1024 * 1024
+MAX_DOCUMENT_BYTES = 4 * 1024 * 1024
+SCHEMES_SETTING = "spark.forecast_lake.csv.schemes"
+
+_ARROW_SCHEMES = "file,hdfs,s3,s3a,gs"
+# The file name endings that Spark decompresses.
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 _RECORDS_PER_DOCUMENT = 1000
 
 
@@ -46,15 +52,28 @@ def scan_documents(spark: SparkSession, paths: str | list[str], max_bytes: int =
 
     A file of more than ``max_bytes`` is read by many tasks and becomes several rows. Each holds its header
     and some whole records, and tells how many ``records_before`` them the file has.
+
+    Such a file is split in place by :mod:`forecast_lake.sources.csv_ranges`. That takes a URI scheme which
+    Arrow can open, as listed in ``spark.forecast_lake.csv.schemes``. On other storage, or if it is
+    compressed, its lines are read by Spark and shuffled into records.
     """
-    file_id, is_small = F.col("_metadata.file_path").alias("file_id"), F.col("_metadata.file_size") <= max_bytes
-    small = spark.read.text(paths, wholetext=True).filter(is_small)
+    schemes = spark.conf.get(SCHEMES_SETTING, _ARROW_SCHEMES).split(",")
+    path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    file_id, is_large = path.alias("file_id"), size > max_bytes
+    has_ranges = F.substring_index(path, ":", 1).isin(schemes) & ~path.rlike(_COMPRESSED)
+
+    small = spark.read.text(paths, wholetext=True).filter(~is_large)
     documents = small.select(file_id, F.col("value").alias("content"), F.lit(0).cast("bigint").alias("records_before"))
-    lines = spark.read.text(paths, lineSep="\n").filter(~is_small)
-    if lines.isEmpty():
-        return documents
-    placed = lines.select(file_id, "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"), "value")
-    return documents.unionByName(_pieces_of(materialize(placed, "lines")))
+    large = spark.read.format("binaryFile").load(paths).filter(is_large)
+    in_ranges, in_lines = large.agg(F.sum(F.when(has_ranges, size)), F.count_if(~has_ranges)).first()
+    if in_ranges:
+        files = large.filter(has_ranges).select(file_id, size.alias("size"))
+        documents = documents.unionByName(read_in_ranges(files, in_ranges))
+    if in_lines:
+        lines = spark.read.text(paths, lineSep="\n").filter(is_large & ~has_ranges)
+        place = "_metadata.file_block_start", F.monotonically_increasing_id().alias("line")
+        documents = documents.unionByName(_pieces_of(materialize(lines.select(file_id, *place, "value"), "lines")))
+    return documents
 
 
 def _pieces_of(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """CSV files on storage."""
 
+import gzip
+import random
 from pathlib import Path
 
 import pytest
@@ -8,16 +10,19 @@ from pyspark.errors import AnalysisException
 from forecast_lake import schemas
 from forecast_lake.formats import CSV
 from forecast_lake.jobs import JOBS
-from forecast_lake.operators.records import OnError
-from forecast_lake.plans.load import BASIC_FILES, CONTINENT_FILES
+from forecast_lake.operators.records import OnError, explode_records
+from forecast_lake.plans.load import BASIC_FILES, CONTINENT_FILES, load_large_file
 from forecast_lake.plans.upkeep import export_by_continent
-from forecast_lake.sinks.loading import load_clean_records, load_records
+from forecast_lake.sinks.folders import Folder
+from forecast_lake.sinks.loading import load_records
+from forecast_lake.sinks.single_file import write_one_file
 from forecast_lake.sinks.tables import AppendTable, publish
-from forecast_lake.sources import csv_files
-from forecast_lake.sources.csv_files import scan_csv, scan_lookup, scan_records
+from forecast_lake.sources import csv_files, csv_ranges
+from forecast_lake.sources.csv_files import scan_csv, scan_documents, scan_lookup, scan_records
 from tests.support import naive_files
 from tests.support.awkward import csv_text
 from tests.support.compare import assert_rows, rows_of
+from tests.support.plans import exchanges
 
 SCHEMA = schemas.columns(city=schemas.TEXT, code=schemas.INT)
 
@@ -54,11 +59,10 @@ def test_a_lookup_keeps_its_order_and_binds_by_name(spark, tmp_path):
 
 
 @pytest.mark.parametrize("on_error, codes", [(OnError.SKIP_FILE, [1, 2]), (OnError.SKIP_RECORD, [1, 2, 3])])
-@pytest.mark.parametrize("load", [load_records, load_clean_records])
-def test_loading_a_folder_with_bad_records(spark, tmp_path, out, load, on_error, codes):
+def test_loading_a_folder_with_bad_records(spark, tmp_path, out, on_error, codes):
     write_files(tmp_path / "stage", sound='h,h\n"a\nb",1\nc,2\n', faulty="h,h\nd,3\ne,calm\nshort\nf,4,surplus\n")
     target = AppendTable(spark, f"{out}/table", SCHEMA)
-    load(scan_records(spark, str(tmp_path / "stage"), SCHEMA), target, f"{out}/quarantine", on_error)
+    load_records(scan_records(spark, str(tmp_path / "stage"), SCHEMA), target, f"{out}/quarantine", on_error)
     assert_rows(target.read().select("code"), [(code,) for code in codes])
     refused = spark.read.parquet(f"{out}/quarantine").selectExpr("endswith(file_id, 'faulty.csv')", "fields")
     assert_rows(refused, [(True, ["e", "calm"]), (True, ["short"]), (True, ["f", "4", "surplus"])])
@@ -86,7 +90,8 @@ def test_a_plain_reader_sees_only_the_second_output(spark, awkward, out, name):
 
 
 @pytest.mark.parametrize("layout", [BASIC_FILES, CONTINENT_FILES], ids=["by name", "by position"])
-def test_a_file_cut_into_pieces_reads_like_a_whole_one(spark, awkward, tmp_path, configure, monkeypatch, layout):
+@pytest.mark.parametrize("schemes", ["file", "none"], ids=["in place", "by lines"])
+def test_a_cut_file_reads_like_a_whole_one(spark, awkward, tmp_path, configure, monkeypatch, layout, schemes):
     contents = [file["content"] for file in naive_files.files_of(awkward, layout.name)]
     many_lines = csv_text([layout.schema.names, *[["a\n" * 3000 + '"\n\n', "", "x\ny"]] * 3])
     for number, content in enumerate([*contents, "\n".join(contents * 3), many_lines]):
@@ -95,5 +100,55 @@ def test_a_file_cut_into_pieces_reads_like_a_whole_one(spark, awkward, tmp_path,
     expected = rows_of(whole)
 
     configure({"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"})
+    configure({csv_files.SCHEMES_SETTING: schemes})
     monkeypatch.setattr(csv_files, "_RECORDS_PER_DOCUMENT", 2)
+    monkeypatch.setattr(csv_ranges, "MAX_BLOCK_BYTES", 5000)
+    monkeypatch.setattr(csv_ranges, "PIECE_BYTES", 100)
     assert_rows(layout.scan(spark, str(tmp_path), max_bytes=0).dropna(subset="record_no"), expected)
+
+
+@pytest.mark.parametrize("block_bytes", [1, 2, 7])
+def test_a_block_may_end_at_any_byte(spark, tmp_path, monkeypatch, block_bytes):
+    draw, folder = random.Random(block_bytes), tmp_path / "the team's 100% é"
+    tokens = ["a", "é", ",", "\n", "\r\n", "\n\n", "\r", '""', '"\n"', '"x""\r\n\n,"']
+    folder.mkdir()
+    for number in range(40):
+        (folder / f"{number}.csv").write_bytes("".join(draw.choices(tokens, k=number)).encode())
+
+    def records(**options):
+        return explode_records(scan_documents(spark, str(folder), **options)).dropna(subset="record_no")
+
+    in_tasks = csv_ranges._in_tasks
+    monkeypatch.setattr(csv_ranges, "_in_tasks", lambda rows, tasks, *work: in_tasks(rows, 4, *work))
+    monkeypatch.setattr(csv_ranges, "MAX_BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(csv_ranges, "PIECE_BYTES", 3)
+    assert_rows(records(max_bytes=0), rows_of(records()))
+
+
+@pytest.mark.parametrize("name", ["merged.csv", "merged.csv.gz"])
+def test_many_tasks_load_one_file_and_number_its_records(spark, sample, tmp_path, out, monkeypatch, written, name):
+    content = "\n".join(file["content"] for file in naive_files.files_of(sample, "load28"))
+    stored = gzip.compress(content.encode()) if name.endswith(".gz") else content.encode()
+    (tmp_path / name).write_bytes(stored)
+    monkeypatch.setattr(csv_ranges, "MAX_BLOCK_BYTES", len(content) // 10)
+    loaded = load_large_file(spark, str(tmp_path / name), out)
+
+    records = list(naive_files.typed_records({"file_id": 0, "layout": "load28", "content": content}))
+    assert_rows(loaded, filter(None, records))
+    refused = [(number,) for number, record in enumerate(records, 1) if not record]
+    assert_rows(spark.read.parquet(f"{out}/quarantine").select("record_no"), refused)
+    assert refused and (tmp_path / name).read_bytes() == stored
+    if name.endswith(".csv"):
+        (only_write,) = written
+        assert not any({"content", "value", "record", "fields", "city"} & names for names in exchanges(only_write))
+        assert len(loaded.inputFiles()) >= 10
+
+
+def test_ordered_text_becomes_one_file(spark, tmp_path):
+    lines = spark.range(0, 1000, 1, 12).selectExpr("concat('é\\r\\n', id)")
+    write_one_file(lines, str(tmp_path), "parts.txt")
+    folder = Folder(spark, str(tmp_path))
+    folder.concatenate(["parts.txt"] * 2, "twice.txt")
+    assert folder.read_text("twice.txt") == "".join(f"é\r\n{number}\n" for number in range(1000)) * 2
+    with pytest.raises(FileExistsError):
+        write_one_file(lines, str(tmp_path), "parts.txt")
