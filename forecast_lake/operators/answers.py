@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecast_lake.operators.joins import keep_keys_of, never_broadcast
+from forecast_lake.operators.joins import join_landed, keep_keys_of
 from forecast_lake.operators.partitions import spread_if_small
 from forecast_lake.operators.payload_shapes import Shape
-from forecast_lake.operators.payloads import is_accepted, validate_responses
+from forecast_lake.operators.payloads import answer_columns, is_accepted, validate_responses
 from forecast_lake.operators.rejects import as_rejects
 from forecast_lake.operators.rows import latest_per, repeat_rows
 
@@ -44,9 +44,9 @@ def answer_requests(requests: DataFrame, responses: DataFrame, shape: Shape) ->
 
     A request without any response has the verdict ``absent``.
     """
-    attempts = parse_responses(responses.select(*REQUEST_KEY, "response_id", "status", "body"), shape)
-    last_attempts = never_broadcast(latest_per(attempts, REQUEST_KEY, ["response_id"]))
-    return requests.join(last_attempts, REQUEST_KEY, "left").fillna({"verdict": "absent"})
+    attempts = parse_responses(responses.select(*REQUEST_KEY, "response_id", *answer_columns(responses)), shape)
+    last_attempts = latest_per(attempts, REQUEST_KEY, ["response_id"])
+    return join_landed(requests, last_attempts, REQUEST_KEY).fillna({"verdict": "absent"})
 
 
 def once_per_listing(answers: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecast_lake.functions.html_tables import table_rows
 from forecast_lake.functions.text import slugify
-from forecast_lake.operators.joins import drop_keys_of, never_broadcast
+from forecast_lake.operators.joins import drop_keys_of, join_landed
 from forecast_lake.operators.partitions import spread_if_small
 from forecast_lake.operators.rejects import as_rejects
 from forecast_lake.operators.rows import computed_once, latest_per
@@ -57,6 +57,13 @@ def keep_countries(index: DataFrame, limit: Column | int | None = None) -> DataF
     )
 
 
+def with_cells(city_pages: DataFrame) -> DataFrame:
+    """Add the ``cells`` of each page's first table, unless they were stored when it landed."""
+    if "cells" in city_pages.columns:
+        return city_pages
+    return city_pages.select("*", computed_once(table_rows(_sound_body()).alias("cells")))
+
+
 def parse_city_pages(city_pages: DataFrame) -> DataFrame:
     """Replace each page's body by its ``cities`` and its ``problem``; a page with a problem has none."""
     problem = F.expr(
@@ -67,8 +74,7 @@ def parse_city_pages(city_pages: DataFrame) -> DataFrame:
     )
     cities = F.col("cells").cast("array<struct<city: string, population: string>>")
     return (
-        spread_if_small(city_pages)
-        .select("*", computed_once(table_rows(_sound_body()).alias("cells")))
+        with_cells(spread_if_small(city_pages))
         .withColumn("problem", problem)
         .withColumn("cities", F.when(F.col("problem").isNull(), cities))
         .drop("body", "cells")
@@ -86,9 +92,9 @@ def visit_countries(countries: DataFrame, city_pages: DataFrame) -> DataFrame:
 
     Each page is parsed once, where it is read, however many index rows name it. Only its cities are shuffled.
     """
-    attempts = parse_city_pages(city_pages.select("run_id", "slug", "page_id", "status", "body")).drop("status")
-    last_attempts = never_broadcast(latest_per(attempts, PAGE_KEY, ["page_id"]))
-    joined = countries.withColumnRenamed("problem", "index_problem").join(last_attempts, PAGE_KEY, "left")
+    attempts = parse_city_pages(city_pages).select(*PAGE_KEY, "page_id", "problem", "cities")
+    last_attempts = latest_per(attempts, PAGE_KEY, ["page_id"])
+    joined = join_landed(countries.withColumnRenamed("problem", "index_problem"), last_attempts, PAGE_KEY)
     problem = "CASE WHEN slug IS NULL THEN index_problem WHEN page_id IS NULL THEN 'page_absent' ELSE problem END"
     return joined.withColumn("problem", F.expr(problem)).drop("index_problem")
 

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
-from forecast_lake.operators.sizes import source_bytes
+from forecast_lake.operators.sizes import bucket_count, source_bytes
 
 # The compressed input that is worth a parsing task, and that for which Spark itself would start one.
 _MIN_BYTES_TO_PARSE = 64 * 1024
@@ -37,8 +37,8 @@ def explode_evenly(
 
 
 def _tasks_for_small_input(rows: DataFrame) -> int | None:
-    """How many tasks the files behind ``rows`` deserve, or None if they fill all cores by themselves."""
-    if rows.isStreaming:
+    """How many tasks the files behind ``rows`` deserve, or None if they fill all cores or have buckets."""
+    if rows.isStreaming or bucket_count(rows):
         return None
     size, cores = source_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     return min(cores, max(1, size // _MIN_BYTES_TO_PARSE)) if size < cores * _MIN_BYTES_OF_A_SPLIT else None

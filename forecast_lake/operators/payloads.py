@@ -4,6 +4,8 @@ A response is accepted whole or not at all. An absent key refuses it while an ex
 and ``from_json`` cannot tell the two apart; ``VARIANT`` can, at several times the cost. So each
 body is first read with ``from_json``, which settles those whose values are all present and sound,
 and only the rest are inspected as variants.
+
+Both readings can be stored when a response lands; see :func:`with_payload`. Then no later job parses JSON.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from forecast_lake.functions.casts import is_finite, is_whole, matches
 from forecast_lake.functions.times import MAX_EPOCH, MIN_EPOCH, epoch_to_date_hour, epoch_to_datetime_text
 from forecast_lake.operators.continents import tag_first_continent
-from forecast_lake.operators.payload_shapes import Field, Kind, Shape
+from forecast_lake.operators.payload_shapes import LENIENT_WIDE, NARROW, WIDE, Field, Kind, Shape
 from forecast_lake.operators.rows import computed_once
 
 # Both JSON readers stop after the first value. So a body is read as the first of two elements of an array,
@@ -54,6 +56,9 @@ _IN_RANGE = {
 }
 _SOUND, _WRONG_TYPE, _MISSING = range(3)
 
+# A stored payload has the values of the first shape, which include those of the others.
+_STORED_SHAPES = (LENIENT_WIDE, WIDE, NARROW)
+
 
 def is_answered() -> Column:
     """Whether a response's status lets its body be read; null after a transport error."""
@@ -70,13 +75,30 @@ def validate_responses(responses: DataFrame, shape: Shape) -> DataFrame:
 
     The verdict is the first that applies of ``transport``, ``http``, ``json``, ``no_list``,
     ``empty``, ``missing`` (a path is absent), ``value`` (a wrong type or an impossible time) and
-    ``ok``.
+    ``ok``. A stored ``payload`` is read in place of the body, and dropped.
     """
+    is_stored = "payload" in responses.columns and shape in _STORED_SHAPES
+    inspected = _inspect_unsettled((_read_stored if is_stored else _read_typed)(responses, shape), shape)
+    kept = (name for name in responses.columns if name != "payload")
+    return inspected.select(*kept, computed_once("verdict", *_accepted_values(shape)))
+
+
+def with_payload(responses: DataFrame) -> DataFrame:
+    """Add the ``payload`` to store with each response, from which it can be validated without a parser.
+
+    A body whose values are all sound becomes typed ``entries`` and a ``place``, which Parquet keeps column
+    by column. Any other JSON object becomes a ``document`` of type ``VARIANT``, since a shape that asks for less
+    may still accept it.
+    """
+    shape = _STORED_SHAPES[0]
     inspected = _inspect_unsettled(_read_typed(responses, shape), shape)
-    accepted = "CASE WHEN settled THEN typed_{0} WHEN verdict = 'ok' THEN CAST(raw_{0} AS {1}) END AS {0}"
-    entries = F.expr(accepted.format("entries", f"ARRAY<{_type_of(shape.entry)}>"))
-    place = F.expr(accepted.format("place", _type_of(shape.place)))
-    return inspected.select(*responses.columns, computed_once("verdict", entries, place))
+    payload = F.struct(*_accepted_values(shape), F.expr("IF(verdict = 'ok', NULL, document) AS document"))
+    return inspected.select(*responses.columns, computed_once(payload.alias("payload")))
+
+
+def answer_columns(responses: DataFrame) -> list[str]:
+    """The columns that validation reads."""
+    return [name for name in ("status", "body", "payload") if name in responses.columns]
 
 
 def narrow_rows(validated: DataFrame) -> DataFrame:
@@ -84,6 +106,11 @@ def narrow_rows(validated: DataFrame) -> DataFrame:
     return _explode_entries(validated.select("*", "place.*"))
 
 
+def narrow_rows_or_refusal(validated: DataFrame) -> DataFrame:
+    """As :func:`narrow_rows` with the ``verdict``, and a row without values for each refused response."""
+    return _flatten(validated.select("*", "place.*"), F.posexplode_outer("entries"))
+
+
 def wide_rows(validated: DataFrame, by_code: DataFrame) -> DataFrame:
     """As :func:`narrow_rows` for a wide shape, with the sun times as text and a ``continent``.
 
@@ -100,9 +127,12 @@ def date_as_text(rows: DataFrame) -> DataFrame:
 
 
 def _explode_entries(validated: DataFrame) -> DataFrame:
-    exploded = validated.select("*", F.posexplode("entries").alias("pos", "entry"))
-    flat = exploded.select("*", "entry.*", *epoch_to_date_hour("entry.dt"))
-    return flat.drop("verdict", "place", "entries", "entry", "dt")
+    return _flatten(validated, F.posexplode("entries")).drop("verdict")
+
+
+def _flatten(validated: DataFrame, entries: Column) -> DataFrame:
+    exploded = validated.select("*", entries.alias("pos", "entry"))
+    return exploded.select("*", "entry.*", *epoch_to_date_hour("entry.dt")).drop("place", "entries", "entry", "dt")
 
 
 def _add_in_turn(rows: DataFrame, **expressions: str) -> DataFrame:
@@ -120,6 +150,28 @@ def _type_of(fields: Sequence[Field]) -> str:
     return f"STRUCT<{', '.join(members)}>"
 
 
+def _accepted_values(shape: Shape) -> tuple[Column, Column]:
+    accepted = "CASE WHEN verdict = 'ok' THEN IF(settled, typed_{0}, CAST(raw_{0} AS {1})) END AS {0}"
+    entries, place = f"ARRAY<{_type_of(shape.entry)}>", _type_of(shape.place)
+    return F.expr(accepted.format("entries", entries)), F.expr(accepted.format("place", place))
+
+
+def _read_stored(responses: DataFrame, shape: Shape) -> DataFrame:
+    """The quick reading of a stored payload. Its columns are named one by one, so that the scan skips the rest."""
+    names = [field.name for field in shape.entry] + ["patched"] * any(field.optional for field in shape.entry)
+    values = ", ".join(f"slice(payload.entries.{name}, 1, {shape.horizon})" for name in names)
+    required = {field.name for field in shape.entry if not field.optional}
+    minds_patches = any(field.optional and field.name in required for field in _STORED_SHAPES[0].entry)
+    return _add_in_turn(
+        responses,
+        typed_entries=f"CAST(arrays_zip({values}) AS ARRAY<{_type_of(shape.entry)}>)",
+        typed_place=f"struct({', '.join(f'payload.place.{field.name} AS {field.name}' for field in shape.place)})",
+        settled="payload.entries.dt IS NOT NULL",
+        lacking="array_contains(payload.entries.patched, true)" if minds_patches else "false",
+        document="payload.document",
+    )
+
+
 def _read_typed(responses: DataFrame, shape: Shape) -> DataFrame:
     """The quick reading. A response is ``settled`` only if it certainly has a sound value everywhere."""
 
@@ -144,6 +196,10 @@ def _read_typed(responses: DataFrame, shape: Shape) -> DataFrame:
         settled=f"""({sealed} AND typed.corrupt IS NULL AND size(typed_entries) > 0
                      AND {all_sound(shape.place, "typed_place")}
                      AND forall(typed_entries, e -> {all_sound(shape.entry, "e")})) IS TRUE""",
+        lacking="false",
+        envelope=f"try_parse_json(IF(status < 400 AND NOT settled AND {_IS_OBJECT}, {_ENVELOPE}, NULL))",
+        document=f"""IF(variant_get(envelope, '$.{_SEAL}[1].{_SEAL}') IS NULL, NULL,
+                        variant_get(envelope, '$.{_SEAL}[0]'))""",
     )
 
 
@@ -173,15 +229,12 @@ def _inspect_unsettled(responses: DataFrame, shape: Shape) -> DataFrame:
 
     return _add_in_turn(
         responses,
-        envelope=f"try_parse_json(IF(status < 400 AND NOT settled AND {_IS_OBJECT}, {_ENVELOPE}, NULL))",
-        document=f"""IF(variant_get(envelope, '$.{_SEAL}[1].{_SEAL}') IS NULL, NULL,
-                        variant_get(envelope, '$.{_SEAL}[0]'))""",
         items=f"slice(try_variant_get(document, '$.list', 'ARRAY<VARIANT>'), 1, {shape.horizon})",
         fault=f"""greatest({worst_fault(shape.place, "document")},
                            array_max(transform(items, e -> {worst_fault(shape.entry, "e")})))""",
         raw_entries=f"IF(fault = {_SOUND}, transform(items, e -> {record(shape.entry, 'e')}), NULL)",
         raw_place=f"IF(fault = {_SOUND}, {record(shape.place, 'document')}, NULL)",
-        verdict=f"""CASE WHEN settled THEN 'ok'
+        verdict=f"""CASE WHEN settled THEN IF(lacking, 'missing', 'ok')
                          WHEN status IS NULL THEN 'transport'
                          WHEN status >= 400 THEN 'http'
                          WHEN document IS NULL THEN 'json'

@@ -17,11 +17,12 @@ from forecast_lake.operators.answers import REQUEST_KEY
 from forecast_lake.operators.joins import prune_unwanted
 from forecast_lake.operators.pages import keep_countries, parse_index
 from forecast_lake.operators.payload_shapes import WIDE
+from forecast_lake.operators.sizes import shuffle_partitions
 from forecast_lake.plans.daily import ALL_COLUMNS, DailyLoad, Landed, Lookups
-from forecast_lake.sinks.tables import AppendTable
 from forecast_lake.sources.fetch import land_responses
-from forecast_lake.sources.lake import read_table
-from forecast_lake.sources.services import Service, replay_transport
+from forecast_lake.sources.lake import Arrangement, LandedTable, read_table
+from forecast_lake.sources.services import Service
+from forecast_lake.sources.transports import replay_transport
 from forecast_lake.workspace import materialize, new_folder
 
 # The pace of one sender of a replay, which has no service to spare.
@@ -57,6 +58,7 @@ class Landing:
 
     service: Service
     folder: str
+    arrangement: Arrangement = Arrangement()
 
     def index_pages(self, runs: DataFrame, recorded: DataFrame | None = None) -> DataFrame:
         """Land the index page of each of ``runs``, and return just those."""
@@ -80,12 +82,12 @@ class Landing:
         self.service.require_key()
         return self._land(_FORECAST, requests.withColumn("url", forecast_url("city", F.col("cnt"))), recorded, from_id)
 
-    def responses(self, spark: SparkSession) -> AppendTable:
+    def responses(self, spark: SparkSession) -> LandedTable:
         """The table in which forecasts land."""
         return self._table(spark, _FORECAST)
 
-    def _table(self, spark: SparkSession, kind: _RequestKind) -> AppendTable:
-        return AppendTable(spark, f"{self.folder}/{kind.table}.parquet", kind.schema)
+    def _table(self, spark: SparkSession, kind: _RequestKind) -> LandedTable:
+        return LandedTable.of(spark, self.folder, kind.table, kind.schema, self.arrangement)
 
     def _land(
         self, kind: _RequestKind, requests: DataFrame, recorded: DataFrame | None, again_from: int | None = None
@@ -94,9 +96,8 @@ class Landing:
             last = F.max_by(F.struct("status", "body", "error"), kind.attempt or "fetched_at")
             recorded = recorded.groupBy(*kind.keys).agg(last.alias("recorded"))
         table = self._table(requests.sparkSession, kind)
-        return land_responses(
-            requests, self.service, table, kind.keys, recorded, id_column=kind.attempt, again_from=again_from
-        )
+        land_responses(requests, self.service, table, kind.keys, recorded, id_column=kind.attempt, again_from=again_from)
+        return table.read_bucketed()
 
 
 def forecast_requests(cities: DataFrame) -> DataFrame:
@@ -137,11 +138,13 @@ def replay_service(spark: SparkSession, requests_per_second: float | None = None
 def live_daily_crawl(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:
     """Crawl and load the wide table for the lake's runs, with its recorded answers as the two services.
 
-    This is the dry run of the ``crawl`` command: only the transport differs.
+    This is the dry run of the ``crawl`` command: only the transport differs. Answers land parsed and
+    bucketed by request.
     """
     out = out or new_folder(spark, "crawl")
     lookups, recorded = Lookups.from_lake(spark, lake, ALL_COLUMNS), Landed.from_lake(spark, lake)
-    landing = Landing(replay_service(spark), f"{out}/landed")
+    arrangement = Arrangement(parsed=True, buckets=shuffle_partitions(recorded.responses))
+    landing = Landing(replay_service(spark), f"{out}/landed", arrangement)
     job = DailyLoad(spark, ALL_COLUMNS, out, lookups)
     crawl_and_load(job, recorded.index_pages, landing, landing, recorded)
     return job.target.read()

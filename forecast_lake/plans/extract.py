@@ -81,8 +81,10 @@ def payload_validation(spark: SparkSession, lake: str, out: str | None = None) -
     out = out or new_folder(spark, "validation")
     responses = read_table(spark, lake, "forecast_responses")
     source = ["response_id", "run_id", "city", "status"]
-    wide = validate_responses(spread_if_small(responses), WIDE).selectExpr(
+    stored = {"stored": F.col("payload")} if "payload" in responses.columns else {}
+    wide = validate_responses(spread_if_small(responses).withColumns(stored), WIDE).selectExpr(
         *source,
+        *(f"IF(verdict = 'ok', NULL, {name}) AS payload" for name in stored),
         "IF(verdict = 'ok', NULL, body) AS body",
         "struct('wide' AS shape, verdict, coalesce(array_size(entries), 0) AS entries) AS wide",
     )

@@ -1,19 +1,112 @@
-"""The lake: a folder with one Parquet dataset, ``<name>.parquet``, per landed table."""
+"""The lake: a folder with one Parquet dataset, ``<name>.parquet``, per landed table.
+
+A dataset is either plain files, or a table that this library lands in single commits. A lake may stand on
+another, its origin, from which the tables that it lacks are read.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from forecast_lake.formats import PARQUET
+from forecast_lake.operators.answers import REQUEST_KEY
+from forecast_lake.operators.pages import PAGE_KEY, with_cells
+from forecast_lake.operators.payloads import with_payload
 from forecast_lake.schemas import LAKE_TABLES
+from forecast_lake.sinks.buckets import BucketedTable
+from forecast_lake.sinks.folders import Folder
+from forecast_lake.sinks.tables import Audit
+
+_ORIGIN_FILE = "_origin"
+
+
+class _Attempts(NamedTuple):
+    """What identifies a request in a table of attempts, and the ``column`` that ``parse`` makes of a body."""
+
+    keys: list[str]
+    column: str
+    parse: Callable[[DataFrame], DataFrame]
+
+
+_ATTEMPTS = {
+    "city_pages": _Attempts(PAGE_KEY, "cells", with_cells),
+    "forecast_responses": _Attempts(REQUEST_KEY, "payload", with_payload),
+}
+
+
+@dataclass(frozen=True)
+class Arrangement:
+    """How new tables of city pages and responses are stored: ``parsed`` beside their bodies, and in ``buckets``.
 
+    Both cost once, at landing. Afterwards no job parses a body again, and none shuffles the landed side
+    to find the last attempt at a request.
+    """
 
-def read_table(spark: SparkSession, lake: str, name: str) -> DataFrame:
-    """Read a lake table with its declared schema. A missing table fails here, before any work."""
-    # A table that the crawler landed has a folder per batch, which Spark would show as a column.
-    return spark.read.schema(LAKE_TABLES[name]).parquet(f"{lake}/{name}.parquet").drop("batch")
+    parsed: bool = False
+    buckets: int | None = None
+
+
+class LandedTable(BucketedTable):
+    """A lake table that takes rows as they land, and parses their bodies if it has a column for that."""
+
+    @classmethod
+    def of(
+        cls,
+        spark: SparkSession,
+        lake: str,
+        name: str,
+        schema: StructType | None = None,
+        arrangement: Arrangement = Arrangement(),
+    ) -> LandedTable:
+        """The table as it is. If absent, it is created with ``schema``, by default the declared one."""
+        path, schema, attempts = f"{lake}/{name}.parquet", schema or LAKE_TABLES[name], _ATTEMPTS.get(name)
+        buckets = {"keys": attempts.keys, "buckets": arrangement.buckets} if attempts else {}
+        if existing := cls.open(spark, path, **buckets):
+            return existing
+        if attempts and arrangement.parsed:
+            schema = attempts.parse(PARQUET.scan(spark, [], schema)).schema
+        return cls(spark, path, schema, **buckets)
+
+    def append(
+        self, rows: DataFrame, batch: str | None = None, audit: Audit | None = None, notes: Mapping | None = None
+    ) -> None:
+        for attempts in _ATTEMPTS.values():
+            if attempts.column in self.schema.names and attempts.column not in rows.columns:
+                rows = attempts.parse(rows)
+        super().append(rows, batch, audit, notes)
+
+
+def read_table(spark: SparkSession, lake: str, name: str, commits: Iterable[int] | None = None) -> DataFrame:
+    """Read a lake table, or some of its ``commits``, with the declared columns and any parsed one.
+
+    A missing table fails here, before any work.
+    """
+    folder, path, declared = Folder(spark, lake), f"{lake}/{name}.parquet", LAKE_TABLES[name]
+    if not folder.exists(f"{name}.parquet") and folder.exists(_ORIGIN_FILE):
+        return read_table(spark, folder.read_text(_ORIGIN_FILE), name, commits)
+    if (table := LandedTable.open(spark, path)) is None:
+        return spark.read.schema(declared).parquet(path).selectExpr(*declared.names)
+    rows = table.read_bucketed() if commits is None else table.read_commits(commits)
+    parsed = (attempts.column for attempts in _ATTEMPTS.values() if attempts.column in rows.columns)
+    lacking = {field.name: F.lit(None).cast(field.dataType) for field in declared if field.name not in rows.columns}
+    return rows.withColumns(lacking).selectExpr(*declared.names, *parsed)
 
 
 def read_staged(spark: SparkSession, lake: str, layout: str) -> DataFrame:
     """The staged CSV files of one layout."""
     return read_table(spark, lake, "staged_files").filter(F.col("layout") == layout)
+
+
+def set_origin(spark: SparkSession, lake: str, origin: str) -> None:
+    """Have ``lake`` take the tables that it lacks from ``origin``. A lake has one origin for good."""
+    folder, origin = Folder(spark, lake), Folder(spark, origin).path
+    if origin != folder.path and not folder.exists(_ORIGIN_FILE):
+        folder.write_text(_ORIGIN_FILE, origin)
+    if origin == folder.path or folder.read_text(_ORIGIN_FILE) != origin:
+        raise ValueError(f"{origin} cannot be the origin of {lake}")

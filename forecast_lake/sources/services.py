@@ -1,78 +1,47 @@
-"""The web services, and the means of sending requests to them."""
+"""A web service, and the work of one task that sends requests to it."""
 
 from __future__ import annotations
 
 import datetime as dt
 import sys
 import time
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, nullcontext
 from dataclasses import dataclass, field
-from typing import Protocol
-from urllib.error import HTTPError
-from urllib.parse import quote, quote_plus
-from urllib.request import Request, urlopen
+from urllib.parse import quote_plus
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 
+from forecast_lake.sources.pacing import Clock, Pace, Pacer
+from forecast_lake.sources.transports import Reply, Transport
+
 # The code travels with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The query parameter that carries the forecast service's key.
 KEY_PARAMETER = "appid"
 REDACTED = "[redacted]"
+MAX_REDIRECTS = 5
 
 # Bodies can be large, so answers leave a sender in small batches.
 _ANSWERS_PER_BATCH = 256
-
-
-class Transport(Protocol):
-    """Sends one request from an executor, and raises if no answer comes."""
-
-    def __call__(self, url: str, request: Mapping) -> tuple[int, str | None]:
-        """The status and body for ``url``. ``request`` holds the other columns of its row."""
-
-
-@dataclass(frozen=True)
-class HttpTransport:
-    """GET requests to one host."""
-
-    base_url: str
-    timeout_seconds: float = 30
-
-    def __call__(self, url: str, request: Mapping) -> tuple[int, str | None]:
-        path, mark, query = url.partition("?")
-        address = self.base_url.rstrip("/") + quote(path, safe="/&'(),+") + mark + query
-        try:
-            response = urlopen(Request(address, headers={"User-Agent": "forecast-lake"}), timeout=self.timeout_seconds)
-        except HTTPError as refusal:
-            response = refusal
-        with response:
-            charset = response.headers.get_content_charset() or "utf-8"
-            return response.status, response.read().decode(charset, errors="replace")
-
-
-def replay_transport(url: str, request: Mapping) -> tuple[int, str | None]:
-    """Answer from the request's ``recorded`` column, without a connection; 404 if nothing is there."""
-    recorded = request["recorded"]
-    if recorded is None:
-        return 404, None
-    if recorded["status"] is None:
-        raise ConnectionError(f"{recorded['error']} ({url})")
-    return recorded["status"], recorded["body"]
+_ANSWER = pa.schema({"fetched_at": pa.timestamp("us"), "status": pa.int32(), "body": pa.string(), "error": pa.string()})
 
 
 @dataclass(frozen=True)
 class Service:
     """A web service and the pace it allows.
 
-    ``requests_per_second`` is the total over all ``senders``, the tasks that send side by side.
+    ``requests_per_second`` is the most that all ``senders``, the tasks that send side by side, reach
+    together. Each slows down while the service throttles it; see :mod:`forecast_lake.sources.pacing`.
     """
 
     transport: Transport
     requests_per_second: float
     senders: int = 1
     key: str | None = field(default=None, repr=False)
+    clock: Clock = field(default=time, repr=False)
 
     def __post_init__(self):
         if not (self.requests_per_second > 0 and self.senders > 0):
@@ -82,37 +51,39 @@ class Service:
         if not self.key:
             raise ValueError("the service key is missing")
 
-    def send_all(self, batches: Iterator[pa.RecordBatch], kept: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    def send_all(
+        self, batches: Iterator[pa.RecordBatch], kept: Sequence[str], pace: Pace, hand_on: Callable[[Pace], None]
+    ) -> Iterator[pa.RecordBatch]:
         """One sender's work: the ``kept`` columns of its requests, each with its answer."""
-        answer_schema = pa.schema(
-            {"fetched_at": pa.timestamp("us"), "status": pa.int32(), "body": pa.string(), "error": pa.string()}
-        )
-        # Senders start one after another and then keep their distance.
-        due = time.monotonic() + (TaskContext.get().partitionId() + 1) / self.requests_per_second
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
-                requests = batch.slice(start, _ANSWERS_PER_BATCH)
-                answers = []
-                for request in requests.to_pylist():
-                    if (wait := due - time.monotonic()) > 0:
-                        time.sleep(wait)
-                    due = time.monotonic() + self.senders / self.requests_per_second
-                    answers.append(self._send(request))
-                answered = pa.RecordBatch.from_pylist(answers, answer_schema)
-                yield pa.RecordBatch.from_arrays(
-                    requests.select(kept).columns + answered.columns, [*kept, *answer_schema.names]
-                )
-
-    def _send(self, request: Mapping) -> dict:
-        url = request["url"]
+        turn = (TaskContext.get().partitionId() + 1) / self.requests_per_second
+        pacer = Pacer(self.requests_per_second / self.senders, turn, self.clock, pace)
+        with closing(self.transport) if hasattr(self.transport, "close") else nullcontext():
+            for batch in batches:
+                for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
+                    requests = batch.slice(start, _ANSWERS_PER_BATCH)
+                    answers = [self._send(request, pacer) for request in requests.to_pylist()]
+                    columns = requests.select(kept).columns + pa.RecordBatch.from_pylist(answers, _ANSWER).columns
+                    yield pa.RecordBatch.from_arrays(columns, [*kept, *_ANSWER.names])
+        hand_on(pacer.pace)
+
+    def _send(self, request: Mapping, pacer: Pacer) -> dict:
+        url, answer = request["url"], {"fetched_at": self._now()}
         if self.key:
             url += f"{'&' if '?' in url else '?'}{KEY_PARAMETER}={quote_plus(self.key)}"
-        fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         try:
-            status, body = self.transport(url, request)
+            for _ in range(MAX_REDIRECTS + 1):
+                pacer.wait()
+                answer["fetched_at"] = self._now()
+                reply = Reply(*self.transport(url, request))
+                pacer.observe(reply.status, reply.retry_after)
+                if not (url := reply.redirect):
+                    break
         except Exception as failure:
-            return {"fetched_at": fetched_at, "error": self._redact(f"{type(failure).__name__}: {failure}")}
-        return {"fetched_at": fetched_at, "status": status, "body": self._redact(body)}
+            return answer | {"error": self._redact(f"{type(failure).__name__}: {failure}")}
+        return answer | {"status": reply.status, "body": self._redact(reply.body)}
+
+    def _now(self) -> dt.datetime:
+        return dt.datetime.fromtimestamp(self.clock.time(), dt.timezone.utc).replace(tzinfo=None)
 
     def _redact(self, text: str | None) -> str | None:
         """Error messages and error pages tend to quote the URL, key included."""

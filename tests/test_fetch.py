@@ -1,23 +1,19 @@
 """Sending requests: pace, secrecy of the key, failures and restarts. No test opens a connection."""
 
 import datetime as dt
-import io
-from email.message import Message
-from urllib.error import HTTPError
-from urllib.response import addinfourl
 
 import pytest
 
 from forecast_lake import schemas
-from forecast_lake.plans.crawl import Landing, crawl_and_load, replay_service
+from forecast_lake.plans.crawl import Landing, crawl_and_load, fetch_and_land, replay_service
 from forecast_lake.plans.daily import FIRST_COUNTRY, DailyLoad, Landed
 from forecast_lake.sinks.tables import AppendTable
-from forecast_lake.sources import services
 from forecast_lake.sources.fetch import land_responses
 from forecast_lake.sources.lake import read_table
-from forecast_lake.sources.services import HttpTransport, Service
+from forecast_lake.sources.services import Service
 from tests.support.compare import assert_rows, rows_of
 from tests.support.naive_pages import index_names, scrape, slug
+from tests.support.plans import exchanges
 
 # A made-up key.
 KEY = "test key/0123456789"
@@ -115,16 +111,8 @@ def test_a_crawl_requests_only_what_its_variant_keeps(spark, awkward, out):
     assert_rows(read_table(spark, out, "forecast_responses").select("run_id", "city", "cnt"), cities)
 
 
-def test_http_transport_returns_refusals_as_answers(monkeypatch):
-    headers = Message()
-    headers["Content-Type"] = "text/html; charset=latin-1"
-
-    def urlopen(request, timeout):
-        if "forecast" in request.full_url:
-            raise HTTPError(request.full_url, 429, "", headers, io.BytesIO("später".encode("latin-1")))
-        return addinfourl(io.BytesIO(request.full_url.encode()), Message(), request.full_url, 200)
-
-    monkeypatch.setattr(services, "urlopen", urlopen)
-    send = HttpTransport("https://service.example/")
-    assert send("/cities/côte-d'or?q=a%2Bb", {}) == (200, "https://service.example/cities/c%C3%B4te-d'or?q=a%2Bb")
-    assert send("/forecast", {}) == (429, "später")
+def test_a_replay_moves_each_body_once(spark, awkward, written):
+    fetch_and_land(spark, awkward.path)
+    # The last name is that of the value which ``max_by`` carries.
+    bodies = {"body", "recorded", "valueWithExtremumOrdering"}
+    assert sum(bool(bodies & names) for frame in written for names in exchanges(frame)) == 1
