@@ -11,21 +11,24 @@ from forecast_lake.operators.continents import join_continent_by_code
 from forecast_lake.operators.joins import broadcast_if_small
 from forecast_lake.operators.partitions import spread_if_small
 from forecast_lake.operators.payload_shapes import NARROW
-from forecast_lake.operators.payloads import is_accepted, narrow_rows, validate_responses
+from forecast_lake.operators.payloads import is_accepted, narrow_rows_or_refusal, validate_responses
 from forecast_lake.plans.load import WIDE_FILES
 from forecast_lake.schemas import INT, LONG, TEXT
+from forecast_lake.sinks.commits import write_apart
 from forecast_lake.sinks.loading import load_records
 from forecast_lake.sinks.tables import AppendTable
 from forecast_lake.sources.lake import read_staged, read_table
 from forecast_lake.streaming.base import Arrivals, StreamJob
 from forecast_lake.streaming.replay import replay
 from forecast_lake.streaming.seen import SeenResponses
-from forecast_lake.workspace import cached, new_folder
+from forecast_lake.workspace import new_folder
 
 
 class ResponseAppender(StreamJob):
     """Appends the nine-column forecasts of each response once, and quarantines the refused ones."""
 
+    tables = ("forecast_responses",)
+
     def __init__(self, spark: SparkSession, out: str, by_code: DataFrame):
         super().__init__(spark, out)
         self.by_code = by_code
@@ -40,15 +43,22 @@ class ResponseAppender(StreamJob):
         )
 
     def source(self, arrivals: Arrivals) -> DataFrame:
-        return arrivals.of("forecast_responses")
+        return arrivals["forecast_responses"]
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        fresh_ids = broadcast_if_small(self.seen.add(batch, number).select("response_id"))
-        fresh = spread_if_small(batch.join(fresh_ids, "response_id", "left_semi"))
-        parsed = validate_responses(fresh, NARROW).withColumn("body", F.when(~is_accepted(), F.col("body")))
-        with cached(distinct_responses(parsed)) as validated:
-            self.quarantine.append(validated.filter(~is_accepted()), str(number))
-            self.forecasts.append(join_continent_by_code(narrow_rows(validated), self.by_code), str(number))
+        name = str(number)
+        if self.forecasts.has_batch(name):
+            return
+        # Bodies are read once and parsed where they are. Only those of refused responses travel on.
+        parsed = validate_responses(spread_if_small(batch), NARROW)
+        parsed = distinct_responses(parsed.withColumn("body", F.when(~is_accepted(), F.col("body"))))
+        fresh = parsed.join(broadcast_if_small(self.seen.add(batch, number)), "response_id", "left_semi")
+        rows = join_continent_by_code(narrow_rows_or_refusal(fresh), self.by_code)
+        names = dict.fromkeys([*self.forecasts.schema.names, *self.quarantine.schema.names])
+        parted = rows.select(*names, is_accepted().alias("accepted"))
+        with write_apart(parted, self.forecasts.folder, "accepted", ("false", "true")) as (refused, accepted):
+            self.quarantine.adopt(refused, name)
+            self.forecasts.adopt(accepted, name)
 
     def result(self) -> DataFrame:
         return self.forecasts.read()
@@ -57,13 +67,15 @@ class ResponseAppender(StreamJob):
 class StagedFileLoader(StreamJob):
     """Loads each 28-column file as it reaches the staging area, and quarantines its bad records."""
 
+    tables = ("staged_files",)
+
     def __init__(self, spark: SparkSession, out: str):
         super().__init__(spark, out)
         schema = schemas.concat(schemas.columns(file_id=LONG, record_no=LONG), WIDE_FILES.schema)
         self.forecasts = AppendTable(spark, f"{out}/forecasts", schema)
 
     def source(self, arrivals: Arrivals) -> DataFrame:
-        return arrivals.of("staged_files").filter(F.col("layout") == WIDE_FILES.name).select("file_id", "content")
+        return arrivals["staged_files"].filter(F.col("layout") == WIDE_FILES.name).select("file_id", "content")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         records = WIDE_FILES.records(batch)

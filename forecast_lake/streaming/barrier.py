@@ -22,13 +22,15 @@ DELIVERIES = columns(run_id=LONG, run_date=DATE, file_name=TEXT, file_id=LONG, l
 class BranchBarrier(StreamJob):
     """Logs every continent file, and adds each run to the table ``released`` exactly once."""
 
+    tables = ("staged_files",)
+
     def __init__(self, spark: SparkSession, out: str):
         super().__init__(spark, out)
         self.deliveries = DailyLog(spark, f"{out}/deliveries", DELIVERIES, "run_date")
         self.released = DailyLog(spark, f"{out}/released", RUN, "run_date")
 
     def source(self, arrivals: Arrivals) -> DataFrame:
-        files = arrivals.of("staged_files").filter(F.col("layout") == "branch28")
+        files = arrivals["staged_files"].filter(F.col("layout") == "branch28")
         records = F.greatest(F.size(split_records("content")) - 1, F.lit(0)).cast("bigint")
         return files.withColumn("records", records).select(*DELIVERIES.names)
 

@@ -2,19 +2,35 @@
 
 from __future__ import annotations
 
+import sys
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forecast_lake.schemas import LAKE_TABLES
+from forecast_lake.sinks.commits import CommitLog
 from forecast_lake.sinks.folders import Folder
+from forecast_lake.sources.commit_stream import Offset, follow_commits
+from forecast_lake.sources.lake import LandedTable, read_table
 
 _STARTED = "_started"
 
+# The new rows of each table that a job follows.
+Arrivals = Mapping[str, DataFrame]
+
 
 class StreamJob(ABC):
-    """Follows the Parquet files that land in ``<landing>/<table>.parquet`` and keeps tables in ``out``."""
+    """Follows the ``tables`` of a landing folder, which is laid out like a lake, and keeps its own in ``out``.
+
+    Tables that this library lands are followed by their commit numbers, so a trigger costs the same at any
+    age. Plain Parquet files from elsewhere go through Spark's file source, which must remember them all.
+    A checkpoint stays with the way it began.
+    """
+
+    tables: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, out: str):
         self.spark = spark
@@ -22,7 +38,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def source(self, arrivals: Arrivals) -> DataFrame:
-        """The job's streaming input."""
+        """The job's input, made row by row from the arrivals."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -32,48 +48,55 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, landing: str, interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
-        """Continue from the checkpoint, taking up to ``max_files`` per micro-batch.
-
-        Without an ``interval``, the query stops when all landed files are done.
-        """
+    def start(self, landing: str, interval: str, per_batch: int | None = None) -> StreamingQuery:
+        """Continue from the checkpoint and keep running, with up to ``per_batch`` commits or plain files at a time."""
+        return self._stream(landing, self._logs(landing), per_batch).trigger(processingTime=interval).start()
+
+    def catch_up(self, landing: str, per_batch: int | None = None, before_commit: int = sys.maxsize) -> None:
+        """Process what has landed since the last start, or only up to some commit, and then stop."""
+        logs = self._logs(landing)
+        until = {table: min(log.end(), before_commit) for table, log in logs.items()}
+        stream = self._stream(landing, logs, per_batch, until)
+        if not logs:
+            return stream.trigger(availableNow=True).start().awaitTermination()
+        query = stream.start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    def _logs(self, landing: str) -> dict[str, CommitLog]:
+        """The commit log of every table, or none if any table is plain files."""
+        landed = {name: LandedTable.open(self.spark, f"{landing}/{name}.parquet") for name in self.tables}
+        return {name: table.log for name, table in landed.items()} if all(landed.values()) else {}
+
+    def _stream(
+        self, landing: str, logs: Mapping[str, CommitLog], per_batch: int | None, until: Offset | None = None
+    ) -> DataStreamWriter:
         folder = Folder(self.spark, self.out)
         if folder.exists(_STARTED) and not folder.exists("checkpoint"):
             # Batch numbers would begin anew, and the tables would skip them as already committed.
             raise RuntimeError(f"{self.out} has lost its checkpoint; restore it or start in a new folder")
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.source(Arrivals(self.spark, landing, max_files))
-            .writeStream.foreachBatch(self._on_batch)
-            .option("checkpointLocation", f"{self.out}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
-
-    def catch_up(self, landing: str) -> None:
-        """Process what has landed since the last start, then stop."""
-        self.start(landing).awaitTermination()
+        if logs:
+            ranges = follow_commits(self.spark, {name: log.prefix for name, log in logs.items()}, until, per_batch)
+            stream = ranges.writeStream.foreachBatch(partial(self._on_commits, landing))
+        else:
+            rows = self.source({name: self._follow_files(landing, name, per_batch) for name in self.tables})
+            stream = rows.writeStream.foreachBatch(self._on_batch)
+        return stream.option("checkpointLocation", f"{self.out}/checkpoint")
+
+    def _follow_files(self, landing: str, table: str, per_batch: int | None) -> DataFrame:
+        # By default Spark ignores a file that was written a week before the newest one it has seen.
+        reader = self.spark.readStream.schema(LAKE_TABLES[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
+        if per_batch:
+            reader = reader.option("maxFilesPerTrigger", per_batch)
+        return reader.parquet(f"{landing}/{table}.parquet")
+
+    def _on_commits(self, landing: str, ranges: DataFrame, number: int) -> None:
+        arrivals = {table: read_table(self.spark, landing, table, range(*span)) for table, *span in ranges.collect()}
+        if arrivals:
+            self._on_batch(self.source(arrivals), number)
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        # A stream has its own copy of the session. Without this setting, a small batch that is cached
-        # after a shuffle would be written as one file per shuffle partition.
-        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
-        if number == 0:
-            Folder(self.spark, self.out).make(_STARTED)
+        Folder(self.spark, self.out).make(_STARTED)
         self.apply(batch, number)
-
-
-class Arrivals:
-    """The streams of a landing folder, which is laid out like a lake."""
-
-    def __init__(self, spark: SparkSession, landing: str, max_files: int | None):
-        self._spark = spark
-        self._landing = landing
-        # By default Spark ignores a file that was written a week before the newest one it has seen.
-        self._options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
-        if max_files:
-            self._options["maxFilesPerTrigger"] = max_files
-
-    def of(self, table: str) -> DataFrame:
-        reader = self._spark.readStream.schema(LAKE_TABLES[table]).options(**self._options)
-        return reader.parquet(f"{self._landing}/{table}.parquet")

@@ -27,13 +27,15 @@ ALERTS = concat(
 class CurrentForecast(StreamJob):
     """Keeps the latest forecast per city and instant. An older issue never replaces a newer one."""
 
+    tables = ("forecast_history",)
+
     def __init__(self, spark: SparkSession, out: str, parts: DayParts = DayParts()):
         super().__init__(spark, out)
         self.parts = parts
         self.forecasts = DailyTable(spark, f"{out}/forecasts", *parts.layout(LATEST))
 
     def source(self, arrivals: Arrivals) -> DataFrame:
-        named = arrivals.of("forecast_history").filter(F.col("city").isNotNull())
+        named = arrivals["forecast_history"].filter(F.col("city").isNotNull())
         return named.withColumn("first_run_date", F.col("run_date")).select(*LATEST.names)
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -58,6 +60,8 @@ class RevisionAlerts(StreamJob):
     The alerts of every touched part of a date are derived anew, so a late issue also withdraws alerts.
     """
 
+    tables = ("forecast_history",)
+
     def __init__(self, spark: SparkSession, out: str, degrees: float = 3, parts: DayParts = DayParts()):
         super().__init__(spark, out)
         self.degrees = degrees
@@ -66,7 +70,7 @@ class RevisionAlerts(StreamJob):
         self.alerts = DailyTable(spark, f"{out}/alerts", *parts.layout(ALERTS))
 
     def source(self, arrivals: Arrivals) -> DataFrame:
-        history = arrivals.of("forecast_history")
+        history = arrivals["forecast_history"]
         return history.filter("city IS NOT NULL AND temperature IS NOT NULL").select(*ISSUES.names)
 
     def apply(self, batch: DataFrame, number: int) -> None:

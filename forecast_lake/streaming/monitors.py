@@ -38,13 +38,15 @@ MATCHES = columns(day=DATE, page_id=LONG, pos=INT, run_id=LONG, city=TEXT, respo
 class RequestHealth(StreamJob):
     """Keeps the outcomes of the forecast requests per hour, correcting hours that get late rows."""
 
+    tables = ("forecast_responses",)
+
     def __init__(self, spark: SparkSession, out: str):
         super().__init__(spark, out)
         self.seen = SeenResponses(spark, f"{out}/seen")
         self.hours = DailyTable(spark, f"{out}/hours", HOURS, "day")
 
     def source(self, arrivals: Arrivals) -> DataFrame:
-        return arrivals.of("forecast_responses").select(*SEEN.names)
+        return arrivals["forecast_responses"].select(*SEEN.names)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         added = self.seen.add(batch, number).select(
@@ -68,6 +70,8 @@ class ListingAnswers(StreamJob):
     that a micro-batch can affect are derived anew from that log.
     """
 
+    tables = ("city_pages", "forecast_responses")
+
     def __init__(self, spark: SparkSession, out: str, parts: DayParts = DayParts()):
         super().__init__(spark, out)
         self.parts = parts
@@ -75,8 +79,8 @@ class ListingAnswers(StreamJob):
         self.matches = DailyTable(spark, f"{out}/matches", *parts.layout(MATCHES))
 
     def source(self, arrivals: Arrivals) -> DataFrame:
-        listings = explode_cities(parse_city_pages(arrivals.of("city_pages")))
-        answers = arrivals.of("forecast_responses").filter(is_answered())
+        listings = explode_cities(parse_city_pages(arrivals["city_pages"]))
+        answers = arrivals["forecast_responses"].filter(is_answered())
         events = listings.unionByName(answers, allowMissingColumns=True)
         return events.withColumns({"at": F.col("fetched_at"), "day": F.to_date("fetched_at")}).select(*EVENTS.names)
 

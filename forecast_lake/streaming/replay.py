@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecast_lake.sinks.commits import write_apart
 from forecast_lake.sinks.folders import Folder
+from forecast_lake.sources.lake import LandedTable
 from forecast_lake.streaming.base import StreamJob
 
 DELIVERIES = 3
@@ -14,22 +18,25 @@ DELIVERIES = 3
 def replay(job: StreamJob, **tables: DataFrame) -> DataFrame:
     """Land every row of ``tables`` in one of several deliveries, and return the job's result.
 
-    Rows are dealt out at random, so they arrive out of order and copies arrive apart. The job is
-    started anew from its checkpoint for each delivery, and once more with nothing new. Repeating an
-    interrupted replay continues it.
+    Rows are dealt out at random, so they arrive out of order and copies arrive apart. Each delivery is a
+    commit and a micro-batch. The job is stopped after the first, started anew from its checkpoint for the
+    others, and once more with nothing new. Repeating an interrupted replay continues it.
     """
     folder = Folder(job.spark, f"{job.out}/replay")
-    for name, rows in tables.items():
-        folder.make(f"landing/{name}.parquet")
-        if not folder.exists(name):
-            with folder.draft() as draft:
-                dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * DELIVERIES))
-                dealt.write.parquet(folder.locate(draft), partitionBy="delivery")
-                folder.rename(draft, name)
-    for delivery in range(DELIVERIES):
-        for name in tables:
-            if folder.exists(f"{name}/delivery={delivery}"):
-                folder.rename(f"{name}/delivery={delivery}", f"landing/{name}.parquet/delivery-{delivery}")
-        job.catch_up(folder.locate("landing"))
-    job.catch_up(folder.locate("landing"))
+    if not folder.exists("landing"):
+        # Dealing again gives other hands, so a landing counts only once it has them all.
+        name = f"landing-{uuid.uuid4().hex}"
+        for table, rows in tables.items():
+            _deal(rows, LandedTable.of(job.spark, folder.locate(name), table, rows.schema))
+        folder.write_text("landing", name)
+    landing = folder.locate(folder.read_text("landing"))
+    for delivered in (1, DELIVERIES, DELIVERIES):
+        job.catch_up(landing, per_batch=1, before_commit=delivered)
     return job.result()
+
+
+def _deal(rows: DataFrame, table: LandedTable) -> None:
+    dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * DELIVERIES))
+    with write_apart(dealt, table.folder, "delivery", range(DELIVERIES)) as deliveries:
+        for delivery in deliveries:
+            table.adopt(delivery)

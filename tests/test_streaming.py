@@ -58,7 +58,7 @@ def test_a_running_stream_follows_files_as_they_land(spark, awkward, tmp_path, o
     landing, history = tmp_path / "forecast_history.parquet", awkward["forecast_history"]
     landing.mkdir()
     job = forecasts.CurrentForecast(spark, out)
-    query = job.start(str(tmp_path), interval="100 milliseconds", max_files=1)
+    query = job.start(str(tmp_path), interval="100 milliseconds", per_batch=1)
     try:
         for part in range(3):
             write_rows(tmp_path / "upload", "forecast_history", history[part::3])
