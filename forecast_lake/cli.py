@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from forecast_lake import schemas
 from forecast_lake.jobs import JOBS
+from forecast_lake.operators.continents import ROUTES
 from forecast_lake.plans import daily, load, retries, scrape, tasks
 from forecast_lake.plans.crawl import Landing, crawl_and_load
 from forecast_lake.session import get_session
@@ -20,8 +21,9 @@ from forecast_lake.sinks.loading import load_records
 from forecast_lake.sinks.tables import publish
 from forecast_lake.sinks.targets import open_target
 from forecast_lake.sources.csv_files import scan_lookup
-from forecast_lake.sources.lake import read_table
-from forecast_lake.sources.services import HttpTransport, Service
+from forecast_lake.sources.lake import Arrangement, read_table
+from forecast_lake.sources.services import Service
+from forecast_lake.sources.transports import HttpTransport
 from forecast_lake.streaming import appends, barrier, forecasts, monitors
 
 # The key is read from the environment, because arguments show up in process lists and logs.
@@ -42,6 +44,7 @@ TASKS = {
     "scrape-routed": scrape.scrape_routed_directory,
     "extract-routed": tasks.extract_routed_task,
     "merge": tasks.merge_task,
+    "load-wide": tasks.load_wide_task,
     "append-history": tasks.append_history_task,
 }
 STREAMS = {
@@ -96,7 +99,8 @@ def crawl_day(args: argparse.Namespace) -> None:
     run_id = int(f"{args.day:%Y%m%d}") if args.run_id is None else args.run_id
     job = daily.DailyLoad(spark, variant, args.out, lookups, batch=f"run-{run_id}")
     runs = spark.createDataFrame([(run_id, args.day)], schemas.RUN)
-    landings = Landing(page_service, args.lake), Landing(forecast_service, args.lake)
+    arrangement = Arrangement(parsed=True, buckets=args.buckets)
+    landings = (Landing(service, args.lake, arrangement) for service in (page_service, forecast_service))
     try:
         _summarise(crawl_and_load(job, runs, *landings, fail_fast=True))
     except daily.RunFailed as failure:
@@ -114,8 +118,10 @@ def run_task(args: argparse.Namespace) -> None:
     """Run one task on the CSV files that the task before it saved."""
     task = TASKS[args.task]
     places = {name: getattr(args, name) for name in list(inspect.signature(task).parameters)[1:]}
-    if lacking := [f"--{name}" for name, place in places.items() if place is None]:
+    if lacking := [f"--{name}" for name, place in places.items() if place is None and name != "continent"]:
         raise SystemExit(f"{args.task} needs {' and '.join(lacking)}")
+    if args.continent and "continent" not in places:
+        raise SystemExit(f"{args.task} has no branches")
     task(get_session(), **places)
 
 
@@ -131,7 +137,11 @@ def follow_stream(args: argparse.Namespace) -> None:
     """Process the files that landed since the last start, once or continuously."""
     spark, job_type = get_session(), STREAMS[args.stream]
     lookups = [read_table(spark, args.lake, "continent_by_code")] if job_type is appends.ResponseAppender else []
-    job_type(spark, args.out, *lookups).start(args.lake, args.every).awaitTermination()
+    job = job_type(spark, args.out, *lookups)
+    if args.every:
+        job.start(args.lake, args.every, args.per_batch).awaitTermination()
+    else:
+        job.catch_up(args.lake, args.per_batch)
 
 
 def _forecast_service(args: argparse.Namespace) -> Service:
@@ -186,11 +196,13 @@ def _parser() -> argparse.ArgumentParser:
     crawl.add_argument("--by-code", help="CSV file with the columns cca2 and continent")
     crawl.add_argument("--by-name", help="CSV file with the columns country and continent")
     crawl.add_argument("--run-id", type=int, help="default: the day as yyyymmdd; a new id asks again")
+    crawl.add_argument("--buckets", type=int, help="bucket new tables of pages and responses by request")
 
     retry.add_argument("--passes", type=int, default=retries.PASSES, help="how often a request may be sent again")
 
     task.add_argument("task", choices=TASKS)
     task.add_argument("--source", help="the --out of the task before")
+    task.add_argument("--continent", choices=ROUTES, help="run only this branch of extract-routed")
 
     files.add_argument("layout", choices=LAYOUTS)
     files.add_argument("files", help="a CSV file, folder or glob")
@@ -198,4 +210,5 @@ def _parser() -> argparse.ArgumentParser:
 
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--every", help="keep running with this interval, such as '1 minute'")
+    stream.add_argument("--per-batch", type=int, help="the most commits, or plain files, in one micro-batch")
     return parser

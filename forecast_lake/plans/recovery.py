@@ -9,8 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecast_lake.operators.answers import REQUEST_KEY
+from forecast_lake.operators.joins import drop_keys_of, keep_keys_of
+from forecast_lake.plans.branches import Branches
 from forecast_lake.plans.daily import ALL_COLUMNS, WITH_CONTINENT, DailyLoad, Landed, Lookups, load_lake
-from forecast_lake.sources.lake import read_table
+from forecast_lake.plans.scrape import scrape_routed_directory
+from forecast_lake.plans.tasks import extract_routed_task, load_wide_task, merge_task
+from forecast_lake.sources.lake import LandedTable, read_table, set_origin
 from forecast_lake.workspace import new_folder
 
 
@@ -58,3 +63,30 @@ def daily_load_no_catchup(spark: SparkSession, lake: str, out: str | None = None
     for day in sorted({day for day in span if day}):
         load_lake(spark, lake, variant, out, day)
     return variant.open_table(spark, out, variant.schema).read()
+
+
+def retry_continent_branch(spark: SparkSession, lake: str, out: str | None = None, failing: str = "Asia") -> DataFrame:
+    """Run the wide job as six branches of which one fails, redo that one alone, then merge and load.
+
+    Only the first attempt at each request has landed when the branches start, and all have by the retry. So
+    the ``failing`` continent's rows follow the last attempts and the others' the first. Each task keeps its
+    files and rejects in a folder under ``out``. Returns the table, with ``run_id`` and ``route_continent``.
+    """
+
+    def cut_off(_: DataFrame) -> None:
+        raise InterruptedError("stopped between writing and committing")
+
+    out = out or new_folder(spark, "branches")
+    landed, listed, extracted, merged = (f"{out}/{name}" for name in ("landed", "scrape", "extract", "merge"))
+    scrape_routed_directory(spark, lake, listed)
+    set_origin(spark, landed, lake)
+    responses, table = read_table(spark, lake, "forecast_responses"), LandedTable.of(spark, landed, "forecast_responses")
+    firsts = responses.groupBy(*REQUEST_KEY).agg(F.min("response_id").alias("response_id"))
+
+    table.append(keep_keys_of(responses, firsts, "response_id"), "first-attempts")
+    failed = Branches(spark, extracted).run_apart(landed, listed, {failing: cut_off})
+    table.append(drop_keys_of(responses, firsts, "response_id"), "later-attempts")
+    if failing in failed:
+        extract_routed_task(spark, landed, listed, extracted, failing)
+    merge_task(spark, extracted, merged)
+    return load_wide_task(spark, merged, f"{out}/load")

@@ -5,7 +5,7 @@ replaces its own files under ``out``, so repeating any task before the load chan
 keeps ``run_id``. There are two chains:
 
     scrape_city_directory   -> extract_task        -> transform_task -> load_task
-    scrape_routed_directory -> extract_routed_task -> merge_task     -> append_history_task
+    scrape_routed_directory -> extract_routed_task -> merge_task     -> load_wide_task or append_history_task
 """
 
 from __future__ import annotations
@@ -16,17 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecast_lake import schemas
-from forecast_lake.operators.continents import route_by_continent
-from forecast_lake.operators.joins import drop_keys_of, split_join
-from forecast_lake.operators.numbering import next_id, numbered
+from forecast_lake.formats import CSV
+from forecast_lake.operators.continents import ROUTES
+from forecast_lake.operators.joins import drop_keys_of, lookup_join
+from forecast_lake.operators.numbering import numbered
 from forecast_lake.operators.records import check_records
-from forecast_lake.plans.extract import extract_narrow, extract_wide
-from forecast_lake.plans.load import BASIC_FILES
+from forecast_lake.plans.branches import ROUTED_FORECAST, Branches
+from forecast_lake.plans.extract import extract_narrow
+from forecast_lake.plans.history import History
+from forecast_lake.plans.load import BASIC_FILES, WIDE_FILES
 from forecast_lake.plans.scrape import scrape_city_directory, scrape_routed_runs
-from forecast_lake.reports.summaries import city_daily_summary
 from forecast_lake.sinks.loading import load_records
-from forecast_lake.sinks.tables import AppendTable, read_csv, write_csv
-from forecast_lake.sinks.targets import open_sql_table
+from forecast_lake.sinks.tables import SnapshotTable, read_csv, saved_csv, write_csv
+from forecast_lake.sinks.targets import open_sql_table, open_target
+from forecast_lake.sources.csv_files import scan_records
 from forecast_lake.sources.lake import read_table
 from forecast_lake.workspace import materialize, new_folder
 
@@ -60,31 +63,46 @@ def load_task(spark: SparkSession, source: str, out: str) -> DataFrame:
     return target.read()
 
 
-def extract_routed_task(spark: SparkSession, lake: str, source: str, out: str) -> DataFrame:
-    """Save the wide forecasts for a scraped city list with continents, in a folder per route."""
-    return extract_wide(route_by_continent(read_csv(spark, f"{source}/cities")), lake, out)
+def extract_routed_task(
+    spark: SparkSession, lake: str, source: str, out: str, continent: str | None = None
+) -> DataFrame:
+    """Save the wide forecasts for a scraped city list with continents: of all six branches, or of one alone."""
+    branches, continents = Branches(spark, out), [continent] if continent else ROUTES
+    branches.run(lake, source, continents)
+    return branches.forecasts.read(continents)
 
 
 def merge_task(spark: SparkSession, source: str, out: str) -> DataFrame:
-    """Unite the continents' extracted files."""
-    return write_csv(read_csv(spark, f"{source}/forecasts").drop("route_continent"), f"{out}/forecasts")
+    """Unite the continents' extracted files. It fails until all six branches have finished the same city list."""
+    rows, city_list = Branches(spark, source).merged()
+    merged = SnapshotTable(spark, f"{out}/forecasts", ROUTED_FORECAST, file_format=CSV)
+    merged.replace(rows, notes={"list": city_list})
+    return merged.read()
+
+
+def load_wide_task(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """Bulk-load the merged files in one commit, and return the table. A saved city list loads at most once."""
+    merged, target = saved_csv(spark, f"{source}/forecasts"), open_target(spark, out, ROUTED_FORECAST)
+    records = scan_records(spark, merged.paths(), ROUTED_FORECAST)
+    load_records(records, target, f"{out}/quarantine", WIDE_FILES.on_error, merged.current().notes["list"])
+    return target.read()
 
 
 def append_history_task(spark: SparkSession, lake: str, source: str, out: str) -> DataFrame:
     """Append the merged runs that the history under ``out`` lacks, in one commit, and return the history.
 
     Each new row gets a ``row_id`` above all stored ones and the time of this load in UTC. ``out`` then
-    serves as a lake for the reports and models, and the daily summary in ``<out>/summary`` is renewed.
+    serves as a lake for the reports and models, and the touched dates of ``<out>/summary`` are renewed.
     """
-    merged, history = read_csv(spark, f"{source}/forecasts"), _history(spark, out)
+    merged, history = read_csv(spark, f"{source}/forecasts"), History(spark, out)
     days = read_table(spark, lake, "index_pages").select(*schemas.RUN.names)
-    rows = numbered(drop_keys_of(merged, history.read(), "run_id"), "row_id", next_id(history.read(), "row_id"))
+    rows = numbered(drop_keys_of(merged, history.runs(), "run_id"), "row_id", history.next_row_id())
     if not rows.isEmpty():
         now = F.lit(f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
-        dated = split_join(rows, days, ["run_id"], spread_by="row_id")
+        dated = lookup_join(rows, days, ["run_id"], spread_by="row_id")
         history.append(dated.withColumns({"loaded_at": now, "date": F.col("date").cast("date")}))
-    city_daily_summary(spark, lake=out, out=out)
-    return history.read()
+    history.refresh_summary()
+    return history.table.read()
 
 
 def load_new_runs(spark: SparkSession, lake: str, out: str, day: dt.date | None = None) -> DataFrame:
@@ -93,7 +111,7 @@ def load_new_runs(spark: SparkSession, lake: str, out: str, day: dt.date | None
     Each start works in a folder of its own under ``<out>/work``, where its rejects stay.
     """
     runs = read_table(spark, lake, "index_pages").filter(F.lit(day is None) | (F.col("run_date") == day))
-    runs = materialize(drop_keys_of(runs.select("run_id"), _history(spark, out).read(), "run_id"), "new-runs")
+    runs = materialize(drop_keys_of(runs.select("run_id"), History(spark, out).runs(), "run_id"), "new-runs")
     work = f"{out}/work/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
     scrape_routed_runs(spark, lake, f"{work}/scrape", runs)
     extract_routed_task(spark, lake, f"{work}/scrape", f"{work}/extract")
@@ -122,12 +140,8 @@ def extend_history(spark: SparkSession, lake: str, out: str | None = None) -> Da
     the history.
     """
     out = out or new_folder(spark, "history")
-    history = _history(spark, out)
-    if not history.has_batch("stored"):
+    history = History(spark, out)
+    if not history.table.has_batch("stored"):
         history.append(read_table(spark, lake, "forecast_history"), "stored")
         load_new_runs(spark, lake, out, read_table(spark, lake, "index_pages").agg(F.min("run_date")).first()[0])
     return load_new_runs(spark, lake, out)
-
-
-def _history(spark: SparkSession, out: str) -> AppendTable:
-    return AppendTable(spark, f"{out}/forecast_history.parquet", schemas.FORECAST_HISTORY)

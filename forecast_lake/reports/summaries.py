@@ -25,8 +25,14 @@ def city_daily_summary(spark: SparkSession, lake: str, out: str | None = None) -
     first by name on a tie.
     """
     out = out or new_folder(spark, "daily-summary")
-    current = _current(spark, lake, "temperature", "windgust", "pop", "weathercode", "weather_main")
-    summary = current.groupBy("city", "date").agg(
+    summary = summarise_days(read_table(spark, lake, "forecast_history"))
+    return publish(summary.hint("rebalance", "date"), f"{out}/summary", partition_by="date")
+
+
+def summarise_days(history: DataFrame) -> DataFrame:
+    """The rows of :func:`city_daily_summary`. Those of a date depend only on the history's rows for that date."""
+    current = current_rows(history, "temperature", "windgust", "pop", "weathercode", "weather_main")
+    return current.groupBy("city", "date").agg(
         F.count("*").alias("instants"),
         F.min("temperature").alias("min_temperature"),
         F.max("temperature").alias("max_temperature"),
@@ -36,7 +42,6 @@ def city_daily_summary(spark: SparkSession, lake: str, out: str | None = None) -
         F.count_if(is_wet()).alias("wet_instants"),
         F.mode("weather_main", deterministic=True).alias("main_condition"),
     )
-    return publish(summary.hint("rebalance", "date"), f"{out}/summary", partition_by="date")
 
 
 def continent_rollup(spark: SparkSession, lake: str) -> DataFrame:

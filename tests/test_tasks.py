@@ -8,12 +8,13 @@ import pytest
 from forecast_lake.definitions import sql_definitions
 from forecast_lake.plans import tasks
 from forecast_lake.plans.crawl import Landing
+from forecast_lake.plans.history import History
 from forecast_lake.plans.recovery import Stopped
 from forecast_lake.plans.retries import resend_failed_requests
 from forecast_lake.sinks.tables import read_csv
 from forecast_lake.sources.lake import read_table
 from tests.support import naive_payloads as naive
-from tests.support.compare import assert_rows, rows_of, snapshot
+from tests.support.compare import assert_rows, rows_of
 from tests.support.lakes import Lake
 from tests.support.naive_pages import scrape
 
@@ -50,7 +51,8 @@ def test_new_runs_join_the_history_and_its_summary(spark, lake, tmp_path, out):
     times = [began, *(time for _, time in stamps), began + dt.timedelta(minutes=30)]
     assert len(dict(stamps)) == len(expected) and times == sorted(times)
     copy = Lake.write(tmp_path / "copy", forecast_history=rows_of(history))
-    assert_rows(snapshot(spark, f"{out}/summary"), copy.sql(sql_definitions()["city_daily_summary"]))
+    for summary in (History(spark, out).summary.read(), spark.read.parquet(f"{out}/summary").drop("version")):
+        assert_rows(summary, copy.sql(sql_definitions()["city_daily_summary"]))
     assert tasks.extend_history(spark, lake.path, out).count() == len(stored) + len(expected)
 
 
@@ -95,3 +97,23 @@ def test_retries_follow_the_recordings_across_a_stop(spark, lake, out, monkeypat
     landed = read_table(spark, f"{out}/landed", "forecast_responses")
     assert_rows(landed.filter(f"response_id <= {max(first['response_id'] for first in firsts)}"), firsts)
     assert landed.select("response_id").distinct().count() == len(firsts) + sum(row[3] for row in report)
+
+
+def test_a_load_opens_only_the_commits_and_rewrites_only_the_dates_that_it_touches(spark, tmp_path, out, written):
+    def load(row_id, day, temperature):
+        row = {"row_id": row_id, "run_id": row_id, "run_date": day, "date": day, "city": "Alder", "hour": "12:00:00"}
+        lake = Lake.write(tmp_path / str(row_id), forecast_history=[row | {"temperature": temperature}])
+        history.append(read_table(spark, lake.path, "forecast_history"), str(row_id))
+
+    history, january, february = History(spark, out), dt.date(2024, 1, 15), dt.date(2024, 2, 15)
+    load(7, january, 1.0)
+    load(3, february, 2.0)
+    history.refresh_summary()
+    load(8, january, 3.0)
+    for _ in range(2):
+        history.refresh_summary()
+    assert {file.split("/")[-2] for file in written[-1].inputFiles()} == {"batch=7", "batch=8"}
+    assert [history.summary.slice(day).version() for day in (january, february)] == [1, 0]
+    assert_rows(history.summary.read().select("date", "max_temperature"), [(january, 3.0), (february, 2.0)])
+    assert_rows(history.runs(), [(3,), (7,), (8,)])
+    assert history.next_row_id() == 9
