@@ -13,10 +13,12 @@ from forecast_lake.plans import (
     deliveries,
     dimensions,
     extract,
+    layout,
     load,
     recovery,
     retries,
     scrape,
+    star,
     tasks,
     transform,
     upkeep,
@@ -34,6 +36,7 @@ JOBS = {
         daily.daily_load_rejects,
         recovery.daily_load_resume,
         recovery.daily_load_no_catchup,
+        recovery.retry_continent_branch,
         crawl.live_daily_crawl,
         crawl.fetch_and_land,
         crawl.request_plan,
@@ -64,6 +67,8 @@ JOBS = {
         upkeep.compact_history,
         upkeep.retag_continents,
         upkeep.history_quarantine,
+        layout.arrange_lake,
+        star.publish_star_schema,
         dimensions.country_lookup_files,
         dimensions.city_dimension,
         dimensions.city_population_versions,
