@@ -11,13 +11,20 @@ nodes are compacted into one edge that spells the whole passage, and the phrases
 
 from __future__ import annotations
 
+import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecast_lake.llm import expressions
-from forecast_lake.llm.expressions import let, lower_ascii, stretches, text_or_empty
+from forecast_lake.llm.batches import each_text, hash_words, limit_batches, offsets_of
+from forecast_lake.llm.expressions import let, stretches, text_or_empty
 from forecast_lake.operators.joins import split_join
 from forecast_lake.operators.rows import top_per, union_by_name
 from forecast_lake.operators.sizes import shuffle_partitions
@@ -27,8 +34,11 @@ UNDETERMINED = "und"
 SCORE_UNIT = 1_000_000
 
 # The marks that end a piece of text. No phrase reaches across one.
-_STOPS = r".,;:!?\x0A-\x0D"
-_LETTER, _GAP = rf"[^ \t{_STOPS}]", rf"[ \t{_STOPS}]"
+_STOPS = ".,;:!?\n\v\f\r"
+_LETTER, _GAP = f"[^ \t{_STOPS}]", f"[ \t{_STOPS}]"
+_PLAIN_BYTES = bytes.maketrans(
+    f"{string.ascii_uppercase}\t{_STOPS}".encode(), f"{string.ascii_lowercase} ".encode() + b"\n" * len(_STOPS)
+)
 _PHRASE = ["lang", "phrase"]
 
 
@@ -67,11 +77,15 @@ def phrase_graph(docs: DataFrame, longest: int = 3, min_count: int = 10, passes:
     """
     if longest < 2 or min_count < 1 or passes < 1:
         raise ValueError("a phrase has at least two words, and min_count and passes must be positive")
+    limit_batches(docs.sparkSession)
+    lang = F.url_encode(F.coalesce("lang", F.lit(UNDETERMINED))).alias("lang")
+    parts = docs.select(lang, F.explode(stretches(text_or_empty(), _LETTER, _GAP, overlap=longest - 1)).alias("part"))
+    walk = partial(_walk, longest=longest, own_words=expressions.WORDS_PER_STRETCH, shares=passes)
     with scratch_tables(docs.sparkSession) as keep:
-        walked, share = _edges_and_ends(docs, longest), F.pmod(F.xxhash64("lang", _first_words(1)), F.lit(passes))
-        counted = (_follow_flow(walked.filter(share == number), longest, min_count) for number in range(passes))
+        walks = (partial(walk, share=share) for share in range(passes))
+        counted = (_follow_flow(parts.mapInArrow(each, "key string"), longest, min_count) for each in walks)
         shares = union_by_name([keep(counts, "share") for counts in counted])
-        counts = keep(_summed(shares), "counts")
+        counts = keep(shares.groupBy(*_PHRASE).agg(F.sum("count").alias("count")), "counts")
         edges = counts.filter(_first_words(longest - 1) != F.col("phrase"))
         nodes = counts.filter(_first_words(longest - 1) == F.col("phrase"))
         joints = keep(_unary_nodes(edges, nodes, longest), "joints")
@@ -141,19 +155,29 @@ def _windows(length: int) -> Column:
     return let(F.split("phrase", " "), runs)
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_PHRASE).agg(F.sum("count").alias("count"))
-
+def _walk(
+    batches: Iterable[pa.RecordBatch], longest: int, own_words: int, share: int, shares: int
+) -> Iterator[pa.RecordBatch]:
+    """Per word of one share, the edge that starts with it, or else the shorter phrase that ends its piece.
 
-def _edges_and_ends(docs: DataFrame, longest: int) -> DataFrame:
-    """Per word, the edge that starts with it, or else the shorter ``phrase`` from it to the end of its piece."""
-    lang = F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang")
-    parts = docs.select(lang, F.explode(stretches(text_or_empty(), _LETTER, _GAP, overlap=longest - 1)).alias("part"))
-    part = F.col("part")
-    spaced = F.when(part.contains("  ") | part.contains("\t"), F.regexp_replace(part, r"[ \t]++", " ")).otherwise(part)
-    ahead = f"(?=({_LETTER}++(?: {_LETTER}++){{0,{longest - 1}}}+)){_LETTER}++"
-    phrases = F.slice(F.regexp_extract_all(lower_ascii(spaced), F.lit(ahead), 1), 1, expressions.WORDS_PER_STRETCH)
-    return parts.select("lang", F.explode(phrases).alias("phrase"))
+    Each comes as a ``key`` whose first word is the language, since one string shuffles better than two.
+    """
+    for batch in filter(len, batches):
+        plain = pa.array([part.encode().translate(_PLAIN_BYTES) for part in each_text(batch["part"])], pa.string())
+        pieces = pc.split_pattern(plain, "\n")
+        split = pc.split_pattern(pieces.flatten(), " ")
+        is_word = pc.not_equal(split.flatten(), "")
+        words, piece_of = split.flatten().filter(is_word), split.value_parent_indices().filter(is_word).to_numpy()
+        part_of = pieces.value_parent_indices().to_numpy()[piece_of]
+        position = np.arange(len(words)) - offsets_of(np.bincount(part_of))[part_of]
+        coded = words.dictionary_encode()
+        in_share = hash_words(coded.dictionary.cast(pa.binary()).to_numpy(False)) % np.uint64(shares) == share
+        starts = np.flatnonzero(in_share[coded.indices.to_numpy()] & (position < own_words))
+
+        piece_of = np.concatenate([piece_of, np.full(longest, -1)])
+        ahead = (pa.array(starts + at, mask=piece_of[starts + at] != piece_of[starts]) for at in range(longest))
+        columns = batch["lang"].take(part_of[starts]), *map(words.take, ahead)
+        yield pa.record_batch({"key": pc.binary_join_element_wise(*columns, " ", null_handling="skip")})
 
 
 def _follow_flow(walked: DataFrame, longest: int, min_count: int) -> DataFrame:
@@ -162,14 +186,16 @@ def _follow_flow(walked: DataFrame, longest: int, min_count: int) -> DataFrame:
     At each step, the edges pass their weight to the node that they leave, where the ends of pieces wait
     already. After that an edge is needed only if it is frequent.
     """
-    counts, phrase = walked.groupBy(*_PHRASE).count(), F.col("phrase")
-    for length in reversed(range(longest)):
-        source = _first_words(length)
-        is_edge = (source != phrase) & (_first_words(length + 1) == phrase)
-        goes_to = F.when(~is_edge, F.array(phrase)).when(F.col("count") < min_count, F.array(source))
-        flow = counts.select("lang", F.explode(goes_to.otherwise(F.array(source, phrase))).alias("phrase"), "count")
-        counts = _summed(flow)
-    return counts
+    counts, key = walked.groupBy("key").count(), F.col("key")
+    for length in range(longest, 0, -1):
+        # The second row, if any, keeps the edge itself. Longer phrases have passed on their weight before.
+        shorter = F.when(F.substring_index(key, " ", length + 1) == key, F.substring_index(key, " ", length))
+        flow = counts.withColumn("source", shorter.otherwise(key))
+        rows = F.when((F.col("count") >= min_count) & (F.col("source") != key), F.lit([False, True]))
+        flow = flow.withColumn("is_kept", F.explode(rows.otherwise(F.lit([False]))))
+        counts = flow.groupBy(F.expr("IF(is_kept, key, source)").alias("key")).agg(F.sum("count").alias("count"))
+    lang, phrase = (F.get(F.split(key, " ", 2), part) for part in range(2))
+    return counts.select(F.url_decode(lang).alias("lang"), F.coalesce(phrase, F.lit("")).alias("phrase"), "count")
 
 
 def _unary_nodes(edges: DataFrame, nodes: DataFrame, longest: int) -> DataFrame:
