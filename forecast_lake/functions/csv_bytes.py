@@ -26,7 +26,7 @@ _LINE_FEED, _RETURN, _QUOTE = b'\n\r"'
 _LINE_START = b"\n\n"
 
 
-def survey_blocks(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def count_in_blocks(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Per block, its ``quotes``, and the records that end in it if an ``even`` or ``odd`` number comes before it."""
     for block in _each_row(batches):
         start, behind = block["start"], min(block["start"], len(_LINE_START))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import sys
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -15,7 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def locate(uri: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a percent-encoded URI as Spark spells it."""
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe="%/:=@"))
 
 
 def open_file(uri: str) -> pa.NativeFile:

@@ -12,7 +12,7 @@ from forecast_lake.operators.joins import split_join
 from forecast_lake.workspace import materialize, scratch_tables
 
 
-def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000, count: int | None = None) -> DataFrame:
     """For every ``node`` of the edges ``left``-``right``, a ``component`` that names one of its members.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass every node
@@ -20,28 +20,45 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) ->
     A constant share of nodes disappears per pass, so even a long chain needs logarithmically many,
     and finished components leave the graph at once. A hub is reduced to one row per chunk before
     any shuffle, and salted where it still has many.
+
+    Full chunks merge more, and a single one finishes. For a written table, give its ``count`` of edges so that
+    the first pass fills its chunks too.
     """
     node_type = edges.schema["left"].dataType.simpleString()
     propose = partial(local_roots, max_edges=edges_per_chunk)
     with scratch_tables(edges.sparkSession) as keep:
         passes = []
-        while not passes or not edges.isEmpty():
+        while True:
+            chunks = None if count is None else count // edges_per_chunk + 1
             ranks = (f"xxhash64({len(passes)}, `{end}`) AS {end}_rank" for end in ("left", "right"))
-            ranked = edges.selectExpr("`left`", "`right`", *ranks)
-            stars = keep(ranked.mapInArrow(propose, f"node {node_type}, root {node_type}, rank bigint"), "stars")
-            choice = F.min_by("root", "rank").alias("component")
+            ranked = (edges.coalesce(chunks) if chunks else edges).selectExpr("`left`", "`right`", *ranks)
+            stars = ranked.mapInArrow(propose, f"node {node_type}, root {node_type}, rank bigint")
+            if chunks == 1:
+                break
+            stars, choice = keep(stars, "stars"), F.min_by("root", "rank").alias("component")
             roots = keep(stars.groupBy("node").agg(choice, F.count("*").alias("count")), "roots")
             passes.append(roots.drop("count"))
             edges = keep(_contract(stars, roots), "edges")
+            count = edges.count()
 
         # Later passes are smaller, so the mappings are composed from the last one back.
-        labels = passes.pop()
+        labels = stars.selectExpr("node", "root AS component")
         for roots in reversed(passes):
             merged = split_join(roots, labels.toDF("component", "merged_into"), ["component"], "node", "left")
             labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
         return materialize(labels, "components")
 
 
+def join_components(links: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """The components of a written table of links, together with the ``labels`` that earlier links gave."""
+    edges = links.select("left", "right")
+    if labels is not None:
+        if edges.isEmpty():
+            return labels
+        edges = edges.union(labels)
+    return connected_components(edges, count=edges.count())
+
+
 def _contract(stars: DataFrame, roots: DataFrame) -> DataFrame:
     """The edges left between merged nodes. A chunk's stars connect the same nodes as its edges did."""
     moved = split_join(stars, roots.selectExpr("node", "component AS a"), ["node"], "root", counts=roots)

@@ -19,9 +19,14 @@ ROWS_PER_SALT = 256
 MAX_HOT_KEYS = 100_000
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the files of ``table`` are small enough for a broadcast."""
+    return estimated_bytes(table) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark ``table`` for broadcast if its files are small; a large one is joined by shuffle."""
-    return F.broadcast(table) if estimated_bytes(table) <= MAX_BROADCAST_BYTES else never_broadcast(table)
+    return F.broadcast(table) if is_small(table) else never_broadcast(table)
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:
@@ -128,7 +133,7 @@ def split_join(
 
 def lookup_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Inner-join a written table to many ``rows``: by broadcast if its files are small, else by :func:`split_join`."""
-    if estimated_bytes(per_key) <= MAX_BROADCAST_BYTES:
+    if is_small(per_key):
         return rows.join(F.broadcast(per_key), list(keys))
     return split_join(rows, per_key, keys, spread_by)
 

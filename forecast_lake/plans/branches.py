@@ -94,4 +94,5 @@ class Branches:
         with scratch_tables(self.spark) as keep:
             answers = keep(answer_listings(cities, lake, WIDE, "route_continent"), "answers")
             self.rejects.append(response_rejects(answers).distinct())
-            self.forecasts.replace(continents, date_as_text(wide_rows(once_per_listing(answers), by_code)), audit, notes)
+            rows = date_as_text(wide_rows(once_per_listing(answers), by_code))
+            self.forecasts.replace(continents, rows, audit, notes)

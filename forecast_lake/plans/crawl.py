@@ -96,7 +96,9 @@ class Landing:
             last = F.max_by(F.struct("status", "body", "error"), kind.attempt or "fetched_at")
             recorded = recorded.groupBy(*kind.keys).agg(last.alias("recorded"))
         table = self._table(requests.sparkSession, kind)
-        land_responses(requests, self.service, table, kind.keys, recorded, id_column=kind.attempt, again_from=again_from)
+        land_responses(
+            requests, self.service, table, kind.keys, recorded, id_column=kind.attempt, again_from=again_from
+        )
         return table.read_bucketed()
 
 

@@ -44,7 +44,7 @@ class History:
         self.table.append(rows, batch, notes={"next_row_id": next_row_id, "dates": sorted(dates)})
 
     def refresh_summary(self) -> None:
-        """Summarise anew the dates that commits have touched since the last refresh, from the commits that have them."""
+        """Summarise anew the dates touched since the last refresh, from just the commits that have them."""
         log, folder = self.table.log, self.summary.folder
         pending = range(first_absent(lambda number: folder.exists(f"_covers/{number}")), log.end())
         if dates := {date for number in pending for date in log.notes(number)["dates"]}:

@@ -80,7 +80,8 @@ def retry_continent_branch(spark: SparkSession, lake: str, out: str | None = Non
     landed, listed, extracted, merged = (f"{out}/{name}" for name in ("landed", "scrape", "extract", "merge"))
     scrape_routed_directory(spark, lake, listed)
     set_origin(spark, landed, lake)
-    responses, table = read_table(spark, lake, "forecast_responses"), LandedTable.of(spark, landed, "forecast_responses")
+    table = LandedTable.of(spark, landed, "forecast_responses")
+    responses = read_table(spark, lake, "forecast_responses")
     firsts = responses.groupBy(*REQUEST_KEY).agg(F.min("response_id").alias("response_id"))
 
     table.append(keep_keys_of(responses, firsts, "response_id"), "first-attempts")

@@ -53,14 +53,16 @@ class BucketedTable(AppendTable):
         for number in range(end):
             if f"commit_no={number}" not in known:
                 location = quote_text(self.folder.locate(self.log.open(number).folder))
-                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (commit_no={number}) LOCATION {location}")
+                partition = f"PARTITION (commit_no={number}) LOCATION {location}"
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition}")
         return self.spark.table(name).filter(f"commit_no < {end}").drop("commit_no")
 
     def _save(self, rows: DataFrame, path: str) -> None:
         if not self.buckets:
             return super()._save(rows, path)
         # Spark writes buckets only for a catalog table. Dropping one that has a path of its own leaves the files.
-        name, writer = f"writing_{uuid.uuid4().hex}", self.file_format.writer(rows.repartition(self.buckets, *self.keys))
+        name = f"writing_{uuid.uuid4().hex}"
+        writer = self.file_format.writer(rows.repartition(self.buckets, *self.keys))
         try:
             writer.bucketBy(self.buckets, self.keys).sortBy(self.keys).saveAsTable(name, path=path)
         finally:

@@ -26,6 +26,8 @@ from forecast_lake.session import settings
 from forecast_lake.sinks.folders import Folder
 
 _LOG = "_commits"
+# A task that meets more labels than this sorts the rest of its rows.
+_MAX_OPEN_FILES = 16
 
 
 @dataclass
@@ -82,16 +84,19 @@ def write_apart(
     Several tables can each commit a draft as it is. A task keeps a file open per label, so nothing is
     cached, sorted or shuffled.
     """
-    subfolders = [f"{by}={label}" for label in labels]
+    labels = list(map(str, labels))
+    open_files = min(len(labels) + 1, _MAX_OPEN_FILES)
     with new_write(folder) as write:
-        with settings(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(len(subfolders) + 1)):
+        with settings(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(open_files)):
             file_format.writer(rows).save(write.path, partitionBy=by)
-        yield list(map(write.draft, subfolders))
+        if others := set(Folder(rows.sparkSession, write.path).labels(by)).difference(labels):
+            raise ValueError(f"no table would take the rows whose {by} is {sorted(others)}")
+        yield [write.draft(f"{by}={label}") for label in labels]
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A manifest: ``files`` in a ``folder`` of the table, ``moved_from`` another or not, and the writer's ``notes``."""
+    """A manifest: ``files`` in a ``folder`` of the table, perhaps ``moved_from`` another, and some ``notes``."""
 
     folder: str
     files: list[str]

@@ -36,6 +36,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
+    def is_present(self) -> bool:
+        """Whether the path exists and is a folder. HDFS refuses any question about a name below a file."""
+        return self._fs.isDirectory(self._hadoop_path(self.path))
+
     def labels(self, key: str, inside: str = ".") -> list[str]:
         """The values of the subfolders named ``key=value``."""
         names = (status.getPath().getName() for status in self._fs.listStatus(self._resolve(inside)))
@@ -120,6 +124,7 @@ class Folder:
             self.discard(name)
 
     def _create(self, name: str, text: str | bytes) -> None:
+        """After an error the stream is not closed, since that would publish half an object."""
         with self._claiming(name):
             stream = self._fs.create(self._resolve(name), False)
             stream.write(text.encode() if isinstance(text, str) else text)

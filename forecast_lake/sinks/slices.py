@@ -5,11 +5,9 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecast_lake.formats import PARQUET, FileFormat
-from forecast_lake.operators.rows import union_by_name
 from forecast_lake.sinks.commits import write_apart
 from forecast_lake.sinks.folders import Folder
 from forecast_lake.sinks.tables import Audit, Part, SnapshotTable, conform
@@ -42,7 +40,6 @@ class SlicedTable:
     def read(self, values: Iterable[Part] | None = None) -> DataFrame:
         """The current rows, or those of some slices."""
         if values is None:
-            values = self.folder.labels(self.by) if self.folder.exists(".") else []
-        data_type, empty = self.schema[self.by].dataType, self.file_format.scan(self.spark, [], self.schema)
-        slices = (self.slice(value).read().withColumn(self.by, F.lit(value).cast(data_type)) for value in values)
-        return union_by_name([empty, *slices])
+            values = self.folder.labels(self.by) if self.folder.is_present() else []
+        paths = [path for value in values for path in self.slice(value).paths()]
+        return self.file_format.scan(self.spark, paths, self.schema, self.folder.path)

@@ -107,19 +107,26 @@ class _FileTable:
         self.file_format = file_format
         self.folder = Folder(spark, path)
         self.log = CommitLog(self.folder)
+        if self._has_only_foreign_data():
+            raise ValueError(f"{path} has data but no manifests; read it with plain Spark into a new table")
         if self.folder.exists(self._COLUMNS_FILE) or not self._create():
             require_columns(self.folder.read_text(self._COLUMNS_FILE), describe(schema), path)
-            if not self.log.exists() and (self.folder.labels("batch") or self.folder.versions()):
-                raise ValueError(f"{path} has data but no manifests; read it with plain Spark into a new table")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, **options) -> Self | None:
         """The table at ``path``, with the columns it was created with; None if there is none."""
         folder = Folder(spark, path)
-        if not folder.exists(cls._COLUMNS_FILE):
+        if not (folder.is_present() and folder.exists(cls._COLUMNS_FILE)):
             return None
         return cls(spark, path, StructType.fromDDL(folder.read_text(cls._COLUMNS_FILE)), **options)
 
+    def _has_only_foreign_data(self) -> bool:
+        """The log is asked again at the end, since another writer's first commit may have come in between."""
+        if self.log.exists() or not self.folder.is_present():
+            return False
+        has_data = any(file.endswith(f".{self.file_format.name}") for file in self.folder.files("."))
+        return has_data and not self.log.exists()
+
     def _create(self) -> bool:
         with suppress(FileExistsError):
             self.folder.write_text(self._COLUMNS_FILE, describe(self.schema))

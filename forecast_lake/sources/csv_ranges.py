@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecast_lake.functions.csv_bytes import BLOCK_COLUMNS, PIECE_COLUMNS, read_pieces, survey_blocks
+from forecast_lake.functions.csv_bytes import BLOCK_COLUMNS, PIECE_COLUMNS, count_in_blocks, read_pieces
 
 # A task holds a block, and hands Spark a piece at a time.
 MAX_BLOCK_BYTES = 64 * 1024 * 1024
@@ -31,7 +31,7 @@ def read_in_ranges(files: DataFrame, total_bytes: int) -> DataFrame:
     tasks = math.ceil(total_bytes / block_bytes)
     blocks = files.selectExpr("file_id", "size", f"explode(sequence(0L, size - 1, {block_bytes}L)) AS start")
     blocks = blocks.withColumn("end", F.least(F.col("start") + block_bytes, "size"))
-    ranges = _record_ranges(_in_tasks(blocks, tasks, survey_blocks, BLOCK_COLUMNS))
+    ranges = _record_ranges(_in_tasks(blocks, tasks, count_in_blocks, BLOCK_COLUMNS))
     pieces = _in_tasks(ranges, tasks, partial(read_pieces, piece_bytes=PIECE_BYTES), PIECE_COLUMNS)
     return pieces.withColumn("content", F.col("content").cast("string"))
 

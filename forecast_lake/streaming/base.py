@@ -54,21 +54,29 @@ class StreamJob(ABC):
 
     def catch_up(self, landing: str, per_batch: int | None = None, before_commit: int = sys.maxsize) -> None:
         """Process what has landed since the last start, or only up to some commit, and then stop."""
-        logs = self._logs(landing)
+        if not (logs := self._logs(landing)):
+            return self._stream(landing, logs, per_batch).trigger(availableNow=True).start().awaitTermination()
         until = {table: min(log.end(), before_commit) for table, log in logs.items()}
-        stream = self._stream(landing, logs, per_batch, until)
-        if not logs:
-            return stream.trigger(availableNow=True).start().awaitTermination()
-        query = stream.start()
+        # Starting a query takes seconds, which a start that finds no new commit can do without.
+        reached, offset = Folder(self.spark, f"{self.out}/checkpoint/reached"), "-".join(map(str, until.values()))
+        if reached.exists(offset):
+            return
+        query = self._stream(landing, logs, per_batch, until).start()
         try:
             query.processAllAvailable()
+            if query.isActive:
+                reached.make(offset)
         finally:
             query.stop()
 
     def _logs(self, landing: str) -> dict[str, CommitLog]:
         """The commit log of every table, or none if any table is plain files."""
         landed = {name: LandedTable.open(self.spark, f"{landing}/{name}.parquet") for name in self.tables}
-        return {name: table.log for name, table in landed.items()} if all(landed.values()) else {}
+        if all(landed.values()):
+            return {name: table.log for name, table in landed.items()}
+        if any(table and not table.folder.renames_atomically for table in landed.values()):
+            raise ValueError(f"on an object store, the tables {self.tables} must be all plain files or all committed")
+        return {}
 
     def _stream(
         self, landing: str, logs: Mapping[str, CommitLog], per_batch: int | None, until: Offset | None = None

@@ -36,7 +36,7 @@ def test_a_trigger_opens_only_new_commits_and_keeps_one_number(spark, awkward, t
     landed.append(responses.filter("response_id % 12 IN (0, 1)"))
 
     opened, read = [], CommitLog._read
-    monkeypatch.setattr(CommitLog, "_read", lambda log, number: opened.append((log.prefix, number)) or read(log, number))
+    monkeypatch.setattr(CommitLog, "_read", lambda log, n: opened.append((log.prefix, n)) or read(log, n))
     job.catch_up(str(tmp_path))
     assert [number for prefix, number in opened if prefix == landed.log.prefix] == [11]
     offsets = Path(out, "checkpoint", "offsets", "1").read_text().splitlines()[-1]

@@ -14,6 +14,7 @@ from forecast_lake.functions.searches import first_absent
 from forecast_lake.plans import daily
 from forecast_lake.plans.recovery import Stopped
 from forecast_lake.sinks.folders import Folder
+from forecast_lake.sinks.slices import SlicedTable
 from forecast_lake.sinks.tables import AppendTable, DailyTable, SnapshotTable
 from tests.support import naive_payloads
 from tests.support.compare import assert_rows
@@ -108,3 +109,15 @@ def test_the_end_of_a_log_is_found_in_few_probes(start, length):
     probes = []
     assert first_absent(lambda number: probes.append(number) or number < start + length, start) == start + length
     assert min(probes) == start and len(probes) <= 2 * length.bit_length() + 1
+
+
+def test_slices_are_replaced_apart_and_no_row_is_dropped_unseen(spark, out, storage):
+    table = SlicedTable(spark, out, SCHEMA, "day")
+    assert ids_of(table) == []
+    table.replace(DAYS, numbered(spark, 0, 4))
+    with pytest.raises(ValueError, match=str(DAYS[1])):
+        table.replace(DAYS[:1], numbered(spark, 4, 8))
+    table.replace(DAYS[:1], numbered(spark, 8, 9))
+    assert_rows(table.read(), [(8, DAYS[0]), (1, DAYS[1]), (3, DAYS[1])])
+    table.replace(DAYS[1:], numbered(spark, 0, 0))
+    assert ids_of(table) == [8]

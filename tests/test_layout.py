@@ -39,7 +39,8 @@ def landed_side(joined) -> str:
 
 @pytest.mark.parametrize("shape, name", [(NARROW, "narrow"), (WIDE, "wide"), (LENIENT_WIDE, "lenient")])
 def test_stored_payloads_get_the_verdicts_and_values_of_their_bodies(spark, lake, arranged, shape, name):
-    stored, raw = (validate_responses(read_table(spark, at, "forecast_responses"), shape) for at in (arranged, lake.path))
+    tables = (read_table(spark, folder, "forecast_responses") for folder in (arranged, lake.path))
+    stored, raw = (validate_responses(table, shape) for table in tables)
     verdicts = [(row["response_id"], naive.validate(row, name)[0]) for row in lake["forecast_responses"]]
     assert_rows(stored.select("response_id", "verdict"), verdicts)
     values = ["response_id", "to_json(entries) AS entries", "to_json(place) AS place"]

@@ -107,12 +107,14 @@ def test_the_environments_proxy_is_used(monkeypatch):
     monkeypatch.setenv("https_proxy", "http://proxy.example:3128")
     monkeypatch.setenv("no_proxy", "near.example")
     far, near = (open_connection("https", host, 5) for host in ("far.example", "near.example"))
-    assert isinstance(far, HTTPSConnection) and (far.host, far.port, near.host) == ("proxy.example", 3128, "near.example")
+    assert isinstance(far, HTTPSConnection)
+    assert (far.host, far.port, near.host) == ("proxy.example", 3128, "near.example")
 
 
 def test_each_sender_keeps_one_connection(spark):
     transport = transport_to(lambda connection: http(200, str(len(connection.targets)).encode()))
-    answers = fetch_responses(spark.range(0, 90, 1, 1).selectExpr("'/page' AS url"), Service(transport, 10**6, senders=3))
+    requests = spark.range(0, 90, 1, 1).selectExpr("'/page' AS url")
+    answers = fetch_responses(requests, Service(transport, 10**6, senders=3))
     assert_rows(answers.selectExpr("int(body)"), [(served,) for served in range(1, 31)] * 3)
 
 
