@@ -21,15 +21,17 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Memo(dict):
-    """A table that computes what it lacks, and starts afresh once it has ``capacity`` entries."""
+    """A table that computes what it lacks, and starts afresh once its entries ``weigh`` its ``capacity``."""
 
-    def __init__(self, compute: Callable, capacity: int):
-        self._compute, self._capacity = compute, capacity
+    def __init__(self, compute: Callable, capacity: int, weigh: Callable[..., int] = lambda key, value: 1):
+        self._compute, self._capacity, self._weigh, self._weight = compute, capacity, weigh, 0
 
     def __missing__(self, key):
-        if len(self) >= self._capacity:
+        if self._weight >= self._capacity:
             self.clear()
+            self._weight = 0
         value = self[key] = self._compute(key)
+        self._weight += self._weigh(key, value)
         return value
 
 
@@ -78,6 +80,20 @@ def words_in_stretches(text: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
+def in_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about ``size`` bytes, whether they came in smaller or in larger ones."""
+    held = []
+    for batch in filter(len, batches):
+        rows = max(len(batch) * size // batch.nbytes, 1)
+        for start in range(0, len(batch), rows):
+            held.append(batch.slice(start, rows))
+            if sum(part.nbytes for part in held) >= size:
+                yield pa.concat_batches(held)
+                held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def each_run(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """The runs of rows with an equal integer ``key``, each whole, wherever the batches end."""
     held = []

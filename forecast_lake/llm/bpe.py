@@ -14,8 +14,9 @@ import re
 import sys
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 from pathlib import Path
 
 import ahocorasick
@@ -36,7 +37,7 @@ _BASIC_PLANE = 0x10000
 _SURE_CUT = regex.compile(r"(?<=\S) ")
 _CHARS_PER_STRETCH = 64 * 1024
 _BYTES = 256
-_REMEMBERED_PIECES = 340_000
+_REMEMBERED_BYTES, _BYTES_PER_ENTRY = 56 * 1024 * 1024, 128
 _REMEMBERED_PAIRS = 500_000
 
 
@@ -106,11 +107,10 @@ class BacktrackingEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._lengths = list(map(len, vocabulary.spellings))
-        self._packed_ids = [array("i", [token_id]).tobytes() for token_id in vocabulary.ids]
         # The table of compatible pairs, with a row per left token. It is filled as pairs turn up.
         self._followers: list[dict[int, bool]] = [{} for _ in vocabulary.ids]
         self._pairs_learned = 0
-        self._encoded = Memo(self._encode_piece, _REMEMBERED_PIECES)
+        self._encoded = Memo(self._encode_piece, _REMEMBERED_BYTES, _entry_bytes)
         # An automaton reports tokens by their end, so over reversed bytes it reports them by their start.
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for rank, spelling in enumerate(vocabulary.spellings):
@@ -129,36 +129,43 @@ class BacktrackingEncoder:
             if at % 2:
                 ids.append(self._vocabulary.special_ids[part])
             else:
-                for stretch in _stretches(part):
-                    ids.frombytes(b"".join(map(self._encoded.__getitem__, self._cut(stretch))))
+                for pieces in chain.from_iterable(map(self._cut, _stretches(part))):
+                    ids.frombytes(b"".join(map(self._encoded.__getitem__, pieces)))
         return np.frombuffer(ids, np.int32)
 
-    def _cut(self, text: str) -> list[str]:
+    def _cut(self, text: str) -> Iterable[Sequence[str]]:
+        """A stretch's pieces. One that is long for want of spaces gives them some at a time."""
         # Characters of the basic plane are looked up in a bitmap, but the ranges beyond it are tried one by one.
         is_basic = len(text.encode("utf-16-le")) == 2 * len(text)
-        return (self._basic_pieces if is_basic else self._all_pieces).findall(text)
+        pattern = self._basic_pieces if is_basic else self._all_pieces
+        if len(text) <= 2 * _CHARS_PER_STRETCH:
+            return [pattern.findall(text)]
+        return batched(map(re.Match.group, pattern.finditer(text)), _CHARS_PER_STRETCH)
 
     def _encode_piece(self, piece: str) -> bytes:
         backwards = piece.encode()[::-1].decode("latin-1")
         # Positions count down from the first byte, and each one's longest match is reported first.
-        longest = dict(reversed(list(self._automaton.iter(backwards))))
+        longest, position = array("i"), -1
+        for end, token in self._automaton.iter(backwards):
+            if end != position:
+                longest.append(token)
+                position = end
         lengths, followers, shorter = self._lengths, self._followers, self._shorter
-        tokens, dead_ends = [], set()
-        position = len(backwards) - 1
+        tokens, dead_ends = array("i"), bytearray(len(backwards) + 1)
         token = longest[position]
         while True:
             fits = followers[tokens[-1]].get(token) if tokens else True
             if fits is None:
                 fits = self._learn_pair(tokens[-1], token)
-            if fits and (end := position - lengths[token]) not in dead_ends:
+            if fits and not dead_ends[end := position - lengths[token]]:
                 tokens.append(token)
                 if end < 0:
-                    return b"".join([self._packed_ids[token] for token in tokens])
+                    return array("i", map(self._vocabulary.ids.__getitem__, tokens)).tobytes()
                 position, token = end, longest[end]
             elif token >= _BYTES:
                 token = shorter[token]
             else:
-                dead_ends.add(position)
+                dead_ends[position] = True
                 token = tokens.pop()
                 position += lengths[token]
 
@@ -177,7 +184,10 @@ class BacktrackingEncoder:
 
 
 def bpe_encode(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """The token ids of a whole text, with none added. A null or empty text has none."""
+    """The token ids of a whole text, with none added. A null or empty text has none.
+
+    A text may have any length, with or without spaces; encoding it takes a few bytes of memory per byte.
+    """
 
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = BacktrackingEncoder(vocabulary)
@@ -206,6 +216,10 @@ def bpe_decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return batch_udf(decode_ids, "string")(F.coalesce(ids, F.array()).cast("array<int>"))
 
 
+def _entry_bytes(piece: str, ids: bytes) -> int:
+    return _BYTES_PER_ENTRY + 4 * len(piece) + len(ids)
+
+
 def _stretches(text: str) -> Iterator[str]:
     """A long text in stretches of whole pieces, so that its pieces are never all in memory."""
     start = 0

@@ -1,5 +1,6 @@
 import struct
 import sys
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -91,3 +92,13 @@ def test_what_is_remembered_stays_bounded():
     squares = Memo(lambda number: number**2, capacity=3)
     assert [squares[number] for number in range(10)] == [number**2 for number in range(10)]
     assert len(squares) <= 3
+
+
+@pytest.mark.parametrize("text", ["-" * 200_000, "a," * 100_000, "日本語。" * 40_000], ids=["run", "marks", "unspaced"])
+def test_a_long_text_without_spaces_takes_little_memory(encoder, library, text):
+    tracemalloc.start()
+    ids = encoder.encode(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 40 * len(text.encode())
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
