@@ -95,7 +95,7 @@ def cached_token_counts(
     """Each document's bytes and tokens, and whether they exceed 2,048. The ``cache`` is new unless given."""
     tokenizer = TokenizerFile.load(tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
     docs = read_corpus(spark, lake).withColumn("n_bytes", F.octet_length(text_or_empty()).cast("bigint"))
-    counted = count_tokens(docs, tokenizer, cache or new_folder(spark, "token-cache"))
+    counted = count_tokens(docs, tokenizer, cache or new_folder(spark, "token-cache"), only=["doc_id", "n_bytes"])
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 

@@ -10,9 +10,11 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from functools import partial
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -32,7 +34,11 @@ from forecast_lake.workspace import materialize, scratch_tables
 
 CACHE_SCHEMA = StructType().add("tokenizer", StringType()).add("digest", BinaryType()).add("n_tokens", LongType())
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES, _BYTES_PER_ENTRY = 128 * 1024 * 1024, 96
+_CHARS_PER_STRETCH = 64 * 1024
+# Where a run of letters ends, how many such places of a stretch are tried as a cut, and with how much on either side.
+_LETTERS_END = re.compile(r"(?<=[^\W\d_])[\W\d_]")
+_CUTS_TRIED, _CONTEXT_CHARS = 100, 256
 # The steps of a tokenizer that drops white space and never looks across it.
 _WORDWISE_NORMALISERS = (
     {"type": "NFC"},
@@ -79,7 +85,7 @@ class TokenizerFile:
         """The number of tokens, with none added, no truncation and no padding."""
 
         def count_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            count_all = _by_words(self._counter()) if self.wordwise else self._counter()
+            count_all = self._counter()
             for texts in batches:
                 yield pa.array(chain.from_iterable(map(count_all, in_groups(each_text(texts)))), pa.int64())
 
@@ -94,14 +100,22 @@ class TokenizerFile:
         tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda texts: list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+        return _WordCounter(tokenizer) if self.wordwise else partial(_encoded_lengths, tokenizer)
 
 
-def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_path: str) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer: TokenizerFile, cache_path: str, only: Sequence[str] | None = None
+) -> DataFrame:
     """Add each text's ``n_tokens``, which is 0 if it is null or empty, and bring the cache up to date.
 
     The cache is created if absent and may serve several tokenizers. A run that fails adds nothing to it.
-    Runs at the same time may each add the same count, which does no harm.
+    Runs at the same time may each add the same count, which does no harm. An empty table stays empty.
+
+    Name in ``only`` the columns to return, ``doc_id`` among them, if the text is not one: they are then kept
+    from the first pass, and the counts are joined to them instead of to the corpus.
+
+    A long text is cut where the tokenizer itself would, if that never looks across white space. Otherwise, and
+    for one unbroken run of letters, the library gets it whole and needs over a hundred bytes per byte.
     """
     spark, version = docs.sparkSession, tokenizer.version()
     cache = AppendTable(spark, cache_path, CACHE_SCHEMA)
@@ -110,8 +124,12 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_path: str) ->
     def stored() -> DataFrame:
         return cache.read().filter(F.col("tokenizer") == version)
 
+    digest, tokens = unused_name(docs, "digest"), unused_name(docs, "tokens")
+    rows = docs.withColumn(digest, _digest(content))
+    if only is not None:
+        rows = materialize(rows.select(*only, digest), "digested")
     with scratch_tables(spark) as keep:
-        needed = keep(docs.groupBy(_digest(content).alias("digest")).count(), "digests")
+        needed = keep(rows.groupBy(F.col(digest).alias("digest")).count(), "digests")
         missing = keep(needed.join(stored(), "digest", "left_anti").select("digest"), "misses")
         if not missing.isEmpty():
             texts = _one_text_each(docs.select(content.alias("content")), missing)
@@ -119,9 +137,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_path: str) ->
             cache.append(counts.withColumn("tokenizer", F.lit(version)))
         known = materialize(needed.join(stored(), "digest").drop("tokenizer").distinct(), "token-counts")
 
-    digest, tokens = unused_name(docs, "digest"), unused_name(docs, "tokens")
     known = known.withColumnsRenamed({"digest": digest, "n_tokens": tokens})
-    rows = docs.withColumn(digest, _digest(content))
     counted = split_join(rows, known.drop("count"), [digest], "doc_id", "left", counts=known)
     return counted.withColumn("n_tokens", F.col(tokens)).drop(digest, tokens)
 
@@ -153,16 +169,46 @@ def _counts_word_by_word(settings: dict) -> bool:
     )
 
 
-def _by_words(count_all: Callable[[list[str]], list[int]]) -> Callable[[list[str]], list[int]]:
-    """Count normalised texts as the sums of their words, so that a task encodes a frequent word once."""
-    known = {}
+def _encoded_lengths(tokenizer: tokenizers.Tokenizer, texts: list[str]) -> list[int]:
+    return list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
-    def count_by_words(texts: list[str]) -> list[int]:
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        words = [text.split(" ") for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(known))
-        known.update(zip(new, count_all(new)))
-        return [sum(map(known.__getitem__, of_text)) for of_text in words]
 
-    return count_by_words
+class _WordCounter:
+    """Counts normalised texts as the sums of their words, so that a task encodes a frequent word once."""
+
+    def __init__(self, tokenizer: tokenizers.Tokenizer):
+        self._tokenizer, self._known, self._known_bytes = tokenizer, {}, 0
+        self._added = [token.content.lower() for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def __call__(self, texts: list[str]) -> list[int]:
+        short = iter(self._count([text for text in texts if len(text) <= _CHARS_PER_STRETCH]))
+        return [next(short) if len(text) <= _CHARS_PER_STRETCH else self._count_long(text) for text in texts]
+
+    def _count(self, texts: list[str]) -> list[int]:
+        if self._known_bytes > _REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        words = [text.split(" ") for text in texts]
+        new = list(set(chain.from_iterable(words)).difference(self._known))
+        self._known.update(zip(new, _encoded_lengths(self._tokenizer, new)))
+        self._known_bytes += _BYTES_PER_ENTRY * len(new) + 4 * sum(map(len, new))
+        return [sum(map(self._known.__getitem__, of_text)) for of_text in words]
+
+    def _count_long(self, text: str) -> int:
+        found = (self._cut_after(text, start) for start in range(_CHARS_PER_STRETCH, len(text), _CHARS_PER_STRETCH))
+        return sum(self._count([text[start:end]])[0] for start, end in pairwise([0, *filter(None, found), len(text)]))
+
+    def _cut_after(self, text: str, start: int) -> int | None:
+        """The stretch's first space, or else a place where the tokenizer's own pieces end."""
+        if (space := text.find(" ", start, start + _CHARS_PER_STRETCH)) >= 0:
+            return space
+        tried = islice(_LETTERS_END.finditer(text, start, start + _CHARS_PER_STRETCH), _CUTS_TRIED)
+        return next((end.start() for end in tried if self._is_boundary(text, end.start())), None)
+
+    def _is_boundary(self, text: str, at: int) -> bool:
+        left, right = text[max(at - _CONTEXT_CHARS, 0) : at], text[at : at + _CONTEXT_CHARS]
+        is_special = any(token in (left + right).lower() for token in self._added)
+        return not is_special and self._pieces(left) + self._pieces(right) == self._pieces(left + right)
+
+    def _pieces(self, text: str) -> list[str]:
+        normal = self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text
+        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
