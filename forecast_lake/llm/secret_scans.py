@@ -8,6 +8,7 @@ mandatory trigrams runs on all of them. Either way the result is that of a full
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -23,6 +24,10 @@ from forecast_lake.workspace import materialize
 
 PLACEHOLDER = "[REDACTED]"
 
+_CHARS_INDEXED_AT_ONCE = 64 * 1024
+# Spark finds a position by reading up to it, so a text is redacted from pieces of this length.
+_CHARS_PER_PIECE = 1024
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -63,16 +68,19 @@ def trigram_postings(docs: DataFrame, only: Collection[str] | None = None) -> Da
     """The inverted index: a row per ``trigram`` of three bytes and ``key`` of a document that holds it.
 
     The whole index is several times larger than the corpus, and pays only if it is written once for
-    many sets of rules. For one set, name its trigrams in ``only``.
+    many sets of rules. For one set, name its trigrams in ``only``. A very long text may repeat a row.
     """
-    texts = docs.select(computed_once(doc_key().alias("key"), lower_ascii(text_or_empty()).alias("text")))
+    keyed = docs.select(doc_key().alias("key"), "text")
+    pieces = keyed.select("key", F.explode(_pieces(text_or_empty(), _CHARS_INDEXED_AT_ONCE, overlap=2)).alias("piece"))
     if only is None:
-        texts = texts.withColumn("text", F.col("text").cast("binary"))
-        starts = indexes(F.length("text") - 2)
-        held = F.array_distinct(F.transform(starts, lambda at: F.substring("text", at + 1, 3).cast("string")))
+        pieces = pieces.select(computed_once("key", lower_ascii(F.col("piece")).cast("binary").alias("piece")))
+        starts = indexes(F.length("piece") - 2)
+        held = F.transform(starts, lambda at: F.substring("piece", at + 1, 3).cast("string"))
     else:
-        held = F.array(*(F.when(F.col("text").contains(trigram), trigram) for trigram in sorted(only)))
-    postings = texts.select(F.explode(held).alias("trigram"), "key").dropna(subset="trigram")
+        # One pass finds them all, since the pattern branches letter by letter.
+        found = F.regexp_extract_all("piece", F.lit(f"(?i)(?=({_any_of(only) or '(?!)'}))"), 1)
+        held = F.transform(F.array_distinct(found), lambda trigram: F.lower(trigram))
+    postings = pieces.select(F.explode_outer(F.array_distinct(held)).alias("trigram"), "key").dropna(subset="trigram")
     return postings.withColumn("trigram", F.col("trigram").cast("binary"))
 
 
@@ -101,6 +109,7 @@ def find_secrets(
 
     A span covers a whole match, in code points from 0 with the end excluded. Spans of different rules
     may overlap. A null or empty text has none. ``postings`` may be a stored index of the same documents.
+    Texts may have any length, and an empty table stays empty.
     """
     queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     indexed = {number: query for number, query in queries.items() if query != ANY_TEXT}
@@ -125,22 +134,41 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, place
     secrets = unused_name(docs, "secrets")
     spans = F.col(secrets)
 
-    def redacted(characters: Column, covered_to: Column) -> Column:
+    def between(pieces: Column, begin: Column, end: Column) -> Column:
+        first, last = (F.floor(position / _CHARS_PER_PIECE).cast("int") for position in (begin, end))
+        around = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+        return F.substring(around, begin % _CHARS_PER_PIECE + 1, end - begin)
+
+    def redacted(pieces: Column, covered_to: Column) -> Column:
         # Each gap runs from where the spans so far end to where the next one starts.
         begins = F.array_prepend(covered_to, 0)
 
         def gap(begin: Column, at: Column) -> Column:
             is_outer = (at == 0) | (at == F.size(spans))
-            end = F.coalesce(F.get(spans, at)["start"], F.size(characters))
-            return F.when(is_outer | (begin < end), F.array_join(F.slice(characters, begin + 1, end - begin), ""))
+            end = F.coalesce(F.get(spans, at)["start"], F.size(pieces) * _CHARS_PER_PIECE)
+            return F.when(is_outer | (begin < end), between(pieces, begin, end))
 
         return F.array_join(F.transform(begins, gap), placeholder)
 
-    text = let(F.split(text_or_empty(), ""), lambda characters: redacted(characters, running(spans["end"], F.greatest)))
+    pieces = _pieces(text_or_empty(), _CHARS_PER_PIECE)
+    text = let(pieces, lambda cut: redacted(cut, running(spans["end"], F.greatest)))
     found = find_secrets(docs, rules, into=secrets)
     return found.withColumn("text", F.when(F.size(spans) > 0, text).otherwise(F.col("text"))).drop(secrets)
 
 
+def _pieces(text: Column, chars: int, overlap: int = 0) -> Column:
+    """A text in pieces of so many characters, each of which also shows the first ``overlap`` of the next."""
+    cut = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{chars + overlap}}}+)).{{1,{chars}}}+"), 1)
+    return F.when(F.octet_length(text) <= chars, F.array(text)).otherwise(cut)
+
+
+def _any_of(words: Collection[str]) -> str:
+    """A pattern for equally long words in the form of their trie, which turns most places away by one lookup."""
+    firsts = sorted({word[0] for word in words if word})
+    branches = [re.escape(first) + _any_of([word[1:] for word in words if word[0] == first]) for first in firsts]
+    return f"(?=[{re.escape(''.join(firsts))}])(?:{'|'.join(branches)})" if len(firsts) > 1 else "".join(branches)
+
+
 def _spans(text: Column, number: int, rule: Rule) -> Column:
     """A rule's spans, or null. Spark tells no positions of matches, so the lengths before them are summed."""
     pattern = F.lit(rule.pattern)

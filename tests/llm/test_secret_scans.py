@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from forecast_lake.llm import secret_scans
 from forecast_lake.llm.queries import secret_spans
 from forecast_lake.llm.secret_scans import (
     BASE_RULES,
@@ -91,3 +92,18 @@ def test_overlapping_secrets_get_one_placeholder(spark):
     texts = [f'😀 token = "{"0a" * 20}" and {key}', f"{key}{'f' * 32} é {key}.", "token=short", "", None]
     redacted = redact_secrets(frame(spark, texts), placeholder="<>")
     assert [row["text"] for row in checked_rows(redacted)] == ['😀 <>" and <>', "<> é <>.", "token=short", "", None]
+
+
+def test_secrets_are_found_and_redacted_wherever_a_long_text_is_cut(spark, monkeypatch):
+    monkeypatch.setattr(secret_scans, "_CHARS_INDEXED_AT_ONCE", 7)
+    monkeypatch.setattr(secret_scans, "_CHARS_PER_PIECE", 5)
+    around = ["😀\né"[: shift % 4] + "." * (shift // 4 * 3) for shift in range(16)]
+    docs = frame(spark, [f"{pad} AKIA{'X' * 16} {pad} PassWord=abcdefgh {pad}" for pad in around])
+    redacted = checked_rows(redact_secrets(docs, placeholder="<>"))
+    assert [row["text"] for row in redacted] == [f"{pad} <> {pad} <> {pad}" for pad in around]
+
+
+def test_a_text_of_many_megabytes_with_many_secrets(spark):
+    docs = spark.range(1).selectExpr("id", "repeat(repeat('é -', 300) || ' token=abcdefgh ', 10000 + int(id))")
+    redacted = redact_secrets(docs.toDF("doc_id", "text"), placeholder="<>")
+    assert redacted.selectExpr("sha2(text, 256)").first()[0] == sha256(("é -" * 300 + " <> ") * 10_000)
