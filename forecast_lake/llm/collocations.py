@@ -3,7 +3,8 @@
 Only the longest phrases are counted in the text. Each is an edge from the node of its first words to the
 node of its last words, weighted by its count. A node occurs once for each unit of flow that leaves it and
 once for each piece of text that ends in it, and the nodes are in turn the edges of the next smaller graph.
-That gives every shorter count exactly.
+That gives every shorter count exactly. Flow adds up, so each task does this for its own texts, and the graphs
+are summed in one shuffle in which no node, however frequent, draws its edges into one task.
 
 A node whose occurrences all come over one edge and leave over one edge says nothing new. Paths through such
 nodes are compacted into one edge that spells the whole passage, and the phrases are read from the result.
@@ -11,6 +12,7 @@ nodes are compacted into one edge that spells the whole passage, and the phrases
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -23,11 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecast_lake.llm import expressions
-from forecast_lake.llm.batches import each_text, hash_words, limit_batches, offsets_of
+from forecast_lake.llm.batches import each_text, hash_words, in_chunks, limit_batches, offsets_of
 from forecast_lake.llm.expressions import let, stretches, text_or_empty
-from forecast_lake.operators.joins import split_join
+from forecast_lake.operators.joins import lookup_join, split_join
 from forecast_lake.operators.rows import top_per, union_by_name
-from forecast_lake.operators.sizes import shuffle_partitions
+from forecast_lake.operators.sizes import shuffle_partitions, source_bytes
 from forecast_lake.workspace import Keep, materialize, scratch_tables
 
 UNDETERMINED = "und"
@@ -41,6 +43,12 @@ _PLAIN_BYTES = bytes.maketrans(
 )
 _PHRASE = ["lang", "phrase"]
 
+_BYTES_PER_GRAPH = 3 * 1024 * 1024
+# Phrases are hashed into a bin for every so many bytes of input files, which bounds the distinct ones in each.
+_BYTES_PER_BIN = 1024 * 1024
+_KEYS_BETWEEN_MERGES = 1_000_000
+_SHARES_PER_TASK = 256
+
 
 @dataclass(frozen=True)
 class PhraseGraph:
@@ -65,27 +73,23 @@ class PhraseGraph:
         return self.paths.select("lang", F.explode(inner).alias("phrase"), "count")
 
 
-def phrase_graph(docs: DataFrame, longest: int = 3, min_count: int = 10, passes: int = 2) -> PhraseGraph:
+def phrase_graph(docs: DataFrame, longest: int = 3, min_count: int = 10) -> PhraseGraph:
     """Count the phrases of all texts, and compact those that occur at least ``min_count`` times.
 
     A to Z are lower-cased. Texts are cut into pieces at ``.,;:!?`` and line ends, and those into words at
     spaces and tabs. Occurrences may overlap. A null ``lang`` is ``und``, a null text has no words, a text of
     any length is read whole, and a repeated row counts again. Only ``lang`` and ``text`` are read.
-
-    Most edges occur once, so together they are several times the corpus. Each of the ``passes`` over the
-    texts takes the edges of a share of the first words, which divides the disk space that is needed.
     """
-    if longest < 2 or min_count < 1 or passes < 1:
-        raise ValueError("a phrase has at least two words, and min_count and passes must be positive")
+    if longest < 2 or min_count < 1:
+        raise ValueError("a phrase has at least two words, and min_count must be positive")
     limit_batches(docs.sparkSession)
     lang = F.url_encode(F.coalesce("lang", F.lit(UNDETERMINED))).alias("lang")
     parts = docs.select(lang, F.explode(stretches(text_or_empty(), _LETTER, _GAP, overlap=longest - 1)).alias("part"))
-    walk = partial(_walk, longest=longest, own_words=expressions.WORDS_PER_STRETCH, shares=passes)
+    bins = min(max(source_bytes(docs) // _BYTES_PER_BIN, 4 * shuffle_partitions(docs)), 2**31)
+    build = partial(_local_graphs, longest=longest, own_words=expressions.WORDS_PER_STRETCH, bins=bins)
     with scratch_tables(docs.sparkSession) as keep:
-        walks = (partial(walk, share=share) for share in range(passes))
-        counted = (_follow_flow(parts.mapInArrow(each, "key string"), longest, min_count) for each in walks)
-        shares = union_by_name([keep(counts, "share") for counts in counted])
-        counts = keep(shares.groupBy(*_PHRASE).agg(F.sum("count").alias("count")), "counts")
+        binned = parts.mapInArrow(build, "bin bigint, keys string, counts array<int>")
+        counts = keep(_frequent_counts(binned, min_count), "counts")
         edges = counts.filter(_first_words(longest - 1) != F.col("phrase"))
         nodes = counts.filter(_first_words(longest - 1) == F.col("phrase"))
         joints = keep(_unary_nodes(edges, nodes, longest), "joints")
@@ -108,33 +112,32 @@ def score_phrases(graph: PhraseGraph, subsumed_percent: int = 50) -> DataFrame:
     with scratch_tables(graph.paths.sparkSession) as keep:
         candidates = keep(graph.edges().union(graph.nodes.filter(F.col("phrase").contains(" "))), "candidates")
         standing = _not_subsumed(candidates, graph.longest, subsumed_percent)
-        words = F.split("phrase", " ")
-        cuts = standing.withColumn("cut", F.explode(F.sequence(F.lit(1), F.size(words) - 1))).withColumns(
-            {
-                "l_part": F.array_join(F.slice(words, 1, "cut"), " "),
-                "r_part": F.array_join(F.slice(words, F.col("cut") + 1, graph.longest), " "),
-            }
+        words, cut = F.split("phrase", " "), F.col("cut")
+        halves = (F.array_join(F.slice(words, *span), " ") for span in ((1, cut), (cut + 1, graph.longest)))
+        cuts = standing.withColumn("cut", F.explode(F.sequence(F.lit(1), F.size(words) - 1)))
+        sides = keep(cuts.select("*", F.posexplode(F.array(*halves)).alias("side", "part")), "sides")
+        parts = graph.nodes.union(graph.inner_nodes()).toDF("lang", "part", "count")
+        counted = split_join(sides, parts, ["lang", "part"], "phrase").repartition(*_PHRASE)
+        per_cut = counted.groupBy(*_PHRASE, "a", "cut").agg(
+            F.min_by("count", "side").alias("l"), F.max_by("count", "side").alias("r")
         )
-        cuts, parts = keep(cuts, "cuts"), graph.nodes.union(graph.inner_nodes())
-        counted = cuts
-        for side in ("l", "r"):
-            part = ["lang", f"{side}_part"]
-            counted = split_join(counted, parts.toDF(*part, side), part, "phrase", counts=cuts.groupBy(*part).count())
         score = F.expr(f"CAST(a AS DECIMAL(38)) * a * {SCORE_UNIT} DIV (CAST(l AS DECIMAL(38)) * r)").alias("score")
-        weakest = counted.groupBy(*_PHRASE, "a").agg(F.min(F.struct(score, "cut", "l", "r")).alias("weakest"))
-        totals = graph.nodes.filter("phrase = ''").selectExpr("lang", "count AS n")
-        scored = split_join(weakest, totals, ["lang"], "phrase", counts=cuts.groupBy("lang").count())
+        weakest = per_cut.groupBy(*_PHRASE, "a").agg(F.min(F.struct(score, "cut", "l", "r")).alias("weakest"))
+        totals = keep(graph.nodes.filter("phrase = ''").selectExpr("lang", "count AS n"), "totals")
+        scored = lookup_join(weakest, totals, ["lang"], "phrase")
         return materialize(scored.select(*_PHRASE, "a", "weakest.l", "weakest.r", "n", "weakest.score"), "phrases")
 
 
 def top_phrases(scored: DataFrame, count: int) -> DataFrame:
     """Each language's first ``count`` phrases with their ``rank``: by score, then by count, then in byte order."""
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    # Spark cuts only short rankings before the shuffle, so each language is first cut in many shares.
-    shared = scored.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(8 * shuffle_partitions(scored))))
-    best = top_per(shared.repartition("share"), ["share", "lang"], order, count).drop("share", "position")
-    ranked = top_per(best, ["lang"], order, count)
-    return ranked.selectExpr("lang", "bigint(position) AS rank", *scored.drop("lang").columns)
+    # Spark cuts only short rankings before the shuffle. So a language is cut in shares, and few meet in one task.
+    best, shares = scored, shuffle_partitions(scored)
+    while True:
+        shared = best.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(shares)))
+        best = top_per(shared, ["lang", "share"], [F.desc("score"), F.desc("a"), "phrase"], count)
+        if shares == 1:
+            return best.selectExpr("lang", "bigint(position) AS rank", *scored.drop("lang").columns)
+        shares = math.ceil(shares / _SHARES_PER_TASK)
 
 
 def _first_words(count: int) -> Column:
@@ -155,46 +158,84 @@ def _windows(length: int) -> Column:
     return let(F.split("phrase", " "), runs)
 
 
-def _walk(
-    batches: Iterable[pa.RecordBatch], longest: int, own_words: int, share: int, shares: int
+def _local_graphs(
+    batches: Iterable[pa.RecordBatch], longest: int, own_words: int, bins: int
 ) -> Iterator[pa.RecordBatch]:
-    """Per word of one share, the edge that starts with it, or else the shorter phrase that ends its piece.
+    """The graph of every few megabytes of text, as a row of ``keys`` and ``counts`` per ``bin``.
 
-    Each comes as a ``key`` whose first word is the language, since one string shuffles better than two.
-    """
-    for batch in filter(len, batches):
-        plain = pa.array([part.encode().translate(_PLAIN_BYTES) for part in each_text(batch["part"])], pa.string())
-        pieces = pc.split_pattern(plain, "\n")
-        split = pc.split_pattern(pieces.flatten(), " ")
-        is_word = pc.not_equal(split.flatten(), "")
-        words, piece_of = split.flatten().filter(is_word), split.value_parent_indices().filter(is_word).to_numpy()
-        part_of = pieces.value_parent_indices().to_numpy()[piece_of]
-        position = np.arange(len(words)) - offsets_of(np.bincount(part_of))[part_of]
-        coded = words.dictionary_encode()
-        in_share = hash_words(coded.dictionary.cast(pa.binary()).to_numpy(False)) % np.uint64(shares) == share
-        starts = np.flatnonzero(in_share[coded.indices.to_numpy()] & (position < own_words))
-
-        piece_of = np.concatenate([piece_of, np.full(longest, -1)])
-        ahead = (pa.array(starts + at, mask=piece_of[starts + at] != piece_of[starts]) for at in range(longest))
-        columns = batch["lang"].take(part_of[starts]), *map(words.take, ahead)
-        yield pa.record_batch({"key": pc.binary_join_element_wise(*columns, " ", null_handling="skip")})
-
-
-def _follow_flow(walked: DataFrame, longest: int, min_count: int) -> DataFrame:
-    """The counts of the frequent phrases of every length, and of the empty one.
-
-    At each step, the edges pass their weight to the node that they leave, where the ends of pieces wait
-    already. After that an edge is needed only if it is frequent.
+    Most phrases occur once, and a row for each would make the shuffle several times the corpus.
     """
-    counts, key = walked.groupBy("key").count(), F.col("key")
-    for length in range(longest, 0, -1):
-        # The second row, if any, keeps the edge itself. Longer phrases have passed on their weight before.
-        shorter = F.when(F.substring_index(key, " ", length + 1) == key, F.substring_index(key, " ", length))
-        flow = counts.withColumn("source", shorter.otherwise(key))
-        rows = F.when((F.col("count") >= min_count) & (F.col("source") != key), F.lit([False, True]))
-        flow = flow.withColumn("is_kept", F.explode(rows.otherwise(F.lit([False]))))
-        counts = flow.groupBy(F.expr("IF(is_kept, key, source)").alias("key")).agg(F.sum("count").alias("count"))
-    lang, phrase = (F.get(F.split(key, " ", 2), part) for part in range(2))
+    for chunk in in_chunks(batches, _BYTES_PER_GRAPH):
+        for keys, hashes, counts in _count_phrases(chunk, longest, own_words):
+            bin_of = (hashes % np.uint64(bins)).astype(np.min_scalar_type(bins))
+            order = np.argsort(bin_of, kind="stable")
+            used, sizes = np.unique(bin_of, return_counts=True)
+            offsets = pa.array(offsets_of(sizes), pa.int32())
+            keys, counts = (pa.ListArray.from_arrays(offsets, values.take(order)) for values in (keys, counts))
+            yield pa.record_batch({"bin": used.astype(np.int64), "keys": pc.binary_join(keys, "\n"), "counts": counts})
+
+
+def _count_phrases(parts: pa.RecordBatch, longest: int, own_words: int) -> Iterator[tuple]:
+    """Per length from the longest down to 0, the phrases' keys, hashes and counts. A key starts with the language."""
+    words, piece_of, part_of = _words_of(parts["part"])
+    langs, word_hashes = parts["lang"].dictionary_encode(), _hashes_of(words.dictionary)
+    starts = np.flatnonzero(np.arange(len(words)) - offsets_of(np.bincount(part_of))[part_of] < own_words)
+    piece_of = np.concatenate([piece_of, np.full(longest, -1)])
+
+    # From every word, walk on until the phrase is an edge or its piece ends.
+    keys, hashes, reached = langs.dictionary, _hashes_of(langs.dictionary), langs.indices.to_numpy()[part_of[starts]]
+    levels, width = [], np.int64(len(word_hashes) + 1)
+    for length in range(longest):
+        goes_on = piece_of[starts + length] == piece_of[starts]
+        piece_ends, starts = np.bincount(reached[~goes_on], minlength=len(keys)), starts[goes_on]
+        steps = reached[goes_on] * width + words.indices.to_numpy()[starts + length]
+        steps, reached = np.unique(steps, return_inverse=True)
+        source, word = np.divmod(steps, width)
+        levels.append((keys, hashes, piece_ends, source))
+        keys = pc.binary_join_element_wise(keys.take(source), words.dictionary.take(word), " ")
+        hashes = hashes[source] * np.uint64(31) ^ word_hashes[word]
+
+    counts = np.bincount(reached).astype(np.int32)
+    yield keys, hashes, counts
+    for keys, hashes, piece_ends, source in reversed(levels):
+        counts = (np.bincount(source, counts, len(keys)) + piece_ends).astype(np.int32)
+        yield keys, hashes, counts
+
+
+def _words_of(parts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """All words in order, with the number of the piece and of the part that each lies in."""
+    plain = pa.array([part.encode().translate(_PLAIN_BYTES) for part in each_text(parts)], pa.string())
+    pieces = pc.split_pattern(plain, "\n")
+    split = pc.split_pattern(pieces.flatten(), " ")
+    is_word = pc.not_equal(split.flatten(), "")
+    words, piece_of = split.flatten().filter(is_word), split.value_parent_indices().filter(is_word).to_numpy()
+    return words.dictionary_encode(), piece_of, pieces.value_parent_indices().to_numpy()[piece_of]
+
+
+def _hashes_of(words: pa.Array) -> np.ndarray:
+    return hash_words(words.cast(pa.binary()).to_numpy(zero_copy_only=False))
+
+
+def _frequent_counts(binned: DataFrame, min_count: int) -> DataFrame:
+    """Add up the graphs bin by bin, and keep the frequent phrases and the empty one."""
+
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        totals = pa.concat_tables(tables).group_by("key", use_threads=False).aggregate([("count", "sum")])
+        return totals.rename_columns({"count_sum": "count"})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, unmerged = [], 0
+        for batch in batches:
+            keys, counts = pc.split_pattern(batch["keys"], "\n").flatten(), batch["counts"].flatten()
+            held.append(pa.table({"key": keys, "count": counts.cast(pa.int64())}))
+            if (unmerged := unmerged + len(keys)) > _KEYS_BETWEEN_MERGES:
+                held, unmerged = [summed(held)], 0
+        totals = summed(held)
+        is_empty = pc.invert(pc.match_substring(totals["key"], " "))
+        yield from totals.filter(pc.or_(pc.greater_equal(totals["count"], min_count), is_empty)).to_batches()
+
+    counts = binned.groupBy("bin").applyInArrow(add_up, "key string, count bigint")
+    lang, phrase = (F.get(F.split("key", " ", 2), part) for part in range(2))
     return counts.select(F.url_decode(lang).alias("lang"), F.coalesce(phrase, F.lit("")).alias("phrase"), "count")
 
 

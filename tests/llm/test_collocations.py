@@ -2,10 +2,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import duckdb
 import pytest
 
 from forecast_lake.llm import expressions
 from forecast_lake.llm.collocations import PhraseGraph, phrase_graph, score_phrases, top_phrases
+from forecast_lake.llm.definitions import PHRASE_COLLOCATIONS_SQL
 from forecast_lake.llm.queries import phrase_collocations
 from tests.llm.corpora import with_clashes
 from tests.support.compare import assert_rows
@@ -40,18 +42,22 @@ def documents(spark, docs):
 def test_collocations_are_those_of_counting_every_length(spark, corpus):
     expected = list(collocations_of((doc["lang"], doc["text"]) for doc in corpus["documents"]))
     assert len(expected) > 500
-    assert_rows(phrase_collocations(spark, corpus.path), expected)
+    result = phrase_collocations(spark, corpus.path)
+    assert_rows(result, expected)
+    with duckdb.connect() as database:
+        database.read_parquet(f"{corpus.path}/documents.parquet/*").create_view("documents")
+        assert_rows(result, database.sql(PHRASE_COLLOCATIONS_SQL).fetchall())
 
 
-@pytest.mark.parametrize("longest, passes", [(2, 1), (3, 3), (4, 2)])
-def test_overlaps_ties_odd_gaps_and_cuts_of_long_texts(spark, monkeypatch, longest, passes):
+@pytest.mark.parametrize("longest", [2, 3, 4])
+def test_overlaps_ties_odd_gaps_and_cuts_of_long_texts(spark, monkeypatch, longest):
     monkeypatch.setattr(expressions, "WORDS_PER_STRETCH", 5)
     draw, gaps = random.Random(longest), [" "] * 12 + ["  ", "\t", " \t ", ".", ", ", "\x0b", "\r\n"]
     words = ["a", "A", "b", "É", "é", "😀", "￿", "x\xa0y", "-", "one two three four five six"]
     texts = ["".join(draw.choice(words) + draw.choice(gaps) for _ in range(draw.randrange(40))) for _ in range(90)]
     docs = [(draw.choice(["en", "", "und", None]), text) for text in texts]
     docs += [("la", "la " * 30), (None, None), ("no", ""), *[("twice", f"p{n} q{n}") for n in range(50)] * 2]
-    graph = phrase_graph(documents(spark, docs), longest, min_count=2, passes=passes)
+    graph = phrase_graph(documents(spark, docs), longest, min_count=2)
     assert_rows(top_phrases(score_phrases(graph), 40), collocations_of(docs, longest, min_count=2, top=40))
 
 
@@ -73,5 +79,6 @@ def test_scores_are_exact_beyond_64_bits(spark):
     assert_rows(score_phrases(graph), [("en", "x y", a, left, right, left + right, 499_999)])
 
 
-def test_an_empty_table_gives_no_rows(spark, empty_corpus):
+def test_no_rows_or_no_words_give_no_phrases(spark, empty_corpus):
+    assert_rows(score_phrases(phrase_graph(documents(spark, [(None, None), ("en", " ?! ")]))), [])
     assert_rows(phrase_collocations(spark, empty_corpus.path), [])
