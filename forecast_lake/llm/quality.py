@@ -2,13 +2,16 @@
 
 Overlapping heuristics vote on every document. Expectation-maximisation estimates from their agreement
 how often each is right (Dawid and Skene, 1979), which turns the votes into a probability of being good.
-Those probabilities train a logistic scorer over hashed word shapes, which also judges the documents on
-which the heuristics abstain.
+Those probabilities train a logistic scorer over hashed shapes of words and characters, which also judges
+the documents on which the heuristics abstain or that stay just within their limits.
+
+A sample cannot hold every kind of junk. So the junk votes are features of the scorer too, which weigh at least
+what the label model says, and no feature speaks for a text: nothing makes up for signs of junk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,50 +19,58 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecast_lake.llm.batches import batch_udf, list_array
+from forecast_lake.llm.batches import batch_udf, offsets_of
 from forecast_lake.llm.expressions import text_or_empty
-from forecast_lake.llm.word_shapes import Words, words_in_groups
+from forecast_lake.llm.text_profiles import Alphabet, Profile, Tally, profiles_of
 from forecast_lake.workspace import scratch_tables
 
 TRAINING_ROWS = 10_000
-FEATURE_BITS = 12
-# The patterns of votes are collected, and there are three to the power of this many at most.
-MAX_LABELLERS = 12
+FEATURE_BITS = 14
+# The distinct patterns of votes are collected. Their number depends on this, and not on the corpus's size.
+MAX_LABELLERS = 20
 
 ABSTAIN, GOOD, JUNK = range(3)
 _EM_STEPS = 100
-_DESCENT_STEPS = 300
-# A text is presumed good until its features speak against it, however much junk the corpus holds.
-_PRESUMED_LOG_ODDS = 2.0
+_DESCENT_STEPS, _STEP_SIZE = 300, 4
+# Every text counts as if it had so many more words and characters that say nothing, so a word or two prove little.
+_NEUTRAL_UNITS = (3, 20)
 # What is assumed of a labeller before any votes are seen, and how many documents that is worth.
 _PRIOR_FLAGS_GOOD, _PRIOR_FLAGS_JUNK, _PRIOR_DOCUMENTS = 0.002, 0.4, 20
 
 
 @dataclass(frozen=True)
 class Labeller:
-    """Votes junk if more than the share ``limit`` of a text's words are ``marked``, and good otherwise.
+    """Votes junk if its ``tally`` marks more than the share ``limit`` of a text's units, and good otherwise.
 
-    It abstains on a text of fewer than ``min_words`` words.
+    It abstains on a text of fewer than ``min_units``, which are the words, characters or bytes that it counts.
     """
 
     name: str
-    marked: Callable[[Words], np.ndarray]
+    tally: Callable[[Profile], Tally]
     limit: float
-    min_words: int = 5
+    min_units: int
 
 
 # The shape of a word or number in prose, with the punctuation that may cling to it.
 _PLAIN_WORD = r"""^["'(]?(A?a|A$|0)([-'.,][Aa0]+)*["').,:;!?]{0,2}$"""
 LABELLERS = (
-    Labeller("symbols", lambda words: words.shaped(r"[#$%&*+<=>\\^_{|}~]"), 0.2),
-    Labeller("runs_of_marks", lambda words: words.shaped(r"([^.'])\1"), 0.2),
-    Labeller("exclamations", lambda words: words.shaped(r"[!?]"), 0.3),
-    Labeller("capitals", lambda words: words.shaped(r"^[^a]*A[^a]*$"), 0.4),
-    Labeller("bare_marks", lambda words: ~words.shaped(r"[Aa0]"), 0.2),
-    Labeller("unlike_words", lambda words: ~words.shaped(_PLAIN_WORD), 0.3, 10),
-    Labeller("echoes", lambda words: words.echoes, 0.25),
-    Labeller("stuck_words", lambda words: words.echoes & words.ends_known_phrase, 0.1, 10),
-    Labeller("repeated_phrases", lambda words: words.ends_known_phrase, 0.5, 10),
+    Labeller("symbols", lambda text: text.of_words(text.shaped(r"[#$%&*+<=>\\^_{|}~]")), 0.2, 5),
+    Labeller("runs_of_marks", lambda text: text.of_words(text.shaped(r"([^.'])\1")), 0.2, 5),
+    Labeller("exclamations", lambda text: text.of_words(text.shaped(r"[!?]")), 0.3, 5),
+    Labeller("capitals", lambda text: text.of_words(text.shaped("A") & ~text.shaped("a")), 0.4, 5),
+    Labeller("bare_marks", lambda text: text.of_words(~text.shaped(r"[Aa0]")), 0.2, 5),
+    Labeller("unlike_words", lambda text: text.of_words(~text.shaped(_PLAIN_WORD)), 0.3, 10),
+    Labeller("echoes", lambda text: text.of_words(text.echoes), 0.25, 5),
+    Labeller("stuck_words", lambda text: text.of_words(text.echoes & text.ends_known_phrase), 0.1, 10),
+    Labeller("repeated_phrases", lambda text: text.of_words(text.ends_known_phrase), 0.5, 10),
+    Labeller("few_letters", lambda text: text.of_characters("[0.*]"), 0.6, 40),
+    Labeller("digits", lambda text: text.of_characters("0"), 0.45, 40),
+    Labeller("jumbled", lambda text: text.of_characters("[vc]A|0[vcA]"), 0.15, 40),
+    Labeller("long_words", lambda text: text.of_characters("[^ u]", among="."), 0.96, 100),
+    Labeller("few_vowels", lambda text: text.of_characters("c", among="[vcau]"), 0.85, 60),
+    Labeller("consonant_runs", lambda text: text.of_characters("ccc", among="[vcau]{3}"), 0.65, 60),
+    Labeller("stuck_characters", Profile.stuck_characters, 0.4, 40),
+    Labeller("redundant", Profile.redundant_bytes, 0.9, 400),
 )
 
 
@@ -89,10 +100,13 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """Per row of votes, the probability that the document is good."""
+        return _sigmoid(self.log_odds(votes))
+
+    def log_odds(self, votes: np.ndarray) -> np.ndarray:
         against = np.log(self.flags_good / self.flags_junk)
         in_favour = np.log((1 - self.flags_good) / (1 - self.flags_junk))
         prior = np.log(self.good_share / (1 - self.good_share))
-        return _sigmoid(prior + (votes == JUNK) @ against + (votes == GOOD) @ in_favour)
+        return prior + (votes == JUNK) @ against + (votes == GOOD) @ in_favour
 
     def accuracies(self) -> np.ndarray:
         """Per labeller, the estimated share of its votes that are right."""
@@ -101,10 +115,17 @@ class LabelModel:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The scorer's ``weights`` per bucket of features, with the model that labelled its examples."""
+    """The scorer, with the ``labellers`` and the model that labelled its examples.
+
+    A text's log odds are the ``intercept``, plus the ``weights`` of the buckets times its shares of them, plus the
+    ``alarms`` of the labellers that vote junk.
+    """
 
+    labellers: Sequence[Labeller]
     labels: LabelModel
+    intercept: float
     weights: np.ndarray
+    alarms: np.ndarray
 
 
 def fit_quality_model(
@@ -117,24 +138,25 @@ def fit_quality_model(
     """
     if len(labellers) > MAX_LABELLERS:
         raise ValueError(f"there may be up to {MAX_LABELLERS} labellers")
-    pattern = _vote_pattern(text_or_empty(), labellers).alias("pattern")
-    tally = docs.groupBy(pattern).count().toArrow().sort_by("pattern")
+    tally = docs.groupBy(_vote_pattern(labellers).alias("pattern")).count().toArrow().sort_by("pattern")
     counts = tally["count"].to_numpy()
     labels = LabelModel.fit(_votes_of(tally["pattern"], labellers), counts)
 
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(2**53)
     drawn = docs.select("text", draw.alias("draw")).filter(F.col("draw") < training_rows / max(int(counts.sum()), 1))
-    examples = drawn.select("draw", pattern, _features(text_or_empty()).alias("features"))
+    examples = drawn.select("draw", _example(labellers).alias("example")).select("draw", "example.*")
     with scratch_tables(docs.sparkSession) as keep:
-        sample = keep(examples, "examples").orderBy("draw").limit(training_rows).toArrow().flatten()
+        sample = keep(examples, "examples").orderBy("draw").limit(training_rows).toArrow()
     sample = sample.filter(pa.array(sample["pattern"].to_numpy() != 0))
-    return QualityModel(labels, _fit_scorer(sample, labels.posterior(_votes_of(sample["pattern"], labellers))))
+    return QualityModel(labellers, labels, *_fit_scorer(sample, _votes_of(sample["pattern"], labellers), labels))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """Add ``quality_score``, from 0 to 1, and ``keep``: whether it reaches ``threshold``.
 
-    Equal texts get equal scores. A text that is null or has no words scores 0.
+    Equal texts get equal scores, a text that is null or has no words scores 0, and an empty table stays empty.
+    A text of any length is counted whole, a stretch of 262,144 characters at a time; repetition is
+    looked for within those stretches.
     """
     return docs.withColumn("quality_score", _score(model)).withColumn("keep", F.col("quality_score") >= threshold)
 
@@ -148,63 +170,92 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _vote_pattern(text: Column, labellers: Sequence[Labeller]) -> Column:
-    """All votes on a text as one number, with a ternary digit per labeller."""
+class _Reading:
+    """The ``votes`` on a batch of texts, and if asked their features as sparse ``rows``, ``buckets`` and ``shares``."""
+
+    def __init__(self, texts: pa.Array, alphabet: Alphabet, labellers: Sequence[Labeller], with_features: bool):
+        tallies, self.sizes = np.zeros((len(texts), 2, len(labellers))), np.zeros((len(texts), 2))
+        cells, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for owners, profile in profiles_of(texts, alphabet):
+            np.add.at(tallies, owners, np.array([labeller.tally(profile) for labeller in labellers]).T)
+            if with_features:
+                np.add.at(self.sizes, owners, profile.sizes())
+                rows, buckets, found = profile.hashed_counts(FEATURE_BITS)
+                cells.append(owners[rows] << FEATURE_BITS | buckets)
+                counts.append(found)
+        marked, units = tallies[:, 0], tallies[:, 1]
+        verdicts = np.where(marked / np.maximum(units, 1) > [labeller.limit for labeller in labellers], JUNK, GOOD)
+        self.votes = np.where(units < [labeller.min_units for labeller in labellers], ABSTAIN, verdicts)
+
+        cells, cell_of = np.unique(np.concatenate(cells), return_inverse=True)
+        self.rows, self.buckets = cells >> FEATURE_BITS, cells & (1 << FEATURE_BITS) - 1
+        totals = (self.sizes + _NEUTRAL_UNITS)[self.rows, self.buckets % 2]
+        self.shares = np.bincount(cell_of, np.concatenate(counts)) / totals
 
-    def vote(labeller: Labeller, words: Words) -> np.ndarray:
-        verdict = np.where(words.share(labeller.marked(words)) > labeller.limit, JUNK, GOOD)
-        return np.where(words.per_text < labeller.min_words, ABSTAIN, verdict)
+    def patterns(self) -> pa.Array:
+        """All votes on a text as one number, with a ternary digit per labeller."""
+        return pa.array(self.votes @ 3 ** np.arange(self.votes.shape[1]))
 
-    def vote_on(texts: pa.Array) -> pa.Array:
-        patterns = [
-            sum(3**place * vote(labeller, words) for place, labeller in enumerate(labellers))
-            for words in words_in_groups(texts)
-        ]
-        return pa.chunked_array(patterns, pa.int64()).combine_chunks()
 
-    return batch_udf(vote_on, "bigint")(text)
+def _read(
+    labellers: Sequence[Labeller], report: Callable[[_Reading], pa.Array], as_type: str, features: bool
+) -> Column:
+    def read_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        alphabet = Alphabet()
+        for texts in batches:
+            yield report(_Reading(texts, alphabet, labellers, features))
+
+    return batch_udf(read_texts, as_type)(text_or_empty())
+
+
+def _vote_pattern(labellers: Sequence[Labeller]) -> Column:
+    return _read(labellers, _Reading.patterns, "bigint", features=False)
 
 
 def _votes_of(patterns: pa.ChunkedArray, labellers: Sequence[Labeller]) -> np.ndarray:
     return patterns.to_numpy()[:, None] // 3 ** np.arange(len(labellers)) % 3
 
 
-def _features(text: Column) -> Column:
-    def features_of(texts: pa.Array) -> pa.Array:
-        buckets, values = [], []
-        for words in words_in_groups(texts):
-            rows, columns, shares = words.hashed_features(FEATURE_BITS)
-            cuts = np.searchsorted(rows, np.arange(1, len(words.per_text)))
-            buckets += np.split(columns.astype(np.int16), cuts)
-            values += np.split(shares.astype(np.float32), cuts)
-        fields = [list_array(buckets, np.int16), list_array(values, np.float32)]
-        return pa.StructArray.from_arrays(fields, ["buckets", "values"])
+def _example(labellers: Sequence[Labeller]) -> Column:
+    def report(reading: _Reading) -> pa.Array:
+        offsets = pa.array(offsets_of(np.bincount(reading.rows, minlength=len(reading.votes))), pa.int32())
+        features = reading.buckets.astype(np.int16), reading.shares.astype(np.float32)
+        fields = [reading.patterns(), *(pa.ListArray.from_arrays(offsets, values) for values in features)]
+        return pa.StructArray.from_arrays(fields, ["pattern", "buckets", "shares"])
 
-    return batch_udf(features_of, "buckets array<smallint>, values array<float>")(text)
+    return _read(labellers, report, "pattern bigint, buckets array<smallint>, shares array<float>", features=True)
 
 
-def _fit_scorer(sample: pa.Table, targets: np.ndarray) -> np.ndarray:
-    """Logistic regression on soft labels, by gradient descent with momentum. Few steps keep rare features small."""
-    buckets, values = (sample[f"features.{name}"].combine_chunks() for name in ("buckets", "values"))
-    rows = buckets.value_parent_indices().to_numpy()
-    columns, values = buckets.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy()
-    weights, momentum = np.zeros((2, 1 << FEATURE_BITS))
+def _fit_scorer(sample: pa.Table, votes: np.ndarray, labels: LabelModel) -> tuple[float, np.ndarray, np.ndarray]:
+    """Logistic regression on the posterior labels, by projected gradient descent with momentum.
+
+    Each example is also shown without its alarms, or the hashed features would have nothing left to learn.
+    The intercept may not exceed the label model's odds for a text that every labeller approves.
+    """
+    buckets, shares = (sample[name].combine_chunks() for name in ("buckets", "shares"))
+    rows, targets, flagged = buckets.value_parent_indices().to_numpy(), labels.posterior(votes), votes == JUNK
+    buckets, shares = buckets.flatten().to_numpy().astype(np.intp), shares.flatten().to_numpy()
+
+    (approved,) = labels.log_odds(np.full((1, votes.shape[1]), GOOD))
+    lone_alarms = labels.log_odds(np.where(np.eye(votes.shape[1]), JUNK, GOOD)) - approved
+    highest = np.concatenate([[approved], np.zeros(1 << FEATURE_BITS), np.minimum(lone_alarms, 0)])
+    parameters, momentum = highest.copy(), np.zeros(len(highest))
+    intercept, weights, alarms = np.split(parameters, [1, 1 + (1 << FEATURE_BITS)])
     for _ in range(_DESCENT_STEPS if len(targets) else 0):
-        errors = _sigmoid(_PRESUMED_LOG_ODDS + np.bincount(rows, weights[columns] * values, len(targets))) - targets
-        momentum = 0.95 * momentum + np.bincount(columns, errors[rows] * values, len(weights)) / len(targets)
-        weights -= 4 * momentum
-    return weights
+        unalarmed = intercept + np.bincount(rows, weights[buckets] * shares, len(targets))
+        alarmed_errors = _sigmoid(unalarmed + flagged @ alarms) - targets
+        errors = alarmed_errors + _sigmoid(unalarmed) - targets
+        by_weight = np.bincount(buckets, errors[rows] * shares, len(weights))
+        gradient = np.concatenate([[errors.sum()], by_weight, alarmed_errors @ flagged]) / len(targets)
+        momentum = 0.95 * momentum + gradient
+        np.minimum(parameters - _STEP_SIZE * momentum, highest, out=parameters)
+    return float(intercept[0]), weights, alarms
 
 
 def _score(model: QualityModel) -> Column:
-    weights = model.weights
-
-    def score_texts(texts: pa.Array) -> pa.Array:
-        scores = []
-        for words in words_in_groups(texts):
-            rows, columns, values = words.hashed_features(FEATURE_BITS)
-            log_odds = _PRESUMED_LOG_ODDS + np.bincount(rows, weights[columns] * values, len(words.per_text))
-            scores.append(np.where(words.per_text > 0, _sigmoid(log_odds), 0.0))
-        return pa.chunked_array(scores, pa.float64()).combine_chunks()
+    def report(reading: _Reading) -> pa.Array:
+        by_features = np.bincount(reading.rows, model.weights[reading.buckets] * reading.shares, len(reading.votes))
+        log_odds = model.intercept + by_features + (reading.votes == JUNK) @ model.alarms
+        return pa.array(np.where(reading.sizes[:, 0] > 0, _sigmoid(log_odds), 0.0))
 
-    return batch_udf(score_texts, "double")(text_or_empty())
+    return _read(model.labellers, report, "double", features=True)

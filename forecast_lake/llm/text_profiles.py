@@ -1,7 +1,11 @@
-"""Describe texts by the shapes and repetitions of their words, which means the same in any language.
+"""Describe texts by the shapes and repetitions of their words and characters, which mean the same in any language.
 
-A word's shape has ``A`` for each run of capitals, ``a`` for other letters, ``0`` for digits and ``'`` for
-punctuation beyond ASCII; any other symbol beyond ASCII is ``*``. So ``"Über-3,"`` is ``"Aa-0,"``.
+A word's shape has ``A`` for each run of capitals, ``u`` for letters of scripts that use no spaces, ``a`` for
+other letters, ``0`` for digits and ``'`` for punctuation beyond ASCII; any other symbol beyond ASCII is
+``*``. So ``"Über-3,"`` is ``"Aa-0,"``.
+
+A character's class is its shape, except that small Latin letters are ``v`` (vowel) or ``c``, the marks of prose
+are ``.`` and all other marks ``*``.
 """
 
 from __future__ import annotations
@@ -10,98 +14,184 @@ import re
 import sys
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
-from forecast_lake.llm.batches import each_text, hash_runs, hash_words, in_groups
+from forecast_lake.llm.batches import each_text, hash_runs, hash_words, offsets_of
 
 # Unicode categories, or their first letters, with what stands for them in a shape.
 _SHAPE_OF_CATEGORY = {"Lu": "A", "L": "a", "M": "a", "N": "0", "P": "'", "Z": "'", "Cf": "'"}
+# The scripts that are written without spaces between words.
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")
+_UNSPACED = regex.compile("|".join(rf"\p{{Script_Extensions={script}}}" for script in _UNSPACED_SCRIPTS))
+_VOWELS, _PROSE_MARKS = "aeiouyæøœıəɛɔ", ".,;:!?'\"()-"
+_CLASSES = " vcAau0.*"
+TRIGRAMS = list(map("".join, product(_CLASSES, repeat=3)))
+
 _PHRASE_WORDS = 3
-# Every text counts as if it had this many more words that say nothing, so a word or two prove little.
-_NEUTRAL_WORDS = 3
+_CHARS_PER_STRETCH = 256 * 1024
+_LAST_GAP = re.compile(r".*\s", re.ASCII | re.DOTALL)
+
+# How many units of each stretch are marked, and of how many.
+Tally = tuple[np.ndarray, np.ndarray]
+
+
+class Alphabet:
+    """The shape and class of each character, worked out as characters turn up."""
+
+    def __init__(self):
+        self._shapes, self._classes = np.zeros((2, sys.maxunicode + 1), np.uint8)
+        self._trigrams_like = {}
+
+    def look_up(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        shapes = self._shapes.take(points)
+        if not shapes.all():
+            for point in np.unique(points[shapes == 0]):
+                self._shapes[point] = ord(shape_of(chr(point)))
+                self._classes[point] = _CLASSES.index(class_of(chr(point)))
+            shapes = self._shapes.take(points)
+        return shapes, self._classes.take(points)
+
+    def trigrams_like(self, pattern: str) -> np.ndarray:
+        """The numbers of the trigrams of classes that end in a match of ``pattern``."""
+        if pattern not in self._trigrams_like:
+            self._trigrams_like[pattern] = np.flatnonzero([bool(re.search(f"(?:{pattern})$", t)) for t in TRIGRAMS])
+        return self._trigrams_like[pattern]
+
+
+class Profile:
+    """The words and characters of several stretches of text. Words are separated by ASCII white space.
+
+    ``before`` has the two characters that precede each stretch.
+    """
+
+    def __init__(self, stretches: list[str], before: list[str], alphabet: Alphabet):
+        self._alphabet, self._encoded = alphabet, [stretch.encode() for stretch in stretches]
+        words = [stretch.split() for stretch in self._encoded]
+        self._stretch_of = np.repeat(np.arange(len(stretches)), list(map(len, words)))
+        # Salted by their stretch, the words of two stretches are never equal.
+        hashes = np.concatenate(list(map(hash_words, words))) + self._stretch_of.view(np.uint64)
+        self.echoes, self.ends_known_phrase = np.zeros((2, len(hashes)), bool)
+        self.echoes[1:] = hashes[1:] == hashes[:-1]
+        self.ends_known_phrase[_PHRASE_WORDS - 1 :] = pd.Index(hash_runs(hashes, _PHRASE_WORDS)).duplicated()
+
+        points = np.frombuffer("".join(map(str.__add__, before, stretches)).encode("utf-32-le"), np.uint32)
+        shapes, classes = alphabet.look_up(points)
+        starts = offsets_of([len(stretch) + 2 for stretch in stretches])
+        own = list(map(slice, starts[:-1], starts[1:] - 2))
+        trigrams = (classes[:-2] * np.int16(len(_CLASSES)) + classes[1:-1]) * len(_CLASSES) + classes[2:]
+        self._trigrams = np.stack([np.bincount(trigrams[span], minlength=len(TRIGRAMS)) for span in own])
+        is_stuck = (points[2:] == points[1:-1]) & (points[2:] == points[:-2]) & (classes[2:] > 0)
+        self._stuck = np.array([np.count_nonzero(is_stuck[span]) for span in own])
+
+        shapes[starts[:-1]] = shapes[starts[:-1] + 1] = ord(" ")
+        coded = _word_shapes(shapes)
+        self._shapes, self._shape_of = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        self._is_word = ~self.shaped("u")
+        self._words = np.bincount(self._stretch_of[self._is_word], minlength=len(stretches))
 
+    def shaped(self, pattern: str) -> np.ndarray:
+        """Marks the words in whose shape ``pattern`` occurs."""
+        return np.array([re.search(pattern, shape) is not None for shape in self._shapes], bool).take(self._shape_of)
 
-@dataclass(frozen=True)
-class Words:
-    """The words of several texts, one after the other. All arrays but ``per_text`` have an entry per word."""
+    def of_words(self, marked: np.ndarray) -> Tally:
+        """What stands between spaces is no word if its script uses none."""
+        return np.bincount(self._stretch_of[marked & self._is_word], minlength=len(self._words)), self._words
 
-    per_text: np.ndarray
-    text_of: np.ndarray
-    shapes: list[str]
-    shape_of: np.ndarray
-    echoes: np.ndarray
-    ends_known_phrase: np.ndarray
+    def of_characters(self, marked: str, among: str = "[^ ]") -> Tally:
+        """Characters are picked by a pattern for their class and those of up to two before them."""
+        return tuple(self._trigrams[:, self._alphabet.trigrams_like(each)].sum(axis=1) for each in (marked, among))
 
-    def share(self, marked: np.ndarray) -> np.ndarray:
-        """Per text, the share of its words that are ``marked``."""
-        return np.bincount(self.text_of[marked], minlength=len(self.per_text)) / np.maximum(self.per_text, 1)
+    def stuck_characters(self) -> Tally:
+        """The characters that equal the two before them, other than spaces."""
+        return self._stuck, self._trigrams.sum(axis=1)
 
-    def shaped(self, pattern: str) -> np.ndarray:
-        """Marks the words in whose shape ``pattern`` occurs."""
-        return np.array([re.search(pattern, shape) is not None for shape in self.shapes], bool)[self.shape_of]
+    def redundant_bytes(self) -> Tally:
+        """The bytes that compression saves."""
+        codec, sizes = pa.Codec("zstd", 1), np.array(list(map(len, self._encoded)))
+        return sizes - [len(codec.compress(stretch)) for stretch in self._encoded], sizes
 
-    def hashed_features(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A sparse matrix of texts by buckets, as sorted rows, columns and values.
+    def hashed_counts(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A sparse matrix of stretches by buckets, as rows, columns and counts.
 
-        Each word adds its shape, the pair of its shape and the one before, and any repetition. The
-        values are counts per word of the text.
+        Each word adds its shape, the pair of its shape and the one before, and any repetition to even buckets.
+        Each character adds the trigram of classes that it ends to an odd one.
         """
-        shape = hash_words([shape.encode() for shape in self.shapes])[self.shape_of]
-        before = np.where(np.diff(self.text_of, prepend=-1) == 0, np.roll(shape, 1), np.uint64(0))
+        shape = hash_words([shape.encode() for shape in self._shapes]).take(self._shape_of)
+        before = np.where(np.diff(self._stretch_of, prepend=-1) == 0, np.roll(shape, 1), np.uint64(0))
         echo, phrase = hash_words([b"echo", b"known phrase"])
 
-        def cells_of(texts: np.ndarray, features: np.ndarray) -> np.ndarray:
-            return texts << bits | (features >> np.uint64(64 - bits)).astype(np.int64)
+        def cells_of(stretches: np.ndarray, features: np.ndarray) -> np.ndarray:
+            return stretches << bits | (features >> np.uint64(65 - bits)).astype(np.int64) << 1
 
         found = (
-            cells_of(self.text_of, shape),
-            cells_of(self.text_of, before * np.uint64(31) + ~shape),
-            cells_of(self.text_of[self.echoes], echo),
-            cells_of(self.text_of[self.ends_known_phrase], phrase),
+            cells_of(self._stretch_of, shape),
+            cells_of(self._stretch_of, before * np.uint64(31) + ~shape),
+            cells_of(self._stretch_of[self.echoes], echo),
+            cells_of(self._stretch_of[self.ends_known_phrase], phrase),
         )
         cells, counts = np.unique(np.concatenate(found), return_counts=True)
-        return cells >> bits, cells & (1 << bits) - 1, counts / (self.per_text[cells >> bits] + _NEUTRAL_WORDS)
-
-
-def words_in_groups(texts: pa.Array) -> Iterator[Words]:
-    """The words of consecutive texts. They are separated by ASCII white space."""
-    shape_of_point = np.zeros(sys.maxunicode + 1, np.uint8)
-    for group in in_groups(each_text(texts)):
-        words = [text.encode().split() for text in group]
-        per_text = np.array(list(map(len, words)))
-        text_of = np.repeat(np.arange(len(group)), per_text)
-        # Salted by their text, the words of two texts are never equal.
-        hashes = np.concatenate(list(map(hash_words, words))) + text_of.view(np.uint64)
-        echoes, ends_known_phrase = np.zeros((2, len(hashes)), bool)
-        echoes[1:] = hashes[1:] == hashes[:-1]
-        ends_known_phrase[_PHRASE_WORDS - 1 :] = pd.Index(hash_runs(hashes, _PHRASE_WORDS)).duplicated()
-        coded = _shapes(" ".join(group), shape_of_point)
-        shapes, shape_of = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        yield Words(per_text, text_of, shapes, shape_of, echoes, ends_known_phrase)
-
-
-def _shapes(text: str, shape_of_point: np.ndarray) -> pa.DictionaryArray:
-    """The shape of each word. ``shape_of_point`` is filled in as characters turn up."""
-    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    classes = shape_of_point.take(points)
-    if not classes.all():
-        for point in np.unique(points[classes == 0]):
-            shape_of_point[point] = ord(_shape_of(chr(point)))
-        classes = shape_of_point.take(points)
-    stays = (classes != ord("a")) & (classes != ord("A")) & (classes != ord("0"))
-    stays[:1] = True
-    stays[1:] |= classes[1:] != classes[:-1]
-    shapes = pc.split_pattern(pa.array([classes[stays].tobytes()], pa.large_string()), " ").flatten()
-    return shapes.filter(pc.not_equal(shapes, "")).dictionary_encode()
-
-
-def _shape_of(character: str) -> str:
+        rows, trigrams = np.nonzero(self._trigrams)
+        cells = np.concatenate([cells, cells_of(rows, hash_runs(trigrams.astype(np.uint64), 1)) | 1])
+        return cells >> bits, cells & (1 << bits) - 1, np.concatenate([counts, self._trigrams[rows, trigrams]])
+
+    def sizes(self) -> np.ndarray:
+        """Per stretch, its words of any script and its characters."""
+        return np.stack([np.bincount(self._stretch_of, minlength=len(self._words)), self._trigrams.sum(axis=1)], 1)
+
+
+def profiles_of(texts: pa.Array, alphabet: Alphabet) -> Iterator[tuple[np.ndarray, Profile]]:
+    """Profiles of bounded size, each with the number of the text that each of its stretches belongs to."""
+    held, weight = [], 0
+    for number, text in enumerate(each_text(texts)):
+        for stretch, before in _stretches(text):
+            if weight >= _CHARS_PER_STRETCH:
+                yield _profile(held, alphabet)
+                held, weight = [], 0
+            held.append((number, stretch, before))
+            weight += max(len(stretch), len(TRIGRAMS))
+    if held:
+        yield _profile(held, alphabet)
+
+
+def shape_of(character: str) -> str:
     if character.isascii() and not character.isalnum():
         return " " if character.encode().isspace() else character if character.isprintable() else "*"
     category = unicodedata.category(character)
-    return _SHAPE_OF_CATEGORY.get(category) or _SHAPE_OF_CATEGORY.get(category[0], "*")
+    shape = _SHAPE_OF_CATEGORY.get(category) or _SHAPE_OF_CATEGORY.get(category[0], "*")
+    return "u" if shape == "a" and _UNSPACED.match(character) else shape
+
+
+def class_of(character: str) -> str:
+    shape = shape_of(character)
+    if shape == "a" and unicodedata.name(character, "").startswith("LATIN"):
+        return "v" if unicodedata.normalize("NFD", character)[0] in _VOWELS else "c"
+    return shape if shape in " Aau0" else "." if shape in _PROSE_MARKS else "*"
+
+
+def _profile(held: list[tuple[int, str, str]], alphabet: Alphabet) -> tuple[np.ndarray, Profile]:
+    numbers, stretches, before = map(list, zip(*held))
+    return np.array(numbers), Profile(stretches, before, alphabet)
+
+
+def _stretches(text: str) -> Iterator[tuple[str, str]]:
+    """Stretches end between words, unless a word alone fills one."""
+    start, before = 0, "  "
+    while len(text) - start > _CHARS_PER_STRETCH:
+        gap = _LAST_GAP.match(text, start, start + _CHARS_PER_STRETCH)
+        stretch = text[start : gap.end() if gap else start + _CHARS_PER_STRETCH]
+        yield stretch, before
+        start, before = start + len(stretch), (before + stretch)[-2:]
+    yield text[start:], before
+
+
+def _word_shapes(shapes: np.ndarray) -> pa.DictionaryArray:
+    stays = (shapes != ord("a")) & (shapes != ord("A")) & (shapes != ord("u")) & (shapes != ord("0"))
+    stays[1:] |= shapes[1:] != shapes[:-1]
+    words = pc.split_pattern(pa.array([shapes[stays].tobytes()], pa.large_string()), " ").flatten()
+    return words.filter(pc.not_equal(words, "")).dictionary_encode()

@@ -1,7 +1,26 @@
+import base64
+import random
+import string
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from forecast_lake.llm.quality import ABSTAIN, GOOD, JUNK, LabelModel, drop_junk, fit_quality_model, score_quality
+from forecast_lake.llm import text_profiles
+from forecast_lake.llm.batches import hash_runs
+from forecast_lake.llm.documents import read_corpus
+from forecast_lake.llm.quality import (
+    ABSTAIN,
+    FEATURE_BITS,
+    GOOD,
+    JUNK,
+    LABELLERS,
+    LabelModel,
+    QualityModel,
+    drop_junk,
+    fit_quality_model,
+    score_quality,
+)
 from forecast_lake.llm.queries import quality_scores
 from tests.llm.corpora import checked_rows, frame, prose
 from tests.support.compare import rows_of
@@ -54,3 +73,67 @@ def test_a_corpus_without_junk_is_kept_whole(spark, texts):
     rows = checked_rows(score_quality(docs, fit_quality_model(docs)))
     assert [row["keep"] for row in rows] == [True] * len(texts) + [False]
     assert rows[-1]["quality_score"] == 0
+
+
+def test_junk_of_kinds_that_the_fit_never_saw_goes_and_prose_of_other_scripts_stays(spark, sample_corpus):
+    draw = random.Random(0)
+
+    def words_of(alphabet):
+        return " ".join("".join(draw.choices(alphabet, k=draw.randint(3, 8))) for _ in range(400))
+
+    # Junk that is made up for the test.
+    junk = [encode(draw.randbytes(6000)).decode() for encode in (base64.b64encode, base64.encodebytes)]
+    junk += ["".join(draw.choices(string.punctuation, k=5000)), "a" * 30_000, "buy,now," * 2000, "あ" * 5000]
+    junk += [draw.randbytes(2000).hex(), *map(words_of, (string.punctuation, string.digits, "bcdfghjklmnpqrstvwxz"))]
+    good = [
+        "The weather will stay warm through the week, with 25 degrees on Friday. Rain, if any, comes at night.",
+        "今週は晴れの日が続き、金曜日には気温が25度まで上がる見込みです。雨が降るとしても夜間に限られるでしょう。"
+        "週末は風がやや強まり、山沿いでは霧が出やすくなります。外出の際には、朝晩の冷え込みに注意してください。"
+        "来週の初めには前線が近づくため、広い範囲で天気が崩れそうです。",
+        "本周天气持续晴暖，周五最高气温将升至二十五度。即使有雨，也只会在夜间出现。周末风力略有增强，山区容易起雾。",
+        "สัปดาห์นี้อากาศจะอบอุ่นและแห้งตลอดทั้งสัปดาห์ หากมีฝนก็จะตกเฉพาะในเวลากลางคืน ช่วงสุดสัปดาห์ลมจะแรงขึ้น",
+        "Погода всю неделю останется тёплой и сухой. Ветер слабый, местами туман, но к вечеру небо прояснится.",
+        "W Szczebrzeszynie chrząszcz brzmi w trzcinie, a przez cały tydzień będzie ciepło, sucho i bezwietrznie.",
+    ]
+    model = fit_quality_model(read_corpus(spark, sample_corpus.path))
+    rows = checked_rows(score_quality(frame(spark, junk + good), model))
+    assert [row["keep"] for row in rows] == [False] * len(junk) + [True] * len(good)
+
+
+def test_the_hashed_features_alone_tell_held_out_junk(spark):
+    model = fit_quality_model(frame(spark, [*(prose(seed, 80) for seed in range(200)), *map(spoiled, range(40))]))
+    held_out = frame(spark, [*(prose(seed, 80) for seed in range(500, 520)), *map(spoiled, range(500, 520))])
+    kept = drop_junk(held_out, replace(model, alarms=0 * model.alarms))
+    assert [row["doc_id"] for row in checked_rows(kept)] == list(range(20))
+
+
+def test_the_label_model_is_plain_expectation_maximisation():
+    votes = np.random.default_rng(1).choice([ABSTAIN, GOOD, JUNK], (60, 3), p=[0.2, 0.6, 0.2]).tolist()
+    beliefs = [(0, 0)] * len(votes)
+    for _ in range(100):
+        likelihoods = []
+        for side, prior in enumerate((0.002, 0.4)):
+            weighed = [(belief[side], row) for belief, row in zip(beliefs, votes)]
+            chances = [sum(weight for weight, _ in weighed) + 1] * len(votes)
+            for at in range(3):
+                flagged = sum(weight for weight, row in weighed if row[at] == JUNK) + 20 * prior
+                rate = flagged / (sum(weight for weight, row in weighed if row[at] != ABSTAIN) + 20)
+                chances = [chance * (1, 1 - rate, rate)[row[at]] for chance, row in zip(chances, votes)]
+            likelihoods.append(chances)
+        beliefs = [(good / (good + junk), junk / (good + junk)) for good, junk in zip(*likelihoods)]
+    model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    assert model.posterior(np.array(votes)) == pytest.approx([good for good, _ in beliefs])
+
+
+@pytest.mark.parametrize("chars_per_stretch", [16, 10_000])
+def test_the_score_is_linear_in_every_trigram_of_a_text_wherever_it_is_cut(spark, monkeypatch, chars_per_stretch):
+    monkeypatch.setattr(text_profiles, "_CHARS_PER_STRETCH", chars_per_stretch)
+    texts, weights = [prose(1, 60), spoiled(0), "日本語。" * 20 + "Über-3", "x"], np.zeros(2**FEATURE_BITS)
+    weights[1::2] = np.random.default_rng(2).normal(size=len(weights) // 2)
+    hashes = hash_runs(np.arange(len(text_profiles.TRIGRAMS), dtype=np.uint64), 1).tolist()
+    weight_of = {name: weights[hashed >> 64 - FEATURE_BITS | 1] for name, hashed in zip(text_profiles.TRIGRAMS, hashes)}
+    model = QualityModel(LABELLERS, None, 0.5, weights, np.zeros(len(LABELLERS)))
+    for text, row in zip(texts, checked_rows(score_quality(frame(spark, texts), model))):
+        classes = "  " + "".join(map(text_profiles.class_of, text))
+        log_odds = 0.5 + sum(weight_of[classes[at : at + 3]] for at in range(len(text))) / (len(text) + 20)
+        assert row["quality_score"] == pytest.approx(1 / (1 + np.exp(-log_odds)))
