@@ -1,144 +1,205 @@
 """Identify a document's language with multinomial naive Bayes over hashed character n-grams.
 
 Texts are lower-cased, and runs of ASCII characters that are not letters count as one space. Every
-n-gram of every whole text is used, in learning and in prediction. The model's size depends on the number
-of languages alone.
+n-gram of every whole text is used, in learning and in prediction, whatever its length. There may be any
+number of languages: their log probabilities are broadcast in blocks of bounded size.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecast_lake.llm.batches import batch_udf, each_text, in_groups, limit_batches, offsets_of
+from forecast_lake.llm.batches import batch_udf, each_text, limit_batches, offsets_of
 from forecast_lake.llm.expressions import text_or_empty
 from forecast_lake.operators.rows import unused_name
+from forecast_lake.workspace import materialize
 
 UNDETERMINED = "und"
 BUCKET_BITS = 16
-# Languages times buckets. It bounds a task's counts, the rows collected and the broadcast matrix.
-MAX_MODEL_CELLS = 2**24
+# Languages times buckets. It bounds a task's counts, and the rows collected and broadcast for one block.
+MAX_BLOCK_CELLS = 2**24
 
 _LONGEST_NGRAM = 4
 _CHARS_PER_PIECE = 256 * 1024
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
+_GAP = re.compile(r"[\x00-\x60\x7B-\x7F]+")
+
+# A stretch of lower-cased text, and how many of its characters only repeat the end of the one before.
+Piece = tuple[str, int]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned ``languages``, their ``log_priors``, and a row of ``log_likelihoods`` per bucket of n-grams."""
+    """The learned ``languages`` with their ``log_priors``, and a table of the ``count`` per ``lang`` and ``bucket``.
+
+    ``seen`` marks the buckets that any language showed.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
-    log_likelihoods: np.ndarray
+    counts: DataFrame
+    seen: np.ndarray
+    smoothing: float
+
+    def blocks(self) -> list[slice]:
+        """The languages in blocks that can each be broadcast."""
+        size = max(MAX_BLOCK_CELLS // len(self.seen), 1)
+        return [slice(start, start + size) for start in range(0, len(self.languages), size)]
+
+    def log_likelihoods(self, block: slice) -> np.ndarray:
+        """A row per bucket, with a column per language of the block."""
+        names = self.languages[block]
+        cells = self.counts.filter(F.col("lang").isin(*names)).toArrow()
+        counts = np.full((len(self.seen), len(names)), self.smoothing)
+        counts[cells["bucket"], pc.index_in(cells["lang"], pa.array(names))] += cells["count"]
+        counts /= counts.sum(axis=0)
+        # An n-gram that no language showed would otherwise speak for the language with the least text.
+        counts[~self.seen] = 1
+        return np.log(counts, out=counts).astype(np.float32)
 
 
 def fit_language_model(docs: DataFrame, bucket_bits: int = BUCKET_BITS, smoothing: float = 0.1) -> LanguageModel:
     """Learn from all documents that have a ``lang`` and a ``text``. Repeated rows count each time."""
     limit_batches(docs.sparkSession)
     labelled = docs.select("lang", "text").dropna().select("lang", text_or_empty().alias("text"))
-    most = MAX_MODEL_CELLS >> bucket_bits
-    sizes = dict(docs.select("lang").dropna().groupBy("lang").count().orderBy("lang").take(most + 1))
-    if len(sizes) > most:
-        raise ValueError(f"there are more than {most} languages; lower bucket_bits")
-    languages = tuple(sizes)
-    count = partial(_count_ngrams, languages=languages, bits=bucket_bits)
-    partial_counts = labelled.mapInArrow(count, "cell bigint, count bigint")
-    cells = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-
-    counts = np.zeros((len(languages), 1 << bucket_bits))
-    counts.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    seen = counts.any(axis=1)
-    counts, priors = counts[seen], np.array(list(sizes.values()), float)[seen]
-    likelihoods = np.log(counts + smoothing) - np.log((counts + smoothing).sum(axis=1, keepdims=True))
-    # An n-gram that no language showed would otherwise speak for the language with the least text.
-    likelihoods[:, ~counts.any(axis=0)] = 0
-    learned = tuple(language for language, has_text in zip(languages, seen) if has_text)
-    log_priors = np.log(priors / max(priors.sum(), 1))
-    return LanguageModel(learned, log_priors, np.ascontiguousarray(likelihoods.T, np.float32))
+    per_task = labelled.mapInArrow(partial(_count_ngrams, bits=bucket_bits), "lang string, bucket bigint, n bigint")
+    counts = materialize(per_task.groupBy("lang", "bucket").agg(F.sum("n").alias("count")), "language-counts")
+
+    # The bucket after the last counts documents.
+    is_ngram, seen = F.col("bucket") < 1 << bucket_bits, np.zeros(1 << bucket_bits, bool)
+    sizes = counts.filter(~is_ngram).toArrow().sort_by("lang")
+    seen[counts.filter(is_ngram).select("bucket").distinct().toArrow()["bucket"].to_numpy()] = True
+    log_priors = np.log(sizes["count"].to_numpy() / max(sizes["count"].to_numpy().sum(), 1))
+    return LanguageModel(tuple(sizes["lang"].to_pylist()), log_priors, counts.filter(is_ngram), seen, float(smoothing))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its posterior probability, the ``score``. Only ``text`` is read.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
-    learned nothing. Of equally likely languages, the first in alphabetical order wins.
+    learned nothing. Of equally likely languages, the first in alphabetical order wins. An empty table stays
+    empty. The documents are written out once for each block of languages after the first.
     """
-    matrix = docs.sparkSession.sparkContext.broadcast(model.log_likelihoods)
-    names, log_priors = np.array([*model.languages, UNDETERMINED], object), model.log_priors
+    name = unused_name(docs, "guesses")
+    guessed = docs.withColumn(name, F.array().cast("array<struct<cost: double, lang: string, mass: double>>"))
+    for number, block in enumerate(model.blocks()):
+        guessed = materialize(guessed, "guesses") if number else guessed
+        guessed = guessed.withColumn(name, F.array_compact(F.array_append(name, _best_of(model, block))))
+    best = F.array_min(name)
+    mass = F.aggregate(name, F.lit(0.0), lambda total, each: total + each["mass"] * F.exp(best["cost"] - each["cost"]))
+    language, score = F.nvl(best["lang"], F.lit(UNDETERMINED)), F.when(mass > 0, 1 / mass).otherwise(0.0)
+    return guessed.withColumns({"lang_pred": language, "score": score}).drop(name)
+
+
+def _best_of(model: LanguageModel, block: slice) -> Column:
+    """A block's best ``lang``, minus its log probability as ``cost``, and the block's ``mass`` relative to that."""
+    matrix = model.counts.sparkSession.sparkContext.broadcast(model.log_likelihoods(block))
+    names, log_priors = pa.array(model.languages[block]), model.log_priors[block]
 
     def predict_language(texts: pa.Array) -> pa.Array:
-        best, score = np.full(len(texts), -1), np.zeros(len(texts))
-        readable = np.array([any(map(str.isalpha, text)) for text in each_text(texts)], bool)
-        if len(log_priors) and readable.any():
-            joint = _log_likelihoods(texts, matrix.value)[readable] + log_priors
-            best[readable] = joint.argmax(axis=1)
-            score[readable] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang", "score"])
-
-    guess = unused_name(docs, "guess")
-    guessed = docs.withColumn(guess, batch_udf(predict_language, "lang string, score double")(text_or_empty()))
-    return guessed.withColumns({"lang_pred": F.col(guess)["lang"], "score": F.col(guess)["score"]}).drop(guess)
-
-
-def _pieces(text: str) -> list[str]:
-    """A text in pieces that bound the working memory, each between spaces. A cut reads as a word's end."""
-    return [f" {text[at : at + _CHARS_PER_PIECE].lower()} " for at in range(0, len(text) or 1, _CHARS_PER_PIECE)]
-
-
-def _ngram_rows(pieces: list[str], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        unreadable = pa.array([not any(map(str.isalpha, text)) for text in each_text(texts)])
+        joint = _log_likelihoods(texts, matrix.value) + log_priors
+        best = joint.max(axis=1)
+        fields = [-best, names.take(joint.argmax(axis=1)), np.exp(joint - best[:, None]).sum(axis=1)]
+        return pa.StructArray.from_arrays(fields, ["cost", "lang", "mass"], mask=unreadable)
+
+    return batch_udf(predict_language, "cost double, lang string, mass double")(text_or_empty())
+
+
+def _lowered(text: str) -> str:
+    """Python's choice between the two small sigmas depends on the next letter, which a cut could hide."""
+    return text.lower().replace("ς", "σ")
+
+
+def _pieces(text: str) -> Iterator[Piece]:
+    """A text between two spaces, in pieces that bound the working memory and lose no n-gram at their cuts."""
+    text, carried = f" {text} ", ""
+    if len(text) <= _CHARS_PER_PIECE:
+        yield _lowered(text), 0
+        return
+    for start in range(0, len(text), _CHARS_PER_PIECE):
+        piece = _GAP.sub(" ", carried + _lowered(text[start : start + _CHARS_PER_PIECE]))
+        if len(piece) > len(carried):
+            yield piece, len(carried)
+        carried = piece[1 - _LONGEST_NGRAM :]
+
+
+def _groups_of_pieces(texts: pa.Array, chars: int) -> Iterator[tuple[list[int], list[Piece]]]:
+    """About so many characters of pieces at a time, with the number of the text that each belongs to."""
+    owners, pieces, held = [], [], 0
+    for owner, text in enumerate(each_text(texts)):
+        for piece in _pieces(text):
+            if held >= chars:
+                yield owners, pieces
+                owners, pieces, held = [], [], 0
+            owners.append(owner)
+            pieces.append(piece)
+            held += len(piece[0])
+    if pieces:
+        yield owners, pieces
+
+
+def _ngram_rows(pieces: list[Piece], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per n-gram length, a sparse matrix of pieces by buckets: its column indices and row offsets."""
-    points = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
-    starts = offsets_of([len(piece) for piece in pieces])[:-1]
+    texts, carried = zip(*pieces)
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    starts = offsets_of(list(map(len, texts)))[:-1]
     is_letter = (points > 127) | (points - np.uint32(ord("a")) < 26)
     stays = is_letter | np.roll(is_letter, 1)
     stays[starts] = True
     offsets = offsets_of(np.add.reduceat(stays, starts, dtype=np.int64))
     points = np.where(is_letter, points, _SPACE)[stays]
+    repeats = [offsets[piece] + at for piece in np.flatnonzero(carried) for at in range(carried[piece])]
 
-    # The n-grams at a piece's start reach back into spaces, whatever the piece before it holds.
+    # The n-grams at a text's start reach back into spaces, whatever the text before it holds.
     hashes, earlier = np.zeros_like(points), points
     for _ in range(_LONGEST_NGRAM):
         hashes = (hashes ^ (hashes >> np.uint32(15)) ^ earlier) * _ODD_MULTIPLIER
-        yield hashes >> np.uint32(32 - bits), offsets
+        buckets = hashes >> np.uint32(32 - bits)
+        yield np.delete(buckets, repeats) if repeats else buckets, offsets - offsets_of(carried)
         earlier = np.roll(earlier, 1)
         earlier[offsets[:-1]] = _SPACE
 
 
-def _count_ngrams(batches: Iterable[pa.RecordBatch], languages: tuple[str, ...], bits: int) -> Iterator[pa.RecordBatch]:
-    """One task's counts, by the ``cell`` of language and bucket."""
-    counts = np.zeros((len(languages), 1 << bits), np.int64)
+def _count_ngrams(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """One task's counts per language and bucket. It hands them on whenever they fill a block."""
+    counts = defaultdict(lambda: np.zeros((1 << bits) + 1, np.int64))
+
+    def hand_on() -> Iterator[pa.RecordBatch]:
+        while counts:
+            language, row = counts.popitem()
+            buckets = np.flatnonzero(row)
+            yield pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "n": row[buckets]})
+
     for batch in batches:
         labels = batch["lang"].dictionary_encode()
         for code, language in enumerate(labels.dictionary.to_pylist()):
-            texts = each_text(batch["text"].filter(labels.indices.to_numpy() == code))
-            for pieces in in_groups(piece for text in texts for piece in _pieces(text)):
+            texts = batch["text"].filter(labels.indices.to_numpy() == code)
+            counts[language][-1] += len(texts)
+            for _, pieces in _groups_of_pieces(texts, _CHARS_PER_PIECE):
                 for buckets, _ in _ngram_rows(pieces, bits):
-                    counts[languages.index(language)] += np.bincount(buckets, minlength=1 << bits)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
+                    counts[language][:-1] += np.bincount(buckets, minlength=1 << bits)
+            if len(counts) << bits >= MAX_BLOCK_CELLS:
+                yield from hand_on()
+    yield from hand_on()
 
 
 def _log_likelihoods(texts: pa.Array, matrix: np.ndarray) -> np.ndarray:
     """The product of the texts' sparse n-gram counts and the matrix: a row per text, a column per language."""
-    owners, sums = [], []
-
-    def all_pieces() -> Iterator[str]:
-        for owner, text in enumerate(each_text(texts)):
-            for piece in _pieces(text):
-                owners.append(owner)
-                yield piece
-
-    for pieces in in_groups(all_pieces(), max(_CHARS_PER_PIECE // matrix.shape[1], 1)):
+    totals, chars = np.zeros((len(texts), matrix.shape[1])), max(_CHARS_PER_PIECE // matrix.shape[1], 1)
+    for owners, pieces in _groups_of_pieces(texts, chars):
         rows = _ngram_rows(pieces, len(matrix).bit_length() - 1)
-        sums.append(sum(np.add.reduceat(matrix.take(buckets, axis=0), offsets[:-1]) for buckets, offsets in rows))
-    totals = np.zeros((len(texts), matrix.shape[1]))
-    np.add.at(totals, owners, np.concatenate(sums))
+        sums = (np.add.reduceat(matrix.take(buckets, axis=0), offsets[:-1]) for buckets, offsets in rows)
+        np.add.at(totals, owners, sum(sums))
     return totals

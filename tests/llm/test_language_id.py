@@ -1,13 +1,17 @@
+import math
+import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from forecast_lake.llm import language_id
 from forecast_lake.llm.language_id import fit_language_model, identify_language
 from forecast_lake.llm.queries import predicted_languages
 from tests.llm.corpora import Corpus, checked_rows, frame
-from tests.support.compare import rows_of
+from tests.support.compare import assert_rows, rows_of
 
 LESSONS = [
     ("en", "The weather will stay warm through the whole of the week."),
@@ -56,6 +60,43 @@ def test_a_tie_goes_to_the_first_language_and_no_lessons_to_none(spark):
     assert identify_language(docs, fit_language_model(lessons.limit(0))).first()["lang_pred"] == "und"
 
 
-def test_a_model_too_large_to_broadcast_is_refused(spark):
-    with pytest.raises(ValueError, match="languages"):
-        fit_language_model(spark.range(300).selectExpr("string(id) AS lang", "'a' AS text"))
+def test_more_languages_than_one_broadcast_holds(spark):
+    docs = spark.createDataFrame([(f"l{n}", chr(0x4E00 + n) * 5) for n in range(300)], "lang string, text string")
+    model = fit_language_model(docs.coalesce(1))
+    assert len(model.blocks()) == 2 and identify_language(docs, model).filter("lang_pred = lang").count() == 300
+
+
+def buckets_of(text):
+    """The hashed n-grams of a whole text, one character after the other."""
+    padded = "   " + re.sub("[^a-z\x80-\U0010ffff]+", " ", f" {text} ".lower().replace("ς", "σ"))
+    for end in range(3, len(padded)):
+        hashed = 0
+        for character in reversed(padded[end - 3 : end + 1]):
+            hashed = (hashed ^ hashed >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+            yield hashed >> 16
+
+
+@pytest.mark.parametrize("chars_per_piece, block_cells", [(1000, 2**24), (1, 2**16), (7, 2**17)])
+def test_counts_and_scores_are_those_of_plain_naive_bayes_whatever_the_pieces_and_blocks(
+    spark, monkeypatch, chars_per_piece, block_cells
+):
+    monkeypatch.setattr(language_id, "_CHARS_PER_PIECE", chars_per_piece)
+    monkeypatch.setattr(language_id, "MAX_BLOCK_CELLS", block_cells)
+    lessons = [*LESSONS, ("el", "ΟΔΟΣ ΣΟΣ, İ 1234 -- 5678 ... ος"), ("en", "We"), ("en", None), ("de", "")]
+    counts, sizes = defaultdict(Counter), Counter()
+    for lang, text in lessons:
+        if lang is not None and text is not None:
+            counts[lang].update(buckets_of(text))
+            sizes[lang] += 1
+    model = fit_language_model(spark.createDataFrame(lessons, "lang string, text string"))
+    assert_rows(model.counts, [(lang, *cell) for lang in counts for cell in counts[lang].items()])
+
+    texts, seen = ["e", "w", "d", "ö е", "ος th"], set().union(*counts.values())
+    for text, row in zip(texts, checked_rows(identify_language(frame(spark, texts), model))):
+        known = [bucket for bucket in buckets_of(text) if bucket in seen]
+        odds = {
+            lang: sizes[lang] * math.prod((count[bucket] + 0.1) / (count.total() + 6553.6) for bucket in known)
+            for lang, count in counts.items()
+        }
+        assert row["lang_pred"] == max(odds, key=odds.get)
+        assert row["score"] == pytest.approx(max(odds.values()) / sum(odds.values()), rel=1e-3)
