@@ -3,6 +3,7 @@
 Documents are DataFrames with a ``doc_id`` and a ``text``. Unless an operator says otherwise, it returns
 one row per input row, repeated rows and rows without an id included, and reads a null text as empty.
 An input column with the name of an output column is replaced; all others pass through untouched.
+An empty table gives an empty result. No text is truncated, so one must fit a task's memory a few times over.
 """
 
 import sys

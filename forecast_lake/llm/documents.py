@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecast_lake.operators.joins import broadcast_if_small
-from forecast_lake.operators.rows import unused_name
+from forecast_lake.operators.joins import broadcast_if_small, is_small, split_by_keys
+from forecast_lake.operators.rows import union_by_name, unused_name
 
 CORPUS_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -39,11 +39,17 @@ def with_findings(
     """Add the ``columns`` made of each row's finding, a struct that is null if there is none.
 
     ``findings`` is a written table with at most one row per ``key``, by default :func:`doc_key`. If
-    it is small the texts stay where they are; otherwise they are shuffled once, evenly.
+    it is small it is broadcast. Otherwise only the rows that may have a finding are shuffled, and the
+    others pass the join by.
     """
     found, found_for = unused_name(rows, "found"), unused_name(rows, "key")
     packed = broadcast_if_small(findings).select(F.col("key").alias(found_for), F.struct("*").alias(found))
-    joined = rows.join(packed, (doc_key() if key is None else key) == F.col(found_for), "left")
+    key = doc_key() if key is None else key
+    if is_small(findings):
+        joined = rows.join(packed, key == F.col(found_for), "left")
+    else:
+        doubtful, others = split_by_keys(rows, key, findings.select("key"))
+        joined = union_by_name([doubtful.join(packed, key == F.col(found_for), "left"), others])
     return joined.withColumns(columns(F.col(found))).drop(found, found_for)
 
 

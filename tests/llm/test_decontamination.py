@@ -4,10 +4,12 @@ from collections import defaultdict
 import pytest
 
 from forecast_lake.llm.decontamination import cut_contamination, drop_contaminated, find_overlaps, mark_contamination
+from forecast_lake.llm.documents import read_corpus
 from forecast_lake.llm.queries import benchmark_contamination
-from tests.llm.corpora import LEAK, checked_rows, frame, sha256
-from tests.support.compare import assert_rows
-from tests.support.plans import plan_of
+from forecast_lake.operators import joins
+from tests.llm.corpora import LEAK, checked_rows, frame, sha256, with_clashes
+from tests.support.compare import assert_rows, rows_of
+from tests.support.plans import exchanges, plan_of
 
 
 def words_of(text):
@@ -61,3 +63,17 @@ def test_an_empty_benchmark_contaminates_nothing(spark):
     overlaps = find_overlaps(docs, spark.sql("SELECT 7L AS item_id, '' AS text"))
     (row,) = checked_rows(mark_contamination(docs, overlaps))
     assert (row["n_words"], row["hit_words"], row["item_ids"], row["contaminated"]) == (16, [], [], False)
+
+
+@pytest.mark.parametrize("max_keys", [1000, 0], ids=["hashes", "filter"])
+def test_with_many_findings_only_possible_matches_are_shuffled(spark, corpus, monkeypatch, max_keys):
+    docs = with_clashes(read_corpus(spark, corpus.path))
+    overlaps = find_overlaps(docs, read_corpus(spark, corpus.path, "benchmark"))
+    expected = rows_of(cut_contamination(docs, overlaps))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", max_keys)
+    cut = cut_contamination(docs, overlaps)
+    assert sum("text" in names for names in exchanges(cut)) == 1
+    below_the_shuffle = plan_of(cut).partition("Exchange hashpartitioning")[2].partition("FileScan")[0]
+    assert "LeftSemi" in below_the_shuffle
+    assert_rows(cut, expected)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from forecast_lake.llm.queries import SHARDS, mixed_shards
 from forecast_lake.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import checked_rows, with_clashes
-from tests.support.compare import rows_of
+from tests.support.compare import assert_rows, rows_of
 from tests.support.plans import plan_of
 
 
@@ -64,3 +64,15 @@ def test_files_hold_each_shard_in_slot_order(spark, out):
     for shard in (0, 1):
         files = sorted(Path(out, f"shard={shard}").glob("*.parquet"))
         assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(50))
+
+
+def test_shards_are_equal_stretches_of_one_plain_sort_by_fractional_rank(spark):
+    docs = made_up(spark, 500, "CASE WHEN id % 10 < 6 THEN 'hot' WHEN id % 10 < 9 THEN string(id % 7) END")
+    hashes = ["xxhash64(3, doc_id, text) AS draw", "xxhash64(3, source) AS phase"]
+    rows, spaced = rows_of(docs.selectExpr("doc_id", "source", *hashes)), []
+    for source in {row["source"] for row in rows}:
+        own = sorted((row for row in rows if row["source"] == source), key=lambda row: row["draw"] % 2**64)
+        spaced += [((rank + row["phase"] % 2**64 / 2**64) / len(own), row["doc_id"]) for rank, row in enumerate(own)]
+    shards = [at * 7 // len(rows) for at in range(len(rows))]
+    expected = [(doc_id, shards[at], at - shards.index(shards[at])) for at, (_, doc_id) in enumerate(sorted(spaced))]
+    assert_rows(assign_shards(docs, 7, seed=3).select("doc_id", "shard", "slot"), expected)
