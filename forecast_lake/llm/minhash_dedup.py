@@ -38,8 +38,8 @@ from forecast_lake.llm.batches import (
 )
 from forecast_lake.llm.documents import doc_key, filter_by_findings
 from forecast_lake.llm.expressions import text_or_empty
-from forecast_lake.operators.components import connected_components
-from forecast_lake.operators.joins import never_broadcast, prune_unwanted, split_join
+from forecast_lake.operators.components import join_components
+from forecast_lake.operators.joins import never_broadcast, prune_unwanted, split_by_keys, split_join
 from forecast_lake.operators.sizes import shuffle_partitions
 from forecast_lake.workspace import Keep, materialize, scratch_tables
 
@@ -89,10 +89,8 @@ def minhash_components(docs: DataFrame, resemblance: Resemblance = Resemblance()
         compare = partial(_confirmed_links, docs, classes, resemblance, keep)
 
         members = keep(_bucket_members(classes, keep), "members")
-        labels = connected_components(compare(_around_hubs(members)))
-        bridges = compare(_across_components(members, labels, keep))
-        if not bridges.isEmpty():
-            labels = connected_components(bridges.union(labels))
+        labels = join_components(compare(_around_hubs(members)))
+        labels = join_components(compare(_across_components(members, labels, keep)), labels)
 
         labelled = _with_component(classes.select("set_id", "digest", "first"), labels)
         firsts = labelled.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("count"))
@@ -225,21 +223,18 @@ def _confirmed_links(
 ) -> DataFrame:
     """Links ``left``-``right`` that connect all that the searching sets of each group link with."""
 
-    def by_tile(seats: DataFrame, sets: DataFrame) -> DataFrame:
-        seated = seats.join(never_broadcast(sets), "set_id")
-        return seated.repartition(shuffle_partitions(seats), "tile").sortWithinPartitions("tile", "set_id")
+    def by_tile(seated: DataFrame) -> DataFrame:
+        return seated.repartition(shuffle_partitions(seated), "tile").sortWithinPartitions("tile", "set_id")
 
-    tiles, sketch = _in_tiles(seats, keep), ["set_id", "size", "registers", "bands"]
-    screen = partial(_promising_seats, resemblance=resemblance, columns=tiles.columns)
-    promising = keep(by_tile(tiles, classes.select(*sketch)).mapInArrow(screen, tiles.schema), "promising")
+    sketches = classes.select("set_id", "first.key", "size", "registers", "bands")
+    tiles = by_tile(_in_tiles(seats, keep).join(never_broadcast(sketches), "set_id"))
+    promising = keep(tiles.mapInArrow(partial(_promising_seats, resemblance=resemblance), tiles.schema), "promising")
 
-    wanted = classes.join(promising, "set_id", "left_semi").select("first.key", *sketch)
-    wanted = keep(wanted.withColumn("key_hash", F.xxhash64("key")), "wanted")
-    texts = docs.select(doc_key().alias("key"), F.xxhash64(doc_key()).alias("key_hash"), text_or_empty().alias("text"))
-    texts = prune_unwanted(texts, wanted, ["key_hash"]).drop("key_hash").dropDuplicates(["key"])
-    sets = wanted.join(never_broadcast(texts), "key").select(*sketch, "text")
+    wanted, _ = split_by_keys(docs, doc_key(), promising.select("key"))
+    texts = wanted.select(doc_key().alias("key"), text_or_empty().alias("text")).dropDuplicates(["key"])
+    with_texts = by_tile(promising.join(never_broadcast(texts), "key"))
     confirm = partial(_spanning_links, resemblance=resemblance)
-    return keep(by_tile(promising, sets).mapInArrow(confirm, "`left` bigint, `right` bigint"), "links")
+    return keep(with_texts.mapInArrow(confirm, "`left` bigint, `right` bigint"), "links")
 
 
 class _Tile:
@@ -302,9 +297,7 @@ def _exact_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return [_distinct(shingles[start : start + max(count - words + 1, 1)]) for start, count in zip(starts, counts)]
 
 
-def _promising_seats(
-    batches: Iterable[pa.RecordBatch], resemblance: Resemblance, columns: list[str]
-) -> Iterator[pa.RecordBatch]:
+def _promising_seats(batches: Iterable[pa.RecordBatch], resemblance: Resemblance) -> Iterator[pa.RecordBatch]:
     """The seats that have a promising partner in their tile."""
     for seats in each_run(batches, "tile"):
         tile, stays = _Tile(seats, resemblance), np.zeros(len(seats), bool)
@@ -312,7 +305,7 @@ def _promising_seats(
             if len(others := tile.promising(at)):
                 stays[at] = stays[others] = True
         if stays.any():
-            yield seats.select(columns).filter(stays)
+            yield seats.filter(stays)
 
 
 def _spanning_links(batches: Iterable[pa.RecordBatch], resemblance: Resemblance) -> Iterator[pa.RecordBatch]:
