@@ -15,6 +15,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
@@ -28,6 +29,7 @@ from forecast_lake.sinks.folders import Folder
 _LOG = "_commits"
 # A task that meets more labels than this sorts the rest of its rows.
 _MAX_OPEN_FILES = 16
+_READERS = 16
 
 
 @dataclass
@@ -103,10 +105,15 @@ class Commit:
     moved_from: str | None
     notes: dict
 
+    @property
+    def written(self) -> str:
+        """Where its files were written."""
+        return self.moved_from or self.folder
+
     @property
     def id(self) -> str:
         """The unique name of the write that made its files."""
-        return re.search(r"_writes/write=(\w+)", self.moved_from or self.folder)[1]
+        return re.search(r"_writes/write=(\w+)", self.written)[1]
 
     def names(self, subfolder: str | None = None) -> list[str]:
         """What to open for the commit's rows, or for those in one subfolder."""
@@ -149,6 +156,13 @@ class CommitLog:
         """A commit whose files are where it says."""
         return self._settle(self._read(number))
 
+    def open_all(self, numbers: Iterable[int]) -> list[Commit]:
+        """Several commits. Many are opened side by side, since each takes a round trip to the storage."""
+        if len(numbers := list(numbers)) <= _READERS:
+            return list(map(self.open, numbers))
+        with ThreadPoolExecutor(_READERS) as threads:
+            return list(threads.map(self.open, numbers))
+
     def put(self, number: int, draft: Draft, visible_name: str, notes: Mapping) -> None:
         """Commit ``draft``, or raise ``FileExistsError`` if the number is taken."""
         written = posixpath.relpath(draft.path, self.folder.path)
@@ -159,8 +173,10 @@ class CommitLog:
         try:
             self.folder.write_text(_manifest(number), json.dumps(asdict(commit)))
         except FileExistsError:
-            draft.in_use = False
-            raise
+            # A client that repeats an upload can be refused by its own first try.
+            if self._read(number).written != written:
+                draft.in_use = False
+                raise
         self._settle(commit)
         draft.in_use = not moved_from
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
+from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -23,6 +24,7 @@ class Folder:
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         # In full, since the SQL catalog would resolve a relative path against its own folder.
         self.path = self._fs.makeQualified(self._hadoop_path(path)).toString()
+        self.mounted_at = Path(self.path.removeprefix("file:")) if self.path.startswith("file:") else None
         self._settings = spark.conf
 
     @property
@@ -80,13 +82,15 @@ class Folder:
 
     def write_text(self, name: str, text: str | bytes) -> None:
         """Create a small file, which appears whole or not at all. A name that is taken raises ``FileExistsError``."""
+        content = text.encode() if isinstance(text, str) else text
         if not self.renames_atomically:
             # An object appears only when its upload ends.
-            return self._create(name, text)
-        with self.draft() as draft:
-            self._create(draft, text)
+            return self._create(name, content)
+        with self.temporary("_drafts/file") as draft:
+            self._create(draft, content)
             self.make(posixpath.dirname(name))
-            self.rename(draft, name)
+            if not self._link(draft, name):
+                self.rename(draft, name)
 
     def size(self, name: str) -> int:
         return self._fs.getFileStatus(self._resolve(name)).getLen()
@@ -123,13 +127,26 @@ class Folder:
         finally:
             self.discard(name)
 
-    def _create(self, name: str, text: str | bytes) -> None:
+    def _create(self, name: str, content: bytes) -> None:
         """After an error the stream is not closed, since that would publish half an object."""
+        if self.mounted_at:
+            (self.mounted_at / name).parent.mkdir(parents=True, exist_ok=True)
+            with open(self.mounted_at / name, "xb") as file:
+                file.write(content)
+            return
         with self._claiming(name):
             stream = self._fs.create(self._resolve(name), False)
-            stream.write(text.encode() if isinstance(text, str) else text)
+            stream.write(content)
             stream.close()
 
+    def _link(self, old: str, new: str) -> bool:
+        """Give a file a second name, if the storage can. Unlike a POSIX rename, this never replaces a rival's file."""
+        if self.mounted_at:
+            with suppress(OSError):
+                (self.mounted_at / new).hardlink_to(self.mounted_at / old)
+                return True
+        return False
+
     @contextmanager
     def _claiming(self, name: str) -> Iterator[None]:
         """Raise ``FileExistsError`` if ``name`` is taken before the block, or by someone else during it."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 import shutil
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,21 +25,20 @@ def write_one_file(lines: DataFrame, path: str, name: str) -> str:
         # A part's file name starts with the number of its task.
         files = sorted(folder.files(work), key=lambda file: (int(file.split("-")[1]), file))
         parts = [f"{work}/{file}" for file in files]
-        if not folder.path.startswith("file:"):
+        if not folder.mounted_at:
             folder.concatenate(parts, name)
             return folder.locate(name)
-        root, whole = folder.path.removeprefix("file:"), f"{work}/whole"
+        root, whole = folder.mounted_at, f"{work}/whole"
 
         def copy_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part, offset in zip(*batch.to_pydict().values()):
-                    with open(f"{root}/{part}", "rb") as source, open(f"{root}/{whole}", "r+b") as target:
+                    with open(root / part, "rb") as source, open(root / whole, "r+b") as target:
                         target.seek(offset)
                         shutil.copyfileobj(source, target)
                 yield batch
 
-        # Hadoop would give the empty file a checksum.
-        Path(root, whole).touch()
+        (root / whole).touch()
         offsets = accumulate(map(folder.size, parts), initial=0)
         placed = spark.createDataFrame(list(zip(parts, offsets)), "part string, offset bigint")
         placed.mapInArrow(copy_parts, placed.schema).count()

@@ -182,7 +182,7 @@ class AppendTable(_FileTable):
 
     def read_commits(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of some commits. No other commit is listed or opened."""
-        return self._scan(name for number in numbers for name in self.log.open(number).names())
+        return self._scan(name for commit in self.log.open_all(numbers) for name in commit.names())
 
     def location(self, batch: str) -> str:
         """The folder with a committed batch's files."""

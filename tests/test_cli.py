@@ -113,3 +113,19 @@ def test_a_task_needs_the_files_of_the_one_before(spark, awkward, tmp_path, out)
     cli.main(["task", "scrape", "--lake", awkward.path, "--out", f"{tmp_path}/scrape"])
     cli.main(command)
     assert not spark.read.csv(f"{out}/forecasts", header=True).isEmpty()
+
+
+def test_a_branch_runs_alone_and_the_merge_waits_for_all(spark, awkward, tmp_path, out):
+    def task(words):
+        cli.main(f"task {words} --lake {awkward.path}".split())
+
+    task(f"scrape-routed --out {tmp_path}/list")
+    task(f"extract-routed --continent Europe --source {tmp_path}/list --out {tmp_path}/branches")
+    with pytest.raises(RuntimeError, match="not finished: Asia, Africa"):
+        task(f"merge --source {tmp_path}/branches --out {tmp_path}/merged")
+    with pytest.raises(SystemExit, match="no branches"):
+        task(f"merge --continent Europe --source {tmp_path}/branches --out {tmp_path}/merged")
+    task(f"extract-routed --source {tmp_path}/list --out {tmp_path}/branches")
+    task(f"merge --source {tmp_path}/branches --out {tmp_path}/merged")
+    task(f"load-wide --source {tmp_path}/merged --out {out}")
+    assert_rows(loaded(spark, out), [row for row in naive_payloads.daily_wide(awkward) if row["city"]])

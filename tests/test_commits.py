@@ -2,6 +2,7 @@
 
 import datetime as dt
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from forecast_lake import schemas
 from forecast_lake.functions.searches import first_absent
 from forecast_lake.plans import daily
 from forecast_lake.plans.recovery import Stopped
+from forecast_lake.sinks.commits import write_apart
 from forecast_lake.sinks.folders import Folder
 from forecast_lake.sinks.slices import SlicedTable
 from forecast_lake.sinks.tables import AppendTable, DailyTable, SnapshotTable
@@ -50,7 +52,7 @@ def stop_after(monkeypatch, steps):
 
         return changed
 
-    for name in ("make", "rename", "discard", "_create"):
+    for name in ("make", "rename", "discard", "_create", "_link"):
         monkeypatch.setattr(Folder, name, stopping(getattr(Folder, name)))
 
 
@@ -93,6 +95,20 @@ def test_a_writer_that_loses_a_number_takes_the_next(spark, out, monkeypatch, st
     assert table.log.notes(1) == {"batch": "own", "top": 3}
 
 
+def test_writers_side_by_side_lose_no_commit(spark, out):
+    table, rows = AppendTable(spark, out, SCHEMA), numbered(spark, 0, 40).selectExpr("*", "id AS writer")
+    with write_apart(rows, table.folder, "writer", range(40)) as drafts, ThreadPoolExecutor(8) as threads:
+        list(threads.map(table.adopt, drafts))
+    assert ids_of(table) == list(range(40))
+
+
+def test_an_upload_that_its_own_first_try_refuses_has_committed(spark, out, monkeypatch, object_store):
+    table, create = AppendTable(spark, out, SCHEMA), Folder._create
+    monkeypatch.setattr(Folder, "_create", lambda *arguments: [create(*arguments) for _ in range(2)])
+    table.append(numbered(spark, 0, 2))
+    assert ids_of(table) == [0, 1]
+
+
 def test_data_without_manifests_is_not_taken_for_an_empty_table(spark, tmp_path, out):
     AppendTable(spark, out, SCHEMA).append(numbered(spark, 0, 2))
     copy = shutil.copytree(out, tmp_path / "copy", ignore=shutil.ignore_patterns("_commits"))

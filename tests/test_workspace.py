@@ -1,11 +1,13 @@
 """Working files go where the cluster says, and never to one machine's disk on a cluster."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
+from forecast_lake.session import settings
 from forecast_lake.workspace import materialize, new_folder, scratch_tables, shared_folder
 
 
@@ -46,3 +48,13 @@ def test_scratch_tables_are_removed_also_after_an_error(spark):
         assert all(map(Path.exists, files))
         raise RuntimeError("stopped")
     assert files and not any(map(Path.exists, files)) and lasting.count() == 5
+
+
+def test_a_changed_setting_returns_when_the_last_of_overlapping_blocks_ends(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as first:
+        first.enter_context(settings(spark, key, "3"))
+        with settings(spark, key, "4"):
+            first.close()
+            assert spark.conf.get(key) == "4"
+    assert spark.conf.get(key, None) is None
