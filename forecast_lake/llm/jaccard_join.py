@@ -7,6 +7,8 @@ After Rong et al., "Fast and Scalable Distributed Set Similarity Joins for Big D
 3. The other classes' shingles get a global order, rarest first, which is cut into fragments. The
    part of a set that lies in one fragment is a segment.
 4. Pairs are proposed by a common shingle early enough in both sets (prefix and position filters).
+   Parity bitmaps then rule out most of those that differ in too much, such as pages of one template
+   (Sandes, Teodoro and Melo, "Bitmap Filter: Speeding up Exact Set Similarity Joins", 2017).
 5. Each fragment counts its own overlap of a pair, and the sum over the fragments decides.
 
 No filter loses a link. Shingles are compared by their hashes; see :mod:`forecast_lake.llm.shingles`.
@@ -22,8 +24,8 @@ from pyspark.sql import functions as F
 from forecast_lake.llm.documents import doc_key, filter_by_findings
 from forecast_lake.llm.expressions import text_or_empty
 from forecast_lake.llm.shingles import set_summary, shingle_set
-from forecast_lake.operators.components import connected_components
-from forecast_lake.operators.joins import broadcast_if_small, split_join
+from forecast_lake.operators.components import join_components
+from forecast_lake.operators.joins import broadcast_if_small, is_small, split_by_keys, split_join
 from forecast_lake.operators.rows import unused_name
 from forecast_lake.operators.sizes import shuffle_partitions
 from forecast_lake.workspace import Keep, materialize, scratch_tables
@@ -31,6 +33,8 @@ from forecast_lake.workspace import Keep, materialize, scratch_tables
 # A head is longer than what a partner may lack by this percentage of the set, so that a set with a
 # stock phrase or two still shows enough shingles of its own.
 _HEAD_MARGIN = 10
+_BITMAP_WORDS = 8
+_PAIR = ["left", "right", "left_size", "right_size"]
 
 
 @dataclass(frozen=True)
@@ -85,10 +89,8 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     with scratch_tables(docs.sparkSession) as keep:
         join = _VerticalJoin(docs, similarity, keep)
-        labels = connected_components(join.verify(join.pairs_with_hubs()))
-        bridges = join.verify(join.pairs_across(labels))
-        if not bridges.isEmpty():
-            labels = connected_components(bridges.select("left", "right").union(labels))
+        labels = join_components(join.verify(join.pairs_with_hubs()))
+        labels = join_components(join.verify(join.pairs_across(labels)), labels)
 
         linked = keep(labels.join(join.suspects, F.col("node") == F.col("set_id")), "linked")
         earliest = F.min("first").alias("first")
@@ -127,7 +129,9 @@ class _VerticalJoin:
         self.sets = keep(docs.select(doc_key().alias("key"), summary.alias("set")).select("key", "set.*"), "sets")
         self.classes = keep(self._classes(), "classes")
         self.suspects = keep(self._suspects(), "suspects")
-        self.segments = keep(self._segments(docs), "segments")
+        self.shingles = self._shingles(docs)
+        self.segments = keep(self._segments(), "segments")
+        self.bitmaps = keep(self._bitmaps(), "bitmaps")
         self.postings = self._postings()
 
     def documents_with(self, per_class: DataFrame) -> DataFrame:
@@ -141,7 +145,11 @@ class _VerticalJoin:
         hubs = self.postings.groupBy("rank").agg(choice, F.count("*").alias("count")).filter("count > 1")
         right = _as_side(hubs.select("rank", "hub.set_id", "hub.size", "hub.rest"), "right")
         pairs = split_join(_as_side(self.postings, "left"), right, ["rank"], "left", counts=hubs)
-        return pairs.filter(self._may_link() & (F.col("left") != F.col("right")))
+        pairs = pairs.filter(self._may_link() & (F.col("left") != F.col("right")))
+        pairs = self.keep(pairs.select(*_PAIR).distinct(), "spokes")
+        hub_bits, spokes = self.bitmaps.toDF("right", "right_bits"), pairs.groupBy("right").count()
+        pairs = split_join(self._with_bitmap(pairs, "left"), hub_bits, ["right"], "left", counts=spokes)
+        return pairs.filter(self._bitmaps_allow_link())
 
     def pairs_across(self, labels: DataFrame) -> DataFrame:
         """All pairs that may link but lie in different components.
@@ -172,24 +180,38 @@ class _VerticalJoin:
         probes = split_join(left, right.groupBy(*cell).count(), ["rank"], "left").filter(self._may_link())
         probes = self.keep(probes, "probes")
         work = probes.groupBy(*cell).agg(F.sum("count").alias("count"))
-        return split_join(right, probes.drop("count"), cell, "right", counts=work).filter(wanted)
+        probes, right = self._with_bitmap(probes.drop("count"), "left"), self._with_bitmap(right, "right")
+        return split_join(right, probes, cell, "right", counts=work).filter(wanted & self._bitmaps_allow_link())
 
     def verify(self, proposed: DataFrame) -> DataFrame:
         """The proposed pairs that link, with their ``overlap``: the sum of their fragments' partial overlaps."""
-        pair = ["left", "right", "left_size", "right_size"]
-        pairs = self.keep(proposed.select(*pair).distinct(), "pairs")
+        pairs = self.keep(proposed.select(*_PAIR).distinct(), "pairs")
         pieces = pairs
         for end, other, keys in (("right", "left", ["right"]), ("left", "right", ["left", "fragment"])):
             segments = self.segments.select("set_id", "fragment", "ranks").toDF(end, "fragment", f"{end}_ranks")
             pieces = split_join(pieces, segments, keys, other, counts=pairs.groupBy(end).count())
         partial_overlap = F.size(F.array_intersect("left_ranks", "right_ranks"))
-        overlaps = pieces.groupBy(*pair).agg(F.sum(partial_overlap).alias("overlap"))
+        overlaps = pieces.groupBy(*_PAIR).agg(F.sum(partial_overlap).alias("overlap"))
         return self.keep(overlaps.filter(self.similarity.links(F.col("overlap"))), "links")
 
     def _may_link(self) -> Column:
         """If this is the first shingle that two sets share, they share at most the shorter rest."""
         return self.similarity.links(F.least("left_rest", "right_rest"))
 
+    def _with_bitmap(self, postings: DataFrame, side: str) -> DataFrame:
+        return postings.join(broadcast_if_small(self.bitmaps).toDF(side, f"{side}_bits"), side)
+
+    def _bitmaps(self) -> DataFrame:
+        """Per suspect, a bitmap in which each of its shingles has flipped one bit."""
+        flips = f"IF(shiftright(shingle, 6) % {_BITMAP_WORDS} = {{}}, shiftleft(1L, int(shingle % 64)), 0)".format
+        words = (F.bit_xor(F.expr(flips(word))) for word in range(_BITMAP_WORDS))
+        return self.shingles.groupBy("set_id").agg(F.array(*words).alias("bits"))
+
+    def _bitmaps_allow_link(self) -> Column:
+        """Every bit in which two bitmaps differ takes a shingle that only one of the sets has."""
+        differing = " + ".join(f"bit_count(left_bits[{word}] ^ right_bits[{word}])" for word in range(_BITMAP_WORDS))
+        return self.similarity.links(F.expr(f"(left_size + right_size - ({differing})) DIV 2"))
+
     def _classes(self) -> DataFrame:
         """One row per distinct set, with a ``set_id`` and the ``first`` of its documents."""
         first = F.min(F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")).alias("first")
@@ -209,15 +231,19 @@ class _VerticalJoin:
         margin = f"size * {self.similarity.percent} DIV 100 * {_HEAD_MARGIN} DIV 100"
         return classes.filter(f"head - coalesce(own, 0) > {margin}").select("set_id", "digest", "size", "first")
 
-    def _segments(self, docs: DataFrame) -> DataFrame:
-        """Per suspect and ``fragment``: its shingles' sorted ``ranks``, and the ``rest`` of the set from there on."""
-        tasks = max(shuffle_partitions(docs), self.similarity.fragments)
+    def _shingles(self, docs: DataFrame) -> DataFrame:
+        """A row per suspect and ``shingle``. The texts of other documents are not shuffled."""
         wanted = broadcast_if_small(self.suspects).select("first.key", "set_id", "size")
+        if not is_small(self.suspects):
+            docs, _ = split_by_keys(docs, doc_key(), self.suspects.select("first.key"))
         texts = docs.select(doc_key().alias("key"), "text").join(wanted, "key").drop("key").dropDuplicates(["set_id"])
         whole = shingle_set(text_or_empty(), self.similarity.words).alias("shingles")
         sets = self.keep(texts.select("set_id", "size", whole), "shingles")
-        shingles = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
+        return sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
 
+    def _segments(self) -> DataFrame:
+        """Per suspect and ``fragment``: its shingles' sorted ``ranks``, and the ``rest`` of the set from there on."""
+        shingles, tasks = self.shingles, max(shuffle_partitions(self.shingles), self.similarity.fragments)
         # The shingles of a single set come first in the order. They overlap nothing, so they need no rank.
         shared = shingles.groupBy("shingle").count().filter("count > 1")
         in_order = shared.repartitionByRange(tasks, "count", "shingle").sortWithinPartitions("count", "shingle")

@@ -1,7 +1,11 @@
-"""A text's set of word shingles, as 64-bit hashes.
+"""A text's set of word shingles, as 57-bit hashes beside their lengths.
 
 Words are separated by ASCII white space and compared with ``A`` to ``Z`` lower-cased. A text of fewer
 words than a shingle has is one shingle, and a text without words has none.
+
+Two different shingles of one length agree once in 2 ** 57 times. Between longer texts that moves an overlap
+by one at most. Among a billion different texts of a single shingle, though, up to about three pairs will be
+taken for copies; :mod:`forecast_lake.llm.minhash_dedup` confirms its links on the words themselves.
 """
 
 from __future__ import annotations

@@ -93,3 +93,19 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
 def test_senseless_settings_are_refused(settings):
     with pytest.raises(ValueError):
         Similarity(**settings)
+
+
+def test_pages_of_one_template_are_not_verified_pair_by_pair(spark, monkeypatch):
+    draw, template = random.Random(4), prose(4, 200).split()
+    pages = [[f"v{draw.randrange(4)}" if n % 10 == 5 else word for n, word in enumerate(template)] for _ in range(400)]
+    texts, similarity = list(map(" ".join, pages + [page[:-2] for page in pages[:20]])), Similarity(3, 90)
+    proposed, verify = [], jaccard_join._VerticalJoin.verify
+
+    def counted(join, pairs):
+        proposed.append(pairs.select("left", "right").distinct().count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(jaccard_join._VerticalJoin, "verify", counted)
+    found = jaccard_components(frame(spark, texts), similarity).select("doc_id", "n_shingles", "component_id")
+    assert_rows(found, components_of(range(len(texts)), texts, similarity))
+    assert sum(proposed) < 0.05 * len(texts) * (len(texts) - 1) / 2
