@@ -72,21 +72,23 @@ def peel(old: list[int], new: list[int]) -> tuple[list[int], list[int]] | None:
     return None if any(cells) else (found[1], found[-1])
 
 
-def difference(old_print: str | None, new_print: str | None, old_text: str, new_text: str) -> dict:
+def difference(old_print: str | None, new_print: str | None, old_text: str, new_text: str) -> dict | None:
     """One pair's value of :func:`compare_versions`."""
-    if old_print and new_print and len(old_print) == len(new_print):
-        old, new = _decoded(old_print), _decoded(new_print)
-    else:
-        old, new = sketch(paragraph_digests(old_text)), sketch(paragraph_digests(new_text))
+    old, new = tables = _decoded(old_print or ""), _decoded(new_print or "")
+    retries, changes = 0, peel(old, new) if old and len(old) == len(new) else None
+    if changes is None:
+        versions = paragraph_digests(old_text), paragraph_digests(new_text)
+        if not all(_holds(table, digests) for table, digests in zip(tables, versions) if table):
+            return None
+        if not old or len(old) != len(new):
+            old, new = map(sketch, versions)
+            changes = peel(old, new)
     paragraphs = sum(cell & _COUNT_MASK for cell in old + new) // _PARTS
-    retries = 0
-    while (changes := peel(old, new)) is None:
+    while changes is None:
         if len(old) > paragraphs << _MAX_DOUBLINGS_BEYOND_NEED:
             raise RuntimeError("two paragraph digests fall into the same cells at every size")
-        if not retries:
-            versions = paragraph_digests(old_text), paragraph_digests(new_text)
         old, new = [sketch(digests, 2 * len(old) // _PARTS + 1) for digests in versions]
-        retries += 1
+        retries, changes = retries + 1, peel(old, new)
     removed, added = ([f"{digest:016x}" for digest in sorted(digests)] for digests in changes)
     changed = len(removed) + len(added)
     likeness = (paragraphs - changed) / (paragraphs + changed) if paragraphs else 1.0
@@ -109,6 +111,7 @@ def compare_versions(
 
     ``likeness`` is the number of common paragraphs over that of all, and 1 for two empty texts. The
     texts are read only for the ``retries`` at a larger size, or if a fingerprint is null or of another width.
+    If they are needed but are not the texts of the fingerprints, the result is null. Texts may have any length.
     """
 
     def compare_pairs(old_prints: pa.Array, new_prints: pa.Array, old_texts: pa.Array, new_texts: pa.Array) -> pa.Array:
@@ -127,6 +130,12 @@ def _entry(digest: int, width: int) -> tuple[int, tuple[int, int, int]]:
     return entry, (first % width, width + second % width, 2 * width + third % width)
 
 
+def _holds(cells: list[int], digests: list[int]) -> bool:
+    """Whether a table holds just these digests. Any one of its parts has their number and their sum."""
+    total = sum(cells[: len(cells) // _PARTS])
+    return (total & _COUNT_MASK, total >> _COUNT_BITS & _DIGEST_MASK) == (len(digests), sum(digests) & _DIGEST_MASK)
+
+
 def _encoded(cells: list[int]) -> bytes:
     return base64.b64encode(b"".join([cell.to_bytes(_CELL_BYTES) for cell in cells]))
 
