@@ -57,7 +57,11 @@ def test_the_landed_side_of_a_join_is_neither_shuffled_nor_parsed(spark, arrange
         assert "Bucketed: true" in plan and "body#" not in plan
         assert not re.search(rf"\bExchange|{PARSERS}", plan)
     assert "Sort [" not in landed_side(visits)
-    assert "feels_like" not in plan_of(answers, "formatted")
+
+
+def test_flattening_reads_only_the_stored_fields_that_it_needs(spark, arranged):
+    (columns,) = re.findall("ReadSchema: .*", plan_of(JOBS["flatten_narrow"](spark, arranged), "formatted"))
+    assert "temperature" in columns and "feels_like" not in columns and "body" not in columns
 
 
 def test_the_daily_load_is_the_same(spark, lake, arranged):
