@@ -85,10 +85,10 @@ def phrase_graph(docs: DataFrame, longest: int = 3, min_count: int = 10) -> Phra
     limit_batches(docs.sparkSession)
     lang = F.url_encode(F.coalesce("lang", F.lit(UNDETERMINED))).alias("lang")
     parts = docs.select(lang, F.explode(stretches(text_or_empty(), _LETTER, _GAP, overlap=longest - 1)).alias("part"))
-    bins = min(max(source_bytes(docs) // _BYTES_PER_BIN, 4 * shuffle_partitions(docs)), 2**31)
+    bins = min(max(source_bytes(docs) // _BYTES_PER_BIN, 4 * shuffle_partitions(docs)), 2**31 - 1)
     build = partial(_local_graphs, longest=longest, own_words=expressions.WORDS_PER_STRETCH, bins=bins)
     with scratch_tables(docs.sparkSession) as keep:
-        binned = parts.mapInArrow(build, "bin bigint, keys string, counts array<int>")
+        binned = parts.mapInArrow(build, "bin int, keys string, counts array<int>")
         counts = keep(_frequent_counts(binned, min_count), "counts")
         edges = counts.filter(_first_words(longest - 1) != F.col("phrase"))
         nodes = counts.filter(_first_words(longest - 1) == F.col("phrase"))
@@ -172,7 +172,7 @@ def _local_graphs(
             used, sizes = np.unique(bin_of, return_counts=True)
             offsets = pa.array(offsets_of(sizes), pa.int32())
             keys, counts = (pa.ListArray.from_arrays(offsets, values.take(order)) for values in (keys, counts))
-            yield pa.record_batch({"bin": used.astype(np.int64), "keys": pc.binary_join(keys, "\n"), "counts": counts})
+            yield pa.record_batch({"bin": used.astype(np.int32), "keys": pc.binary_join(keys, "\n"), "counts": counts})
 
 
 def _count_phrases(parts: pa.RecordBatch, longest: int, own_words: int) -> Iterator[tuple]:
@@ -234,7 +234,9 @@ def _frequent_counts(binned: DataFrame, min_count: int) -> DataFrame:
         is_empty = pc.invert(pc.match_substring(totals["key"], " "))
         yield from totals.filter(pc.or_(pc.greater_equal(totals["count"], min_count), is_empty)).to_batches()
 
-    counts = binned.groupBy("bin").applyInArrow(add_up, "key string, count bigint")
+    # Bins are equal in size, so dealing them in turn gives more even tasks than hashing them would.
+    dealt = binned.repartitionById(shuffle_partitions(binned), "bin")
+    counts = dealt.groupBy("bin").applyInArrow(add_up, "key string, count bigint")
     lang, phrase = (F.get(F.split("key", " ", 2), part) for part in range(2))
     return counts.select(F.url_decode(lang).alias("lang"), F.coalesce(phrase, F.lit("")).alias("phrase"), "count")
 
