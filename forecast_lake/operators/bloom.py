@@ -58,7 +58,7 @@ class BloomFilter:
         block = F.col(name)
         all_set = reduce(and_, (block[f"word{word}"].bitwiseAND(_bit(hashed, word)) != 0 for word in range(_WORDS)))
         blocks = F.broadcast(self.table.select(F.struct("*").alias(name)))
-        return rows.join(blocks, (F.pmod(hashed, self.blocks) == block["block"]) & all_set, how)
+        return rows.join(blocks, (F.pmod(hashed, self.blocks) == block["block"]) & all_set, how).drop(name)
 
 
 def _bit(hashed: Column, word: int) -> Column:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecast_lake.operators.bloom import BloomFilter
 from forecast_lake.operators.rows import unused_name
@@ -57,7 +58,9 @@ def prune_unwanted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     """
     count, low, high = wanted.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
     probe = _probe_for(wanted.select(F.xxhash64(*keys)), count)
-    return probe(rows.filter(F.col(keys[0]).between(low, high)), F.xxhash64(*keys), "left_semi")
+    # Spark moves a semi-join below the projection that picks nested fields, and the scan then reads them all.
+    how = "inner" if any(isinstance(field.dataType, StructType) for field in rows.schema) else "left_semi"
+    return probe(rows.filter(F.col(keys[0]).between(low, high)), F.xxhash64(*keys), how)
 
 
 def split_by_keys(rows: DataFrame, key: Column | str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -77,14 +80,20 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _probe_for(hashes: DataFrame, count: int) -> Callable[[DataFrame, Column, str], DataFrame]:
-    """How to semi- or anti-join rows with ``count`` hashes, erring only towards a match."""
+    """How to semi- or anti-join rows with ``count`` hashes, erring only towards a match.
+
+    An ``inner`` join gives the rows and columns of a semi-join.
+    """
 
     def exactly(rows: DataFrame, hashed: Column, how: str) -> DataFrame:
+        if how == "inner":
+            # Hashes may repeat. A subquery needs no distinct ones, and becomes a join only once fields are pruned.
+            return rows.filter(hashed.isin(F.broadcast(hashes)))
         name = unused_name(rows, "wanted")
         return rows.join(F.broadcast(hashes.toDF(name)), hashed == F.col(name), how)
 
     def blindly(rows: DataFrame, hashed: Column, how: str) -> DataFrame:
-        return rows.filter(F.lit(how == "left_semi"))
+        return rows.filter(F.lit(how != "left_anti"))
 
     if count <= MAX_BROADCAST_KEYS:
         return exactly

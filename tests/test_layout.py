@@ -6,7 +6,7 @@ import pytest
 
 from forecast_lake.definitions import sql_definitions
 from forecast_lake.jobs import JOBS
-from forecast_lake.operators import pages
+from forecast_lake.operators import joins, pages
 from forecast_lake.operators.payload_shapes import LENIENT_WIDE, NARROW, WIDE
 from forecast_lake.operators.payloads import validate_responses
 from forecast_lake.plans import daily
@@ -19,7 +19,7 @@ from forecast_lake.workspace import materialize
 from tests.support import naive_payloads as naive
 from tests.support.compare import assert_rows, rows_of
 from tests.support.lakes import Lake
-from tests.support.plans import plan_of
+from tests.support.plans import exchanges, plan_of
 
 PARSERS = "from_json|parseJson|Python"
 
@@ -64,6 +64,23 @@ def test_flattening_reads_only_the_stored_fields_that_it_needs(spark, arranged):
     assert "temperature" in columns and "feels_like" not in columns and "body" not in columns
 
 
+@pytest.mark.parametrize("max_keys", [10**6, 0], ids=["hashes", "filter"])
+def test_pruned_responses_are_read_in_the_needed_fields_only(spark, lake, arranged, monkeypatch, written, max_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", max_keys)
+    assert_rows(JOBS["extract_city_forecasts"](spark, arranged), naive.narrow_for(lake, lake["city_listings"]))
+    plans = "".join(plan_of(frame, "formatted") for frame in written)
+    (columns,) = re.findall("ReadSchema: .*payload.*", plans)
+    assert "temperature" in columns and "feels_like" not in columns and "body" not in columns
+
+
+def test_pruning_neither_repeats_nor_shuffles_rows_that_have_nested_columns(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(6).selectExpr("id % 3 AS id", "struct(id AS value) AS _wanted")
+    pruned = joins.prune_unwanted(rows, spark.range(10).selectExpr("id % 2 * 2 AS id"), ["id"])
+    assert pruned.columns == rows.columns and not exchanges(pruned)
+    assert_rows(pruned.select("_wanted.value"), zip([0, 2, 3, 5]))
+
+
 def test_the_daily_load_is_the_same(spark, lake, arranged):
     assert_rows(daily.daily_load_wide(spark, arranged), naive.daily_wide(lake))
 
