@@ -8,6 +8,7 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +26,7 @@ from forecast_lake.sources.lake import Arrangement, read_table
 from forecast_lake.sources.services import Service
 from forecast_lake.sources.transports import HttpTransport
 from forecast_lake.streaming import appends, barrier, forecasts, monitors
+from forecast_lake.workspace import tidily
 
 # The key is read from the environment, because arguments show up in process lists and logs.
 KEY_VARIABLE = "FORECAST_SERVICE_KEY"
@@ -62,7 +64,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("forecast_lake").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
-    args.command(args)
+    with nullcontext() if args.command is list_jobs else tidily(get_session()):
+        args.command(args)
 
 
 def list_jobs(args: argparse.Namespace) -> None:

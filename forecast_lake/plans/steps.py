@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecast_lake.formats import PARQUET, FileFormat
 from forecast_lake.sinks.tables import SnapshotTable
+from forecast_lake.workspace import tidily
 
 log = logging.getLogger(__name__)
 
@@ -37,12 +38,16 @@ class Steps:
         partition_by: str | None = None,
         file_format: FileFormat = PARQUET,
     ) -> SnapshotTable:
-        """The step's table. ``build`` is called only if no earlier start finished the step."""
+        """The step's table. ``build`` is called only if no earlier start finished the step.
+
+        The working tables that ``build`` writes are removed once its rows are saved.
+        """
         path = f"{self.folder}/{name}"
         table = SnapshotTable.open(self.spark, path, file_format=file_format)
         if table is None or table.version() is None:
-            rows = build()
-            table = SnapshotTable(self.spark, path, rows.schema, partition_by, file_format)
-            table.replace(rows)
+            with tidily(self.spark):
+                rows = build()
+                table = SnapshotTable(self.spark, path, rows.schema, partition_by, file_format)
+                table.replace(rows)
             self.on_step(name)
         return table

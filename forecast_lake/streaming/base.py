@@ -15,6 +15,7 @@ from forecast_lake.sinks.commits import CommitLog
 from forecast_lake.sinks.folders import Folder
 from forecast_lake.sources.commit_stream import Offset, follow_commits
 from forecast_lake.sources.lake import LandedTable, read_table
+from forecast_lake.workspace import tidily
 
 _STARTED = "_started"
 
@@ -107,4 +108,5 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         Folder(self.spark, self.out).make(_STARTED)
-        self.apply(batch, number)
+        with tidily(self.spark):
+            self.apply(batch, number)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 # Takes the arguments of ``materialize`` and returns the rows as read back.
 Keep = Callable[..., DataFrame]
 
+_keep_for_now: ContextVar[Keep | None] = ContextVar("keep_for_now", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -44,7 +47,10 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, and gives later joins a true size.
+    The table stays, unless this happens inside :func:`tidily`.
     """
+    if keep := _keep_for_now.get():
+        return keep(rows, purpose, partition_by)
     return _write_and_read(rows, new_folder(rows.sparkSession, purpose), partition_by)
 
 
@@ -60,6 +66,20 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
         yield keep
 
 
+@contextmanager
+def tidily(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that this thread has had :func:`materialize` write in it.
+
+    The results of operators read from such tables, so save them before the block ends.
+    """
+    with scratch_tables(spark) as keep:
+        outer = _keep_for_now.set(keep)
+        try:
+            yield
+        finally:
+            _keep_for_now.reset(outer)
+
+
 def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     # Once the table exists its shuffle files are of no use, but Spark would keep them until a garbage collection.
     spark = rows.sparkSession

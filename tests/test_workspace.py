@@ -1,5 +1,6 @@
 """Working files go where the cluster says, and never to one machine's disk on a cluster."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,8 +8,12 @@ from urllib.parse import urlparse
 
 import pytest
 
+from forecast_lake import cli, workspace
+from forecast_lake.plans.daily import daily_load_thirty_countries
 from forecast_lake.session import settings
-from forecast_lake.workspace import materialize, new_folder, scratch_tables, shared_folder
+from forecast_lake.streaming.monitors import RequestHealth
+from forecast_lake.workspace import materialize, new_folder, scratch_tables, shared_folder, tidily
+from tests.support.lakes import write_rows
 
 
 def session_on(master, **settings):
@@ -50,6 +55,41 @@ def test_scratch_tables_are_removed_also_after_an_error(spark):
     assert files and not any(map(Path.exists, files)) and lasting.count() == 5
 
 
+def is_stored(table) -> bool:
+    return all(Path(urlparse(file).path).exists() for file in table.inputFiles())
+
+
+def test_a_tidy_block_removes_only_what_its_own_thread_wrote_in_it(spark):
+    before = materialize(spark.range(1), "test")
+    with tidily(spark), ThreadPoolExecutor(1) as other_thread:
+        outer = materialize(spark.range(2), "test")
+        with tidily(spark):
+            inner = materialize(spark.range(3), "test")
+            beside = other_thread.submit(materialize, spark.range(4), "test").result()
+        assert is_stored(outer) and not is_stored(inner)
+    after = materialize(spark.range(5), "test")
+    assert not is_stored(outer) and [table.count() for table in (before, beside, after)] == [1, 4, 5]
+
+
+@pytest.mark.parametrize("work", ["step", "micro-batch", "command"])
+def test_recurring_work_leaves_no_working_tables(spark, awkward, tmp_path, out, monkeypatch, work):
+    class Busy(RequestHealth):
+        def apply(self, batch, number):
+            super().apply(materialize(batch, "test"), number)
+
+    tables, write = [], workspace._write_and_read
+    monkeypatch.setattr(workspace, "_write_and_read", lambda *arguments: tables.append(write(*arguments)) or tables[-1])
+    if work == "step":
+        assert daily_load_thirty_countries(spark, awkward.path, out).count() > 0
+    elif work == "command":
+        cli.main(["run", "extract_city_forecasts", "--lake", awkward.path, "--out", out])
+    else:
+        responses = awkward["forecast_responses"]
+        write_rows(tmp_path / "forecast_responses.parquet/all.parquet", "forecast_responses", responses)
+        Busy(spark, out).catch_up(str(tmp_path))
+    assert tables and not any(map(is_stored, tables))
+
+
 def test_a_changed_setting_returns_when_the_last_of_overlapping_blocks_ends(spark):
     key = "spark.sql.maxConcurrentOutputFileWriters"
     with ExitStack() as first:
