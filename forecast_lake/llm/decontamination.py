@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from forecast_lake.llm.documents import doc_key, filter_by_findings, with_findings
 from forecast_lake.llm.expressions import indexes, let, lower_ascii, text_or_empty
-from forecast_lake.workspace import materialize, scratch_tables
+from forecast_lake.operators.rows import repeat_rows
+from forecast_lake.workspace import Keep, materialize, scratch_tables
 
 WINDOW_WORDS = 10
 MAX_BLOCK_BYTES = 64 * 1024 * 1024
@@ -40,23 +41,24 @@ def find_overlaps(
     ``benchmark`` has ``item_id`` and ``text``. If its windows take more than ``max_block_bytes`` they
     are broadcast one block of that size after the other, with a scan of the documents for each.
     """
-    if window < 1:
-        raise ValueError("a window has at least one word")
     with scratch_tables(docs.sparkSession) as keep:
-        windows = keep(_item_windows(benchmark, window), "windows")
-        weight = F.octet_length("phrase") + _BYTES_PER_WINDOW + 16 * F.size("item_ids")
-        size, lengths = windows.agg(F.sum(weight), F.collect_set("length")).first()
-        blocks = math.ceil((size or 1) / max_block_bytes)
-        scanned = _document_windows(docs, sorted(lengths) or [window])
-        hits = [_hits(scanned, windows.filter(F.pmod("hash", F.lit(blocks)) == block)) for block in range(blocks)]
-        if blocks > 1:
-            hits = [keep(of_block, "hits") for of_block in hits]
+        found = _scan(docs, benchmark, window, max_block_bytes, keep, with_clean=False)
+        return materialize(found.select("key", "hit_words", "item_ids").filter(F.size("hit_words") > 0), "overlaps")
 
-        def union_of(arrays: str) -> Column:
-            return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays)))).alias(arrays)
 
-        found = reduce(DataFrame.union, hits).groupBy("key").agg(union_of("hit_words"), union_of("item_ids"))
-        return materialize(found.filter(F.size("hit_words") > 0), "overlaps")
+def measure_contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, max_block_bytes: int = MAX_BLOCK_BYTES
+) -> DataFrame:
+    """Per row, its ``doc_id`` and what :func:`mark_contamination` adds, without a second pass over the texts.
+
+    Words are counted in the scan that finds the hits. Texts of any length are read whole, a repeated row is
+    reported as often, other columns are ignored, and an empty table gives no rows.
+    """
+    with scratch_tables(docs.sparkSession) as keep:
+        measured = materialize(_scan(docs, benchmark, window, max_block_bytes, keep, with_clean=True), "measures")
+    return repeat_rows(measured, "copies").selectExpr(
+        "key.doc_id", "bigint(n_words) AS n_words", "hit_words", "item_ids", "size(hit_words) > 0 AS contaminated"
+    )
 
 
 def mark_contamination(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
@@ -93,6 +95,31 @@ def cut_contamination(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     return with_findings(docs, overlaps, columns)
 
 
+def _scan(
+    docs: DataFrame, benchmark: DataFrame, window: int, max_block_bytes: int, keep: Keep, with_clean: bool
+) -> DataFrame:
+    """The hits per ``key``. Only ``with_clean`` are all documents there, with their ``n_words`` and ``copies``."""
+    if window < 1:
+        raise ValueError("a window has at least one word")
+    windows = keep(_item_windows(benchmark, window), "windows")
+    weight = F.octet_length("phrase") + _BYTES_PER_WINDOW + 16 * F.size("item_ids")
+    size, lengths = windows.agg(F.sum(weight), F.collect_set("length")).first()
+    blocks = math.ceil((size or 1) / max_block_bytes)
+    scanned = _document_windows(docs, sorted(lengths) or [window])
+    hits = [
+        _hits(scanned, windows.filter(F.pmod("hash", F.lit(blocks)) == block), with_clean and block == 0)
+        for block in range(blocks)
+    ]
+    if blocks > 1:
+        hits = [keep(of_block, "hits") for of_block in hits]
+
+    def union_of(arrays: str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays)))).alias(arrays)
+
+    sizes = F.max("n_words").alias("n_words"), F.count("n_words").alias("copies")
+    return reduce(DataFrame.union, hits).groupBy("key").agg(union_of("hit_words"), union_of("item_ids"), *sizes)
+
+
 def _words() -> Column:
     return F.regexp_extract_all(lower_ascii(text_or_empty()), F.lit(_WORD), 0).alias("words")
 
@@ -105,30 +132,38 @@ def _with_starts(texts: DataFrame) -> DataFrame:
     """A row per window, at ``start`` in a stretch of ``words`` that begins at ``offset`` in the text.
 
     Generated code passes ``words`` along without copying it. Where Spark generates none, it copies a stretch.
+    A stretch that is too short for a window has one row without a ``start``.
     """
     stretches = F.explode(F.sequence(F.lit(0), F.size("words"), F.lit(_WINDOWS_PER_STRETCH)))
     words = F.slice("words", F.col("offset") + 1, F.col("length") + _WINDOWS_PER_STRETCH - 1)
     cut = texts.withColumn("offset", stretches).withColumn("words", words)
-    return cut.withColumn("start", F.explode(indexes(F.size("words") - F.col("length") + 1)))
+    return cut.withColumn("start", F.explode_outer(indexes(F.size("words") - F.col("length") + 1)))
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.select("item_id", _words()).withColumn("length", F.least(F.size("words"), F.lit(window)))
     hashed, phrase = F.xxhash64(_window_words()).alias("hash"), F.array_join(_window_words(), " ").alias("phrase")
-    windows = _with_starts(items.filter("length > 0"))
+    windows = _with_starts(items.filter("length > 0")).dropna(subset="start")
     return windows.groupBy(hashed, phrase, "length").agg(F.collect_set("item_id").alias("item_ids"))
 
 
 def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
-    texts = docs.select(doc_key().alias("key"), _words())
-    return _with_starts(texts.withColumn("length", F.explode(F.lit(lengths))))
+    """The windows of all ``lengths``. The very first row of each document, and no other, has its ``n_words``."""
+    texts = docs.select(doc_key().alias("key"), _words()).withColumn("n_words", F.size("words"))
+    is_first = F.expr(f"offset = 0 AND coalesce(start, 0) = 0 AND length = {lengths[0]}")
+    windows = _with_starts(texts.withColumn("length", F.explode(F.lit(lengths))))
+    return windows.withColumn("n_words", F.when(is_first, F.col("n_words")))
 
 
-def _hits(scanned: DataFrame, windows: DataFrame) -> DataFrame:
+def _hits(scanned: DataFrame, windows: DataFrame, with_clean: bool) -> DataFrame:
+    same_hash = F.xxhash64(_window_words()) == F.col("hash")
+    met = scanned.join(F.broadcast(windows.drop("length")), same_hash, "left" if with_clean else "inner")
+    met = met.dropna("all", subset=["hash", "n_words"]) if with_clean else met.withColumn("n_words", F.lit(None))
     # As a filter, the comparison of words would become part of the join key and be made for every window.
     verified = F.array_join(_window_words(), " ") == F.col("phrase")
-    return scanned.join(F.broadcast(windows.drop("length")), F.xxhash64(_window_words()) == F.col("hash")).select(
+    return met.select(
         "key",
         F.when(verified, F.expr("sequence(offset + start, offset + start + length - 1)")).alias("hit_words"),
         F.when(verified, F.col("item_ids")).alias("item_ids"),
+        F.col("n_words").cast("int"),
     )

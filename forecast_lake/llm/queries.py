@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecast_lake.llm.batches import batch_udf
 from forecast_lake.llm.bpe import Vocabulary, bpe_decode, bpe_encode
 from forecast_lake.llm.collocations import phrase_graph, score_phrases, top_phrases
-from forecast_lake.llm.decontamination import find_overlaps, mark_contamination
+from forecast_lake.llm.decontamination import measure_contamination
 from forecast_lake.llm.documents import read_corpus, tokenizer_path
 from forecast_lake.llm.expressions import text_or_empty
 from forecast_lake.llm.jaccard_join import Similarity, jaccard_components
@@ -33,8 +33,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 def benchmark_contamination(spark: SparkSession, lake: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and of which items."""
-    docs = read_corpus(spark, lake)
-    marked = mark_contamination(docs, find_overlaps(docs, read_corpus(spark, lake, "benchmark")))
+    marked = measure_contamination(read_corpus(spark, lake), read_corpus(spark, lake, "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return marked.select(
         "doc_id",

@@ -3,7 +3,13 @@ from collections import defaultdict
 
 import pytest
 
-from forecast_lake.llm.decontamination import cut_contamination, drop_contaminated, find_overlaps, mark_contamination
+from forecast_lake.llm.decontamination import (
+    cut_contamination,
+    drop_contaminated,
+    find_overlaps,
+    mark_contamination,
+    measure_contamination,
+)
 from forecast_lake.llm.documents import read_corpus
 from forecast_lake.llm.queries import benchmark_contamination
 from forecast_lake.operators import joins
@@ -16,7 +22,7 @@ def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
 
-def test_hits_are_those_of_comparing_every_window(spark, corpus):
+def test_hits_are_those_of_comparing_every_window(spark, corpus, written):
     items_of = defaultdict(set)
     for item in corpus["benchmark"]:
         words = words_of(item["text"])
@@ -35,7 +41,19 @@ def test_hits_are_those_of_comparing_every_window(spark, corpus):
 
     result = benchmark_contamination(spark, corpus.path)
     assert_rows(result, map(expected, corpus["documents"]))
-    assert not re.search("Python|Arrow", plan_of(result))
+    plans = "".join(plan_of(step, "formatted") for step in (*written, result))
+    assert not re.search("Python|Arrow", plans)
+    assert len(re.findall("ReadSchema: struct<doc_id:bigint,text", plans)) == 1
+
+
+@pytest.mark.parametrize("max_block_bytes", [10**6, 500])
+def test_measuring_in_one_pass_agrees_with_marking(spark, max_block_bytes):
+    docs = frame(spark, [None, "", "?", "two words", "word", LEAK, "x " * 128, "x " * 125 + f"{LEAK} two words"])
+    docs = docs.union(docs.filter("doc_id IN (0, 5)")).replace(3, None, "doc_id")
+    benchmark = spark.sql(f"SELECT * FROM VALUES (7L, '{LEAK}'), (8L, 'Two words') AS items(item_id, text)")
+    measured = measure_contamination(docs, benchmark, max_block_bytes=max_block_bytes)
+    assert_rows(measured, rows_of(mark_contamination(docs, find_overlaps(docs, benchmark)).select(measured.columns)))
+    assert measured.count() == 10 and measure_contamination(docs.limit(0), benchmark).isEmpty()
 
 
 @pytest.mark.parametrize("max_block_bytes", [10**6, 700])
