@@ -50,6 +50,8 @@ _STANDARD_ERRORS = 4.6
 # and a sketch counts as so many.
 _SHINGLES_PER_BLOCK = 256 * 1024
 _SHINGLES_PER_SKETCH = 256
+_BYTES_AT_ONCE = 4 * 1024 * 1024
+_RUNS_AT_ONCE = 512 * 1024
 _LAST_PLACE = 2**63 - 1
 
 
@@ -285,18 +287,57 @@ class _Tile:
 
 def _exact_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted numbers, which are equal exactly if the words are."""
-    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
-    counts, coded = split.value_lengths().to_numpy(), split.flatten().dictionary_encode()
+    numbers, counts = _numbered_words(texts)
     # Blanks after each text fill the one shingle of a short text.
-    numbers = np.insert(coded.indices.to_numpy() + 1, np.repeat(offsets_of(counts)[1:], words - 1), 0)
-    shingles = numbers[: len(numbers) - words + 1]
-    for at in range(1, words):
-        longer = shingles * np.int64(len(coded.dictionary) + 1) + numbers[at : at + len(shingles)]
-        shingles = pa.array(longer).dictionary_encode().indices.to_numpy()
-    starts = offsets_of(counts + words - 1).tolist()
+    numbers = np.insert(numbers + 1, np.repeat(offsets_of(counts)[1:], words - 1), 0)
+    shingles, starts = _numbered_runs(numbers, words), offsets_of(counts + words - 1).tolist()
     return [_distinct(shingles[start : start + max(count - words + 1, 1)]) for start, count in zip(starts, counts)]
 
 
+def _numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All words in order, as numbers that equal words share, and how many each text has."""
+    coded, counts = [], []
+    for chunk in _by_bytes(texts):
+        split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(chunk)))
+        coded.append(split.flatten().dictionary_encode())
+        counts.append(split.value_lengths().to_numpy())
+    unified = pa.chunked_array(coded).unify_dictionaries()
+    return np.concatenate([chunk.indices.to_numpy() for chunk in unified.chunks]), np.concatenate(counts)
+
+
+def _by_bytes(texts: pa.Array) -> Iterator[pa.Array]:
+    """Slices of a few megabytes, or of a single longer text."""
+    if texts.nbytes <= _BYTES_AT_ONCE or len(texts) == 1:
+        yield texts
+    else:
+        yield from _by_bytes(texts[: len(texts) // 2])
+        yield from _by_bytes(texts[len(texts) // 2 :])
+
+
+def _numbered_runs(numbers: np.ndarray, length: int) -> np.ndarray:
+    """A number for each run of ``length`` numbers, which only equal runs share.
+
+    A table of distinct runs takes some hundred bytes for each. So the runs are dealt into shares by a
+    hash, which keeps equal ones together, and numbered one share after the other.
+    """
+    count, width = len(numbers) - length + 1, np.int64(numbers.max() + 1)
+    shares = -(-count // _RUNS_AT_ONCE)
+    share_of = np.zeros(count, np.min_scalar_type(shares))
+    for start in range(0, count, _RUNS_AT_ONCE) if shares > 1 else []:
+        stretch = numbers[start : start + _RUNS_AT_ONCE + length - 1].astype(np.uint64)
+        share_of[start : start + _RUNS_AT_ONCE] = hash_runs(stretch, length) % np.uint64(shares)
+
+    numbered, used = np.empty(count, np.int32), 0
+    for share in range(shares):
+        starts = np.flatnonzero(share_of == share)
+        runs = np.zeros(len(starts), np.int32)
+        for at in range(length):
+            runs = pa.array(runs * width + numbers[at:][starts]).dictionary_encode().indices.to_numpy()
+        numbered[starts] = runs + used
+        used += runs.max(initial=-1) + 1
+    return numbered
+
+
 def _promising_seats(batches: Iterable[pa.RecordBatch], resemblance: Resemblance) -> Iterator[pa.RecordBatch]:
     """The seats that have a promising partner in their tile."""
     for seats in each_run(batches, "tile"):

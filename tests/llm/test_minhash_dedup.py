@@ -53,13 +53,30 @@ def test_the_correction_is_the_number_of_chance_collisions():
     assert (1 - estimate(same, same)) * 256 == pytest.approx(seen, rel=0.1)
 
 
-def test_exact_sets_overlap_as_the_words_do():
+@pytest.mark.parametrize("at_once", [2, 9, 10**6])
+@pytest.mark.parametrize("words", [1, 3])
+def test_exact_sets_overlap_as_the_words_do(monkeypatch, at_once, words):
+    monkeypatch.setattr(minhash_dedup, "_BYTES_AT_ONCE", at_once)
+    monkeypatch.setattr(minhash_dedup, "_RUNS_AT_ONCE", at_once)
     texts = [" A b  c d\n", "a b c", "a b", "a\tb", "a", "b c d a b c d", "É é é é"]
-    numbered = list(map(set, minhash_dedup._exact_sets(pa.array(texts), 3)))
-    spelled = [shingles_of(text, 3) for text in texts]
+    numbered = list(map(set, minhash_dedup._exact_sets(pa.array(texts), words)))
+    spelled = [shingles_of(text, words) for text in texts]
     assert [len(a & b) for a in numbered for b in numbered] == [len(a & b) for a in spelled for b in spelled]
 
 
+def test_long_near_copies_are_confirmed_without_a_table_of_all_their_shingles():
+    text = " ".join(map(str, np.random.default_rng(0).integers(10_000, 30_000, 1_500_000)))
+    texts, usual = pa.array([text, f"{text} one more"]), pa.default_memory_pool()
+    watched = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(watched)
+    try:
+        shorter, longer = minhash_dedup._exact_sets(texts, 4)
+    finally:
+        pa.set_memory_pool(usual)
+    assert len(np.intersect1d(shorter, longer, assume_unique=True)) == len(shorter) == len(longer) - 2 == 1_499_997
+    assert watched.max_memory() < 4 * texts.nbytes
+
+
 def test_components_are_those_of_comparing_all_pairs(spark, corpus):
     ids, texts = ([doc[name] for doc in corpus["documents"]] for name in ("doc_id", "text"))
     expected = [(*row, row[0] == row[2]) for row in components_of(ids, texts, Resemblance(4, 80))]
