@@ -10,9 +10,10 @@ from forecast_lake.functions import weather
 from forecast_lake.operators.answers import distinct_responses, parse_responses, response_rejects
 from forecast_lake.operators.continents import tag_first_continent
 from forecast_lake.operators.history import INSTANT_KEY, current_rows
+from forecast_lake.operators.partitions import splits_for
 from forecast_lake.operators.payload_shapes import WIDE
 from forecast_lake.operators.payloads import wide_rows
-from forecast_lake.operators.rows import distinct_days
+from forecast_lake.operators.rows import aggregate_in_ranges, distinct_days
 from forecast_lake.sinks.tables import DailyTable, publish, write_csv
 from forecast_lake.sources.lake import read_table
 from forecast_lake.workspace import materialize, new_folder
@@ -64,9 +65,13 @@ def upsert_current_forecast(spark: SparkSession, lake: str, out: str | None = No
 
 
 def compact_rows(history: DataFrame) -> DataFrame:
-    """One row per run and set of equal forecast values, with its lowest ``row_id`` and its ``copies``."""
+    """One row per run and set of equal forecast values, with its lowest ``row_id`` and its ``copies``.
+
+    Tasks hold ranges of forecast dates, so the result can be written by date without another shuffle.
+    """
     keys = ["run_id", *schemas.STORED_FORECAST.names]
-    groups = history.groupBy(*keys).agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
+    lowest, copies = F.min("row_id").alias("row_id"), F.count("*").alias("copies")
+    groups = aggregate_in_ranges(history, keys, ["date", "run_id"], lowest, copies)
     return groups.select("row_id", *keys, "copies")
 
 
@@ -78,14 +83,15 @@ def compact_history(spark: SparkSession, lake: str, out: str | None = None) -> D
     """
     out = out or new_folder(spark, "compact")
     history = read_table(spark, lake, "forecast_history")
+    rows = history.count()
 
     def accounts_for_every_row(written: DataFrame) -> None:
-        copies, rows = written.agg(F.sum("copies")).first()[0] or 0, history.count()
+        copies = written.agg(F.sum("copies")).first()[0] or 0
         if copies != rows:
             raise RuntimeError(f"the compacted table stands for {copies} rows, but the history has {rows}")
 
-    compacted = compact_rows(history).hint("rebalance", "date")
-    return publish(compacted, f"{out}/forecasts", partition_by="date", audit=accounts_for_every_row)
+    with splits_for(spark, rows):
+        return publish(compact_rows(history), f"{out}/forecasts", partition_by="date", audit=accounts_for_every_row)
 
 
 def retag_continents(spark: SparkSession, lake: str, out: str | None = None) -> DataFrame:

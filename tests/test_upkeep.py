@@ -2,17 +2,21 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from forecast_lake.definitions import sql_definitions
 from forecast_lake.formats import CSV
+from forecast_lake.operators import partitions
+from forecast_lake.operators import rows as row_operators
 from forecast_lake.plans import dimensions, upkeep
 from forecast_lake.sinks.tables import SnapshotTable
 from forecast_lake.sources.lake import read_table
 from tests.support.awkward import DAYS
 from tests.support.compare import assert_rows, rows_of, snapshot
 from tests.support.lakes import Lake
+from tests.support.plans import plan_of
 
 
 def test_compacting_again_removes_nothing(spark, awkward, out):
@@ -30,6 +34,64 @@ def test_a_compaction_that_loses_rows_is_not_published(spark, awkward, out, monk
     assert snapshot(spark, f"{out}/forecasts").isEmpty()
 
 
+def forecasts_of_one_instant(count: int) -> list[dict]:
+    instant = {"run_id": 1, "city": "A", "date": DAYS[0], "hour": "12:00:00"}
+    return [instant | {"row_id": number, "pressure": number} for number in range(count)]
+
+
+def test_compaction_groups_no_whole_split_and_shuffles_once(spark, tmp_path, out, written):
+    lake = Lake.write(tmp_path, forecast_history=forecasts_of_one_instant(100))
+    upkeep.compact_history(spark, lake.path, out)
+    after_the_shuffle, *before = plan_of(written[-1]).split("Exchange")
+    assert "Aggregate" not in before[-1]
+    assert "Aggregate" in after_the_shuffle and len(before) == 1
+
+
+@pytest.mark.parametrize("count", [1000, 4000])
+def test_a_longer_history_is_compacted_by_more_tasks_not_larger_ones(spark, tmp_path, out, monkeypatch, count):
+    monkeypatch.setattr(row_operators, "_ROWS_PER_RANGE", 200, raising=False)
+    lake = Lake.write(tmp_path, forecast_history=forecasts_of_one_instant(count))
+    compacted = upkeep.compact_history(spark, lake.path, out)
+    assert max(row["count"] for row in rows_of(compacted.groupBy(F.input_file_name()).count())) < 400
+    assert_rows(compacted, lake.sql(sql_definitions()["compact_history"]))
+
+
+def test_compaction_reads_splits_of_few_rows_and_restores_the_session(spark, tmp_path, out, monkeypatch, configure):
+    monkeypatch.setattr(partitions, "_ROWS_PER_SPLIT", 100, raising=False)
+    configure({"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "2"})
+    lake = Lake.write(tmp_path, forecast_history=forecasts_of_one_instant(2000))
+    file = tmp_path / "forecast_history.parquet"
+    pq.write_table(pq.read_table(file), file, row_group_size=100)
+    compact_rows, splits = upkeep.compact_rows, []
+
+    def watched(history):
+        splits.extend(rows_of(history.groupBy(F.spark_partition_id()).count()))
+        return compact_rows(history)
+
+    monkeypatch.setattr(upkeep, "compact_rows", watched)
+    assert upkeep.compact_history(spark, lake.path, out).count() == 2000
+    assert max(split["count"] for split in splits) <= 300
+    assert spark.conf.get("spark.sql.files.minPartitionNum") == "2"
+
+
+def test_a_crowd_of_repeats_is_reduced_before_the_shuffle(spark, tmp_path, out, monkeypatch, written):
+    monkeypatch.setattr(row_operators, "_ROWS_PER_RANGE", 200, raising=False)
+    ordinary = forecasts_of_one_instant(1000)
+    crowd = [ordinary[7] | {"row_id": 1000 + number // 2} for number in range(3000)]
+    lake = Lake.write(tmp_path, forecast_history=crowd + ordinary + ordinary[:500])
+    assert_rows(upkeep.compact_history(spark, lake.path, out), lake.sql(sql_definitions()["compact_history"]))
+    assert "partial_count" in plan_of(written[-1]).split("Exchange")[-1]
+
+
+def test_equal_numbers_meet_and_nulls_keep_their_column_in_a_compaction(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(row_operators, "_ROWS_PER_RANGE", 20, raising=False)
+    variants = [{"temp_min": 0.0}, {"temp_min": -0.0}, {"temp_max": 0.0}]
+    history = [row | variant for row in forecasts_of_one_instant(50) for variant in variants]
+    compacted = upkeep.compact_history(spark, Lake.write(tmp_path, forecast_history=history).path, out)
+    expected = [(number, *group) for number in range(50) for group in [(0.0, None, 2), (None, 0.0, 1)]]
+    assert_rows(compacted.select("row_id", "temp_min", "temp_max", "copies"), expected)
+
+
 def test_retagging_changes_only_continents_and_only_once(spark, awkward, tmp_path, out):
     upkeep.retag_continents(spark, awkward.path, out)
     corrected = snapshot(spark, f"{out}/forecasts")
